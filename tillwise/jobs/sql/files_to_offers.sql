@@ -1,0 +1,12 @@
+SELECT 'check_by_period' AS offer_type, customer_id, required_check_measure AS target_value,
+       group_name AS item_name, offer_discount_depth
+FROM offers_average_check
+UNION ALL
+SELECT 'check_by_count', customer_id, required_check_measure, group_name, offer_discount_depth
+FROM offers_average_check_by_count
+UNION ALL
+SELECT 'visits', customer_id, required_transactions_count, group_name, offer_discount_depth
+FROM offers_visit_frequency
+UNION ALL
+SELECT 'cross_sell', customer_id, NULL, sku_name, offer_discount_depth
+FROM offers_cross_sell

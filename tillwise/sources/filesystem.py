@@ -1,0 +1,62 @@
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._root = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        return f"{self._root}/{name}"
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._files.globStatus(self._locate(pattern)) or ())
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all; raise if the name is taken."""
+        draft, target = self._locate(f"{name}.{uuid4().hex}.draft"), self._locate(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(self.path(name))
+
+    def _locate(self, name: str):
+        return self._hadoop_path(self.path(name))
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder below `parent` that goes away when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tillwise-{uuid4().hex}")
+        self._own = self._hadoop_path(self._root)
+        self._files.mkdirs(self._own)
+        self._files.deleteOnExit(self._own)
+
+    def discard(self) -> None:
+        """Remove the folder now instead of at the end of the application."""
+        self._files.delete(self._own, True)
+        self._files.cancelDeleteOnExit(self._own)
