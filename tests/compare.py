@@ -17,7 +17,7 @@ class Database:
     """An in-process DuckDB with the tables of a data folder as views."""
 
     def __init__(self, data_dir: str):
-        self._connection = duckdb.connect()
+        self._connection = duckdb.connect(config={"threads": 2})
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.functions.times import moment
 from tillwise.marts import open_marts
@@ -14,7 +15,7 @@ from tillwise.offers import STANDARD_REWARD, with_rewards
 from tillwise.operators.reports import summarize_segments
 from tillwise.operators.rewards import RewardRules
 from tillwise.operators.segments import month_starts, segment_customers, segment_moves, snapshot_metrics
-from tillwise.plans.frames import concurrently, union_all
+from tillwise.plans.frames import concurrently, no_rows, union_all
 
 _SNAPSHOT_SCHEMA = (
     "snapshot_date date, customer_id bigint, customer_churn_rate double, customer_segment int, "
@@ -45,7 +46,7 @@ def segment_history_backfill(
     unless they are listed in `redo`, and all the others share one pass over the transactions.
     """
     marts = open_marts(spark, data_dir, output_dir)
-    warehouse, no_snapshot = marts.warehouse, spark.createDataFrame([], _SNAPSHOT_SCHEMA)
+    warehouse, no_snapshot = marts.warehouse, no_rows(spark, T.StructType.fromDDL(_SNAPSHOT_SCHEMA))
     tables = {day: f"segment_history/snapshot_date={day}" for day in month_starts(marts.tables.now, months)}
 
     def store(snapshot: tuple[date, DataFrame]) -> None:

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.plans.frames import no_rows
 from tillwise.schema import SCHEMAS
 from tillwise.session import apply_defaults
 from tillwise.sources.warehouse import Warehouse
@@ -62,3 +63,15 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
         return spark.read.schema(SCHEMAS[name]).parquet(warehouse.folder.path(f"{name}.parquet"))
 
     return Tables(open_table)
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Make `data_dir` a warehouse with every table, each starting from `<name>.parquet` there or else empty."""
+    warehouse, tables = Warehouse(spark, data_dir), open_tables(spark, data_dir)
+    warehouse.seed(
+        {
+            name: tables[name] if warehouse.folder.count(f"{name}.parquet") else no_rows(spark, schema)
+            for name, schema in SCHEMAS.items()
+        }
+    )
+    return warehouse
