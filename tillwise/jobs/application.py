@@ -11,16 +11,16 @@ from tillwise.offers import (
     CROSS_SELL_CAMPAIGN,
     PERIOD_CHECK_CAMPAIGN,
     VISIT_CAMPAIGN,
-    Campaign,
     CheckCampaign,
     CrossSellCampaign,
     VisitCampaign,
 )
 from tillwise.operators.validation import stored_violations
 from tillwise.plans.frames import concurrently, union_all
-from tillwise.schema import table_specs
+from tillwise.schema import TableSpec, table_specs
 from tillwise.session import apply_defaults
 from tillwise.sources.files import DELIMITERS, read_table
+from tillwise.sources.filesystem import Folder
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Replace, Warehouse
 
@@ -38,14 +38,15 @@ def files_to_offers(
     """Load the eight `<table>.tsv` files of `data_dir`, validate them, build the marts and make all offers.
 
     `output_dir` receives the typed tables, their `violations` (which remove no row), the marts and one
-    `offers_<type>` table per campaign. A rerun keeps every finished stage, and makes a campaign's offers
-    again only if its parameters have changed; new files need a new `output_dir`.
+    `offers_<type>` table per campaign. A rerun keeps every finished stage whose files and parameters are
+    still the same.
     """
     warehouse = Warehouse(apply_defaults(spark), output_dir)
-    _load_files(Warehouse(spark, data_dir), warehouse)
+    files = Warehouse(spark, data_dir)
+    inputs = " ".join(concurrently(spark, lambda spec: _load_table(files, spec, warehouse), table_specs()))
     marts = Marts(Tables(warehouse.read), warehouse)
-    warehouse.seed({"violations": stored_violations(marts.tables)})
-    marts.store_all(keep_stored=True)
+    warehouse.build("violations", inputs, lambda: stored_violations(marts.tables))
+    marts.store_all(inputs)
 
     campaigns = {
         "check_by_period": check_by_period,
@@ -53,31 +54,26 @@ def files_to_offers(
         "visits": visits,
         "cross_sell": cross_sell,
     }
-    return union_all(concurrently(spark, lambda named: _stored_offers(marts, *named), campaigns.items()))
 
+    def make_offers(offer_type: str) -> DataFrame:
+        campaign = campaigns[offer_type]
+        offers = warehouse.build(f"offers_{offer_type}", f"{inputs} {campaign}", lambda: campaign.offers(marts))
+        return _in_shared_columns(offers, offer_type)
 
-def _load_files(files: Warehouse, warehouse: Warehouse) -> None:
-    """Each input is a file, a folder of part files, or an export of this library."""
+    return union_all(concurrently(spark, make_offers, campaigns))
 
-    def path(name: str) -> str:
-        return files.location(name) if name in files else files.folder.path(name)
 
-    missing = [spec for spec in table_specs() if spec.name not in warehouse]
-    concurrently(
-        files.spark,
-        lambda spec: warehouse.replace(
-            spec.name, read_table(files.spark, path(f"{spec.name}.tsv"), spec, DELIMITERS["tsv"])
-        ),
-        missing,
-    )
+def _load_table(files: Warehouse, spec: TableSpec, warehouse: Warehouse) -> str:
+    """Load a file, a folder of part files or an export of this library, and return its fingerprint."""
+    name = f"{spec.name}.tsv"
+    path = files.location(name) if name in files else files.folder.path(name)
+    state = Folder(files.spark, path).fingerprint()
+    warehouse.build(spec.name, state, lambda: read_table(files.spark, path, spec, DELIMITERS["tsv"]))
+    return state
 
 
-def _stored_offers(marts: Marts, offer_type: str, campaign: Campaign) -> DataFrame:
-    """Store a campaign's offers, and return them in the columns that all types share."""
-    table, warehouse = f"offers_{offer_type}", marts.warehouse
-    if warehouse.mark(table) != repr(campaign):
-        warehouse.commit(Replace(table, campaign.offers(marts)), marks={table: repr(campaign)})
-    offers = warehouse.read(table).withColumnsRenamed(
+def _in_shared_columns(offers: DataFrame, offer_type: str) -> DataFrame:
+    offers = offers.withColumnsRenamed(
         {
             "required_check_measure": "target_value",
             "required_transactions_count": "target_value",

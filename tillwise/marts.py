@@ -87,15 +87,24 @@ class Marts:
         """Just the ids of the customers mart: everyone with a transaction."""
         return self._stored_or("customers", self.visits.select("customer_id").distinct).select("customer_id")
 
-    def store(self, name: str) -> DataFrame:
-        """Compute one mart afresh, make it the stored snapshot, and return its published columns."""
+    def store(self, name: str, inputs: str | None = None) -> DataFrame:
+        """Compute one mart, make it the stored snapshot, and return its published columns.
+
+        If `inputs` identifies the state of the tables, a snapshot that was built from it is kept.
+        """
         compute = {
             "purchase_history": self._compute_history,
             "periods": self._compute_periods,
             "customers": self._compute_customers,
             "groups": self._compute_groups,
         }[name]
-        return self.warehouse.replace(name, compute()).select(MART_COLUMNS[name])
+        stored = self.warehouse.build(name, inputs, compute) if inputs else self.warehouse.replace(name, compute())
+        return stored.select(MART_COLUMNS[name])
+
+    def store_all(self, inputs: str | None = None) -> None:
+        """Store the four marts, each after those that it builds on."""
+        chains = [["purchase_history", "periods", "groups"], ["customers"]]
+        concurrently(self.warehouse.spark, lambda names: [self.store(name, inputs) for name in names], chains)
 
     def store_missing(self, *names: str) -> None:
         """Store, one after the other, those of the named marts that are not stored yet."""
@@ -103,12 +112,6 @@ class Marts:
             if name not in self.warehouse:
                 self.store(name)
 
-    def store_all(self, *, keep_stored: bool = False) -> None:
-        """Store the four marts, each after those it reads. `keep_stored` resumes a stopped build."""
-        store = self.store_missing if keep_stored else self.store
-        chains = [["purchase_history", "periods", "groups"], ["customers"]]
-        concurrently(self.warehouse.spark, lambda names: [store(name) for name in names], chains)
-
     def create_views(self) -> None:
         """Make the stored marts readable by name from this session's SQL."""
         for name, columns in MART_COLUMNS.items():

@@ -105,9 +105,9 @@ def personal_offers(
     )
     return (
         picks.join(history.select(*PAIR, "transaction_id"), PAIR)
-        .join(checks, ["transaction_id", "sku_id"], "left_semi")
+        .join(checks, ["transaction_id", "sku_id"])
         .groupBy(*PAIR, "sku_id", "purchase_count", "offer_discount_depth")
-        .agg((F.count("*") * 100 / F.col("purchase_count")).alias("sku_share"))
+        .agg((F.count_distinct("transaction_id") * 100 / F.col("purchase_count")).alias("sku_share"))
         .filter(F.col("sku_share") < rules.sku_share_limit)
         .join(products.select("sku_id", "sku_name"), "sku_id")
         .select(*PAIR, "sku_id", "sku_name", "sku_share", "offer_discount_depth")

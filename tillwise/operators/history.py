@@ -74,34 +74,35 @@ def purchase_history(lines: DataFrame) -> DataFrame:
         (F.sum("sku_summ_paid").cast("decimal(33,13)") - cost.cast("decimal(37,17)")).alias("margin"),
         F.count("*").alias("line_count"),
         F.count_if(discount > 0).alias("discounted_lines"),
-        F.max(_discount_sign()).alias("discount_sign"),
-        F.min(_discount_rate()).alias("discount_rate"),
+        F.max(F.when(discount == 0, 0).when(discount > 0, 1).when(discount < 0, -1)).alias("discount_sign"),
+        F.min(F.when(discount != 0, ratio(discount, F.col("sku_summ")))).alias("discount_rate"),
     )
 
 
 def purchase_periods(history: DataFrame, sku_group: DataFrame) -> DataFrame:
     """When, how often and at what least discount each customer buys each known product group.
 
-    `group_purchase` counts receipt lines, not transactions.
+    `group_purchase` counts receipt lines, not transactions. Beside `PERIOD_COLUMNS`, a row carries the
+    summary of its discounts that `add_periods` needs.
     """
-    first, last, lines = F.min("transaction_datetime"), F.max("transaction_datetime"), F.sum("line_count")
-    return (
-        in_known_groups(history, sku_group)
-        .groupBy(*PAIR)
-        .agg(
-            first.alias("first_group_purchase_date"),
-            last.alias("last_group_purchase_date"),
-            lines.alias("group_purchase"),
-            purchase_frequency(first, last, lines).alias("group_frequency"),
-            min_discount().alias("group_min_discount"),
-        )
+    time = F.col("transaction_datetime")
+    single_purchases = in_known_groups(history, sku_group).withColumns(
+        {"first_group_purchase_date": time, "last_group_purchase_date": time, "group_purchase": F.col("line_count")}
     )
-
-
-def lines_as_history(lines: DataFrame) -> DataFrame:
-    """Priced lines as one-line history rows, for a stream, which can aggregate only once."""
-    return lines.withColumns(
-        {"line_count": F.lit(1), "discount_sign": _discount_sign(), "discount_rate": _discount_rate()}
+    return add_periods(single_purchases)
+
+
+def add_periods(periods: DataFrame) -> DataFrame:
+    """Combine the periods of separate sets of lines into one per customer and group."""
+    first, last = F.min("first_group_purchase_date"), F.max("last_group_purchase_date")
+    return periods.groupBy(*PAIR).agg(
+        first.alias("first_group_purchase_date"),
+        last.alias("last_group_purchase_date"),
+        F.sum("group_purchase").alias("group_purchase"),
+        purchase_frequency(first, last, F.sum("group_purchase")).alias("group_frequency"),
+        min_discount().alias("group_min_discount"),
+        F.max("discount_sign").alias("discount_sign"),
+        F.min("discount_rate").alias("discount_rate"),
     )
 
 
@@ -123,13 +124,3 @@ def purchase_frequency(first: Column, last: Column, purchases: Column) -> Column
 def min_discount() -> Column:
     """Aggregates history rows to their least non-zero discount fraction; 0 if the greatest discount is 0."""
     return F.when(F.max("discount_sign") == 0, 0.0).otherwise(F.min("discount_rate"))
-
-
-def _discount_sign() -> Column:
-    discount = F.col("sku_discount")
-    return F.when(discount == 0, 0).when(discount > 0, 1).when(discount < 0, -1)
-
-
-def _discount_rate() -> Column:
-    discount = F.col("sku_discount")
-    return F.when(discount != 0, ratio(discount, F.col("sku_summ")))

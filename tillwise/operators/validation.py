@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.delimited import to_value
 from tillwise.functions.text_rules import TEXT_RULES, keeps_rule
 from tillwise.operators.records import parse_lines, text_at
-from tillwise.plans.frames import union_all
+from tillwise.plans.frames import not_matching, union_all
 from tillwise.schema import ANALYSIS_DATE, STORED_TABLES, TableSpec
 from tillwise.sources.tables import Tables
 
@@ -50,7 +50,7 @@ def foreign_key_violations(tables: Tables | None, lines: DataFrame | None) -> Da
     parents = [STORED_TABLES[name] for name in dict.fromkeys(spec.parent for spec in children)]
     wanted = _column_values(tables, lines, [(spec, [spec.foreign_key]) for spec in children])
     known = _column_values(tables, lines, [(spec, [spec.primary_key]) for spec in parents])
-    orphans = _counted(wanted.filter(F.col("value").isNotNull())).join(known, ["column_name", "value"], "left_anti")
+    orphans = not_matching(_counted(wanted.filter(F.col("value").isNotNull())), known, "column_name", "value")
     return _report(orphans, "foreign_key")
 
 

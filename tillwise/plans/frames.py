@@ -44,6 +44,19 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs in `others`.
+
+    Spark cannot split a hot key on the right of a semi or anti join, so the keys are made distinct first.
+    """
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key does not occur in `others`, however often any key is repeated there."""
+    return rows.join(others.select(*key).distinct(), list(key), "left_anti")
+
+
 def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add whether each row matches one of `keys` on all of its columns. No key may occur twice."""
     matched = rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")

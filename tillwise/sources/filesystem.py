@@ -18,9 +18,19 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._locate(pattern)) or ())
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last file name that matches a glob pattern."""
+        matches = self._files.globStatus(self._locate(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def fingerprint(self) -> str:
+        """Text that changes when the folder gains or loses files, or when a file in its place is rewritten."""
+        root = self._hadoop_path(self._root)
+        modified, content = self._files.getFileStatus(root).getModificationTime(), self._files.getContentSummary(root)
+        return f"{self._root}@{modified}:{content.getFileCount()}:{content.getLength()}"
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))

@@ -70,7 +70,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, tables = Warehouse(spark, data_dir), open_tables(spark, data_dir)
     warehouse.seed(
         {
-            name: tables[name] if warehouse.folder.count(f"{name}.parquet") else no_rows(spark, schema)
+            name: tables[name] if warehouse.folder.exists(f"{name}.parquet") else no_rows(spark, schema)
             for name, schema in SCHEMAS.items()
         }
     )

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from threading import Lock
+from hashlib import sha256
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
-        self._publishing = Lock()
+        self._publishing = RLock()
+        self._known_version = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest()["tables"]
@@ -115,6 +117,13 @@ class Warehouse:
         self.commit(Replace(table, rows))
         return self.read(table)
 
+    def build(self, table: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table as computed from what `inputs` describes; the work is skipped if it was done before."""
+        digest = sha256(inputs.encode()).hexdigest()
+        if self.mark(f"inputs:{table}") != digest:
+            self.commit(Replace(table, compute()), marks={f"inputs:{table}": digest})
+        return self.read(table)
+
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Store the starting rows of those tables that the warehouse does not hold yet."""
         self.commit(*(Replace(table, rows) for table, rows in tables.items() if table not in self))
@@ -132,9 +141,14 @@ class Warehouse:
             manifest["marks"].update(marks or {})
             manifest["version"] += 1
             self.folder.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
-        for change in changes:
-            if len(tables[change.table]["layers"]) > MAX_MERGE_LAYERS:
-                self.replace(change.table, self.read(change.table))
+            for change in changes:
+                if len(tables[change.table]["layers"]) > MAX_MERGE_LAYERS:
+                    self.compact(change.table)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends and merges have scattered as a single folder."""
+        with self._publishing:
+            self.commit(Replace(table, self.read(table)))
 
     def _write(self, change: Change) -> dict[str, list[str]]:
         name = f"{change.table}/{uuid4().hex}"
@@ -155,7 +169,10 @@ class Warehouse:
         return entry
 
     def _manifest(self) -> dict:
-        version = self.folder.count("_commits/*.json")
+        version = self._known_version
+        while self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        self._known_version = version
         if version == 0:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(self.folder.read_text(_manifest_name(version)))

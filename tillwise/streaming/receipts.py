@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import money_total
 from tillwise.operators.feed import LINE_KEY, lines_of, winning_messages
 from tillwise.operators.history import HISTORY_COLUMNS, customer_visits, price_lines, purchase_history
-from tillwise.plans.frames import union_all
+from tillwise.plans.frames import matching, union_all
 from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS
 from tillwise.sources.tables import Tables
@@ -51,7 +51,7 @@ def assembled_receipts(messages: DataFrame, lines: DataFrame, warehouse: Warehou
 
         def nearby(log: str, new_rows: DataFrame) -> DataFrame:
             logged = warehouse.read_or_empty(log, new_rows).filter(needed)
-            return logged.join(batch, "message_id", "left_semi").unionByName(new_rows)
+            return matching(logged, batch, "message_id").unionByName(new_rows)
 
         headers = stage(nearby(header_log, new_headers).dropDuplicates(["message_id"]), "headers")
         header_times = headers.select("message_id", F.col("received_at").alias("header_at"))
@@ -83,10 +83,7 @@ def till_purchase_history(messages: DataFrame, lines: DataFrame, tables: Tables,
         new_headers, new_lines = _split_feeds(batch, messages, lines)
         contenders = new_headers.drop("received_at")
         standing = warehouse.read_or_empty(winner_table, contenders)
-        touched = [
-            standing.join(new_headers, "transaction_id", "left_semi"),
-            standing.join(new_lines, "message_id", "left_semi"),
-        ]
+        touched = [matching(standing, new_headers, "transaction_id"), matching(standing, new_lines, "message_id")]
         winners = stage(winning_messages(union_all([contenders, *touched])), "winners")
 
         current = winners.filter(~F.col("voided"))
