@@ -36,11 +36,13 @@ _STORES = [1, 1, 1, 2, 2, 3, 4, 5]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """All tables. Card 1, store 1 and product 1 each hold about a third of the rows."""
+    """All tables. Card 1, store 1, product 1 and one bulk receipt each hold about a third of the rows."""
     random = Random(seed)
     headers = [(number, *_header(random, _past_time(random))) for number in random.sample(range(1, 900), 600)]
     sold = [number for number, *_ in headers if random.random() < 0.95] + [950, 951]
     checks = [(number, *_line(random)) for number in sold for _ in range(random.choice([1, 1, 2, 3, 6]))]
+    bulk = next(number for number, card, _, time, store in headers if (card, store) == (1, 1) and time)
+    checks += [(bulk, *_line(random)) for _ in range(len(checks) // 2)]
     prices = [(store, sku, *_prices(random)) for store in range(1, 5) for sku in _SKUS if random.random() < 0.9]
     messages = _messages(random, [number for number, *_ in headers])
     feed_lines = [

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -9,21 +10,30 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import settings, write_tables
-from tillwise.plans.ordered import HOT_KEY_MIN_ROWS
+from tillwise.plans.skew import HOT_KEY_MIN_ROWS
 from tillwise.session import build_session
 from tillwise.sources.filesystem import Folder
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that shop time never passes through it.
             "spark.sql.session.timeZone": "America/New_York",
+            # The rest cuts the fixed cost of the many tiny queries.
+            "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -83,3 +93,21 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
         monkeypatch.setattr(Folder, "create_text", publish_or_stop)
 
     return arm
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[..., None]], None]:
+    """Runs `check(**parameters)` for all selected cases of a test at once; each case reports its own outcome.
+
+    Tiny Spark jobs mostly wait for planning and scheduling, so this is several times faster.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

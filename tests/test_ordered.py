@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, settings
 from tests.compare import assert_rows
-from tillwise.plans.ordered import KeyWindows, by_key, first_rows, hot_keys, with_position
+from tillwise.plans.ordered import KeyWindows, by_key, first_rows, with_position
+from tillwise.plans.skew import hot_keys, lookup_join
 from tillwise.plans.staging import stage
 
 
@@ -76,3 +77,11 @@ def test_first_rows_beyond_the_map_side_limit_are_the_same(spark, rows):
     expected = first_rows(rows, "key", order, 50, "rank").collect()
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
         assert_rows(first_rows(rows, "key", order, 50, "rank"), expected)
+
+
+def test_a_lookup_join_leaves_a_key_of_identical_rows_spread_out(spark):
+    lines = spark.range(0, 300_000, 1, 6).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    headers = spark.range(300_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
+    joined = lookup_join(lines.hint("merge"), headers, "key")
+    assert joined.count() == 300_000
+    assert joined.filter("key = 0").select(F.spark_partition_id()).distinct().count() == 6

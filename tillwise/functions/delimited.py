@@ -36,16 +36,10 @@ def check_delimiter(delimiter: str) -> str:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """The fields of a line, still quoted. An unclosed quote runs to the end of the line."""
+    """The texts of a line's fields, with null for the bare null word. An unclosed quote runs to the line's end."""
     escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(delimiter)), F.lit("}"))
     field_after_delimiter = F.concat(escaped, F.lit('((?:"[^"]*+"?+|[^"'), escaped, F.lit("]++)*+)"))
-    return F.regexp_extract_all(F.concat(delimiter, line), field_after_delimiter, 1)
-
-
-def field_text(field: Column) -> Column:
-    """The text that a field stands for: without its quotes, and null for the bare null word."""
-    unquoted = F.regexp_replace(field, '"([^"]*+)"?+(?=("?))', "$1$2")
-    return F.when(field.contains(QUOTE), unquoted).when(field != NULL_WORD, field)
+    return F.transform(F.regexp_extract_all(F.concat(delimiter, line), field_after_delimiter, 1), _unquote)
 
 
 def is_readable(text: Column, data_type: T.DataType, fractional_seconds: bool = False) -> Column:
@@ -60,7 +54,7 @@ def is_readable(text: Column, data_type: T.DataType, fractional_seconds: bool =
 def to_value(text: Column, data_type: T.DataType) -> Column:
     """The typed value of text that `is_readable` accepts."""
     if data_type == TIME:
-        text = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), F.concat(text.substr(1, 2), text.substr(11, 16)))
+        text = F.regexp_replace(text, r"^(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
     return text.try_cast(data_type)
 
 
@@ -87,6 +81,12 @@ def format_line(schema: T.StructType, delimiter: str, fractional_seconds: bool =
     return F.concat_ws(delimiter, *fields)
 
 
+def _unquote(field: Column) -> Column:
+    """Drop the quotes around each quoted stretch; where two stretches touch, one quote stays."""
+    unquoted = F.regexp_replace(field, '"([^"]*+)"?+(?=("?))', "$1$2")
+    return F.when(field.contains(QUOTE), unquoted).when(field != NULL_WORD, field)
+
+
 def _quote_if_needed(text: Column, delimiter: str) -> Column:
     ambiguous = text.rlike(rf'["\r\n\x{{{ord(delimiter):x}}}]') | (text == NULL_WORD)
     quoted = F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))

@@ -15,7 +15,7 @@ from tillwise.offers import (
     CrossSellCampaign,
     VisitCampaign,
 )
-from tillwise.operators.validation import stored_violations
+from tillwise.operators.validation import all_violations
 from tillwise.plans.frames import concurrently, union_all
 from tillwise.schema import TableSpec, table_specs
 from tillwise.session import apply_defaults
@@ -45,7 +45,7 @@ def files_to_offers(
     files = Warehouse(spark, data_dir)
     inputs = " ".join(concurrently(spark, lambda spec: _load_table(files, spec, warehouse), table_specs()))
     marts = Marts(Tables(warehouse.read), warehouse)
-    warehouse.build("violations", inputs, lambda: stored_violations(marts.tables))
+    warehouse.build("violations", inputs, lambda: all_violations(marts.tables))
     marts.store_all(inputs)
 
     campaigns = {

@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.delimited import field_text, split_fields
+from tillwise.functions.delimited import split_fields
 from tillwise.plans.frames import concurrently, null_fields, union_all
 from tillwise.schema import CARD_TRANSACTIONS, TEXT, TableSpec, table_spec, table_specs
 from tillwise.sources.files import DELIMITERS, export_table, read_lines, read_table
@@ -58,7 +58,7 @@ def export_transactions_delimited(
 ) -> DataFrame:
     """Export the receipt headers, and return each written line with the id that it starts with."""
     lines = export_delimited(spark, data_dir, output_dir, table=CARD_TRANSACTIONS.name, delimiter=delimiter)
-    first_field = field_text(split_fields(F.col("line_text"), F.lit(delimiter))[0])
+    first_field = split_fields(F.col("line_text"), F.lit(delimiter))[0]
     return lines.select(first_field.cast("long").alias("transaction_id"), "line_text")
 
 

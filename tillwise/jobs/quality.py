@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.audits import price_problems, receipt_problems, store_sales
 from tillwise.operators.validation import (
+    all_violations,
     foreign_key_violations,
     null_violations,
     primary_key_violations,
@@ -14,6 +15,15 @@ from tillwise.operators.validation import (
 from tillwise.sources.tables import open_tables
 
 
+def validate_all(spark: SparkSession, data_dir: str, *, delivered: bool = True) -> DataFrame:
+    """Report every broken constraint at once, and an analysis date that is missing or not the only one.
+
+    With `delivered=False` only the stored tables are checked.
+    """
+    tables = open_tables(spark, data_dir)
+    return all_violations(tables, tables.import_lines if delivered else None)
+
+
 def validate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report stored and delivered names and surnames that are not one capital followed by small letters."""
     tables = open_tables(spark, data_dir)

@@ -16,6 +16,8 @@ from tillwise.operators.reports import summarize_segments
 from tillwise.operators.rewards import RewardRules
 from tillwise.operators.segments import month_starts, segment_customers, segment_moves, snapshot_metrics
 from tillwise.plans.frames import concurrently, no_rows, union_all
+from tillwise.sources.tables import open_tables
+from tillwise.sources.warehouse import Warehouse
 
 _SNAPSHOT_SCHEMA = (
     "snapshot_date date, customer_id bigint, customer_churn_rate double, customer_segment int, "
@@ -33,8 +35,8 @@ def segment_summary(
 
 def segment_migration(spark: SparkSession, data_dir: str, *, days: int = 100) -> DataFrame:
     """Count how customers moved between segments over the last `days` days; -1 stands for new customers."""
-    marts = open_marts(spark, data_dir)
-    return segment_moves(marts.visits, marts.tables.now, days)
+    tables = open_tables(spark, data_dir)
+    return segment_moves(tables.card_transactions, tables.cards, tables.now, days)
 
 
 def segment_history_backfill(
@@ -45,16 +47,17 @@ def segment_history_backfill(
     Each date is committed on its own as `segment_history/snapshot_date=<date>`. Finished dates are kept
     unless they are listed in `redo`, and all the others share one pass over the transactions.
     """
-    marts = open_marts(spark, data_dir, output_dir)
-    warehouse, no_snapshot = marts.warehouse, no_rows(spark, T.StructType.fromDDL(_SNAPSHOT_SCHEMA))
-    tables = {day: f"segment_history/snapshot_date={day}" for day in month_starts(marts.tables.now, months)}
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
+    names = {day: f"segment_history/snapshot_date={day}" for day in month_starts(tables.now, months)}
+    no_snapshot = no_rows(spark, T.StructType.fromDDL(_SNAPSHOT_SCHEMA))
 
     def store(snapshot: tuple[date, DataFrame]) -> None:
         day, metrics = snapshot
         segments = segment_customers(metrics, day).withColumn("snapshot_date", F.lit(day))
-        warehouse.replace(tables[day], segments.select(no_snapshot.columns))
+        warehouse.replace(names[day], segments.select(no_snapshot.columns))
 
-    if pending := [day for day, table in tables.items() if day in redo or table not in warehouse]:
-        metrics = snapshot_metrics(marts.visits, [F.col("transaction_datetime") < moment(day) for day in pending])
+    if pending := [day for day, name in names.items() if day in redo or name not in warehouse]:
+        known_by_then = [F.col("transaction_datetime") < moment(day) for day in pending]
+        metrics = snapshot_metrics(tables.card_transactions, tables.cards, known_by_then)
         concurrently(spark, store, zip(pending, metrics, strict=True))
-    return union_all(map(warehouse.read, tables.values())) if tables else no_snapshot
+    return union_all(map(warehouse.read, names.values())) if names else no_snapshot

@@ -1,4 +1,7 @@
-"""Bringing stored tables and marts up to date. Each job publishes in one commit and may safely be repeated."""
+"""Bringing stored tables and marts up to date. Each job publishes in one commit and may safely be repeated.
+
+The till feeds are taken to hold every message since the tables in `data_dir` were stored.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.marts import Marts, open_marts
+from tillwise.marts import open_marts
 from tillwise.operators.feed import receipt_changes, receipt_totals, touched_customers
-from tillwise.operators.groups import GROUP_COLUMNS, with_group_churn
+from tillwise.operators.groups import GROUP_COLUMNS, group_measures, with_group_churn
+from tillwise.operators.history import customer_visits, price_lines, purchase_history, purchase_periods
 from tillwise.operators.records import checked_records, set_aside
 from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
 from tillwise.operators.upserts import PRICE_KEY, latest_changes, merged_customers, merged_prices
+from tillwise.operators.visits import customer_metrics
 from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, TRADE_POINTS, TableSpec
 from tillwise.sources.tables import Tables, open_tables
@@ -61,26 +66,36 @@ def refresh_customers_mart(spark: SparkSession, data_dir: str, output_dir: str |
     """
     marts = open_marts(spark, data_dir, output_dir)
     marts.store_missing("customers")
-    customers, changed = _marts_of_touched_customers(marts.tables)
-    fresh = changed.customer_metrics
+    tables, changes = marts.tables, receipt_changes(marts.tables)
+    customers = stage(touched_customers(tables), "touched-customers")
+
+    their_cards = tables.cards.join(customers, "customer_id", "left_semi")
+    fresh = customer_metrics(changes.restate(tables.card_transactions, changes.headers), their_cards)
     kept = marts.customers.select(fresh.columns).join(customers, "customer_id", "left_anti")
-    refreshed = segment_customers(stage(kept.unionByName(fresh), "customer-metrics"), _feed_time(marts.tables))
+    refreshed = segment_customers(stage(kept.unionByName(fresh), "customer-metrics"), _feed_time(tables))
     return marts.warehouse.replace("customers", refreshed).select(CUSTOMER_COLUMNS)
 
 
 def refresh_groups_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored history, periods and groups marts up to the till feeds, and return the groups.
 
-    Only the customers whom the feeds touch are priced and measured again. The others just age.
+    Only the receipts that the feeds name are priced again, and only their customers are measured again,
+    from the stored history. The other customers' groups just age.
     """
     marts = open_marts(spark, data_dir, output_dir)
     marts.store_missing("purchase_history", "periods", "groups")
-    customers, changed = _marts_of_touched_customers(marts.tables)
-    groups = marts.groups.join(customers, "customer_id", "left_anti").unionByName(changed.groups)
+    tables, changes = marts.tables, receipt_changes(marts.tables)
+    customers, now = stage(touched_customers(tables), "touched-customers"), _feed_time(tables)
+
+    visits = customer_visits(changes.headers, tables.cards)
+    priced = price_lines(visits, changes.lines, tables.product_matrix, tables.trade_points)
+    repriced = stage(purchase_history(priced), "repriced")
+    history = stage(changes.restate(marts.history, repriced).join(customers, "customer_id", "left_semi"), "history")
+    aged = with_group_churn(marts.groups.join(customers, "customer_id", "left_anti"), now)
     marts.warehouse.commit(
-        Merge("purchase_history", changed.history_table, customers),
-        Merge("periods", changed.periods, customers),
-        Replace("groups", with_group_churn(groups, _feed_time(marts.tables))),
+        Merge("purchase_history", repriced, changes.transaction_ids),
+        Merge("periods", purchase_periods(history, tables.sku_group), customers),
+        Replace("groups", aged.unionByName(group_measures(history, tables.sku_group, now))),
     )
     return marts.groups.select(GROUP_COLUMNS)
 
@@ -100,13 +115,5 @@ def _upsert(
     return before, changes
 
 
-def _marts_of_touched_customers(tables: Tables) -> tuple[DataFrame, Marts]:
-    """The customers whom the feeds touch, and the marts of just their receipts after the feeds."""
-    customers = stage(touched_customers(tables), "touched-customers")
-    their_cards = tables.cards.join(customers, "customer_id", "left_semi")
-    merged = receipt_changes(tables).applied_to(tables).replacing(cards=their_cards)
-    return customers, Marts(merged, Warehouse(customers.sparkSession))
-
-
 def _feed_time(tables: Tables) -> datetime | None:
     return tables.transaction_feed.agg(F.max("received_at")).first()[0] or tables.now

@@ -17,7 +17,7 @@ from tillwise.operators.history import (
 )
 from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
 from tillwise.operators.visits import customer_metrics
-from tillwise.plans.frames import concurrently
+from tillwise.plans.frames import concurrently, matching
 from tillwise.plans.staging import stage
 from tillwise.sources.tables import Tables, open_tables
 from tillwise.sources.warehouse import Warehouse
@@ -47,7 +47,9 @@ class Marts:
     @property
     def priced_lines(self) -> DataFrame:
         """Receipt lines with their customer, group and prices."""
-        return price_lines(self.visits, self.tables.checks, self.tables.product_matrix, self.tables.trade_points)
+        # Headers and lines both grow with the chain, so neither table is ever broadcast to the other.
+        checks = self.tables.checks.hint("merge")
+        return price_lines(self.visits, checks, self.tables.product_matrix, self.tables.trade_points)
 
     @property
     def history(self) -> DataFrame:
@@ -80,12 +82,12 @@ class Marts:
     @property
     def customer_metrics(self) -> DataFrame:
         """The customers mart as far as it needs no ranking: no churn, levels or segment."""
-        return self._stored_or("customers", lambda: customer_metrics(self.visits))
+        return self._stored_or("customers", self._compute_metrics)
 
     @property
     def customer_ids(self) -> DataFrame:
         """Just the ids of the customers mart: everyone with a transaction."""
-        return self._stored_or("customers", self.visits.select("customer_id").distinct).select("customer_id")
+        return self._stored_or("customers", self._compute_customer_ids).select("customer_id")
 
     def store(self, name: str, inputs: str | None = None) -> DataFrame:
         """Compute one mart, make it the stored snapshot, and return its published columns.
@@ -129,8 +131,15 @@ class Marts:
     def _compute_groups(self) -> DataFrame:
         return group_measures(self.history_table, self.tables.sku_group, self.tables.now)
 
+    def _compute_customer_ids(self) -> DataFrame:
+        used_cards = matching(self.tables.cards, self.tables.card_transactions, "customer_card_id")
+        return used_cards.select("customer_id").distinct()
+
+    def _compute_metrics(self) -> DataFrame:
+        return customer_metrics(self.tables.card_transactions, self.tables.cards)
+
     def _compute_customers(self) -> DataFrame:
-        return segment_customers(stage(customer_metrics(self.visits), "customer-metrics"), self.tables.now)
+        return segment_customers(stage(self._compute_metrics(), "customer-metrics"), self.tables.now)
 
 
 def open_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> Marts:

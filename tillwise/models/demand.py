@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
 from tillwise.models.fitting import fit_least_squares
+from tillwise.plans.skew import lookup_join
 from tillwise.plans.staging import stage
 
 # The weeks that show a promotion, the current level and a group's usual share of the chain.
@@ -27,12 +28,9 @@ def forecast_weekly_demand(
     """
     start = F.lit(first_week).cast("date")
     week = F.floor(F.datediff(F.to_date("transaction_datetime"), start) / 7).cast("int")
-    demand = (
-        checks.join(products, "sku_id")
-        .join(transactions.withColumn("week", week).filter(F.col("week") < weeks), "transaction_id")
-        .groupBy("group_id", "week")
-        .count()
-    )
+    receipts = transactions.withColumn("week", week).filter(F.col("week") < weeks)
+    lines = lookup_join(checks, receipts, "transaction_id").groupBy("sku_id", "week").count()
+    demand = lines.join(products, "sku_id").groupBy("group_id", "week").agg(F.sum("count").alias("count"))
     outlooks = stage(_outlooks(stage(demand, "weekly-demand"), weeks), "demand-outlooks")
 
     level, ahead = F.col("level"), F.col("ahead")

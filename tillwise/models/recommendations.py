@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import moment
+from tillwise.operators.baskets import baskets_of
 from tillwise.plans.ordered import KeyWindows, by_key, first_rows
 from tillwise.plans.staging import stage
 
@@ -37,8 +38,9 @@ def recommend_skus(
     """For each buyer by `cut`, `count` products that only others had bought, and if they followed by `now`."""
     time = F.col("transaction_datetime")
     customers = (
-        checks.filter(F.col("sku_amount") > 0)
+        baskets_of(checks, "sku_id")
         .join(visits.filter(time <= moment(now)), "transaction_id")
+        .withColumn("sku_id", F.explode("items"))
         .groupBy("customer_id")
         .agg(
             F.sort_array(F.collect_set(F.when(time <= moment(cut), F.col("sku_id")))).alias("owned"),

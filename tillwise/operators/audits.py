@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_or_zero, money_total
+from tillwise.plans.skew import lookup_join
 
 STORE_SKU = ["transaction_store_id", "sku_id"]
 
@@ -38,7 +39,7 @@ def receipt_problems(transactions: DataFrame, checks: DataFrame) -> DataFrame:
 def store_sales(transactions: DataFrame, checks: DataFrame) -> DataFrame:
     """Lines sold and amount paid per store and product. Lines without a header have no store."""
     return (
-        checks.join(transactions, "transaction_id")
+        lookup_join(checks, transactions, "transaction_id")
         .groupBy(*STORE_SKU)
         .agg(F.count("*").alias("lines_sold"), money_total("sku_summ_paid").alias("summ_paid"))
     )

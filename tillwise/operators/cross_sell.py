@@ -11,6 +11,7 @@ from tillwise.functions.numbers import discount_depth, exceeds, ratio
 from tillwise.operators.history import PAIR
 from tillwise.operators.rewards import liking_order
 from tillwise.plans.ordered import first_rows
+from tillwise.plans.skew import lookup_join
 from tillwise.plans.staging import stage
 
 _STORE = "transaction_store_id"
@@ -61,10 +62,9 @@ def bought_before(picks: DataFrame, history: DataFrame, checks: DataFrame, sku_s
     The share is taken over all lines of those receipts and rounded down to 0 or 100.
     """
     counted = (
-        picks.join(history.select(*PAIR, "transaction_id"), PAIR)
-        .join(checks.select("transaction_id", F.col("sku_id").alias("line_sku_id")), "transaction_id")
+        _lines_on_group_receipts(picks, history, checks)
         .groupBy(*PAIR, _STORE, "sku_id")
-        .agg(F.count_if(F.col("line_sku_id") == F.col("sku_id")).alias("sku_lines"), F.count("*").alias("all_lines"))
+        .agg(F.count_if("is_pick").alias("sku_lines"), F.count("*").alias("all_lines"))
         .withColumn("sku_share", F.when(F.col("sku_lines") == F.col("all_lines"), 100).otherwise(0))
     )
     return counted.filter((F.col("sku_lines") > 0) & (F.col("sku_share") < sku_share_limit))
@@ -102,10 +102,11 @@ def personal_offers(
         .join(stage(shelves.select(_STORE, "group_id", "best.*"), "best-listings"), [_STORE, "group_id"])
         .withColumn("offer_discount_depth", discount_depth(F.col("group_min_discount")))
         .filter(_affordable(rules.margin_share))
+        .select(*PAIR, "sku_id", "purchase_count", "offer_discount_depth")
     )
     return (
-        picks.join(history.select(*PAIR, "transaction_id"), PAIR)
-        .join(checks, ["transaction_id", "sku_id"])
+        _lines_on_group_receipts(picks, history, checks)
+        .filter("is_pick")
         .groupBy(*PAIR, "sku_id", "purchase_count", "offer_discount_depth")
         .agg((F.count_distinct("transaction_id") * 100 / F.col("purchase_count")).alias("sku_share"))
         .filter(F.col("sku_share") < rules.sku_share_limit)
@@ -114,6 +115,13 @@ def personal_offers(
     )
 
 
+def _lines_on_group_receipts(picks: DataFrame, history: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each pick with every line of the receipts on which its customer bought its group."""
+    receipts = stage(picks, "picks").join(history.select(*PAIR, "transaction_id"), PAIR)
+    lines = checks.select("transaction_id", F.col("sku_id").alias("line_sku_id"))
+    return lookup_join(lines, receipts, "transaction_id").withColumn("is_pick", F.col("line_sku_id") == F.col("sku_id"))
+
+
 def _steady(rules: CrossSellRules) -> Column:
     return (F.col("group_churn_rate") <= rules.churn_limit) & (F.col("group_stability_rate") < rules.stability_limit)
 

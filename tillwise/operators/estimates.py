@@ -20,6 +20,7 @@ CHECK_QUANTILES = {"check_p50": 0.5, "check_p65": 0.65, "check_p90": 0.9}
 
 # With this many counters a product's estimate is off by less than 0.03% of all lines.
 TRACKED_SKUS = 10_000
+_MERGING_TASKS = 512
 
 
 def monthly_buyer_sketches(visits: DataFrame, checks: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,7 +28,10 @@ def monthly_buyer_sketches(visits: DataFrame, checks: DataFrame, products: DataF
     time = F.col("transaction_datetime")
     return (
         checks.join(products, "sku_id")
+        .groupBy("transaction_id")
+        .agg(F.collect_set("group_id").alias("group_ids"))
         .join(visits.filter(time.isNotNull()), "transaction_id")
+        .withColumn("group_id", F.explode("group_ids"))
         .groupBy("group_id", period_start(time, "month").alias("sales_month"))
         .agg(F.hll_sketch_agg("customer_id", REACH_PRECISION).alias("buyers"))
     )
@@ -68,11 +72,18 @@ def check_quantiles(transactions: DataFrame) -> DataFrame:
 
 
 def heavy_skus(checks: DataFrame, min_share: float) -> DataFrame:
-    """The products estimated to make up at least `min_share` of all receipt lines."""
+    """The products estimated to make up at least `min_share` of all receipt lines.
+
+    The tasks' frequent-item sketches are merged in two steps, so that no task has to read them all.
+    """
     most = math.ceil(1 / min_share)
-    sketched = checks.agg(
-        F.expr(f"approx_top_k(sku_id, {most}, {max(most, TRACKED_SKUS)})").alias("top"),
-        F.count("*").alias("total_lines"),
+    tracked = max(most, TRACKED_SKUS)
+    partial = checks.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))).agg(
+        F.expr(f"approx_top_k_accumulate(sku_id, {tracked})").alias("sketch"), F.count("*").alias("lines")
+    )
+    sketched = partial.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
+        F.sum("lines").alias("total_lines"),
     )
     skus = sketched.select(F.inline("top").alias("sku_id", "line_estimate"), "total_lines")
     return skus.filter(F.col("line_estimate") >= min_share * F.col("total_lines"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
+from tillwise.plans.skew import lookup_join
 
 PAIR = ["customer_id", "group_id"]
 
@@ -40,11 +41,12 @@ def price_lines(visits: DataFrame, checks: DataFrame, products: DataFrame, price
     """Each receipt line with its customer, its product group and the selling store's prices.
 
     A line without a header, product or price is dropped, and a price listed twice repeats the line.
-    No side is hinted: Spark broadcasts the ones it measures as small and splits hot keys in the others.
+    Price lists grow with the stores, so Spark broadcasts them only while it measures them as small.
     """
     return (
-        checks.join(visits, "transaction_id")
-        .join(prices.join(products, "sku_id"), ["transaction_store_id", "sku_id"])
+        lookup_join(checks, visits, "transaction_id")
+        .join(prices, ["transaction_store_id", "sku_id"])
+        .join(products, "sku_id")
         .select(
             *_RECEIPT,
             "group_id",

@@ -76,9 +76,9 @@ def reported_segment() -> Column:
     return F.coalesce("customer_segment", F.lit(NO_SEGMENT))
 
 
-def snapshot_metrics(visits: DataFrame, snapshots: Sequence[Column]) -> list[DataFrame]:
+def snapshot_metrics(transactions: DataFrame, cards: DataFrame, snapshots: Sequence[Column]) -> list[DataFrame]:
     """The staged customer metrics of each of a series of growing snapshots."""
-    metrics = stage(customer_metrics_by_snapshot(visits, snapshots), "snapshot-metrics", partition_by="snapshot")
+    metrics = stage(customer_metrics_by_snapshot(transactions, cards, snapshots), "snapshots", partition_by="snapshot")
     return [metrics.filter(F.col("snapshot") == number).drop("snapshot") for number in range(len(snapshots))]
 
 
@@ -90,11 +90,11 @@ def month_starts(now: datetime | None, months: int) -> list[date]:
     return [date(month // 12, month % 12 + 1, 1) for month in range(current - months + 1, current + 1)]
 
 
-def segment_moves(visits: DataFrame, now: datetime | None, days: int) -> DataFrame:
+def segment_moves(transactions: DataFrame, cards: DataFrame, now: datetime | None, days: int) -> DataFrame:
     """How many customers went from each segment, as it stood `days` ago, to each segment of today."""
     cut = days_before(now, days)
-    then, today = snapshot_metrics(visits, [F.col("transaction_datetime") <= moment(cut), F.lit(True)])
-    before, after = concurrently(visits.sparkSession, lambda at: segment_customers(*at), [(then, cut), (today, now)])
+    then, today = snapshot_metrics(transactions, cards, [F.col("transaction_datetime") <= moment(cut), F.lit(True)])
+    before, after = concurrently(cards.sparkSession, lambda at: segment_customers(*at), [(then, cut), (today, now)])
     moves = (
         after.select("customer_id", reported_segment().alias("to_segment"))
         .join(before.select("customer_id", reported_segment().alias("from_segment")), "customer_id", "left")

@@ -62,14 +62,14 @@ def analysis_date_violations(tables: Tables) -> DataFrame:
     return _report(named.filter(F.col("row_count") != 1), "single_date")
 
 
-def stored_violations(tables: Tables) -> DataFrame:
-    """Everything that the stored tables themselves break."""
+def all_violations(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """The violations of every constraint in one report."""
     return union_all(
         [
-            *(text_violations(tables, None, rule) for rule in TEXT_RULES),
-            null_violations(tables, None),
-            primary_key_violations(tables, None),
-            foreign_key_violations(tables, None),
+            *(text_violations(tables, lines, rule) for rule in TEXT_RULES),
+            null_violations(tables, lines),
+            primary_key_violations(tables, lines),
+            foreign_key_violations(tables, lines),
             analysis_date_violations(tables),
         ]
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import greatest_first, money_mean, money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, latest_first, seconds_between
+from tillwise.operators.history import customer_visits
+from tillwise.plans.frames import with_match_flag
 from tillwise.plans.ordered import KeyWindows, by_key, first_rows
+from tillwise.plans.skew import heavy_keys
 
 # This many latest visits, if all to one store, make it the primary store.
 RECENT_VISITS = 3
@@ -46,39 +49,46 @@ def store_shares(visits: DataFrame) -> DataFrame:
     )
 
 
-def customer_metrics(visits: DataFrame) -> DataFrame:
-    """Per customer: visit totals, average check, visit frequency and primary store, in one shuffle."""
-    return by_key(
-        _with_recency(visits),
-        "customer_id",
-        _RECENCY,
-        lambda rows, windows: metrics_from_tallies(_tally(rows, windows)),
-    )
+def customer_metrics(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per customer: visit totals, average check, visit frequency and primary store, in one shuffle of the visits."""
+
+    def measure(rows: DataFrame, windows: KeyWindows) -> DataFrame:
+        return metrics_from_tallies(_tally(rows, windows))
 
+    return _by_customer(customer_visits(transactions, cards), measure, hot_customers(transactions, cards))
 
-def customer_metrics_by_snapshot(visits: DataFrame, snapshots: Sequence[Column]) -> DataFrame:
+
+def customer_metrics_by_snapshot(transactions: DataFrame, cards: DataFrame, snapshots: Sequence[Column]) -> DataFrame:
     """`customer_metrics` for each of several snapshots, numbered from 0 in `snapshot`, in one shuffle.
 
     A snapshot is a condition on visits, and holds all visits of the snapshot before it. Visits are
     tallied once, under the first snapshot that holds them, and the tallies then add up.
     """
     first_snapshot = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(snapshots)))
-    counted = _with_recency(visits).withColumn("snapshot", first_snapshot).filter(F.col("snapshot").isNotNull())
+    counted = transactions.withColumn("snapshot", first_snapshot).filter(F.col("snapshot").isNotNull())
 
     def measure(rows: DataFrame, windows: KeyWindows) -> DataFrame:
         later_snapshots = F.explode(F.sequence("snapshot", F.lit(len(snapshots) - 1)))
         tallies = _tally(rows, windows, ["snapshot"]).withColumn("snapshot", later_snapshots)
         return metrics_from_tallies(add_tallies(tallies, ["snapshot"]), ["snapshot"])
 
-    return by_key(counted, "customer_id", _RECENCY, measure)
+    return _by_customer(customer_visits(counted, cards), measure, hot_customers(counted, cards))
 
 
-def store_tallies(visits: DataFrame, time_is_counted: Column) -> DataFrame:
+def store_tallies(transactions: DataFrame, cards: DataFrame, counted_times: DataFrame) -> DataFrame:
     """Per customer and store, a summary of further visits that `add_tallies` can add to earlier ones.
 
-    `time_is_counted` marks the visits at a time that the customer's earlier tallies have counted.
+    `counted_times` holds the (customer_id, transaction_datetime) that the earlier tallies have counted.
     """
-    return by_key(_with_recency(visits), "customer_id", _RECENCY, partial(_tally, time_is_counted=time_is_counted))
+    visits = with_match_flag(customer_visits(transactions, cards), counted_times, "time_is_counted")
+    tally = partial(_tally, time_is_counted=F.col("time_is_counted"))
+    return _by_customer(visits, tally, hot_customers(transactions, cards))
+
+
+def hot_customers(transactions: DataFrame, cards: DataFrame) -> list[int]:
+    """The customers with too many receipts for one task. Receipts are counted per card before the join."""
+    receipts = transactions.groupBy("customer_card_id").count()
+    return heavy_keys(customer_visits(receipts, cards), "customer_id", F.col("count"))
 
 
 def add_tallies(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -108,8 +118,9 @@ def metrics_from_tallies(tallies: DataFrame, within: Sequence[str] = ()) -> Data
     )
 
 
-def _with_recency(visits: DataFrame) -> DataFrame:
-    return visits.withColumns(dict(zip(_RECENCY, recency_order(), strict=True)))
+def _by_customer(visits: DataFrame, work: Callable[[DataFrame, KeyWindows], DataFrame], hot: list[int]) -> DataFrame:
+    ordered = visits.withColumns(dict(zip(_RECENCY, recency_order(), strict=True)))
+    return by_key(ordered, "customer_id", _RECENCY, work, hot)
 
 
 def _tally(

@@ -17,12 +17,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwise.plans.skew import hot_keys
 from tillwise.plans.staging import stage
 
-# A key with no more rows than this setting allows is never worth slicing.
-HOT_KEY_MIN_ROWS = "spark.tillwise.hotKey.minRows"
-_DEFAULT_MIN_ROWS = 50_000
-
 _SLICE = "_slice"
 _CARRY = "_carry"
 
@@ -109,26 +106,19 @@ class _SlicedWindows(KeyWindows):
         return rows.withColumn(name, F.coalesce(F.col(name) + F.col(_CARRY), name, _CARRY)).drop(_CARRY)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that outweigh an average shuffle partition; there are fewer of them than partitions."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    largest = rows.rollup(key).count().orderBy(F.desc("count")).take(partitions + 1)
-    if not largest:
-        return []
-    limit = max(int(settings.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS))), largest[0]["count"] / partitions)
-    return [row[key] for row in largest if row[key] is not None and row["count"] > limit]
-
-
 def by_key(
-    rows: DataFrame, key: str, order: Sequence[str], work: Callable[[DataFrame, KeyWindows], DataFrame]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    work: Callable[[DataFrame, KeyWindows], DataFrame],
+    hot: list | None = None,
 ) -> DataFrame:
     """Run `work(rows, windows)` on the ordinary and on the hot keys, and unite the results.
 
-    `key` is never null, and `work` must treat each key on its own. `rows` is read more than once,
-    so stage it first if it is costly.
+    `key` is never null, and `work` must treat each key on its own. `rows` is read more than once, so
+    stage it first if it is costly, and pass `hot` if there is a cheaper way to find the hot keys.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return work(rows.repartition(key), KeyWindows(key, order))
     is_hot = F.col(key).isin(hot)

@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    # Split a join partition that holds a hot key even when that costs the next step a shuffle.
+    # Split a join partition that holds a hot key early, and even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # No receipt is ever too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._root = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(self._root).getFileSystem(hadoop_settings)
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"

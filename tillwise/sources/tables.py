@@ -43,10 +43,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
-    def replacing(self, **tables: DataFrame) -> Tables:
-        """These tables with some of them exchanged."""
-        return Tables(lambda name: tables[name] if name in tables else self[name])
-
     @cached_property
     def now(self) -> datetime | None:
         """The analysis date: the greatest stored one, never the clock."""
@@ -66,12 +62,15 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Make `data_dir` a warehouse with every table, each starting from `<name>.parquet` there or else empty."""
+    """Make `data_dir` a warehouse with the eight stored tables and `import_lines`.
+
+    A table that it lacks starts from `<name>.parquet` there, or else empty.
+    """
     warehouse, tables = Warehouse(spark, data_dir), open_tables(spark, data_dir)
     warehouse.seed(
         {
-            name: tables[name] if warehouse.folder.exists(f"{name}.parquet") else no_rows(spark, schema)
-            for name, schema in SCHEMAS.items()
+            name: tables[name] if warehouse.folder.exists(f"{name}.parquet") else no_rows(spark, SCHEMAS[name])
+            for name in [*STORED_TABLES, "import_lines"]
         }
     )
     return warehouse
