@@ -114,7 +114,8 @@ def _messages(random: Random, stored: list[int]) -> list[tuple]:
         card, amount, time, store = _header(random, _sometimes_null(random, sold))
         values = _sometimes_null(random, card), amount, time, _sometimes_null(random, store)
         arrived = sold + timedelta(seconds=random.choice([10, 10, 86_400, 86_401]))
-        messages.append((message, transaction, random.choice([1, 1, 1, 2, 3]), random.random() < 0.12, *values, arrived))
+        revision, voided = random.choice([1, 1, 1, 2, 3]), random.random() < 0.12
+        messages.append((message, transaction, revision, voided, *values, arrived))
     return messages
 
 

@@ -35,7 +35,8 @@ def test_product_ranks_equal_the_power_iteration(spark, data_dir):
 
 def test_frequent_sets_equal_an_exhaustive_search(spark, data_dir):
     baskets = Database(data_dir).query(
-        "SELECT list(group_id) FROM checks JOIN product_matrix USING (sku_id) WHERE sku_amount > 0 GROUP BY transaction_id"
+        """SELECT list(group_id) FROM checks JOIN product_matrix USING (sku_id)
+           WHERE sku_amount > 0 GROUP BY transaction_id"""
     )
     expected = brute_force.frequent_sets([groups for (groups,) in baskets], max(10, math.ceil(len(baskets) / 200)))
     assert max(len(groups) for groups, _, _ in expected) >= 3

@@ -152,6 +152,12 @@ def test_records_with_line_breaks_survive_the_splitting_of_a_windows_file(spark,
         assert_rows(read_table(spark, str(path), SKU_GROUP, ","), rows)
 
 
+def test_a_quote_that_is_never_closed_does_not_swallow_the_file(spark, tmp_path):
+    path = tmp_path / "groups.csv"
+    path.write_text('1,"a\nb"\n2,"c\n3,d\n')
+    assert_rows(read_table(spark, str(path), SKU_GROUP, ","), [(1, "a\nb"), (2, "c"), (3, "d")])
+
+
 def test_a_malformed_line_fails_a_strict_read(spark, tmp_path):
     path = tmp_path / "cards.csv"
     path.write_text("1,1\n2,x\n")

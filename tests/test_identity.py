@@ -28,8 +28,8 @@ def test_identities_are_the_connected_sets(spark, data_dir):
 
 
 def test_a_long_chain_and_a_desk_address_each_make_one_identity(spark, chain):
-    shuffled = Random(4).sample(range(600), 600)
-    linked = [(who, None, None, f"{at // 2}@shop.test", f"+7{(at + 1) // 2 + 1:010d}") for at, who in enumerate(shuffled)]
+    chained = enumerate(Random(4).sample(range(600), 600))
+    linked = [(who, None, None, f"{at // 2}@shop.test", f"+7{(at + 1) // 2 + 1:010d}") for at, who in chained]
     desk = [(customer, None, None, "desk@shop.test", None) for customer in range(1_000, 6_000)]
     identities = customer_identity_groups(spark, chain(personal_data=linked + desk))
     assert_rows(identities.groupBy("identity_id", "identity_size").count(), [(0, 600, 600), (1_000, 5_000, 5_000)])

@@ -1,4 +1,4 @@
-"""Models are judged on held-out outcomes, against brute force, or on effects planted in made-up shoppers."""
+"""Models are tested on held-out outcomes, against brute force, or on effects planted in made-up shoppers."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -115,7 +115,8 @@ def test_the_demand_forecast_covers_all_groups_and_beats_the_recent_mean(spark,
     groups = {group for group, week in demand if week < FIRST_TEST_WEEK}
     weeks = [FIRST_TEST_WEEK + timedelta(weeks=offset) for offset in range(-8, 4)]
     rows = predictions.group_demand_forecast(spark, data_dir).collect()
-    assert_rows([row[:3] for row in rows], [(group, week, demand[group, week]) for group in groups for week in weeks[8:]])
+    actual = [(group, week, demand[group, week]) for group in groups for week in weeks[8:]]
+    assert_rows([row[:3] for row in rows], actual)
     assert all(0 <= row.predicted_lines < np.inf for row in rows)
     if sum(row.actual_lines for row in rows) >= 1_000:
         mean = {group: sum(demand[group, week] for week in weeks[:8]) / 8 for group in groups}
@@ -137,7 +138,8 @@ def assert_distances_to_own_centre(result, matrix):
     assert list(members.index) == list(matrix.index) and list(members.line_count) == list(matrix.sum(axis=1))
     mixes = matrix.div(matrix.sum(axis=1), axis=0)
     centres = mixes.groupby(members.cluster_id).mean()
-    assert np.allclose(members.distance, np.linalg.norm(mixes - centres.loc[members.cluster_id].values, axis=1), atol=1e-7)
+    own = np.linalg.norm(mixes - centres.loc[members.cluster_id].values, axis=1)
+    assert np.allclose(members.distance, own, atol=1e-7)
     nearest = np.linalg.norm(mixes.values[:, None] - centres.values, axis=2).min(axis=1)
     return np.mean(members.distance <= nearest + 1e-7)
 
@@ -160,7 +162,7 @@ def test_lookalikes_from_small_blocks_come_close_to_the_true_best(spark, data_di
     rows = sorted(nearest_customers(open_marts(spark, data_dir).periods, 5, block_size=32).collect())
 
     assert [row[:2] for row in rows] == [(customer, rank) for customer in matrix.index for rank in range(1, 6)]
-    assert len({(row.customer_id, row.neighbour_id) for row in rows if row.customer_id != row.neighbour_id}) == len(rows)
+    assert len({(customer, other) for customer, _, other, _ in rows if customer != other}) == len(rows)
     found = np.array([row.similarity for row in rows])
     assert np.allclose(found, [cosines.at[row.customer_id, row.neighbour_id] for row in rows])
     assert (np.diff(found.reshape(-1, 5)) <= 0).all()
@@ -216,9 +218,10 @@ def test_planted_misuse_is_flagged_for_the_right_reason(spark, sample_dir, chain
     }
     cards = {-number: signal for number, signal in enumerate(planted, 1)}
     receipts = [(card, *receipt) for card, signal in cards.items() for receipt in planted[signal]]
+    numbered = [(-number, *receipt) for number, receipt in enumerate(receipts, 1)]
     data_dir = chain(
         cards=read_rows(sample_dir, "cards") + [(card, card) for card in cards],
-        card_transactions=read_rows(sample_dir, "card_transactions") + [(-n, *row) for n, row in enumerate(receipts, 1)],
+        card_transactions=read_rows(sample_dir, "card_transactions") + numbered,
     )
     rows = predictions.card_misuse_scores(spark, data_dir).collect()
     flagged = {row.customer_card_id: row.main_signal for row in rows if row.flagged}
@@ -227,6 +230,6 @@ def test_planted_misuse_is_flagged_for_the_right_reason(spark, sample_dir, chain
 
 
 def test_every_used_card_gets_a_misuse_score(spark, awkward_dir):
-    used = "SELECT customer_card_id, count(*), true FROM card_transactions JOIN cards USING (customer_card_id) GROUP BY 1"
-    scores = predictions.card_misuse_scores(spark, awkward_dir)
-    assert_rows(scores.selectExpr("customer_card_id", "receipt_count", "misuse_score >= 0"), Database(awkward_dir).query(used))
+    used = "SELECT customer_card_id, count(*) FROM card_transactions JOIN cards USING (customer_card_id) GROUP BY 1"
+    scored = predictions.card_misuse_scores(spark, awkward_dir).filter("misuse_score >= 0")
+    assert_rows(scored.select("customer_card_id", "receipt_count"), Database(awkward_dir).query(used))

@@ -56,8 +56,9 @@ def test_churn_levels_and_primary_stores(spark, shoppers):
             5: [*((at, 1, 10) for at in range(4)), *((at, 2, 10) for at in (98, 99, 100))],
         }
     )
+    customers = customers_mart(spark, data_dir)
     assert_rows(
-        customers_mart(spark, data_dir).select("customer_churn_rate", "customer_churn_segment", "customer_primary_store"),
+        customers.select("customer_churn_rate", "customer_churn_segment", "customer_primary_store"),
         [(None, None, 1), (2, "Medium", 2), (5, "High", 1), (-2 / 11, None, 1), (0, "Low", 2)],
     )
 

@@ -106,7 +106,8 @@ def test_lines_on_either_side_of_their_header_match_across_batches(spark, chain,
 
 
 def test_a_late_receipt_unites_two_trips_in_a_running_stream(spark, chain, output_dir):
-    data_dir = chain(cards=[(1, 1)], card_transactions=[(1, 1, 5, "2022-01-01 10:00", 1), (2, 1, 5, "2022-01-01 12:00", 1)])
+    two_hours_apart = [(1, 1, 5, "2022-01-01 10:00", 1), (2, 1, 5, "2022-01-01 12:00", 1)]
+    data_dir = chain(cards=[(1, 1)], card_transactions=two_hours_apart)
     warehouse = Warehouse(spark, output_dir)
     receipts, cards = open_stream(spark, data_dir, "card_transactions"), open_tables(spark, data_dir).cards
     running = live_shopping_trips(receipts, cards, warehouse, timedelta(hours=1)).start(processingTime="0 seconds")

@@ -57,7 +57,8 @@ def test_refreshed_groups_equal_a_fresh_build(spark, data_dir, output_dir):
 
 
 @pytest.mark.parametrize(
-    ("refresh", "mart"), [(updates.refresh_customers_mart, "customers_mart"), (updates.refresh_groups_mart, "groups_mart")]
+    ("refresh", "mart"),
+    [(updates.refresh_customers_mart, "customers_mart"), (updates.refresh_groups_mart, "groups_mart")],
 )
 def test_refreshes_follow_a_receipt_from_holder_to_holder(spark, chain, output_dir, refresh, mart):
     data_dir = chain(

@@ -36,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description, epilog=_VALUES_HELP)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description, epilog=_VALUES_HELP)
         command.add_argument("data_dir", help="the folder with the input")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH readable AS (
     SELECT line_id, bool_and(complete) AS complete, bool_or(text IS NOT NULL AND value IS NULL) AS bad_value
     FROM delivered_fields
     GROUP BY line_id
@@ -10,5 +10,5 @@ SELECT line_id, table_name, file_name,
            WHEN bad_value THEN 'bad_value'
        END AS reason
 FROM import_lines
-LEFT JOIN judged USING (line_id)
+LEFT JOIN readable USING (line_id)
 WHERE reason IS NOT NULL

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import ratio
 from tillwise.functions.times import time_bucket
+from tillwise.plans.frames import with_match_flag
 from tillwise.plans.staging import stage
 
 # Each signal counts suspicious events against the occasions for them.
@@ -30,9 +30,10 @@ def misuse_scores(cards: DataFrame, transactions: DataFrame, checks: DataFrame,
     average card on as many occasions. Cards weigh equally in that average, so the busiest set no norm.
     """
     usage = stage(_usage(transactions, checks).join(cards, _CARD), "card-usage")
-    rates = usage.agg(*(F.avg(ratio(F.col(events), F.col(occasions))) for events, occasions in SIGNALS.values())).first()
-    scores = {signal: _surprise(*SIGNALS[signal], rate or 0.0) for signal, rate in zip(SIGNALS, rates, strict=True)}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("signal")) for name, score in scores.items()))
+    rates = usage.agg(*(F.avg(F.try_divide(*counts)).alias(signal) for signal, counts in SIGNALS.items())).first()
+    scores = {signal: _surprise(*counts, rates[signal] or 0.0) for signal, counts in SIGNALS.items()}
+    named_scores = [F.struct(score.alias("score"), F.lit(signal).alias("signal")) for signal, score in scores.items()]
+    strongest = F.greatest(*named_scores)
     return usage.select(
         _CARD,
         "customer_id",
@@ -52,9 +53,9 @@ def _surprise(events: str, occasions: str, rate: float) -> Column:
 def _usage(transactions: DataFrame, checks: DataFrame) -> DataFrame:
     """The events and occasions of each card, added up from its hours of use."""
     time = F.col("transaction_datetime")
-    with_return = checks.filter(F.col("sku_amount") < 0).select("transaction_id", F.lit(True).alias("returns")).distinct()
+    with_return = checks.filter(F.col("sku_amount") < 0).select("transaction_id").distinct()
     hours = (
-        transactions.join(with_return, "transaction_id", "left")
+        with_match_flag(transactions, with_return, "returns")
         .groupBy(_CARD, F.to_date(time).alias("day"), time_bucket(time, timedelta(hours=1)))
         .agg(
             F.count("*").alias("receipts"),

@@ -59,7 +59,7 @@ def recommend_skus(
     score = sum(F.col("blend")[k] * F.col("chances")[k] for k in _TASTE_NUMBERS)
     scored = (
         _candidates(blends, tastes, count * _CHOICE)
-        .join(customers.select("customer_id", F.explode("owned").alias("sku_id")), ["customer_id", "sku_id"], "left_anti")
+        .join(_purchases(customers), ["customer_id", "sku_id"], "left_anti")
         .select("customer_id", "sku_id", _without_noise(score).alias("score"))
     )
     best = first_rows(scored, "customer_id", [-F.col("score"), "sku_id"], count, "offer_rank")
@@ -69,6 +69,10 @@ def recommend_skus(
     )
 
 
+def _purchases(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", F.explode("owned").alias("sku_id"))
+
+
 def _tastes_from(blends: DataFrame) -> DataFrame:
     """Each product's `chances` under the tastes, given the customers' blends."""
     voice = F.least(F.lit(1.0), _FULL_VOICE / F.size("owned"))
@@ -90,7 +94,7 @@ def _blends_from(customers: DataFrame, tastes: DataFrame) -> DataFrame:
     fits = [F.sum(F.log(F.col("chances")[k])) * _SHARPNESS / F.sqrt(F.count("*")) for k in _TASTE_NUMBERS]
     odds = [F.exp(F.col("fits")[k] - F.array_max("fits")) for k in _TASTE_NUMBERS]
     blends = (
-        customers.select("customer_id", F.explode("owned").alias("sku_id"))
+        _purchases(customers)
         .join(tastes, "sku_id")
         .groupBy("customer_id")
         .agg(F.array(*fits).alias("fits"))

@@ -36,7 +36,8 @@ def discount_uplift(history: DataFrame, now: datetime | None, return_days: int,
 
     chance = fit_logistic(observed, features, discounted)
     weight = 1 / F.greatest(F.when(discounted, chance).otherwise(1 - chance), F.lit(_LEAST_CHANCE))
-    plain, tempted = (fit_logistic(observed.filter(kind), features, returned, weight) for kind in (~discounted, discounted))
+    plain = fit_logistic(observed.filter(~discounted), features, returned, weight)
+    tempted = fit_logistic(observed.filter(discounted), features, returned, weight)
     return (
         days.filter(F.col("days_to_next").isNull())
         .select("customer_id", plain.alias("return_probability"), tempted.alias("discounted_probability"), "day_margin")

@@ -65,9 +65,8 @@ def control_sample(customers: DataFrame, share: float, seed: int) -> DataFrame:
         in_control = F.col("place") <= F.round(F.col("segment_size") * share)
         return rows.select("customer_id", "customer_segment", in_control.alias("in_control"))
 
-    drawn = customers.select(
-        "customer_id", reported_segment().alias("customer_segment"), F.xxhash64(F.lit(seed), "customer_id").alias("draw")
-    )
+    draw = F.xxhash64(F.lit(seed), "customer_id")
+    drawn = customers.select("customer_id", reported_segment().alias("customer_segment"), draw.alias("draw"))
     return by_key(stage(drawn, "draws"), "customer_segment", ["draw", "customer_id"], mark)
 
 

@@ -81,7 +81,8 @@ def heavy_skus(checks: DataFrame, min_share: float) -> DataFrame:
     partial = checks.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))).agg(
         F.expr(f"approx_top_k_accumulate(sku_id, {tracked})").alias("sketch"), F.count("*").alias("lines")
     )
-    sketched = partial.agg(
+    # With a grouping key, an empty table gives no row instead of a merge of no sketches, which fails.
+    sketched = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
         F.sum("lines").alias("total_lines"),
     )

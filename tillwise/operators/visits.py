@@ -129,7 +129,7 @@ def _tally(
     rows = windows.previous(windows.number(rows, "visit_rank", within), "later_visit", within)
     time = F.col("time_order")
     is_new_time = time.isNotNull() & ~(time.eqNullSafe(F.col("later_visit.time_order")) | time_is_counted)
-    recent = F.when(F.col("visit_rank") <= RECENT_VISITS, F.struct(*_RECENCY, _STORE))
+    recent = F.array(*map(_visit_of_rank, range(1, RECENT_VISITS + 1)))
     return rows.groupBy("customer_id", _STORE, *within).agg(
         F.count("*").alias("transaction_count"),
         F.count("transaction_summ").alias("summed_count"),
@@ -137,10 +137,16 @@ def _tally(
         money_total("transaction_summ").alias("revenue"),
         F.min("transaction_datetime").alias("first_visit"),
         F.max("transaction_datetime").alias("last_visit"),
-        F.collect_list(recent).alias("recent_visits"),
+        F.array_compact(recent).alias("recent_visits"),
     )
 
 
+def _visit_of_rank(rank: int) -> Column:
+    """Aggregates to the visit of that rank, if any. Fixed-width values keep the aggregation free of sorting."""
+    time, identifier = (F.max(F.when(F.col("visit_rank") == rank, F.col(key))).alias(key) for key in _RECENCY)
+    return F.when(identifier.isNotNull(), F.struct(time, identifier, _STORE))
+
+
 def _tally_sums() -> list[Column]:
     recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent_visits"))), 1, RECENT_VISITS)
     return [

@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node merges
     into the neighbour, or itself, with the least hash. The graph shrinks by a constant factor whatever
-    its shape, so a chain of any length takes logarithmically many passes.
+    its shape, so a chain of any length takes logarithmically many passes. The first pass goes by id
+    instead, which at once collapses a star around its least node.
     """
     merges = []
     for attempt in count():
@@ -56,7 +57,8 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(attempt), end).alias("hash"), F.col(end).alias("node"))
+        draw = F.xxhash64(F.lit(attempt), end) if attempt else F.col(end)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("source", "target")).alias("node"), F.least(ticket("source"), ticket("target")).alias("least")

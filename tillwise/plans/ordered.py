@@ -46,7 +46,9 @@ class KeyWindows:
 
     def totals(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         """Add aggregates over all rows of each row's group."""
-        return rows.withColumns({name: value.over(self._group(within)) for name, value in aggregates.items()})
+        # Being ordered like the other functions lets Spark compute them all in one pass.
+        whole = self._ordered(within).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns({name: value.over(whole) for name, value in aggregates.items()})
 
     def ties(self) -> WindowSpec:
         """A window over the rows that are equal in key and order, which always share a task."""
@@ -56,7 +58,7 @@ class KeyWindows:
         return Window.partitionBy(self._key, *within)
 
     def _ordered(self, within: Sequence[str]) -> WindowSpec:
-        return self._group(within).orderBy(*self._order)
+        return self._group(within).orderBy(*(column for column in self._order if column not in within))
 
 
 class _SlicedWindows(KeyWindows):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.plans.frames import no_rows
-from tillwise.schema import SCHEMAS
+from tillwise.schema import SCHEMAS, STORED_TABLES
 from tillwise.session import apply_defaults
 from tillwise.sources.warehouse import Warehouse
 

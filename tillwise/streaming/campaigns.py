@@ -1,7 +1,7 @@
 """Following a running campaign: who is how close to their target, and who has earned their reward.
 
 A void or a correction can take a receipt away again, or hand it to another customer. Each stream
-therefore keeps the receipts that count, and a batch judges afresh the customers whose receipts it changed.
+therefore keeps the receipts that count, and a batch recounts the customers whose receipts it changed.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Append, Change, Merge, Warehouse
-from tillwise.streaming.runner import TableStream, TimeSpan
+from tillwise.streaming.runner import Span, TableStream, touched_by
 
 
 def current_transactions(messages: DataFrame, warehouse: Warehouse) -> TableStream:
@@ -45,7 +45,7 @@ def assembled_receipts(messages: DataFrame, lines: DataFrame, warehouse: Warehou
 
     def changes(batch: DataFrame) -> list[Change]:
         new_headers, new_lines = _split_feeds(batch, messages, lines)
-        span = TimeSpan(batch, "received_at")
+        span = Span(batch, "received_at")
         # A new row can affect rows within `patience`, and those depend on rows within `patience` of them.
         affected, needed = (span.touches("received_at", margin=steps * patience) for steps in (1, 2))
 
@@ -56,14 +56,14 @@ def assembled_receipts(messages: DataFrame, lines: DataFrame, warehouse: Warehou
         headers = stage(nearby(header_log, new_headers).dropDuplicates(["message_id"]), "headers")
         header_times = headers.select("message_id", F.col("received_at").alias("header_at"))
         in_time = F.abs(F.col("received_at") - F.col("header_at")) <= patience
-        judged = nearby(line_log, new_lines).join(header_times, "message_id", "left").dropDuplicates(LINE_KEY)
-        judged = stage(judged.withColumn("matched", F.coalesce(in_time, F.lit(False))), "lines")
+        paired = nearby(line_log, new_lines).dropDuplicates(LINE_KEY).join(header_times, "message_id", "left")
+        paired = stage(paired.withColumn("matched", F.coalesce(in_time, F.lit(False))), "lines")
 
-        headers, reviewed = headers.filter(affected), judged.filter(affected)
-        unmatched = reviewed.filter(~F.col("matched")).select(lines.columns)
+        open_headers, open_lines = headers.filter(affected), paired.filter(affected)
+        unmatched = open_lines.filter(~F.col("matched")).select(lines.columns)
         return [
-            Merge(table, _assemble(headers, judged.filter("matched")), headers.select("message_id")),
-            Merge(f"{table}_unmatched_lines", unmatched, reviewed.select(LINE_KEY)),
+            Merge(table, _assemble(open_headers, paired.filter("matched")), open_headers.select("message_id")),
+            Merge(f"{table}_unmatched_lines", unmatched, open_lines.select(LINE_KEY)),
             Append(header_log, new_headers),
             Append(line_log, new_lines),
         ]
@@ -83,11 +83,12 @@ def till_purchase_history(messages: DataFrame, lines: DataFrame, tables: Tables,
         new_headers, new_lines = _split_feeds(batch, messages, lines)
         contenders = new_headers.drop("received_at")
         standing = warehouse.read_or_empty(winner_table, contenders)
-        touched = [matching(standing, new_headers, "transaction_id"), matching(standing, new_lines, "message_id")]
+        touched = [touched_by(standing, new_headers, "transaction_id"), touched_by(standing, new_lines, "message_id")]
         winners = stage(winning_messages(union_all([contenders, *touched])), "winners")
 
         current = winners.filter(~F.col("voided"))
-        checks = lines_of(current, warehouse.read_or_empty(line_log, new_lines).unionByName(new_lines))
+        logged = touched_by(warehouse.read_or_empty(line_log, new_lines), current, "message_id")
+        checks = lines_of(current, logged.unionByName(new_lines))
         priced = price_lines(customer_visits(current, tables.cards), checks, tables.product_matrix, tables.trade_points)
         transaction_ids = winners.select("transaction_id")
         return [
