@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import settings, write_tables
+from tillwise.filesystem import Folder
 from tillwise.plans.skew import HOT_KEY_MIN_ROWS
 from tillwise.session import build_session
-from tillwise.sources.filesystem import Folder
 
 _OUTCOME = pytest.StashKey[Future]()
 

@@ -1,8 +1,9 @@
 import csv
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from statistics import mean, variance
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import Database, assert_rows
-from tillwise.jobs.campaigns import campaign_contact_list, campaign_control_sample, reward_allocation_with_quotas
+from tillwise.jobs.campaigns import (
+    campaign_contact_list,
+    campaign_control_sample,
+    campaign_effect,
+    reward_allocation_with_quotas,
+)
+from tillwise.offers import VISIT_CAMPAIGN
 from tillwise.operators.campaigns import allocate_with_quota, control_sample
 from tillwise.sources.warehouse import Warehouse
 
@@ -62,6 +69,26 @@ def test_the_control_group_looks_random_and_ignores_the_layout(spark, request):
     assert held_out(customers.repartition(7), seed=1) == first
 
 
+def test_the_effect_is_the_difference_between_offered_and_held_out_customers(spark, data_dir):
+    database = Database(data_dir)
+    holders, visits, spend = dict(database.query("SELECT * FROM cards")), Counter(), Counter()
+    for *_, card, amount, time, _ in database.defined("stream_current_transactions"):
+        if card in holders and time and (time.year, time.month) == (2022, 9):
+            visits[holders[card]] += 1
+            spend[holders[card]] += float(amount or 0)
+    segments = defaultdict(lambda: ([], []))
+    for row in campaign_control_sample(spark, data_dir, reward=VISIT_CAMPAIGN.reward).collect():
+        segments[row.customer_segment][row.in_control].append(row.customer_id)
+
+    def lift(outcome, groups):
+        offered, control = ([outcome[customer] for customer in group] for group in groups)
+        error = math.sqrt(sum(variance(one) / len(one) for one in (offered, control))) if len(control) > 1 else None
+        return mean(offered) - mean(control) if control else None, error
+
+    expected = [(key, *map(len, both), *lift(visits, both), *lift(spend, both)) for key, both in segments.items()]
+    assert_rows(campaign_effect(spark, data_dir), expected)
+
+
 def test_the_mailing_list_has_one_folder_per_channel(spark, awkward_dir, output_dir):
     contacts = campaign_contact_list(spark, awkward_dir, output_dir)
     written = []

@@ -12,8 +12,8 @@ from tests.compare import assert_rows
 from tillwise.functions.delimited import format_line
 from tillwise.functions.text_rules import keeps_rule
 from tillwise.jobs.exports import export_all, export_delimited
-from tillwise.operators.records import parse_lines, table_records
 from tillwise.schema import CARD_TRANSACTIONS, CARDS, PRODUCT_MATRIX, SCHEMAS, SKU_GROUP, table_specs
+from tillwise.sources.deliveries import parse_lines, table_records
 from tillwise.sources.files import DELIMITERS, read_table
 from tillwise.sources.warehouse import Warehouse
 

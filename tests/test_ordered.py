@@ -82,6 +82,6 @@ def test_first_rows_beyond_the_map_side_limit_are_the_same(spark, rows):
 def test_a_lookup_join_leaves_a_key_of_identical_rows_spread_out(spark):
     lines = spark.range(0, 300_000, 1, 6).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     headers = spark.range(300_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
-    joined = lookup_join(lines.hint("merge"), headers, "key")
+    joined = lookup_join(lines, headers, "key")
     assert joined.count() == 300_000
     assert joined.filter("key = 0").select(F.spark_partition_id()).distinct().count() == 6

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.filesystem import Folder
 from tillwise.marts import Marts
 from tillwise.offers import (
     COUNT_CHECK_CAMPAIGN,
@@ -20,7 +21,6 @@ from tillwise.plans.frames import concurrently, union_all
 from tillwise.schema import TableSpec, table_specs
 from tillwise.session import apply_defaults
 from tillwise.sources.files import DELIMITERS, read_table
-from tillwise.sources.filesystem import Folder
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 

@@ -1,4 +1,4 @@
-"""Preparing a campaign: its parameters, its quotas, its control group and its mailing list."""
+"""Around a campaign: its parameters, quotas, control group and mailing list, and afterwards its effect."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.delimited import NULL_WORD, QUOTE
 from tillwise.marts import open_marts
 from tillwise.offers import PERIOD_CHECK_CAMPAIGN, STANDARD_REWARD, VISIT_CAMPAIGN, redeemable, with_named_rewards
-from tillwise.operators.campaigns import allocate_with_quota, contact_list, control_sample, profiles
+from tillwise.operators.campaigns import allocate_with_quota, contact_list, control_sample, effect_by_segment, profiles
+from tillwise.operators.feed import sales_between
+from tillwise.operators.history import customer_visits
 from tillwise.operators.rewards import RewardRules, choose_rewards, compare_rules, reward_candidates
 from tillwise.operators.targets import VisitGoal, required_visits
 from tillwise.plans.staging import stage
+from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
 
 SWEPT_REWARDS = (
@@ -63,6 +66,28 @@ def campaign_control_sample(
     return control_sample(rewarded, control_share, seed)
 
 
+def campaign_effect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    goal: VisitGoal = VISIT_CAMPAIGN.goal,
+    reward: RewardRules = VISIT_CAMPAIGN.reward,
+    control_share: float = 0.1,
+    seed: int = 1,
+    marts_dir: str | None = None,
+) -> DataFrame:
+    """Measure a campaign from the till feed: the extra visits and spend per segment, against its control group.
+
+    `reward`, `control_share` and `seed` must be those with which the control group was drawn.
+    """
+    tables = open_tables(spark, data_dir)
+    sample = campaign_control_sample(
+        spark, data_dir, control_share=control_share, seed=seed, reward=reward, marts_dir=marts_dir
+    )
+    sales = sales_between(tables.transaction_feed, goal.start_date, goal.end_date)
+    return effect_by_segment(sample, customer_visits(sales, tables.cards))
+
+
 def campaign_contact_list(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Running a campaign: whom to contact and how, whom to hold out, and who gets a scarce reward."""
+"""Running a campaign: whom to contact and how, whom to hold out, who gets a scarce reward, and what it did."""
 
 from __future__ import annotations
 
@@ -70,6 +70,35 @@ def control_sample(customers: DataFrame, share: float, seed: int) -> DataFrame:
     return by_key(stage(drawn, "draws"), "customer_segment", ["draw", "customer_id"], mark)
 
 
+def effect_by_segment(sample: DataFrame, campaign_visits: DataFrame) -> DataFrame:
+    """Per segment of a `control_sample`, how much more the offered customers came and spent than the held-out.
+
+    Lifts are differences of means per customer, counting those who stayed away. Each comes with its
+    standard error, which is null unless both groups have at least two customers.
+    """
+    outcomes = campaign_visits.groupBy("customer_id").agg(
+        F.count("*").alias("visits"), F.sum("transaction_summ").cast("double").alias("spend")
+    )
+    held_out = F.col("in_control")
+
+    def lift(outcome: str) -> list[Column]:
+        offered, control = F.when(~held_out, F.col(outcome)), F.when(held_out, F.col(outcome))
+        variance = sum(F.try_divide(F.var_samp(group), F.count(group)) for group in (offered, control))
+        return [(F.avg(offered) - F.avg(control)).alias(f"{outcome}_lift"), F.sqrt(variance).alias(f"{outcome}_error")]
+
+    return (
+        sample.join(outcomes, "customer_id", "left")
+        .fillna(0, ["visits", "spend"])
+        .groupBy("customer_segment")
+        .agg(
+            F.count_if(~held_out).alias("offered_count"),
+            F.count_if(held_out).alias("control_count"),
+            *lift("visits"),
+            *lift("spend"),
+        )
+    )
+
+
 def allocate_with_quota(candidates: DataFrame, quota: int) -> DataFrame:
     """The candidates accepted when each customer gets one reward and each group has `quota` places.
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.delimited import to_value
 from tillwise.functions.text_rules import TEXT_RULES, keeps_rule
-from tillwise.operators.records import parse_lines, text_at
 from tillwise.plans.frames import not_matching, union_all
 from tillwise.schema import ANALYSIS_DATE, STORED_TABLES, TableSpec
+from tillwise.sources.deliveries import parse_lines, text_at
 from tillwise.sources.tables import Tables
 
 ColumnsByTable = Sequence[tuple[TableSpec, Sequence[str]]]

@@ -117,14 +117,14 @@ def by_key(
 ) -> DataFrame:
     """Run `work(rows, windows)` on the ordinary and on the hot keys, and unite the results.
 
-    `key` is never null, and `work` must treat each key on its own. `rows` is read more than once, so
-    stage it first if it is costly, and pass `hot` if there is a cheaper way to find the hot keys.
+    `work` must treat each key on its own. `rows` is read more than once, so stage it first if it is
+    costly, and pass `hot` if there is a cheaper way to find the hot keys.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return work(rows.repartition(key), KeyWindows(key, order))
     is_hot = F.col(key).isin(hot)
-    ordinary = work(rows.filter(~is_hot).repartition(key), KeyWindows(key, order))
+    ordinary = work(rows.filter(~is_hot | F.col(key).isNull()).repartition(key), KeyWindows(key, order))
     return ordinary.unionByName(work(_cut_into_slices(rows.filter(is_hot), key, order), _SlicedWindows(key, order)))
 
 

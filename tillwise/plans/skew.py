@@ -33,17 +33,18 @@ def heavy_keys(counts: DataFrame, key: str, weight: Column) -> list:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join with a `lookup` that has only a few rows per key, however large it is.
+    """An inner join of two growing tables, of which `lookup` has only a few rows per key.
 
-    The rows of hot keys stay where they are, and their few lookup rows are broadcast to them. Spark's own
-    skew handling goes by compressed bytes, and so overlooks a key whose many rows are all alike.
+    Ordinary keys are merge-joined. The rows of hot keys stay where they are, and their few lookup rows are
+    broadcast to them: Spark's own skew handling goes by compressed bytes, and so overlooks a key whose
+    many rows are all alike.
     """
     hot = hot_keys(rows, key)
     if not hot:
-        return rows.join(lookup, key)
+        return rows.join(lookup.hint("merge"), key)
     is_hot = F.col(key).isin(hot)
     unshuffled = rows.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), key)
-    return rows.filter(~is_hot).join(lookup, key).unionByName(unshuffled)
+    return rows.filter(~is_hot).join(lookup.hint("merge"), key).unionByName(unshuffled)
 
 
 def _min_rows(rows: DataFrame) -> int:

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.filesystem import ScratchFolder
+from tillwise.filesystem import ScratchFolder
 
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.filesystem import Folder
 from tillwise.plans.frames import concurrently, union_all
 from tillwise.plans.staging import scratch_path
-from tillwise.sources.filesystem import Folder
 
 # A table is rewritten in one piece once this many merges lie on top of it.
 MAX_MERGE_LAYERS = 32
@@ -120,8 +120,8 @@ class Warehouse:
     def build(self, table: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table as computed from what `inputs` describes; the work is skipped if it was done before."""
         digest = sha256(inputs.encode()).hexdigest()
-        if self.mark(f"inputs:{table}") != digest:
-            self.commit(Replace(table, compute()), marks={f"inputs:{table}": digest})
+        if self.mark(_inputs_mark(table)) != digest:
+            self.commit(Replace(table, compute()), marks={_inputs_mark(table): digest})
         return self.read(table)
 
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
@@ -138,6 +138,7 @@ class Warehouse:
             tables = manifest["tables"]
             for change, layer in zip(changes, layers, strict=True):
                 tables[change.table] = _entry_after(tables.get(change.table), change, layer)
+                manifest["marks"].pop(_inputs_mark(change.table), None)
             manifest["marks"].update(marks or {})
             manifest["version"] += 1
             self.folder.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
@@ -178,6 +179,10 @@ class Warehouse:
         return json.loads(self.folder.read_text(_manifest_name(version)))
 
 
+def _inputs_mark(table: str) -> str:
+    return f"inputs:{table}"
+
+
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
