@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.marts import MART_COLUMNS, open_marts
+from tillwise.marts import MART_COLUMNS, marts_stored_in, open_marts
 from tillwise.operators import margins
 from tillwise.operators.groups import GROUP_MEASURES, purchase_gaps
 from tillwise.operators.history import PAIR
@@ -15,7 +15,7 @@ from tillwise.plans.frames import null_fields, union_all
 
 def materialize_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all four marts, make them readable by name from SQL, and measure the stored snapshots."""
-    marts = open_marts(spark, data_dir, output_dir)
+    marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_all()
     marts.create_views()
     return union_all(
@@ -31,7 +31,7 @@ def materialize_marts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def purchase_history_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the `purchase_history` mart: cost, gross and paid amounts per customer, transaction and group."""
-    return open_marts(spark, data_dir, output_dir).store("purchase_history")
+    return marts_stored_in(spark, data_dir, output_dir).store("purchase_history")
 
 
 def periods_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,12 +39,12 @@ def periods_mart(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     It builds on the purchase history in `output_dir` if one is stored there.
     """
-    return open_marts(spark, data_dir, output_dir).store("periods")
+    return marts_stored_in(spark, data_dir, output_dir).store("periods")
 
 
 def customers_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the `customers` mart: average check, visit frequency, churn, segment and primary store."""
-    return open_marts(spark, data_dir, output_dir).store("customers")
+    return marts_stored_in(spark, data_dir, output_dir).store("customers")
 
 
 def groups_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def groups_mart(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     It builds on the purchase history in `output_dir` if one is stored there.
     """
-    return open_marts(spark, data_dir, output_dir).store("groups")
+    return marts_stored_in(spark, data_dir, output_dir).store("groups")
 
 
 def groups_mart_corrected(spark: SparkSession, data_dir: str, *, marts_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from tillwise.operators.reports import abc_classes, cohorts, monthly_margins
 from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
 from tillwise.plans.staging import stage
 from tillwise.sources.tables import open_tables
+from tillwise.sources.warehouse import Warehouse
 
 
 def store_group_margin_report(spark: SparkSession, data_dir: str, *, marts_dir: str | None = None) -> DataFrame:
@@ -69,9 +70,9 @@ def approx_group_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The monthly sketches are stored as `group_buyer_sketches`; any longer period needs only those.
     """
-    marts = open_marts(spark, data_dir, output_dir)
+    marts = open_marts(spark, data_dir)
     sketches = estimates.monthly_buyer_sketches(marts.visits, marts.tables.checks, marts.tables.product_matrix)
-    return estimates.reach_from_sketches(marts.warehouse.replace("group_buyer_sketches", sketches))
+    return estimates.reach_from_sketches(Warehouse(spark, output_dir).replace("group_buyer_sketches", sketches))
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

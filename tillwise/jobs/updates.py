@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.marts import open_marts
+from tillwise.marts import marts_stored_in
 from tillwise.operators.feed import receipt_changes, receipt_totals, touched_customers
 from tillwise.operators.groups import GROUP_COLUMNS, group_measures, with_group_churn
 from tillwise.operators.history import customer_visits, price_lines, purchase_history, purchase_periods
@@ -64,7 +64,7 @@ def refresh_customers_mart(spark: SparkSession, data_dir: str, output_dir: str |
 
     Only the customers whom the feeds touch are measured again. Everyone is then ranked and aged anew.
     """
-    marts = open_marts(spark, data_dir, output_dir)
+    marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_missing("customers")
     tables, changes = marts.tables, receipt_changes(marts.tables)
     customers = stage(touched_customers(tables), "touched-customers")
@@ -82,7 +82,7 @@ def refresh_groups_mart(spark: SparkSession, data_dir: str, output_dir: str | No
     Only the receipts that the feeds name are priced again, and only their customers are measured again,
     from the stored history. The other customers' groups just age.
     """
-    marts = open_marts(spark, data_dir, output_dir)
+    marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_missing("purchase_history", "periods", "groups")
     tables, changes = marts.tables, receipt_changes(marts.tables)
     customers, now = stage(touched_customers(tables), "touched-customers"), _feed_time(tables)

@@ -142,4 +142,12 @@ class Marts:
 
 def open_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> Marts:
     """The marts of the tables in `data_dir`, using the snapshots stored in `marts_dir` if one is given."""
-    return Marts(open_tables(spark, data_dir), Warehouse(spark, marts_dir))
+    marts = marts_stored_in(spark, data_dir, marts_dir)
+    if marts_dir and not any(name in marts.warehouse for name in MART_COLUMNS):
+        raise FileNotFoundError(f"no mart is stored in {marts_dir}")
+    return marts
+
+
+def marts_stored_in(spark: SparkSession, data_dir: str, output_dir: str | None) -> Marts:
+    """The marts of the tables in `data_dir`, for a job that stores them in `output_dir`."""
+    return Marts(open_tables(spark, data_dir), Warehouse(spark, output_dir))

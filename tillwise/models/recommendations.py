@@ -1,8 +1,8 @@
 """New products for each customer, from the tastes that all customers' purchases reveal.
 
-A taste is a probability distribution over products, and a customer is a blend of a few tastes. Both are
-learned by expectation maximisation, in passes that are linear in the distinct purchases. Customers are
-never scored against the whole catalogue: their candidates come from the top of their main taste.
+A taste is a probability distribution over products. Tastes, and how far each customer belongs to them,
+are learned by expectation maximisation, in passes that are linear in the distinct purchases. A customer
+is then offered the likeliest products of their main taste that they have not bought.
 """
 
 from __future__ import annotations
@@ -24,20 +24,34 @@ PASSES = 6
 _PRIOR_PURCHASES = 500
 # A customer with more distinct products than this counts for no more, so the house card sets no taste.
 _FULL_VOICE = 100
-# How sharply the evidence of n purchases, scaled by the root of n, decides between tastes.
-_SHARPNESS = 3
-# Candidates scored per recommendation.
-_CHOICE = 4
-
-_TASTE_NUMBERS = range(TASTES)
+# The log-odds of a customer's best-fitting taste against their worst. Fixing them, instead of using the raw
+# likelihoods, pulls the tastes apart even when millions of customers make the first guesses nearly equal.
+_SHARPNESS = 5
 
 
 def recommend_skus(
     visits: DataFrame, checks: DataFrame, cut: datetime | None, now: datetime | None, count: int
 ) -> DataFrame:
     """For each buyer by `cut`, `count` products that only others had bought, and if they followed by `now`."""
+    buyers = stage(_buyers(visits, checks, cut, now), "buyers")
+    purchases = buyers.select("customer_id", F.explode("owned").alias("sku_id"))
+
+    first_guess = F.pmod(F.xxhash64("customer_id"), F.lit(TASTES))
+    members = buyers.withColumn("blend", F.array(*((first_guess == taste).cast("double") for taste in range(TASTES))))
+    for _ in range(PASSES):
+        tastes = _tastes_of(members)
+        members = buyers.join(_blends(purchases, tastes), "customer_id")
+
+    new_products = _top_of_main_taste(members, tastes, count).join(purchases, purchases.columns, "left_anti")
+    best = first_rows(new_products, "customer_id", ["place"], count, "offer_rank").join(buyers, "customer_id")
+    followed = F.array_contains("bought_later", F.col("sku_id"))
+    return best.select("customer_id", "offer_rank", "sku_id", "score", followed.alias("purchased_later"))
+
+
+def _buyers(visits: DataFrame, checks: DataFrame, cut: datetime | None, now: datetime | None) -> DataFrame:
+    """Each customer's sets of products before and after the cut. The catalogue bounds their size."""
     time = F.col("transaction_datetime")
-    customers = (
+    return (
         baskets_of(checks, "sku_id")
         .join(visits.filter(time <= moment(now)), "transaction_id")
         .withColumn("sku_id", F.explode("items"))
@@ -48,79 +62,53 @@ def recommend_skus(
         )
         .filter(F.size("owned") > 0)
     )
-    customers = stage(customers, "buyers")
 
-    first_guess = F.pmod(F.xxhash64("customer_id"), F.lit(TASTES))
-    blends = customers.withColumn("blend", F.array(*((first_guess == k).cast("double") for k in _TASTE_NUMBERS)))
-    for _ in range(PASSES):
-        tastes = _tastes_from(blends)
-        blends = _blends_from(customers, tastes)
-
-    score = sum(F.col("blend")[k] * F.col("chances")[k] for k in _TASTE_NUMBERS)
-    scored = (
-        _candidates(blends, tastes, count * _CHOICE)
-        .join(_purchases(customers), ["customer_id", "sku_id"], "left_anti")
-        .select("customer_id", "sku_id", _without_noise(score).alias("score"))
-    )
-    best = first_rows(scored, "customer_id", [-F.col("score"), "sku_id"], count, "offer_rank")
-    followed = F.array_contains("bought_later", F.col("sku_id"))
-    return best.join(customers, "customer_id").select(
-        "customer_id", "offer_rank", "sku_id", "score", followed.alias("purchased_later")
-    )
 
+def _per_taste(column: str) -> list[Column]:
+    return [F.col(column)[taste] for taste in range(TASTES)]
 
-def _purchases(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id", F.explode("owned").alias("sku_id"))
 
-
-def _tastes_from(blends: DataFrame) -> DataFrame:
+def _tastes_of(members: DataFrame) -> DataFrame:
     """Each product's `chances` under the tastes, given the customers' blends."""
     voice = F.least(F.lit(1.0), _FULL_VOICE / F.size("owned"))
     counted = (
-        blends.select(F.explode("owned").alias("sku_id"), "blend", voice.alias("voice"))
+        members.select(F.explode("owned").alias("sku_id"), "blend", voice.alias("voice"))
         .groupBy("sku_id")
-        .agg(F.array(*(F.sum(F.col("blend")[k] * F.col("voice")) for k in _TASTE_NUMBERS)).alias("buyers"))
+        .agg(F.array(*(F.sum(share * F.col("voice")) for share in _per_taste("blend"))).alias("votes"))
     )
-    counted = stage(counted, "taste-buyers")
-    buyers = [F.col("buyers")[k] for k in _TASTE_NUMBERS]
-    totals = [total or 0.0 for total in counted.agg(*map(F.sum, buyers)).first()]
-    prior = sum(buyers) * (_PRIOR_PURCHASES / max(sum(totals), 1.0))
-    chances = [(own + prior) / (total + _PRIOR_PURCHASES) for own, total in zip(buyers, totals, strict=True)]
+    counted, votes = stage(counted, "taste-votes"), _per_taste("votes")
+    totals = [total or 0.0 for total in counted.agg(*map(F.sum, votes)).first()]
+    prior = sum(votes) * (_PRIOR_PURCHASES / max(sum(totals), 1.0))
+    chances = [(own + prior) / (total + _PRIOR_PURCHASES) for own, total in zip(votes, totals, strict=True)]
     return counted.select("sku_id", F.array(*chances).alias("chances"))
 
 
-def _blends_from(customers: DataFrame, tastes: DataFrame) -> DataFrame:
+def _blends(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     """Each customer's `blend`: how well each taste explains their purchases, as shares that add up to 1."""
-    fits = [F.sum(F.log(F.col("chances")[k])) * _SHARPNESS / F.sqrt(F.count("*")) for k in _TASTE_NUMBERS]
-    odds = [F.exp(F.col("fits")[k] - F.array_max("fits")) for k in _TASTE_NUMBERS]
-    blends = (
-        _purchases(customers)
-        .join(tastes, "sku_id")
+    best, worst = F.array_max("fits"), F.array_min("fits")
+    odds = F.transform("fits", lambda fit: F.exp(_SHARPNESS * (fit - best) / (best - worst + 1e-9)))
+    return (
+        purchases.join(tastes, "sku_id")
         .groupBy("customer_id")
-        .agg(F.array(*fits).alias("fits"))
-        .select("customer_id", F.array(*odds).alias("odds"), sum(odds).alias("all_odds"))
-        .select("customer_id", F.array(*(F.col("odds")[k] / F.col("all_odds") for k in _TASTE_NUMBERS)).alias("blend"))
+        .agg(F.array(*(F.sum(F.log(chance)) for chance in _per_taste("chances"))).alias("fits"))
+        .withColumn("odds", odds)
+        .select("customer_id", F.transform("odds", lambda own: own / sum(_per_taste("odds"))).alias("blend"))
     )
-    return customers.join(blends, "customer_id")
 
 
-def _candidates(blends: DataFrame, tastes: DataFrame, wanted: int) -> DataFrame:
-    """So many top products of each customer's main taste that `wanted` remain once their own are left out."""
+def _top_of_main_taste(members: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
+    """So many top products of each customer's main taste that `count` remain without the ones they own."""
 
     def rank(rows: DataFrame, windows: KeyWindows) -> DataFrame:
-        return windows.number(rows, "place").select("taste", "place", "sku_id", "chances")
-
-    products = tastes.select("*", F.posexplode("chances").alias("taste", "chance"))
-    products = products.withColumn("best_first", -_without_noise(F.col("chance")))
-    rankings = stage(by_key(products, "taste", ["best_first", "sku_id"], rank), "taste-rankings")
-    return blends.select(
+        return windows.number(rows, "place").select("taste", "place", "sku_id", "score")
+
+    # In single precision, the order in which doubles were added up cannot decide between equal products.
+    score = F.col("chance").cast("float").cast("double")
+    products = tastes.select("sku_id", F.posexplode("chances").alias("taste", "chance"))
+    ordered = products.withColumns({"score": score, "best_first": -score})
+    rankings = stage(by_key(ordered, "taste", ["best_first", "sku_id"], rank), "taste-rankings")
+    return members.select(
         "customer_id",
-        "blend",
         (F.array_position("blend", F.array_max("blend")) - 1).alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.size("owned") + wanted)).alias("place"),
+        F.explode(F.sequence(F.lit(1), F.size("owned") + count)).alias("place"),
     ).join(rankings, ["taste", "place"])
-
-
-def _without_noise(value: Column) -> Column:
-    """Single precision, so that the order of adding up doubles cannot decide between equal products."""
-    return value.cast("float").cast("double")
