@@ -5,7 +5,7 @@ import pytest
 from tests.awkward import NOW, awkward_tables
 from tests.builders import add_rows
 from tests.compare import Database, assert_rows
-from tillwise.jobs.marts import materialize_marts
+from tillwise.jobs.marts import materialize_marts, purchase_history_mart
 from tillwise.jobs.offers import reward_determination
 from tillwise.marts import MART_COLUMNS, open_marts
 
@@ -39,3 +39,14 @@ def test_a_snapshot_stands_until_a_rebuild_replaces_it(spark, chain, output_dir,
 def test_a_mistyped_marts_folder_does_not_start_a_full_build(spark, awkward_dir, output_dir):
     with pytest.raises(FileNotFoundError, match="no mart is stored"):
         reward_determination(spark, awkward_dir, marts_dir=output_dir)
+
+
+def test_a_price_listed_many_times_weighs_its_lines_without_repeating_them(spark, chain):
+    data_dir = chain(
+        cards=[(1, 1)],
+        product_matrix=[(1, "Bag", 1)],
+        trade_points=[(1, 1, 2, 3)] * 100_000,
+        card_transactions=[(1, 1, 3, NOW, 1)],
+        checks=[(1, 1, 1, 3, 3, 0)] * 100_000,
+    )
+    assert_rows(purchase_history_mart(spark, data_dir), [(1, 1, NOW, 1, 2e10, 3 * 10**10, 3 * 10**10)])

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import settings
 from tillwise.jobs import marts, offers, quality, reports
 from tillwise.marts import open_marts
+from tillwise.operators.history import purchase_history
+from tillwise.schema import MONEY
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,27 @@ def test_customer_metrics_shuffle_the_visits_once(spark, awkward_dir, plan_of):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["customer_id", *["customer_card_id"] * 2]
 
 
+def test_the_price_join_can_split_a_product_that_is_on_a_third_of_all_lines(spark, plan_of):
+    number = F.col("id")
+    amounts = {name: F.lit(1).cast(MONEY) for name in ("sku_amount", "sku_summ", "sku_summ_paid", "sku_discount")}
+    receipts = spark.range(0, 60_000, 1, 8).select(F.xxhash64(number).alias("transaction_id"), number)
+    checks = receipts.withColumns({"sku_id": F.when(number % 3 == 0, 0).otherwise(number % 1_000), **amounts})
+    visits = receipts.selectExpr(
+        "transaction_id", "id AS customer_id", "id DIV 60000 AS transaction_store_id", "NULL AS transaction_datetime"
+    )
+    products = spark.range(1_000).selectExpr("id AS sku_id", "id AS group_id")
+    prices = products.selectExpr("sku_id", "sku_id DIV 1000 AS transaction_store_id", "1 AS sku_purchase_price")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with settings(spark, scaled_down):
+        lines = purchase_history(visits, checks, products, prices).agg(F.sum("line_count"))
+        assert lines.collect() == [(60_000,)]
+    assert re.search(r"SortMergeJoin\(skew=true\) \[transaction_store_id#\w+, sku_id", plan_of(lines))
+
+
 def test_segments_are_assigned_without_a_sort_or_a_shuffle(spark, awkward_dir, plan_of):
     assert not re.search("Sort|Exchange|Window", plan_of(open_marts(spark, awkward_dir).customers))
 

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.marts import marts_stored_in
-from tillwise.operators.feed import receipt_changes, receipt_totals, touched_customers
+from tillwise.operators.feed import ReceiptChanges, receipt_totals, touched_customers
 from tillwise.operators.groups import GROUP_COLUMNS, group_measures, with_group_churn
-from tillwise.operators.history import customer_visits, price_lines, purchase_history, purchase_periods
+from tillwise.operators.history import customer_visits, purchase_history, purchase_periods
 from tillwise.operators.records import checked_records, set_aside
 from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
-from tillwise.operators.upserts import PRICE_KEY, latest_changes, merged_customers, merged_prices
+from tillwise.operators.upserts import latest_changes, merged_customers, merged_prices
 from tillwise.operators.visits import customer_metrics
 from tillwise.plans.staging import stage
-from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, TRADE_POINTS, TableSpec
+from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, STORE_SKU, TRADE_POINTS, TableSpec
 from tillwise.sources.tables import Tables, open_tables
 from tillwise.sources.warehouse import Merge, Replace, Warehouse
 
@@ -38,7 +38,7 @@ def upsert_price_list(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Lines that are malformed or name no known product go to `trade_points_quarantine`.
     """
-    return merged_prices(*_upsert(spark, data_dir, output_dir, TRADE_POINTS, PRICE_KEY))
+    return merged_prices(*_upsert(spark, data_dir, output_dir, TRADE_POINTS, STORE_SKU))
 
 
 def merge_receipt_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def merge_receipt_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
     headers, lines = CARD_TRANSACTIONS.name, CHECKS.name
     warehouse.seed({headers: tables[headers], lines: tables[lines]})
-    changes = receipt_changes(tables)
+    changes = ReceiptChanges(tables)
     warehouse.commit(
         Merge(headers, changes.headers, changes.transaction_ids),
         Merge(lines, changes.lines, changes.transaction_ids),
@@ -66,7 +66,7 @@ def refresh_customers_mart(spark: SparkSession, data_dir: str, output_dir: str |
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_missing("customers")
-    tables, changes = marts.tables, receipt_changes(marts.tables)
+    tables, changes = marts.tables, ReceiptChanges(marts.tables)
     customers = stage(touched_customers(tables), "touched-customers")
 
     their_cards = tables.cards.join(customers, "customer_id", "left_semi")
@@ -84,12 +84,11 @@ def refresh_groups_mart(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_missing("purchase_history", "periods", "groups")
-    tables, changes = marts.tables, receipt_changes(marts.tables)
+    tables, changes = marts.tables, ReceiptChanges(marts.tables)
     customers, now = stage(touched_customers(tables), "touched-customers"), _feed_time(tables)
 
     visits = customer_visits(changes.headers, tables.cards)
-    priced = price_lines(visits, changes.lines, tables.product_matrix, tables.trade_points)
-    repriced = stage(purchase_history(priced), "repriced")
+    repriced = stage(purchase_history(visits, changes.lines, tables.product_matrix, tables.trade_points), "repriced")
     history = stage(changes.restate(marts.history, repriced).join(customers, "customer_id", "left_semi"), "history")
     aged = with_group_churn(marts.groups.join(customers, "customer_id", "left_anti"), now)
     marts.warehouse.commit(

@@ -121,7 +121,7 @@ class Marts:
         return self.warehouse.read(name) if name in self.warehouse else compute()
 
     def _compute_history(self) -> DataFrame:
-        return purchase_history(self.priced_lines)
+        return purchase_history(self.visits, self.tables.checks, self.tables.product_matrix, self.tables.trade_points)
 
     def _compute_periods(self) -> DataFrame:
         return purchase_periods(self.history, self.tables.sku_group)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_or_zero, money_total
 from tillwise.plans.skew import lookup_join
-
-STORE_SKU = ["transaction_store_id", "sku_id"]
+from tillwise.schema import STORE_SKU
 
 
 def receipt_problems(transactions: DataFrame, checks: DataFrame) -> DataFrame:

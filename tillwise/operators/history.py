@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
-from tillwise.plans.skew import lookup_join
+from tillwise.plans.skew import hot_keys, splittable
+from tillwise.plans.staging import stage
+from tillwise.schema import STORE_SKU
 
 PAIR = ["customer_id", "group_id"]
 
@@ -41,43 +43,49 @@ def price_lines(visits: DataFrame, checks: DataFrame, products: DataFrame, price
     """Each receipt line with its customer, its product group and the selling store's prices.
 
     A line without a header, product or price is dropped, and a price listed twice repeats the line.
-    Price lists grow with the stores, so Spark broadcasts them only while it measures them as small.
     """
-    return (
-        lookup_join(checks, visits, "transaction_id")
-        .join(prices, ["transaction_store_id", "sku_id"])
-        .join(products, "sku_id")
-        .select(
-            *_RECEIPT,
-            "group_id",
-            "sku_id",
-            "sku_amount",
-            "sku_summ",
-            "sku_summ_paid",
-            "sku_discount",
-            "sku_purchase_price",
-            "sku_retail_price",
-        )
+    lines = _with_header_and_price(checks, visits, prices).join(products, "sku_id")
+    return lines.select(
+        *_RECEIPT,
+        "group_id",
+        "sku_id",
+        "sku_amount",
+        "sku_summ",
+        "sku_summ_paid",
+        "sku_discount",
+        "sku_purchase_price",
+        "sku_retail_price",
     )
 
 
-def purchase_history(lines: DataFrame) -> DataFrame:
-    """Cost, gross and paid amounts of the priced lines per customer, transaction and product group.
+def purchase_history(visits: DataFrame, checks: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Cost, gross and paid amounts of the rows of `price_lines` per customer, transaction and product group.
 
+    A price that is listed several times weighs its lines instead of repeating them, so no join fans out.
     Beside `HISTORY_COLUMNS`, a row carries its store, its exact `margin` and a summary of its lines'
-    discounts. The other marts need nothing else, so the lines are joined and read only once.
+    discounts. The other marts need nothing else, so the lines are joined only once.
     """
-    discount = F.col("sku_discount")
-    cost = F.sum(F.col("sku_purchase_price") * F.col("sku_amount"))
-    return lines.groupBy(*_RECEIPT, "group_id").agg(
-        cost.cast("double").alias("group_cost"),
-        money_total("sku_summ").alias("group_summ"),
-        money_total("sku_summ_paid").alias("group_summ_paid"),
-        (F.sum("sku_summ_paid").cast("decimal(33,13)") - cost.cast("decimal(37,17)")).alias("margin"),
-        F.count("*").alias("line_count"),
-        F.count_if(discount > 0).alias("discounted_lines"),
-        F.max(F.when(discount == 0, 0).when(discount > 0, 1).when(discount < 0, -1)).alias("discount_sign"),
-        F.min(F.when(discount != 0, ratio(discount, F.col("sku_summ")))).alias("discount_rate"),
+    listings = prices.groupBy(*STORE_SKU).agg(
+        F.count("*").alias("listings"), F.sum("sku_purchase_price").alias("unit_cost")
+    )
+    # The casts leave room for the products and the difference, of which Spark would otherwise drop decimals.
+    weight, discount = F.col("listings").cast("decimal(13,0)"), F.col("sku_discount")
+    cost = F.sum(F.col("unit_cost").cast("decimal(25,13)") * F.col("sku_amount"))
+    paid = money_total(F.col("sku_summ_paid") * weight)
+    return (
+        _with_header_and_price(checks, visits, splittable(listings))
+        .join(products, "sku_id")
+        .groupBy(*_RECEIPT, "group_id")
+        .agg(
+            cost.cast("double").alias("group_cost"),
+            money_total(F.col("sku_summ") * weight).alias("group_summ"),
+            paid.alias("group_summ_paid"),
+            (paid.cast("decimal(34,13)") - cost.cast("decimal(37,16)")).alias("margin"),
+            F.sum("listings").alias("line_count"),
+            F.sum(F.when(discount > 0, F.col("listings")).otherwise(0)).alias("discounted_lines"),
+            F.max(F.when(discount == 0, 0).when(discount > 0, 1).when(discount < 0, -1)).alias("discount_sign"),
+            F.min(F.when(discount != 0, ratio(discount, F.col("sku_summ")))).alias("discount_rate"),
+        )
     )
 
 
@@ -126,3 +134,18 @@ def purchase_frequency(first: Column, last: Column, purchases: Column) -> Column
 def min_discount() -> Column:
     """Aggregates history rows to their least non-zero discount fraction; 0 if the greatest discount is 0."""
     return F.when(F.max("discount_sign") == 0, 0.0).otherwise(F.min("discount_rate"))
+
+
+def _with_header_and_price(checks: DataFrame, visits: DataFrame, prices: DataFrame) -> DataFrame:
+    """Join lines to their header and price. All three grow, so only what Spark measures as small is broadcast.
+
+    A receipt with a large share of all lines would swamp both joins. Its header is joined to its store's
+    prices first, which leaves a small table for its lines to look up where they lie.
+    """
+    hot_receipts = hot_keys(checks, "transaction_id")
+    is_hot = F.col("transaction_id").isin(hot_receipts)
+    lines = checks.filter(~is_hot).join(visits.hint("merge"), "transaction_id").join(prices, STORE_SKU)
+    if not hot_receipts:
+        return lines
+    their_prices = stage(visits.filter(is_hot).join(prices, "transaction_store_id"), "hot-receipt-prices")
+    return lines.unionByName(checks.filter(is_hot).join(their_prices, ["transaction_id", "sku_id"]))

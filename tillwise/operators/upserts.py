@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.records import loaded
 from tillwise.plans.frames import with_match_flag
-from tillwise.schema import PERSONAL_DATA, TableSpec
-
-PRICE_KEY = ["transaction_store_id", "sku_id"]
+from tillwise.schema import PERSONAL_DATA, STORE_SKU, TableSpec
 
 
 def latest_changes(records: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
@@ -36,8 +34,8 @@ def merged_prices(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     A changed store and product has one row, `replaced` or `inserted`. All other rows are `kept`.
     """
-    kept = stored.join(changes, PRICE_KEY, "left_anti").withColumn("change_kind", F.lit("kept"))
-    replaced = stored.join(changes, PRICE_KEY, "left_semi").select(PRICE_KEY).distinct()
+    kept = stored.join(changes, STORE_SKU, "left_anti").withColumn("change_kind", F.lit("kept"))
+    replaced = stored.join(changes, STORE_SKU, "left_semi").select(STORE_SKU).distinct()
     kind = F.when(F.col("was_listed"), "replaced").otherwise("inserted")
     changed = with_match_flag(changes, replaced, "was_listed").withColumn("change_kind", kind)
     return kept.unionByName(changed.drop("was_listed"))

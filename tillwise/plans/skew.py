@@ -47,5 +47,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.filter(~is_hot).join(lookup.hint("merge"), key).unionByName(unshuffled)
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined on its own keys to rows among which one key may be hot.
+
+    Spark splits a skewed join partition only if it shuffles both sides for the join, so the aggregate
+    gives up its partitioning.
+    """
+    return aggregate.hint("rebalance")
+
+
 def _min_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))

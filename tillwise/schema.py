@@ -14,6 +14,9 @@ MONEY = T.DecimalType(24, 13)
 QUANTITY = T.DecimalType(18, 9)
 MONEY_TOTAL = T.DecimalType(38, 13)
 
+# What a price is listed for. The price lists do not enforce it as a key.
+STORE_SKU = ["transaction_store_id", "sku_id"]
+
 
 @dataclass(frozen=True)
 class TableSpec:

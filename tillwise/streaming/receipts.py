@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_total
 from tillwise.operators.feed import LINE_KEY, lines_of, winning_messages
-from tillwise.operators.history import HISTORY_COLUMNS, customer_visits, price_lines, purchase_history
+from tillwise.operators.history import HISTORY_COLUMNS, customer_visits, purchase_history
 from tillwise.plans.frames import matching, union_all
 from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS
@@ -89,10 +89,11 @@ def till_purchase_history(messages: DataFrame, lines: DataFrame, tables: Tables,
         current = winners.filter(~F.col("voided"))
         logged = touched_by(warehouse.read_or_empty(line_log, new_lines), current, "message_id")
         checks = lines_of(current, logged.unionByName(new_lines))
-        priced = price_lines(customer_visits(current, tables.cards), checks, tables.product_matrix, tables.trade_points)
+        visits = customer_visits(current, tables.cards)
+        history = purchase_history(visits, checks, tables.product_matrix, tables.trade_points)
         transaction_ids = winners.select("transaction_id")
         return [
-            Merge(table, purchase_history(priced).select(HISTORY_COLUMNS), transaction_ids),
+            Merge(table, history.select(HISTORY_COLUMNS), transaction_ids),
             Merge(winner_table, winners, transaction_ids),
             Append(line_log, new_lines),
         ]

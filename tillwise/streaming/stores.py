@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_mean, money_total
+from tillwise.plans.staging import stage
 from tillwise.sources.warehouse import Append, Change, Merge, Warehouse
-from tillwise.streaming.runner import TableStream
+from tillwise.streaming.runner import TableStream, touched_by
 
 STORE_DAY = ["transaction_store_id", "sales_date"]
 DAILY_SALES_COLUMNS = [*STORE_DAY, "receipt_count", "revenue", "average_check", "late_count"]
@@ -19,19 +20,20 @@ def store_daily_sales(messages: DataFrame, warehouse: Warehouse, late_after: tim
     """Keep `store_daily_sales` at the totals of new sales; corrections and voids change nothing.
 
     A message received more than `late_after` after its sale is only counted, and kept in
-    `store_daily_sales_late_messages`. Lateness is read from the message itself, not from a watermark.
+    `store_daily_sales_late_messages`. Lateness is read from the message itself, and a resent message is
+    recognised from a log of ids, so no watermark has to drop anything.
     """
     table = "store_daily_sales"
-    new_sales = (
-        messages.filter((F.col("revision") == 1) & ~F.col("voided"))
-        .dropna(subset=["transaction_datetime", "transaction_store_id"])
-        .dropDuplicates(["message_id"])
-    )
+    id_log = f"{table}_message_ids"
+    first_revisions = messages.filter((F.col("revision") == 1) & ~F.col("voided"))
+    new_sales = first_revisions.dropna(subset=["transaction_datetime", "transaction_store_id"])
     is_late = F.col("received_at") - F.col("transaction_datetime") > late_after
     amount = F.when(~is_late, F.col("transaction_summ"))
 
     def changes(batch: DataFrame) -> list[Change]:
-        arrived = batch.groupBy("transaction_store_id", F.to_date("transaction_datetime").alias("sales_date")).agg(
+        seen = touched_by(warehouse.read_or_empty(id_log, batch), batch, "message_id")
+        sales = stage(batch.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti"), "sales")
+        arrived = sales.groupBy("transaction_store_id", F.to_date("transaction_datetime").alias("sales_date")).agg(
             F.count_if(~is_late).alias("receipt_count"),
             F.count_if(is_late).alias("late_count"),
             F.count(amount).alias("summed_count"),
@@ -40,7 +42,8 @@ def store_daily_sales(messages: DataFrame, warehouse: Warehouse, late_after: tim
         earlier = warehouse.read_or_empty(table, arrived).join(arrived, STORE_DAY, "left_semi")
         return [
             Merge(table, _add_up(earlier.select(arrived.columns).unionByName(arrived)), arrived.select(STORE_DAY)),
-            Append(f"{table}_late_messages", batch.filter(is_late)),
+            Append(f"{table}_late_messages", sales.filter(is_late)),
+            Append(id_log, sales.select("message_id")),
         ]
 
     return TableStream(warehouse, table, new_sales, changes)
