@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import assert_rows
+from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import shared_folder, stage, staging_scope
 from tillwise.sources import warehouse as warehouse_module
 from tillwise.sources.warehouse import Append, Merge, Replace, Warehouse
@@ -55,6 +56,20 @@ def test_many_merges_are_folded_into_one_folder(warehouse, rows, monkeypatch):
     assert_rows(warehouse.read("t"), [(1, "c"), (2, "b")])
 
 
+def test_jobs_of_one_application_lose_none_of_each_others_commits(spark, output_dir):
+    steps = [f"step-{number}" for number in range(24)]
+    concurrently(spark, lambda step: Warehouse(spark, output_dir).commit(marks={step: 1}), steps)
+    assert all(map(Warehouse(spark, output_dir).mark, steps))
+
+
+def test_a_table_is_built_again_only_for_new_inputs_or_after_another_change(warehouse, rows):
+    assert_rows(warehouse.build("t", "monday", lambda: rows((1, "a"))), [(1, "a")])
+    assert_rows(warehouse.build("t", "monday", lambda: rows((1, "b"))), [(1, "a")])
+    assert_rows(warehouse.build("t", "tuesday", lambda: rows((1, "c"))), [(1, "c")])
+    warehouse.commit(Append("t", rows((2, "d"))))
+    assert_rows(warehouse.build("t", "tuesday", lambda: rows((1, "e"))), [(1, "e")])
+
+
 def test_changes_that_do_not_fit_are_refused(warehouse, rows):
     one = rows((1, "a"))
     warehouse.commit(Replace("t", one))

@@ -3,7 +3,8 @@
 Spark writes every change to a new folder, and a small numbered manifest then names the folders that
 make up each table. A job that stops halfway has published nothing, and readers keep the snapshot
 they opened. Nothing is overwritten or deleted: retiring the folders that `live_folders` no longer
-lists is left to the storage's retention policy. One job writes to a warehouse at a time.
+lists is left to the storage's retention policy. One application writes to a warehouse at a time, though
+its jobs and streams may change different tables side by side.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tillwise.plans.staging import scratch_path
 # A table is rewritten in one piece once this many merges lie on top of it.
 MAX_MERGE_LAYERS = 32
 
+_publishing_locks: dict[str, RLock] = {}
+
 
 def _save_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
@@ -66,7 +69,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
-        self._publishing = RLock()
+        self._publishing = _publishing_locks.setdefault(self.folder.path(""), RLock())
         self._known_version = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
 
     def __contains__(self, table: str) -> bool:
@@ -107,11 +110,6 @@ class Warehouse:
         layers = [layer for entry in self._manifest()["tables"].values() for layer in entry["layers"]]
         return sorted(self.folder.path(name) for layer in layers for name in layer["rows"] + layer["keys"])
 
-    def create_views(self, *tables: str) -> None:
-        """Make the tables readable by name from this session's SQL."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table)
-
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the table's new snapshot and return that snapshot."""
         self.commit(Replace(table, rows))
