@@ -58,7 +58,7 @@ def test_top_products(spark, data_dir):
 def test_top_products_among_more_products_than_the_sketch_has_counters(spark):
     number = F.col("id")
     sku = F.when(number % 3 == 0, -1).when(number % 150 == 1, -2).otherwise(number)
-    rows = heavy_skus(spark.range(300_000).select(sku.alias("sku_id")), 0.004).collect()
+    rows = heavy_skus(spark.range(3_000_000).select(sku.alias("sku_id")), 0.004).collect()
     estimates = {row.sku_id: row.line_estimate for row in rows}
     assert estimates.keys() == {-1, -2}
-    assert abs(estimates[-1] - 100_000) <= 300 and abs(estimates[-2] - 2_000) <= 300
+    assert abs(estimates[-1] - 1_000_000) <= 300 and abs(estimates[-2] - 20_000) <= 300

@@ -131,12 +131,10 @@ def _count_with_wide_baskets(ordinary: DataFrame, wide: DataFrame, min_baskets:
     )
     met = stage(_count_pairs(ordinary.unionByName(runs.drop("start")), width), "candidate-pairs")
 
-    nothing = F.array().cast("array<bigint>")
-    either_skipped = F.array_union(F.coalesce("skipped", nothing), F.coalesce("other_skipped", nothing))
     looked_up = (
-        met.join(skipped, "sku_id", "left")
-        .join(skipped.toDF("other_sku_id", "other_skipped"), "other_sku_id", "left")
-        .select(*_PAIR, F.explode(either_skipped).alias("transaction_id"))
+        met.join(skipped, "sku_id")
+        .join(skipped.toDF("other_sku_id", "other_skipped"), "other_sku_id")
+        .select(*_PAIR, F.explode(F.array_union("skipped", "other_skipped")).alias("transaction_id"))
         .join(members, ["transaction_id", "sku_id"], "left_semi")
         .join(members.withColumnRenamed("sku_id", "other_sku_id"), ["transaction_id", "other_sku_id"], "left_semi")
         .select(*_PAIR, F.lit(1).alias("basket_count"))

@@ -18,9 +18,9 @@ REACH_GRAINS = ("month", "quarter", "year")
 QUANTILE_ACCURACY = 1_000
 CHECK_QUANTILES = {"check_p50": 0.5, "check_p65": 0.65, "check_p90": 0.9}
 
-# With this many counters a product's estimate is off by less than 0.03% of all lines.
-TRACKED_SKUS = 10_000
-_MERGING_TASKS = 512
+# With this many counters a product's estimate is off by less than 0.05% of the lines of its shard.
+TRACKED_SKUS = 6_000
+_SKU_SHARDS = 64
 
 
 def monthly_buyer_sketches(visits: DataFrame, checks: DataFrame, products: DataFrame) -> DataFrame:
@@ -74,17 +74,12 @@ def check_quantiles(transactions: DataFrame) -> DataFrame:
 def heavy_skus(checks: DataFrame, min_share: float) -> DataFrame:
     """The products estimated to make up at least `min_share` of all receipt lines.
 
-    The tasks' frequent-item sketches are merged in two steps, so that no task has to read them all.
+    The products are hashed into shards with a frequent-item sketch each, so that no task merges them all.
     """
     most = math.ceil(1 / min_share)
-    tracked = max(most, TRACKED_SKUS)
-    partial = checks.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))).agg(
-        F.expr(f"approx_top_k_accumulate(sku_id, {tracked})").alias("sketch"), F.count("*").alias("lines")
-    )
-    # With a grouping key, an empty table gives no row instead of a merge of no sketches, which fails.
-    sketched = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
-        F.sum("lines").alias("total_lines"),
+    shards = checks.groupBy(F.pmod(F.xxhash64("sku_id"), F.lit(_SKU_SHARDS))).agg(
+        F.expr(f"approx_top_k(sku_id, {most}, {max(most, TRACKED_SKUS)})").alias("top"), F.count("*").alias("lines")
     )
+    sketched = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("lines").alias("total_lines"))
     skus = sketched.select(F.inline("top").alias("sku_id", "line_estimate"), "total_lines")
     return skus.filter(F.col("line_estimate") >= min_share * F.col("total_lines"))
