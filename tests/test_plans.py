@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import settings
 from tillwise.jobs import marts, offers, quality, reports
 from tillwise.marts import open_marts
+from tillwise.operators.groups import group_measures
 from tillwise.operators.history import purchase_history
 from tillwise.schema import MONEY
 
@@ -49,8 +50,9 @@ def test_nothing_is_forced_through_one_task_a_broadcast_or_python(spark, awkward
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|Pandas", plan)
 
 
-def test_the_groups_mart_shuffles_the_history_once(spark, awkward_dir, plan_of):
-    plan = plan_of(open_marts(spark, awkward_dir).groups)
+def test_the_groups_mart_shuffles_the_history_once(spark, awkward_dir, stored, plan_of):
+    source = open_marts(spark, awkward_dir, stored)
+    plan = plan_of(group_measures(source.history, source.tables.sku_group, source.tables.now))
     assert len(re.findall(r"Exchange hashpartitioning\(customer_id", plan)) == 1
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.marts import MART_COLUMNS, marts_stored_in, open_marts
 from tillwise.operators import margins
-from tillwise.operators.groups import GROUP_MEASURES, purchase_gaps
+from tillwise.operators.groups import GROUP_MEASURES
 from tillwise.operators.history import PAIR
 from tillwise.operators.visits import RECENT_VISITS, latest_visits, store_shares
 from tillwise.plans.frames import null_fields, union_all
@@ -79,8 +79,7 @@ def customer_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_purchase_gaps(spark: SparkSession, data_dir: str, *, marts_dir: str | None = None) -> DataFrame:
     """Measure the gaps between a customer's purchases of a group, and how far each strays from the usual."""
-    marts = open_marts(spark, data_dir, marts_dir)
-    return purchase_gaps(marts.history_table, marts.tables.sku_group)
+    return open_marts(spark, data_dir, marts_dir).purchase_gaps
 
 
 def group_margin_by_period(

@@ -192,8 +192,8 @@ def cross_sell_sku_share(
 ) -> DataFrame:
     """Show the third step of cross-selling: the products bought before, within a limit on their share."""
     marts = open_marts(spark, data_dir, marts_dir)
-    picks = _best_skus(marts, rules)
-    kept = cross_sell.bought_before(picks, marts.history_table, marts.tables.checks, rules.sku_share_limit)
+    history = marts.history_table
+    kept = cross_sell.bought_before(_best_skus(marts, rules), history, marts.tables.checks, rules.sku_share_limit)
     return kept.select(*PAIR, "sku_id", "sku_lines", "all_lines", "sku_share")
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.groups import GROUP_COLUMNS, group_measures
+from tillwise.operators.groups import GROUP_COLUMNS, group_measures, purchase_gaps
 from tillwise.operators.history import (
     HISTORY_COLUMNS,
     PERIOD_COLUMNS,
@@ -16,7 +17,7 @@ from tillwise.operators.history import (
     purchase_periods,
 )
 from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
-from tillwise.operators.visits import customer_metrics
+from tillwise.operators.visits import customer_metrics, hot_customers
 from tillwise.plans.frames import concurrently, matching
 from tillwise.plans.staging import stage
 from tillwise.sources.tables import Tables, open_tables
@@ -71,7 +72,11 @@ class Marts:
 
     @property
     def corrected_groups(self) -> DataFrame:
-        return group_measures(self.history_table, self.tables.sku_group, self.tables.now, corrected=True)
+        return self._compute_groups(corrected=True)
+
+    @property
+    def purchase_gaps(self) -> DataFrame:
+        return purchase_gaps(self._history_by_customer, self.tables.sku_group, hot=self._hot_customers)
 
     @property
     def customers(self) -> DataFrame:
@@ -117,6 +122,15 @@ class Marts:
         for name, columns in MART_COLUMNS.items():
             self.warehouse.read(name).select(columns).createOrReplaceTempView(name)
 
+    @cached_property
+    def _hot_customers(self) -> list[int]:
+        return hot_customers(self.tables.card_transactions, self.tables.cards)
+
+    @property
+    def _history_by_customer(self) -> DataFrame:
+        """Hot customers are worked on apart from the others; without any, one pass over the history is enough."""
+        return self.history_table if self._hot_customers else self.history
+
     def _stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return self.warehouse.read(name) if name in self.warehouse else compute()
 
@@ -126,15 +140,16 @@ class Marts:
     def _compute_periods(self) -> DataFrame:
         return purchase_periods(self.history, self.tables.sku_group)
 
-    def _compute_groups(self) -> DataFrame:
-        return group_measures(self.history_table, self.tables.sku_group, self.tables.now)
+    def _compute_groups(self, corrected: bool = False) -> DataFrame:
+        history, tables = self._history_by_customer, self.tables
+        return group_measures(history, tables.sku_group, tables.now, corrected=corrected, hot=self._hot_customers)
 
     def _compute_customer_ids(self) -> DataFrame:
         used_cards = matching(self.tables.cards, self.tables.card_transactions, "customer_card_id")
         return used_cards.select("customer_id").distinct()
 
     def _compute_metrics(self) -> DataFrame:
-        return customer_metrics(self.tables.card_transactions, self.tables.cards)
+        return customer_metrics(self.tables.card_transactions, self.tables.cards, hot=self._hot_customers)
 
     def _compute_customers(self) -> DataFrame:
         return segment_customers(stage(self._compute_metrics(), "customer-metrics"), self.tables.now)

@@ -33,12 +33,17 @@ _TIMELINE = [_TIME, "transaction_id"]
 
 
 def group_measures(
-    history: DataFrame, sku_group: DataFrame, now: datetime | None, *, corrected: bool = False
+    history: DataFrame,
+    sku_group: DataFrame,
+    now: datetime | None,
+    *,
+    corrected: bool = False,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """One row per customer and known group with a dated purchase, from one shuffle of the history.
 
     Beside `GROUP_COLUMNS`, a row carries its purchase dates, `group_purchase`, `group_frequency` and
-    `purchase_count`, the number of its transactions.
+    `purchase_count`, the number of its transactions. `hot` lists the hot customers, if they are known.
     """
     purchases = F.count("*") if corrected else F.sum("line_count")
     first, last = F.min(_TIME), F.max(_TIME)
@@ -63,7 +68,7 @@ def group_measures(
             ratio(F.sum("discounted_paid"), F.sum("discounted_gross")).alias("group_average_discount"),
         )
 
-    pairs = by_key(history, "customer_id", _TIMELINE, measure)
+    pairs = by_key(history, "customer_id", _TIMELINE, measure, hot)
     dated = pairs.filter(F.col("last_group_purchase_date").isNotNull())
     return with_group_churn(in_known_groups(dated, sku_group), now)
 
@@ -75,7 +80,7 @@ def with_group_churn(groups: DataFrame, now: datetime | None) -> DataFrame:
     return groups.withColumn("group_churn_rate", waited * F.col("group_purchase") / buying_seconds(first, last))
 
 
-def purchase_gaps(history: DataFrame, sku_group: DataFrame) -> DataFrame:
+def purchase_gaps(history: DataFrame, sku_group: DataFrame, *, hot: list[int] | None = None) -> DataFrame:
     """The days between consecutive purchases of a group, and how far each gap is from the usual one."""
 
     def measure(rows: DataFrame, windows: KeyWindows) -> DataFrame:
@@ -87,7 +92,7 @@ def purchase_gaps(history: DataFrame, sku_group: DataFrame) -> DataFrame:
             (F.col("stray_seconds") / F.col("buying_seconds")).alias("deviation"),
         )
 
-    gaps = by_key(history, "customer_id", _TIMELINE, measure).filter(F.col("gap_days").isNotNull())
+    gaps = by_key(history, "customer_id", _TIMELINE, measure, hot).filter(F.col("gap_days").isNotNull())
     return in_known_groups(gaps, sku_group).select(gaps.columns)
 
 

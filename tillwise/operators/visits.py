@@ -49,13 +49,14 @@ def store_shares(visits: DataFrame) -> DataFrame:
     )
 
 
-def customer_metrics(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+def customer_metrics(transactions: DataFrame, cards: DataFrame, *, hot: list[int] | None = None) -> DataFrame:
     """Per customer: visit totals, average check, visit frequency and primary store, in one shuffle of the visits."""
 
     def measure(rows: DataFrame, windows: KeyWindows) -> DataFrame:
         return metrics_from_tallies(_tally(rows, windows))
 
-    return _by_customer(customer_visits(transactions, cards), measure, hot_customers(transactions, cards))
+    hot = hot_customers(transactions, cards) if hot is None else hot
+    return _by_customer(customer_visits(transactions, cards), measure, hot)
 
 
 def customer_metrics_by_snapshot(transactions: DataFrame, cards: DataFrame, snapshots: Sequence[Column]) -> DataFrame:

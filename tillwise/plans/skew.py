@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A key with no more rows than this setting allows is never worth special treatment.
 HOT_KEY_MIN_ROWS = "spark.tillwise.hotKey.minRows"
-_DEFAULT_MIN_ROWS = 50_000
+_DEFAULT_MIN_ROWS = 20_000
 
 # Keys are weighed on a sample in which the smallest hot key still has about this many rows.
 _SAMPLED_ROWS = 500
