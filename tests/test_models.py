@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import NOW
-from tests.builders import read_rows
+from tests.builders import frame, read_rows
 from tests.compare import Database, assert_rows
 from tillwise.functions.times import moment
 from tillwise.jobs import predictions
@@ -63,6 +63,33 @@ def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, sample_dir):
     assert np.mean((np.array(chances) - churned) ** 2) < 0.7 * np.var(churned)
 
 
+def test_a_history_too_short_to_learn_from_ranks_churn_by_recency(spark, chain):
+    data_dir = chain(
+        cards=[(1, 1), (2, 2)],
+        card_transactions=[(1, 1, 10, CUT, 1), (2, 2, 10, CUT - timedelta(days=25), 1), (3, 1, 10, NOW, 1)],
+        date_formation_analysis=[(NOW,)],
+    )
+    assert_rows(predictions.churn_prediction(spark, data_dir), [(1, False, 0.0), (2, True, 0.2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (predictions.churn_prediction, ["customer_id", "churn_probability"]),
+        (predictions.customer_spend_forecast, ["customer_id", "predicted_spend"]),
+        (predictions.sku_recommendations, ["customer_id", "offer_rank", "sku_id", "score"]),
+        (predictions.group_demand_forecast, ["group_id", "week_start", "predicted_lines"]),
+    ],
+)
+def test_a_forecast_of_the_real_future_shows_no_outcome(spark, awkward_dir, side_by_side, job, columns):
+    def check(job, columns):
+        forecast = job(spark, awkward_dir, holdout=False).toPandas()
+        assert list(forecast.columns) == columns
+        assert len(forecast) > 0 and forecast.notna().all(axis=None)
+
+    side_by_side(check)
+
+
 def test_the_spend_forecast_beats_repeating_the_last_period(spark, sample_dir):
     customers, _, _, spend, recent = zip(*Database(sample_dir).query(OUTCOMES), strict=True)
     ids, actual, forecast = zip(*sorted(predictions.customer_spend_forecast(spark, sample_dir).collect()), strict=True)
@@ -150,6 +177,18 @@ def test_clusters_are_settled(spark, data_dir):
     assert_rows(result.select("cluster_id").distinct(), [(cluster,) for cluster in range(6)])
 
 
+def test_six_distinct_kinds_of_shopper_become_the_six_clusters(spark):
+    random = Random(9)
+    periods = [
+        (customer, group, random.randrange(20, 30) if group == customer % 6 else random.randrange(1, 3))
+        for customer in range(600)
+        for group in range(8)
+    ]
+    result = cluster_customers(frame(spark, "customer_id long, group_id long, group_purchase long", periods), 6, seed=1)
+    matches = result.select(F.col("customer_id") % 6, "cluster_id").distinct().collect()
+    assert sorted(cluster for _, cluster in matches) == list(range(6))
+
+
 def test_distances_stay_exact_when_groups_share_dimensions(spark, awkward_dir):
     result = cluster_customers(open_marts(spark, awkward_dir).periods, clusters=3, seed=1, max_dimensions=3)
     assert assert_distances_to_own_centre(result, purchase_matrix(awkward_dir)) > 0.5

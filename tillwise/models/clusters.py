@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import stage
 
 # Up to this many groups each get a dimension of their own; more are hashed into as many dimensions.
 MAX_DIMENSIONS = 1_024
 
+# K-means can settle on a poor split, so the best of this many starts is kept.
+STARTS = 3
+
 
 def cluster_customers(periods: DataFrame, clusters: int, seed: int, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
     """Each customer's k-means cluster, and the distance of their mix of groups from the cluster's mean."""
@@ -43,8 +47,12 @@ def _assign(mixes: DataFrame, clusters: int, seed: int, max_dimensions: int) ->
         ),
     )
     customers = stage(customers.withColumn("features", array_to_vector(vector)), "vectors")
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=5e-4, predictionCol="cluster_id").fit(customers)
-    return model.transform(customers).drop("features")
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=start, maxIter=40, tol=5e-4, predictionCol="cluster_id").fit(customers)
+
+    models = concurrently(customers.sparkSession, fit, range(seed, seed + STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(customers).drop("features")
 
 
 def _distances(members: DataFrame) -> DataFrame:

@@ -14,11 +14,17 @@ _RIDGE = 1e-3
 _REWEIGHTINGS = 3
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[Column], outcome: Column, weight: Column | float = 1.0) -> Column:
-    """The probability of `outcome`. Without examples of both outcomes it is just the smoothed base rate."""
+def fit_logistic(
+    rows: DataFrame,
+    features: Sequence[Column],
+    outcome: Column,
+    weight: Column | float = 1.0,
+    fallback: Column | None = None,
+) -> Column:
+    """The probability of `outcome`. Without examples of both outcomes it is `fallback` or the smoothed base rate."""
     examples, positives = rows.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, examples):
-        return F.lit((positives + 1) / (examples + 2))
+        return F.lit((positives + 1) / (examples + 2)) if fallback is None else fallback
     training = rows.select(
         array_to_vector(F.array(*features)).alias("features"),
         outcome.cast("double").alias("label"),

@@ -24,12 +24,16 @@ _CREDIBLE_VISITS = 50
 
 
 def predict_churn(visits: DataFrame, cut: datetime | None, horizon_days: int) -> DataFrame:
-    """For each customer seen by `cut`, the probability of no visit in the horizon, beside what happened."""
+    """For each customer seen by `cut`, the probability of no visit in the horizon, beside what happened.
+
+    If the history is too short to learn from, the probability simply grows with the days since the last visit.
+    """
     training, customers = _activity(visits, cut, horizon_days)
     counts = ["idle_days", "known_days", "visits", "latest_visits", "recent_visits", "longer_visits"]
     features = [*map(F.log1p, counts), F.log1p(_missed_visits())]
     churned = F.col("next_visits") == 0
-    probability = fit_logistic(training, features, churned)
+    by_recency = F.col("idle_days") / (F.col("idle_days") + horizon_days)
+    probability = fit_logistic(training, features, churned, fallback=by_recency)
     return customers.select("customer_id", churned.alias("churned"), probability.alias("churn_probability"))
 
 
