@@ -48,6 +48,13 @@ def test_a_failed_commit_publishes_none_of_its_changes(warehouse, rows):
     assert warehouse.mark("step") == 1
 
 
+def test_merges_add_no_scans_to_a_plan(warehouse, rows, capsys):
+    for key in range(6):
+        warehouse.commit(Merge("t", rows((key, "a")), rows((key, "a")).select("key")))
+    warehouse.read("t").explain()
+    assert capsys.readouterr().out.count("FileScan") <= 4
+
+
 def test_many_merges_are_folded_into_one_folder(warehouse, rows, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_MERGE_LAYERS", 2)
     for key, value in [(1, "a"), (2, "b"), (1, "c")]:

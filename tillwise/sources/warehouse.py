@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.filesystem import Folder
-from tillwise.plans.frames import concurrently, union_all
+from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import scratch_path
 
 # A table is rewritten in one piece once this many merges lie on top of it.
@@ -79,17 +79,12 @@ class Warehouse:
         """The table as of the latest commit."""
         entry = self._entry(table)
         schema = T.StructType.fromJson(entry["schema"])
-        layers = entry["layers"]
-        if len(layers) == 1:
-            return self._scan(schema, layers[0]["rows"])
-        key_schema = T.StructType([schema[name] for name in entry["key"]])
-        rows = union_all(
-            self._scan(schema, layer["rows"]).withColumn("_added", F.lit(height)) for height, layer in enumerate(layers)
-        )
-        keys = union_all(
-            self._scan(key_schema, layer["keys"]).withColumn("_withdrawn", F.lit(height))
-            for height, layer in enumerate(layers[1:], start=1)
-        )
+        base, *merges = entry["layers"]
+        if not merges:
+            return self._scan(schema, base["rows"])
+        rows = self._scan(schema, base["rows"]).withColumn("_added", F.lit(0))
+        rows = rows.unionByName(self._scan_merges(schema, merges, "rows", "_added"))
+        keys = self._scan_merges(T.StructType([schema[name] for name in entry["key"]]), merges, "keys", "_withdrawn")
         superseded = [*(rows[name] == keys[name] for name in entry["key"]), F.col("_added") < F.col("_withdrawn")]
         return rows.join(keys, superseded, "left_anti").drop("_added")
 
@@ -161,6 +156,16 @@ class Warehouse:
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
 
+    def _scan_merges(self, schema: T.StructType, merges: list[dict], part: str, order: str) -> DataFrame:
+        """The rows or the keys of all merges in one scan, so that plans do not grow with the number of merges.
+
+        The column `order` tells when a row's folder takes effect; a merge's keys come before its rows.
+        """
+        in_order = [name.rpartition("/")[2] for merge in merges for name in merge["keys"] + merge["rows"]]
+        own_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        scan = self._scan(schema, [name for merge in merges for name in merge[part]])
+        return scan.withColumn(order, F.array_position(F.lit(in_order), own_folder))
+
     def _entry(self, table: str) -> dict:
         entry = self._manifest()["tables"].get(table)
         if entry is None:
