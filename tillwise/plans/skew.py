@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Aggregate = Callable[[Column | str], Column]
+
 # A key with no more rows than this setting allows is never worth special treatment.
 HOT_KEY_MIN_ROWS = "spark.tillwise.hotKey.minRows"
 _DEFAULT_MIN_ROWS = 20_000
@@ -12,6 +16,8 @@ _DEFAULT_MIN_ROWS = 20_000
 # Keys are weighed on a sample in which the smallest hot key still has about this many rows.
 _SAMPLED_ROWS = 500
 
+_SALT = "_salt"
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that outweigh an average shuffle partition, so there are fewer of them than partitions.
@@ -47,6 +53,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.filter(~is_hot).join(lookup.hint("merge"), key).unionByName(unshuffled)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which the rows of every key are spread over the tasks by the column `spread_by`.
+
+    A lookup row is repeated only for the salts that its key really has, so rare keys cost no copies.
+    """
+    salted = _with_salt(rows, spread_by)
+    wanted = salted.select(key, _SALT).distinct().join(lookup, key)
+    return salted.join(wanted, [key, _SALT], how).drop(_SALT)
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: str, having: Column | None = None, **totals: tuple[Aggregate, Column | str]
+) -> DataFrame:
+    """Add aggregates over all rows of each key, like a window, but without gathering a key's rows in one task.
+
+    Each of `totals` is (function, value), where the function also merges its own results, as `min`, `max` and
+    `sum` do. Rows are left out if their key is null or their totals fail `having`.
+    """
+    salted, whole_key = _with_salt(rows, spread_by), Window.partitionBy(key)
+    parts = salted.groupBy(key, _SALT).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    merged = parts.withColumns({name: merge(name).over(whole_key) for name, (merge, _) in totals.items()})
+    return salted.join(merged if having is None else merged.filter(having), [key, _SALT]).drop(_SALT)
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """An aggregate that is about to be joined on its own keys to rows among which one key may be hot.
 
@@ -56,5 +86,10 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(partitions)).cast("int"))
+
+
 def _min_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))

@@ -7,7 +7,7 @@ so Spark broadcasts it only when it really is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.filesystem import ScratchFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -26,19 +28,22 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
 
+def application_folder(spark: SparkSession) -> ScratchFolder:
+    """This application's own part of the shared folder."""
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = ScratchFolder(spark, owner[1])
+    return _application_folders[owner]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder; what is written there lasts until the application ends."""
-    folder = _scoped_folder.get()
-    if folder is None:
-        owner = (spark.sparkContext.applicationId, shared_folder(spark))
-        if owner not in _application_folders:
-            _application_folders[owner] = ScratchFolder(spark, owner[1])
-        folder = _application_folders[owner]
+    folder = _scoped_folder.get() or application_folder(spark)
     return folder.path(f"{label}-{uuid4().hex[:12]}")
 
 
@@ -60,3 +65,25 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folder.reset(token)
         folder.discard()
+
+
+def stage_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free the staged tables and shuffle files that led to it."""
+    path = scratch_path(spark, label)
+    with staging_scope(spark), _freeing_shuffle_files(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files as it ends, unless the session's owner has decided on that."""
+    undecided = spark.conf.get(_FREE_SHUFFLE_FILES, None) is None
+    if undecided:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_FREE_SHUFFLE_FILES)
