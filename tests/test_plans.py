@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import settings
+from tests.compare import assert_rows
 from tillwise.jobs import marts, offers, quality, reports
 from tillwise.marts import open_marts
 from tillwise.operators.groups import group_measures
-from tillwise.operators.history import purchase_history
+from tillwise.operators.history import customer_visits, price_lines, purchase_history
+from tillwise.plans.skew import HOT_KEY_MIN_ROWS, salted_join, with_group_totals
 from tillwise.schema import MONEY
 
 
@@ -61,7 +63,7 @@ def test_customer_metrics_shuffle_the_visits_once(spark, awkward_dir, plan_of):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["customer_id", *["customer_card_id"] * 2]
 
 
-def test_the_price_join_can_split_a_product_that_is_on_a_third_of_all_lines(spark, plan_of):
+def a_product_on_a_third_of_all_lines(spark):
     number = F.col("id")
     amounts = {name: F.lit(1).cast(MONEY) for name in ("sku_amount", "sku_summ", "sku_summ_paid", "sku_discount")}
     receipts = spark.range(0, 60_000, 1, 8).select(F.xxhash64(number).alias("transaction_id"), number)
@@ -71,7 +73,13 @@ def test_the_price_join_can_split_a_product_that_is_on_a_third_of_all_lines(spar
     )
     products = spark.range(1_000).selectExpr("id AS sku_id", "id AS group_id")
     prices = products.selectExpr("sku_id", "sku_id DIV 1000 AS transaction_store_id", "1 AS sku_purchase_price")
+    return visits, checks, products, prices.withColumn("sku_retail_price", F.lit(2))
+
+
+def test_the_price_join_can_split_a_product_that_is_on_a_third_of_all_lines(spark, plan_of):
+    visits, checks, products, prices = a_product_on_a_third_of_all_lines(spark)
     scaled_down = {
+        HOT_KEY_MIN_ROWS: "100000",
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
@@ -82,6 +90,50 @@ def test_the_price_join_can_split_a_product_that_is_on_a_third_of_all_lines(spar
     assert re.search(r"SortMergeJoin\(skew=true\) \[transaction_store_id#\w+, sku_id", plan_of(lines))
 
 
+@pytest.fixture
+def unaided(spark):
+    """Spark neither broadcasts, nor splits skewed partitions, nor merges small ones."""
+    values = {
+        HOT_KEY_MIN_ROWS: "1000",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, values):
+        yield
+
+
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.usefixtures("unaided")
+def test_the_house_card_is_spread_over_tasks_without_sparks_help(spark):
+    receipts = spark.range(30_000).selectExpr("id AS transaction_id", "if(id % 3 = 0, 0, id % 997) AS customer_card_id")
+    cards = spark.range(990).selectExpr("id AS customer_card_id", "id DIV 2 AS customer_id")
+    plain = receipts.join(cards, "customer_card_id")
+    assert largest_task(plain) > 10_000
+    for spread in (customer_visits(receipts, cards), salted_join(receipts, cards, *reversed(receipts.columns))):
+        assert largest_task(spread) < 2_500
+        assert_rows(spread, plain)
+
+
+@pytest.mark.usefixtures("unaided")
+def test_the_carrier_bag_is_spread_over_tasks_without_sparks_help(spark):
+    lines = price_lines(*a_product_on_a_third_of_all_lines(spark))
+    assert lines.count() == 60_000 and largest_task(lines) < 5_000
+
+
+@pytest.mark.usefixtures("unaided")
+def test_group_totals_gather_no_group_in_one_task(spark):
+    rows = spark.range(30_000).selectExpr("id", "greatest(id, 9999) AS key")
+    totals = with_group_totals(rows, "key", "id", first=(F.min, "id"), size=(F.sum, F.lit(1)))
+    assert largest_task(totals) < 2_500
+    expected = [(9_999, n, 0, 10_000) if n < 10_000 else (n, n, n, 1) for n in range(30_000)]
+    assert_rows(totals, expected)
+
+
 def test_segments_are_assigned_without_a_sort_or_a_shuffle(spark, awkward_dir, plan_of):
     assert not re.search("Sort|Exchange|Window", plan_of(open_marts(spark, awkward_dir).customers))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.plans.frames import union_all
 from tillwise.plans.graphs import page_rank
 from tillwise.plans.ordered import first_rows
+from tillwise.plans.skew import salted_join
 from tillwise.plans.staging import stage
 
 # Baskets with more products than this are not expanded into pairs where they lie.
@@ -82,7 +83,7 @@ def frequent_sets(checks: DataFrame, products: DataFrame, min_support: float, mi
     branches = baskets.withColumn("prefix", F.slice("items", 1, 0))
     levels = [stage(_frequent_extensions(branches, needed), "frequent-sets")]
     while not (growing := levels[-1].filter(F.size("extensions") > 1)).isEmpty():
-        branches = _extend(branches, growing)
+        branches = stage(_extend(branches, growing), "branches")
         levels.append(stage(_frequent_extensions(branches, needed), "frequent-sets"))
 
     return (
@@ -155,11 +156,15 @@ def _frequent_extensions(branches: DataFrame, needed: int) -> DataFrame:
 
 
 def _extend(branches: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move each frequent item into the prefix, keeping the frequent items after it."""
+    """Move each frequent item into the prefix, keeping the frequent items after it, and merge equal branches.
+
+    Most baskets share a few prefixes, and at first all share the empty one, so the join is salted.
+    """
     return (
-        branches.join(frequent, "prefix")
+        salted_join(branches, frequent, "prefix", "items")
         .withColumn("items", F.array_intersect("items", "extensions.item"))
         .select("*", F.posexplode("items").alias("pos", "item"))
         .filter(F.col("pos") < F.size("items") - 1)
-        .select(F.array_append("prefix", F.col("item")).alias("prefix"), _later_items().alias("items"), "copies")
+        .groupBy(F.array_append("prefix", F.col("item")).alias("prefix"), _later_items().alias("items"))
+        .agg(F.sum("copies").alias("copies"))
     )

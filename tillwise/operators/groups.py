@@ -16,6 +16,7 @@ from tillwise.functions.numbers import money_times, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, moment, seconds_between
 from tillwise.operators.history import PAIR, buying_seconds, in_known_groups, min_discount, purchase_frequency
 from tillwise.plans.ordered import KeyWindows, by_key
+from tillwise.plans.skew import HotKeys
 
 GROUP_MEASURES = [
     "group_affinity_index",
@@ -38,7 +39,7 @@ def group_measures(
     now: datetime | None,
     *,
     corrected: bool = False,
-    hot: list[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per customer and known group with a dated purchase, from one shuffle of the history.
 
@@ -80,7 +81,7 @@ def with_group_churn(groups: DataFrame, now: datetime | None) -> DataFrame:
     return groups.withColumn("group_churn_rate", waited * F.col("group_purchase") / buying_seconds(first, last))
 
 
-def purchase_gaps(history: DataFrame, sku_group: DataFrame, *, hot: list[int] | None = None) -> DataFrame:
+def purchase_gaps(history: DataFrame, sku_group: DataFrame, *, hot: HotKeys | None = None) -> DataFrame:
     """The days between consecutive purchases of a group, and how far each gap is from the usual one."""
 
     def measure(rows: DataFrame, windows: KeyWindows) -> DataFrame:

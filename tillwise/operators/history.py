@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
-from tillwise.plans.skew import hot_keys, splittable
+from tillwise.plans.skew import hot_keys, split_join, splittable
 from tillwise.plans.staging import stage
 from tillwise.schema import STORE_SKU
 
@@ -35,8 +35,11 @@ _RECEIPT = ["customer_id", "transaction_id", "transaction_datetime", "transactio
 
 
 def customer_visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Receipt headers with the holder of their card. Those with an unknown card are dropped."""
-    return transactions.join(cards, "customer_card_id")
+    """Receipt headers with the holder of their card. Those with an unknown card are dropped.
+
+    The receipts of a hot card, such as the house card, are spread over many tasks.
+    """
+    return split_join(transactions, cards, "customer_card_id", "transaction_id")
 
 
 def price_lines(visits: DataFrame, checks: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def price_lines(visits: DataFrame, checks: DataFrame, products: DataFrame, price
 
     A line without a header, product or price is dropped, and a price listed twice repeats the line.
     """
-    lines = _with_header_and_price(checks, visits, prices).join(products, "sku_id")
+    lines = _with_header_and_price(checks, visits, prices.join(products, "sku_id"))
     return lines.select(
         *_RECEIPT,
         "group_id",
@@ -73,8 +76,7 @@ def purchase_history(visits: DataFrame, checks: DataFrame, products: DataFrame,
     cost = F.sum(F.col("unit_cost").cast("decimal(25,13)") * F.col("sku_amount"))
     paid = money_total(F.col("sku_summ_paid") * weight)
     return (
-        _with_header_and_price(checks, visits, splittable(listings))
-        .join(products, "sku_id")
+        _with_header_and_price(checks, visits, splittable(listings.join(products, "sku_id")))
         .groupBy(*_RECEIPT, "group_id")
         .agg(
             cost.cast("double").alias("group_cost"),
@@ -140,11 +142,13 @@ def _with_header_and_price(checks: DataFrame, visits: DataFrame, prices: DataFra
     """Join lines to their header and price. All three grow, so only what Spark measures as small is broadcast.
 
     A receipt with a large share of all lines would swamp both joins. Its header is joined to its store's
-    prices first, which leaves a small table for its lines to look up where they lie.
+    prices first, which leaves a small table for its lines to look up where they lie. The lines of a hot
+    product, such as the carrier bag, are spread over many tasks for the price join.
     """
     hot_receipts = hot_keys(checks, "transaction_id")
-    is_hot = F.col("transaction_id").isin(hot_receipts)
-    lines = checks.filter(~is_hot).join(visits.hint("merge"), "transaction_id").join(prices, STORE_SKU)
+    is_hot = F.col("transaction_id").isin(list(hot_receipts))
+    lines = checks.filter(~is_hot).join(visits.hint("merge"), "transaction_id")
+    lines = split_join(lines, prices, STORE_SKU, "transaction_id", hot=hot_keys(checks, "sku_id"))
     if not hot_receipts:
         return lines
     their_prices = stage(visits.filter(is_hot).join(prices, "transaction_store_id"), "hot-receipt-prices")

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.text_rules import PLACEHOLDER_PHONE
 from tillwise.plans.graphs import connected_components
+from tillwise.plans.skew import with_group_totals
 from tillwise.plans.staging import stage
 
 
 def identities(personal_data: DataFrame) -> DataFrame:
     """Each customer with the least id and the size of the set linked to them by shared emails or phones."""
     members = stage(connected_components(_links(personal_data)), "members")
-    sets = members.groupBy("component").agg(F.min("node").alias("identity_id"), F.count("*").alias("identity_size"))
-    linked = members.join(stage(sets, "identities"), "component").withColumnRenamed("node", "customer_id")
+    totals = {"identity_id": (F.min, "node"), "identity_size": (F.sum, F.lit(1))}
+    linked = with_group_totals(members, "component", "node", **totals).withColumnRenamed("node", "customer_id")
     return personal_data.join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("identity_id", "customer_id").alias("identity_id"),
@@ -32,10 +33,7 @@ def _links(personal_data: DataFrame) -> DataFrame:
         F.nullif(F.trim("customer_primary_phone"), F.lit(PLACEHOLDER_PHONE)).alias("phone"),
     )
     contacts = normalised.unpivot("customer_id", ["email", "phone"], "kind", "contact").filter(F.col("contact") != "")
-    shared = (
-        contacts.groupBy("kind", "contact")
-        .agg(F.min("customer_id").alias("target"), F.count("*").alias("holders"))
-        .filter(F.col("holders") > 1)
-    )
-    links = contacts.join(stage(shared, "shared-contacts"), ["kind", "contact"])
+    contacts = contacts.withColumn("contact", F.concat_ws(":", "kind", "contact"))
+    totals = {"target": (F.min, "customer_id"), "holders": (F.sum, F.lit(1))}
+    links = with_group_totals(contacts, "contact", "customer_id", F.col("holders") > 1, **totals)
     return links.select(F.col("customer_id").alias("source"), "target")

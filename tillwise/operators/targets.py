@@ -114,4 +114,4 @@ def _latest(transactions: DataFrame, cards: DataFrame, count: int, corrected: bo
     if corrected:
         dated = transactions.filter(F.col("transaction_datetime").isNotNull())
         return latest_visits(customer_visits(dated, cards), count)
-    return customer_visits(transactions.orderBy(*recency_order()).limit(count), cards)
+    return transactions.orderBy(*recency_order()).limit(count).join(cards, "customer_card_id")

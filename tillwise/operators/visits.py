@@ -13,7 +13,7 @@ from tillwise.functions.times import SECONDS_PER_DAY, latest_first, seconds_betw
 from tillwise.operators.history import customer_visits
 from tillwise.plans.frames import with_match_flag
 from tillwise.plans.ordered import KeyWindows, by_key, first_rows
-from tillwise.plans.skew import heavy_keys
+from tillwise.plans.skew import HotKeys, heavy_keys
 
 # This many latest visits, if all to one store, make it the primary store.
 RECENT_VISITS = 3
@@ -49,7 +49,7 @@ def store_shares(visits: DataFrame) -> DataFrame:
     )
 
 
-def customer_metrics(transactions: DataFrame, cards: DataFrame, *, hot: list[int] | None = None) -> DataFrame:
+def customer_metrics(transactions: DataFrame, cards: DataFrame, *, hot: HotKeys | None = None) -> DataFrame:
     """Per customer: visit totals, average check, visit frequency and primary store, in one shuffle of the visits."""
 
     def measure(rows: DataFrame, windows: KeyWindows) -> DataFrame:
@@ -86,10 +86,10 @@ def store_tallies(transactions: DataFrame, cards: DataFrame, counted_times: Data
     return _by_customer(visits, tally, hot_customers(transactions, cards))
 
 
-def hot_customers(transactions: DataFrame, cards: DataFrame) -> list[int]:
+def hot_customers(transactions: DataFrame, cards: DataFrame) -> HotKeys:
     """The customers with too many receipts for one task. Receipts are counted per card before the join."""
     receipts = transactions.groupBy("customer_card_id").count()
-    return heavy_keys(customer_visits(receipts, cards), "customer_id", F.col("count"))
+    return heavy_keys(receipts.join(cards, "customer_card_id"), "customer_id", F.col("count"))
 
 
 def add_tallies(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +119,7 @@ def metrics_from_tallies(tallies: DataFrame, within: Sequence[str] = ()) -> Data
     )
 
 
-def _by_customer(visits: DataFrame, work: Callable[[DataFrame, KeyWindows], DataFrame], hot: list[int]) -> DataFrame:
+def _by_customer(visits: DataFrame, work: Callable[[DataFrame, KeyWindows], DataFrame], hot: HotKeys) -> DataFrame:
     ordered = visits.withColumns(dict(zip(_RECENCY, recency_order(), strict=True)))
     return by_key(ordered, "customer_id", _RECENCY, work, hot)
 

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.plans.skew import hot_keys, split_join
 from tillwise.plans.staging import stage
 
 _STEPS_BETWEEN_STAGES = 5
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
     for merge in reversed(merges):
-        merged = merge.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        merged = split_join(merge, components.withColumnRenamed("node", "leader"), "leader", "node", "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -67,7 +68,7 @@ def _least_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = edges.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    ordered = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    return ordered.distinct()
+    led, leaders = edges, ("source_leader", "target_leader")
+    for end, other in (("source", "target"), ("target", "source")):
+        led = split_join(led, merge.toDF(end, f"{end}_leader"), end, other, hot=hot_keys(edges, end))
+    return led.select(F.least(*leaders).alias("source"), F.greatest(*leaders).alias("target")).distinct()

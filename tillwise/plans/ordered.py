@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwise.plans.skew import hot_keys
+from tillwise.plans.skew import HotKeys, hot_keys
 from tillwise.plans.staging import stage
 
 _SLICE = "_slice"
@@ -113,7 +113,7 @@ def by_key(
     key: str,
     order: Sequence[str],
     work: Callable[[DataFrame, KeyWindows], DataFrame],
-    hot: list | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Run `work(rows, windows)` on the ordinary and on the hot keys, and unite the results.
 
@@ -123,7 +123,7 @@ def by_key(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return work(rows.repartition(key), KeyWindows(key, order))
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(list(hot))
     ordinary = work(rows.filter(~is_hot | F.col(key).isNull()).repartition(key), KeyWindows(key, order))
     return ordinary.unionByName(work(_cut_into_slices(rows.filter(is_hot), key, order), _SlicedWindows(key, order)))
 

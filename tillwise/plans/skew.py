@@ -1,13 +1,23 @@
-"""Finding the keys that would swamp a task, and joining around them."""
+"""Finding the keys that would swamp a task, and joining around them.
+
+Spark's own skew handling goes by compressed bytes, so it overlooks a key whose many rows are all alike, and by
+default it sees no skew at all beyond 2,000 shuffle partitions. The joins here do not depend on it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.plans.staging import stage
+
 Aggregate = Callable[[Column | str], Column]
+# Each hot key with the number of average shuffle partitions that its rows would fill.
+HotKeys = dict[object, float]
 
 # A key with no more rows than this setting allows is never worth special treatment.
 HOT_KEY_MIN_ROWS = "spark.tillwise.hotKey.minRows"
@@ -18,38 +28,73 @@ _SAMPLED_ROWS = 500
 
 _SALT = "_salt"
 
+_REMEMBERED_TABLES = 256
+_known_hot_keys: dict[tuple, HotKeys] = {}
+
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
     """The keys that outweigh an average shuffle partition, so there are fewer of them than partitions.
 
-    They are estimated from a sample. That only steers a plan: any list of keys gives the same result.
+    They are estimated from a sample, once per version of a table. That only steers a plan: any keys give the
+    same result. If the key is costly to compute, `derive` adds it to just the sampled rows.
     """
     fraction = _SAMPLED_ROWS / max(_min_rows(rows), _SAMPLED_ROWS)
-    return heavy_keys(rows.select(key).sample(fraction, seed=0), key, F.lit(1 / fraction))
+    sample = derive(rows.sample(fraction, seed=0)) if derive else rows.select(key).sample(fraction, seed=0)
+    size = str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    version = (sample.semanticHash(), size, key, _partitions(rows), _min_rows(rows))
+    if (hot := _known_hot_keys.get(version)) is None:
+        if len(_known_hot_keys) >= _REMEMBERED_TABLES:
+            _known_hot_keys.clear()
+        hot = _known_hot_keys[version] = heavy_keys(sample, key, F.lit(1 / fraction))
+    return hot
 
 
-def heavy_keys(counts: DataFrame, key: str, weight: Column) -> list:
+def heavy_keys(counts: DataFrame, key: str, weight: Column) -> HotKeys:
     """`hot_keys` from rows that each stand for `weight` rows."""
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys_and_total = counts.rollup(key).agg(F.sum(weight).alias("rows"))
-    largest = keys_and_total.orderBy(F.desc("rows")).take(partitions + 1)
-    total = largest[0].rows if largest else 0
-    limit = max(_min_rows(counts), total / partitions)
-    return [row[key] for row in largest if row[key] is not None and row.rows > limit]
+    largest = keys_and_total.orderBy(F.desc("rows")).take(_partitions(counts) + 1)
+    average = largest[0].rows / _partitions(counts) if largest else 0
+    limit = max(_min_rows(counts), average)
+    return {row[key]: row.rows / average for row in largest if row[key] is not None and row.rows > limit}
+
+
+def split_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """An inner or left join that deals the rows of each hot key over several tasks, by the column `spread_by`.
+
+    `hot` refers to the last of `keys`. A hot key's lookup rows are repeated once per task, which makes at most
+    eight copies per shuffle partition for all hot keys together. Nothing is forced into a broadcast.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    hot = hot_keys(rows, keys[-1]) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, keys, how)
+    by_pieces = defaultdict(list)
+    for key, partitions in hot.items():
+        by_pieces[4 << math.ceil(math.log2(partitions))].append(key)
+    pieces = F.coalesce(*(F.when(F.col(keys[-1]).isin(some), count) for count, some in by_pieces.items()), F.lit(1))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), pieces))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join of two growing tables, of which `lookup` has only a few rows per key.
+    """An inner join of two growing tables, for hot keys whose rows have no column to be dealt by.
 
-    Ordinary keys are merge-joined. The rows of hot keys stay where they are, and their few lookup rows are
-    broadcast to them: Spark's own skew handling goes by compressed bytes, and so overlooks a key whose
-    many rows are all alike.
+    Ordinary keys are merge-joined. The few lookup rows of hot keys are staged, so Spark measures them and can
+    broadcast them to rows that stay where they are.
     """
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup.hint("merge"), key)
-    is_hot = F.col(key).isin(hot)
-    unshuffled = rows.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), key)
+    is_hot = F.col(key).isin(list(hot))
+    unshuffled = rows.filter(is_hot).join(stage(lookup.filter(is_hot), "hot-lookup"), key)
     return rows.filter(~is_hot).join(lookup.hint("merge"), key).unionByName(unshuffled)
 
 
@@ -87,8 +132,11 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(partitions)).cast("int"))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_partitions(rows))).cast("int"))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _min_rows(rows: DataFrame) -> int:

@@ -37,6 +37,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         SparkSession.builder.appName("tillwise")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Without this, Spark reports only average block sizes beyond 2,000 partitions, and so sees no skew.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if local_cores:

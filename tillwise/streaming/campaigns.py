@@ -66,8 +66,8 @@ def check_offer_redemptions(
 
 def _receipts_with_offer(winners: DataFrame, cards: DataFrame, targets: DataFrame) -> DataFrame:
     current = winners.filter(~F.col("voided") & F.col("transaction_datetime").isNotNull())
-    visits = customer_visits(current, cards).select("customer_id", *_TIMELINE, "transaction_summ")
-    return visits.join(targets, "customer_id")
+    visits = customer_visits(current, cards.join(targets, "customer_id"))
+    return visits.select(*targets.columns, *_TIMELINE, "transaction_summ")
 
 
 def _restate(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwise.operators.records import checked_records, loaded, set_aside
+from tillwise.plans.staging import stage
 from tillwise.schema import CHECKS
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Append, Change, Warehouse
@@ -15,10 +16,11 @@ def arriving_checks(lines: DataFrame, tables: Tables, warehouse: Warehouse) -> T
     """Append sound `checks` lines to `imported_checks`, and the others to `imported_checks_quarantine`."""
     table = "imported_checks"
 
-    def changes(records: DataFrame) -> list[Change]:
+    def changes(batch: DataFrame) -> list[Change]:
+        records = stage(checked_records(batch, CHECKS, tables), "records")
         return [
             Append(table, loaded(records).select("file_name", *CHECKS.columns)),
             Append(f"{table}_quarantine", set_aside(records)),
         ]
 
-    return TableStream(warehouse, table, checked_records(lines, CHECKS, tables), changes)
+    return TableStream(warehouse, table, lines, changes)

@@ -11,6 +11,7 @@ from tillwise.functions.numbers import money_total
 from tillwise.operators.feed import LINE_KEY, lines_of, winning_messages
 from tillwise.operators.history import HISTORY_COLUMNS, customer_visits, purchase_history
 from tillwise.plans.frames import matching, union_all
+from tillwise.plans.skew import split_join
 from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS
 from tillwise.sources.tables import Tables
@@ -56,7 +57,8 @@ def assembled_receipts(messages: DataFrame, lines: DataFrame, warehouse: Warehou
         headers = stage(nearby(header_log, new_headers).dropDuplicates(["message_id"]), "headers")
         header_times = headers.select("message_id", F.col("received_at").alias("header_at"))
         in_time = F.abs(F.col("received_at") - F.col("header_at")) <= patience
-        paired = nearby(line_log, new_lines).dropDuplicates(LINE_KEY).join(header_times, "message_id", "left")
+        distinct_lines = stage(nearby(line_log, new_lines).dropDuplicates(LINE_KEY), "lines")
+        paired = split_join(distinct_lines, header_times, "message_id", "line_no", "left")
         paired = stage(paired.withColumn("matched", F.coalesce(in_time, F.lit(False))), "lines")
 
         open_headers, open_lines = headers.filter(affected), paired.filter(affected)
