@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillwise.functions.times import moment
 from tillwise.jobs import predictions
 from tillwise.marts import open_marts
 from tillwise.models.clusters import cluster_customers
+from tillwise.models.demand import forecast_weekly_demand
 from tillwise.models.lookalikes import nearest_customers
 from tillwise.models.outlook import predict_churn, predict_spend
 from tillwise.models.recommendations import recommend_skus
@@ -69,7 +71,8 @@ def test_a_history_too_short_to_learn_from_ranks_churn_by_recency(spark, chain):
         card_transactions=[(1, 1, 10, CUT, 1), (2, 2, 10, CUT - timedelta(days=25), 1), (3, 1, 10, NOW, 1)],
         date_formation_analysis=[(NOW,)],
     )
-    assert_rows(predictions.churn_prediction(spark, data_dir), [(1, False, 0.0), (2, True, 0.2)])
+    with pytest.warns(UserWarning, match="a fixed rule replaces the model"):
+        assert_rows(predictions.churn_prediction(spark, data_dir), [(1, False, 0.0), (2, True, 0.2)])
 
 
 @pytest.mark.parametrize(
@@ -129,6 +132,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark,
         hits += sum(row.purchased_later for row in rows)
         bestseller_hits += len(later[customer] & set(candidates[:5]))
     assert bestseller_hits < 100 or hits > 1.1 * bestseller_hits
+    top_scores = [rows[0].score for rows in offered.values() if rows]
+    assert len(set(top_scores)) > 0.8 * len(top_scores)
 
 
 def test_purchases_after_the_cut_change_no_recommendation(spark, awkward_dir):
@@ -151,6 +156,22 @@ def test_the_demand_forecast_covers_all_groups_and_beats_the_recent_mean(spark,
         assert error < sum(abs(row.actual_lines - mean[row.group_id]) for row in rows)
 
 
+def test_the_oldest_weeks_shape_the_demand_and_spend_fits(spark, sample_dir):
+    marts, is_later = open_marts(spark, sample_dir), F.col("transaction_datetime") >= moment(date(2020, 11, 1))
+    tables = marts.tables
+
+    def demand(receipts):
+        forecast = forecast_weekly_demand(receipts, tables.checks, tables.product_matrix, FIRST_TEST_WEEK, 4)
+        return forecast.agg(F.sum("predicted_lines")).first()[0]
+
+    def spend_of_even_customers(visits):
+        return predict_spend(visits, CUT, 100).filter("customer_id % 2 = 0").agg(F.sum("predicted_spend")).first()[0]
+
+    assert demand(tables.card_transactions.filter(is_later)) != pytest.approx(demand(tables.card_transactions))
+    changed = marts.visits.filter(is_later | (F.col("customer_id") % 2 == 0))
+    assert spend_of_even_customers(changed) != pytest.approx(spend_of_even_customers(marts.visits))
+
+
 def test_a_response_needs_two_discounts_and_its_fit_two_quantities(spark, chain):
     data_dir = chain(
         product_matrix=[(1, None, 1), (2, None, 2)],
@@ -189,9 +210,28 @@ def test_six_distinct_kinds_of_shopper_become_the_six_clusters(spark):
     assert sorted(cluster for _, cluster in matches) == list(range(6))
 
 
-def test_distances_stay_exact_when_groups_share_dimensions(spark, awkward_dir):
-    result = cluster_customers(open_marts(spark, awkward_dir).periods, clusters=3, seed=1, max_dimensions=3)
-    assert assert_distances_to_own_centre(result, purchase_matrix(awkward_dir)) > 0.5
+def test_thousands_of_groups_each_keep_their_own_dimension(spark):
+    random = Random(4)
+    periods = [
+        (customer, group, random.randrange(1, 4) + 6 * (group < 10))
+        for customer in range(400)
+        for group in {*random.sample(range(10), 2), *random.sample(range(10, 3_000), 12)}
+    ]
+    matrix = pd.DataFrame(periods).pivot(index=0, columns=1, values=2).fillna(0)
+    assert matrix.shape[1] > 2_000
+    result = cluster_customers(frame(spark, "customer_id long, group_id long, group_purchase long", periods), 6, seed=1)
+    assert assert_distances_to_own_centre(result, matrix) >= 0.98
+
+
+@pytest.mark.parametrize("customers", [500, 20_000])
+def test_lookalikes_reach_their_target_among_few_and_among_many(spark, customers):
+    random = np.random.default_rng(3)
+    matrix = random.multinomial(30, random.dirichlet(np.full(80, 0.04), customers))
+    who, group = matrix.nonzero()
+    periods = pa.table({"customer_id": who, "group_id": group, "group_purchase": matrix[who, group]})
+    found = nearest_customers(spark.createDataFrame(periods), 5, target=0.98, block_size=64).filter("customer_id < 500")
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert found.agg(F.sum("similarity")).first()[0] >= 0.975 * np.sort(units[:500] @ units.T)[:, -6:-1].sum()
 
 
 def test_lookalikes_from_small_blocks_come_close_to_the_true_best(spark, data_dir):

@@ -14,7 +14,7 @@ from tillwise.functions.times import days_before
 from tillwise.marts import open_marts
 from tillwise.models.clusters import cluster_customers
 from tillwise.models.demand import fit_discount_response, forecast_weekly_demand
-from tillwise.models.lookalikes import nearest_customers
+from tillwise.models.lookalikes import TARGET, nearest_customers
 from tillwise.models.misuse import misuse_scores
 from tillwise.models.outlook import predict_churn, predict_spend
 from tillwise.models.recommendations import recommend_skus
@@ -68,9 +68,14 @@ def customer_clusters(
     return cluster_customers(open_marts(spark, data_dir, marts_dir).periods, clusters, seed)
 
 
-def similar_customers(spark: SparkSession, data_dir: str, *, count: int = 5, marts_dir: str | None = None) -> DataFrame:
-    """Find each customer's `count` closest lookalikes by the groups they buy, to widen a campaign's audience."""
-    return nearest_customers(open_marts(spark, data_dir, marts_dir).periods, count)
+def similar_customers(
+    spark: SparkSession, data_dir: str, *, count: int = 5, target: float = TARGET, marts_dir: str | None = None
+) -> DataFrame:
+    """Find each customer's `count` closest lookalikes by the groups they buy, to widen a campaign's audience.
+
+    The search goes on until the similarities found reach `target` times those of the true best.
+    """
+    return nearest_customers(open_marts(spark, data_dir, marts_dir).periods, count, target)
 
 
 def offer_uplift(

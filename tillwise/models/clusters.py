@@ -3,50 +3,40 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.plans.frames import concurrently
+from tillwise.plans.ordered import with_position
+from tillwise.plans.skew import split_join
 from tillwise.plans.staging import stage
 
-# Up to this many groups each get a dimension of their own; more are hashed into as many dimensions.
-MAX_DIMENSIONS = 1_024
-
 # K-means can settle on a poor split, so the best of this many starts is kept.
 STARTS = 3
 
 
-def cluster_customers(periods: DataFrame, clusters: int, seed: int, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
+def cluster_customers(periods: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Each customer's k-means cluster, and the distance of their mix of groups from the cluster's mean."""
     lines = F.sum("group_purchase").over(Window.partitionBy("customer_id"))
     mixes = periods.select(
         "customer_id", "group_id", lines.alias("line_count"), (F.col("group_purchase") / lines).alias("share")
     )
     mixes = stage(mixes, "mixes")
-    return _distances(stage(_assign(mixes, clusters, seed, max_dimensions), "members"))
+    return _distances(stage(_assign(mixes, clusters, seed), "members"))
 
 
-def _assign(mixes: DataFrame, clusters: int, seed: int, max_dimensions: int) -> DataFrame:
-    """One row per customer with their `mix` and `cluster_id`."""
-    group_ids = sorted(row.group_id for row in mixes.select("group_id").distinct().take(max_dimensions + 1))
-    if len(group_ids) > max_dimensions:
-        dimensions, dimension = max_dimensions, F.pmod(F.xxhash64("group_id"), F.lit(max_dimensions)) + 1
-    else:
-        dimensions, dimension = len(group_ids), F.array_position(F.lit(group_ids), F.col("group_id"))
-    customers = mixes.groupBy("customer_id", "line_count").agg(
-        F.collect_list(F.struct("group_id", "share", dimension.alias("dimension"))).alias("mix")
-    )
-    if not group_ids:
+def _assign(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """One row per customer with their `mix` and `cluster_id`. Every group has a dimension of its own."""
+    axes = stage(with_position(mixes.select("group_id").distinct(), ["group_id"], "axis"), "axes")
+    part = F.struct((F.col("axis") - 1).alias("axis"), "group_id", "share")
+    customers = split_join(mixes, axes, "group_id", "customer_id").groupBy("customer_id", "line_count")
+    customers = customers.agg(F.sort_array(F.collect_list(part)).alias("mix"))
+    if not (dimensions := axes.count()):
         return customers.withColumn("cluster_id", F.lit(0))
-
-    vector = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda index: F.aggregate(
-            "mix", F.lit(0.0), lambda total, part: total + F.when(part.dimension == index, part.share).otherwise(0.0)
-        ),
-    )
-    customers = stage(customers.withColumn("features", array_to_vector(vector)), "vectors")
+    vector = _sparse_vector(dimensions, F.col("mix.axis"), F.col("mix.share"))
+    customers = stage(customers.withColumn("features", vector), "vectors")
 
     def fit(start: int) -> KMeansModel:
         return KMeans(k=clusters, seed=start, maxIter=40, tol=5e-4, predictionCol="cluster_id").fit(customers)
@@ -55,6 +45,14 @@ def _assign(mixes: DataFrame, clusters: int, seed: int, max_dimensions: int) ->
     return min(models, key=lambda model: model.summary.trainingCost).transform(customers).drop("features")
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    fields = F.struct(*(value.alias(name) for name, value in parts.items()))
+    schema = T.StructType([T.StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+
+
 def _distances(members: DataFrame) -> DataFrame:
     """Exact distances from sparse mixes: the centre's squared length, corrected where the customer buys."""
     parts = members.select("customer_id", "line_count", "cluster_id", F.inline("mix"))

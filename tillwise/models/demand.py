@@ -14,7 +14,6 @@ from tillwise.plans.staging import stage
 
 # The weeks that show a promotion, the current level and a group's usual share of the chain.
 _SURGE_WEEKS, _LEVEL_WEEKS, _SHARE_WEEKS = 2, 8, 26
-_TRAINING_WEEKS = 52
 
 
 def forecast_weekly_demand(
@@ -23,8 +22,8 @@ def forecast_weekly_demand(
     """Forecast each group's receipt lines for `weeks` weeks from the Monday `first_week`, beside what happened.
 
     The forecast starts from the group's mean of the last eight weeks. One regression over all groups and
-    the past year learns how far demand returns to the group's usual share of the chain, and how much of
-    a recent surge lasts.
+    all earlier weeks learns how far demand returns to the group's usual share of the chain, and how much
+    of a recent surge lasts.
     """
     start = F.lit(first_week).cast("date")
     week = F.floor(F.datediff(F.to_date("transaction_datetime"), start) / 7).cast("int")
@@ -71,21 +70,22 @@ def fit_discount_response(checks: DataFrame, products: DataFrame) -> DataFrame:
 
 def _outlooks(demand: DataFrame, weeks: int) -> DataFrame:
     """One row per group, week of `origin` and weeks `ahead`: what was known before the origin, and the outcome."""
-    origin = F.col("origin")
+    origin, chain_start = F.col("origin"), demand.agg(F.min("week")).first()[0] or 0
 
     def lines_in(week: Column) -> Column:
         return F.coalesce(F.col("lines")[week], F.lit(0))
 
     def mean_before(span: int) -> Column:
         earlier = F.sequence(origin - span, origin - 1)
-        return F.aggregate(earlier, F.lit(0.0), lambda total, week: total + lines_in(week)) / span
+        recorded_weeks = F.least(F.lit(span), origin - chain_start)
+        return F.aggregate(earlier, F.lit(0.0), lambda total, week: total + lines_in(week)) / recorded_weeks
 
     # A group's series has one entry per calendar week.
     known = (
         demand.groupBy("group_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("lines"), F.min("week").alias("first"))
-        .withColumn("origin", F.explode(F.sequence(F.lit(-_TRAINING_WEEKS), F.lit(0))))
-        .filter(F.col("first") < origin)
+        .filter(F.col("first") < 0)
+        .withColumn("origin", F.explode(F.sequence(F.col("first") + 1, F.lit(0))))
         .withColumns(
             {"surge": mean_before(_SURGE_WEEKS), "level": mean_before(_LEVEL_WEEKS), "long": mean_before(_SHARE_WEEKS)}
         )

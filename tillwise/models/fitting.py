@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,9 +22,15 @@ def fit_logistic(
     weight: Column | float = 1.0,
     fallback: Column | None = None,
 ) -> Column:
-    """The probability of `outcome`. Without examples of both outcomes it is `fallback` or the smoothed base rate."""
+    """The probability of `outcome`.
+
+    Nothing can be learned without examples of both outcomes. Then a warning is given, and the probability is
+    `fallback` or else the smoothed base rate.
+    """
     examples, positives = rows.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, examples):
+        stand_in = "the base rate" if fallback is None else "a fixed rule"
+        warnings.warn(f"{positives} of {examples} examples are positive; {stand_in} replaces the model", stacklevel=2)
         return F.lit((positives + 1) / (examples + 2)) if fallback is None else fallback
     training = rows.select(
         array_to_vector(F.array(*features)).alias("features"),

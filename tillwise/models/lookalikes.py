@@ -3,11 +3,16 @@
 This is a multi-pass sorted-neighbourhood search. Each pass sorts the customers by their leading groups,
 weighted a little differently, and compares them within fixed-size blocks of that order. The work grows
 linearly with the customers, even if a third of them buy exactly alike, and every similarity is exact.
+
+How many passes are needed depends on the customers, so it is measured: a random panel is compared with
+everyone, and passes are added until the search comes close enough to the panel's true best.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,65 +21,115 @@ from pyspark.sql import functions as F
 
 from tillwise.plans.ordered import first_rows, with_position
 from tillwise.plans.staging import stage
+from tillwise.workers import ship_library
 
-PASSES = 4
+# The share of the true best neighbours' summed similarity that the search must reach.
+TARGET = 0.98
 BLOCK_SIZE = 512
 
-_LEADING_GROUPS = 6
+_PANEL_SIZE = 500
+_PASSES_AT_ONCE = 4
+_MAX_PASSES = 256
+
+_VECTOR = ["customer_id", "purchases.group_id", "purchases.group_purchase"]
+_MATCHES = "customer_id bigint, neighbour_id bigint, similarity double"
 
 
-def nearest_customers(periods: DataFrame, count: int, passes: int = PASSES, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Up to `count` close neighbours of every customer, numbered by falling similarity."""
+def nearest_customers(
+    periods: DataFrame, count: int, target: float = TARGET, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Up to `count` close neighbours of every customer, numbered by falling similarity.
+
+    A warning tells if `target` is still out of reach after a few hundred passes.
+    """
+    ship_library(periods.sparkSession)
     purchases = F.sort_array(F.collect_list(F.struct("group_id", "group_purchase")))
     vectors = stage(periods.groupBy("customer_id").agg(purchases.alias("purchases")), "vectors")
-    customers = max(vectors.count(), 1)
-    blocks_per_pass = math.ceil(customers / block_size)
+    panel = stage(vectors.orderBy(F.xxhash64("customer_id")).limit(_PANEL_SIZE), "panel")
+    needed = target * _total_similarity(_true_best(panel, vectors, count))
+
+    best = None
+    for first_pass in range(0, _MAX_PASSES, _PASSES_AT_ONCE):
+        found = _best_in_blocks(_blocks(vectors, first_pass, block_size), count)
+        so_far = found if best is None else found.unionByName(best.drop("neighbour_rank"))
+        best = stage(_ranked(so_far, count), "nearest")
+        if _total_similarity(best.join(panel, "customer_id", "left_semi")) >= needed:
+            break
+    else:
+        warnings.warn(f"lookalikes stay below {target} of the best after {_MAX_PASSES} passes", stacklevel=2)
+    return best.select("customer_id", "neighbour_rank", "neighbour_id", "similarity")
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    distinct = matches.groupBy("customer_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    return first_rows(distinct, "customer_id", [-F.col("similarity"), "neighbour_id"], count, "neighbour_rank")
 
-    sortings = vectors.withColumn("sorting", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
-    ordered = with_position(sortings.withColumn("lead", _leading_groups()), ["sorting", "lead", "customer_id"], "place")
+
+def _total_similarity(matches: DataFrame) -> float:
+    return round(matches.agg(F.sum("similarity")).first()[0] or 0.0, 9)
+
+
+def _blocks(vectors: DataFrame, first_pass: int, block_size: int) -> DataFrame:
+    """The vectors with their `block` in each of the next few passes."""
+    customers = max(vectors.count(), 1)
+    passes = F.sequence(F.lit(first_pass), F.lit(first_pass + _PASSES_AT_ONCE - 1))
+    keyed = vectors.withColumn("sorting", F.explode(passes)).withColumn("profile", _profile())
+    ordered = with_position(keyed, ["sorting", "profile", "customer_id"], "place")
     # Blocks are of even size and never span two passes, so nobody is left alone in one.
-    block = F.expr(f"(place - 1) * CAST({blocks_per_pass} AS DECIMAL(18)) DIV {customers}")
-    found = _best_in_blocks(ordered.select(block.alias("block"), "customer_id", "purchases"), count)
-    distinct = found.groupBy("customer_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
-    ranked = first_rows(distinct, "customer_id", [-F.col("similarity"), "neighbour_id"], count, "neighbour_rank")
-    return ranked.select("customer_id", "neighbour_rank", "neighbour_id", "similarity")
+    block = F.expr(f"(place - 1) * CAST({math.ceil(customers / block_size)} AS DECIMAL(18)) DIV {customers}")
+    return ordered.select(block.alias("block"), "customer_id", "purchases")
+
 
+def _profile() -> Column:
+    """All of a customer's groups from the most bought down, and then their amounts relative to the greatest.
 
-def _leading_groups() -> Column:
-    """A customer's most bought groups. After the first pass, each group is scaled by a factor from 1/e to e."""
+    After the first pass, each group is scaled by a factor from 1/e to e before they are put in order.
+    """
 
     def weighted(purchase: Column) -> Column:
         tilt = F.when(F.col("sorting") > 0, F.xxhash64("sorting", purchase.group_id) / 2.0**63).otherwise(0.0)
-        return F.struct(-purchase.group_purchase * F.exp(tilt), purchase.group_id.alias("group_id"))
+        share = purchase.group_purchase / F.array_max("purchases.group_purchase")
+        return F.struct(-share * F.exp(tilt), purchase.group_id.alias("group_id"), share.alias("share"))
 
-    return F.slice(F.sort_array(F.transform("purchases", weighted)), 1, _LEADING_GROUPS)["group_id"]
+    in_order = F.sort_array(F.transform("purchases", weighted))
+    return F.struct(in_order["group_id"].alias("groups"), in_order["share"].alias("shares"))
 
 
 def _best_in_blocks(blocks: DataFrame, count: int) -> DataFrame:
     """One matrix product per block; only each customer's `count` best matches leave it."""
-
-    def best_matches(block: pd.DataFrame) -> pd.DataFrame:
-        ids, size = block.customer_id.to_numpy(), len(block)
-        groups, columns = np.unique(np.concatenate(block.group_id.to_numpy()), return_inverse=True)
-        matrix = np.zeros((size, len(groups)))
-        matrix[np.repeat(np.arange(size), block.group_id.map(len)), columns] = np.concatenate(
-            block.group_purchase.to_numpy()
-        )
-        products = matrix @ matrix.T
-        cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-        np.fill_diagonal(cosines, -1.0)
-        kept = min(count, size - 1)
-        best = np.argpartition(-cosines, kept, axis=1)[:, :kept]
-        return pd.DataFrame(
-            {
-                "customer_id": np.repeat(ids, kept),
-                "neighbour_id": ids[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    return (
-        blocks.select("block", "customer_id", "purchases.group_id", "purchases.group_purchase")
-        .groupBy("block")
-        .applyInPandas(best_matches, "customer_id bigint, neighbour_id bigint, similarity double")
-    )
+    groups = blocks.select("block", *_VECTOR).groupBy("block")
+    return groups.applyInPandas(lambda block: _best_matches(block, block, count), _MATCHES)
+
+
+def _true_best(panel: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    """The exact neighbours of the panel's few customers among all, from one scan."""
+    seekers = panel.select(*_VECTOR).toArrow().to_pandas()
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_best_matches(seekers, batch, count) for batch in batches)
+
+    return _ranked(vectors.select(*_VECTOR).mapInPandas(scan, _MATCHES), count)
+
+
+def _best_matches(seekers: pd.DataFrame, others: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each seeker's `count` most similar customers among `others`, apart from themselves."""
+    groups = pd.Index(np.unique(np.concatenate(seekers.group_id.to_numpy())))
+    (left, left_squares), (right, right_squares) = _matrix(seekers, groups), _matrix(others, groups)
+    cosines = left @ right.T / np.sqrt(np.outer(left_squares, right_squares))
+    own_ids, other_ids = seekers.customer_id.to_numpy(), others.customer_id.to_numpy()
+    cosines[own_ids[:, None] == other_ids] = -1
+    kept = min(count, len(others))
+    best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
+    matches = pd.DataFrame({"customer_id": own_ids.repeat(kept), "neighbour_id": other_ids[best].ravel()})
+    matches["similarity"] = np.take_along_axis(cosines, best, axis=1).ravel()
+    return matches[matches.similarity >= 0]
+
+
+def _matrix(customers: pd.DataFrame, groups: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The customers' purchases of the given groups, and the squared lengths of their whole vectors."""
+    rows = np.arange(len(customers)).repeat(customers.group_id.map(len))
+    columns = groups.get_indexer(np.concatenate(customers.group_id.to_numpy()))
+    amounts = np.concatenate(customers.group_purchase.to_numpy()).astype(float)
+    matrix, wanted = np.zeros((len(customers), len(groups))), columns >= 0
+    matrix[rows[wanted], columns[wanted]] = amounts[wanted]
+    return matrix, np.bincount(rows, amounts**2)

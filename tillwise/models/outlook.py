@@ -1,7 +1,8 @@
 """Will a customer keep coming, and how much will they spend?
 
 Both models look ahead from a cut in time. They learn by looking ahead from earlier cuts whose outcomes
-were known by then, so nothing after the cut reaches a prediction.
+were known by then, so nothing after the cut reaches a prediction. Those training cuts lie half a horizon
+apart and reach back to the first visit on record.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from tillwise.functions.times import days_before, days_between, moment
 from tillwise.models.fitting import fit_least_absolute, fit_logistic
 from tillwise.plans.staging import stage
 
-# How many horizons before the cut the training cuts lie.
-_TRAINING_CUTS = (1, 1.5, 2, 2.5)
+# Time is counted in ticks before the cut. A horizon has this many, and so many lie between two cuts.
+_HORIZON_TICKS, _CUT_TICKS = 10, 5
 
 # With this many visits in the last horizon, a customer's own recent spend weighs as much as the model.
 _CREDIBLE_VISITS = 50
@@ -26,7 +27,8 @@ _CREDIBLE_VISITS = 50
 def predict_churn(visits: DataFrame, cut: datetime | None, horizon_days: int) -> DataFrame:
     """For each customer seen by `cut`, the probability of no visit in the horizon, beside what happened.
 
-    If the history is too short to learn from, the probability simply grows with the days since the last visit.
+    If the history is too short to learn from, a warning is given and the probability simply grows with the
+    days since the last visit.
     """
     training, customers = _activity(visits, cut, horizon_days)
     counts = ["idle_days", "known_days", "visits", "latest_visits", "recent_visits", "longer_visits"]
@@ -66,27 +68,53 @@ def _missed_visits() -> Column:
 
 def _activity(visits: DataFrame, cut: datetime | None, horizon: int) -> tuple[DataFrame, DataFrame]:
     """Each customer's record up to a cut and in the horizon after it: for the training cuts, and for `cut`."""
-    cuts = F.array(*(moment(days_before(cut, steps * horizon)) for steps in (0, *_TRAINING_CUTS)))
-    age, amount = F.col("age"), F.col("transaction_summ")
-    before, after = age >= 0, (age < 0) & (age >= -horizon)
+    ticks_ago, cut_age = F.col("tick") - F.col("cut_tick"), F.col("cut_tick") * horizon / _HORIZON_TICKS
+    before, after = ticks_ago >= 0, ticks_ago < 0
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)))
+
+    def visits_in(condition: Column) -> Column:
+        return F.coalesce(total("receipts", condition), F.lit(0))
+
+    def last(horizons: float) -> Column:
+        return before & (ticks_ago < round(horizons * _HORIZON_TICKS))
+
+    typical_check = F.exp(F.try_divide(total("log_checks", before), total("positive_checks", before)))
     activity = (
-        visits.select("*", F.posexplode(cuts).alias("cut_number", "cut"))
-        .withColumn("age", days_between(F.col("transaction_datetime"), F.col("cut")))
-        .filter(age >= -horizon)
-        .groupBy("customer_id", "cut_number")
+        _ticks(visits, cut, horizon)
+        .withColumn("cut_tick", F.explode(F.sequence(F.lit(0), F.col("tick") + _HORIZON_TICKS, F.lit(_CUT_TICKS))))
+        .groupBy("customer_id", "cut_tick")
         .agg(
-            F.min(F.when(before, age)).alias("idle_days"),
-            F.max(age).alias("known_days"),
-            F.count_if(before).alias("visits"),
-            F.count_if(before & (age < 0.3 * horizon)).alias("latest_visits"),
-            F.count_if(before & (age < horizon)).alias("recent_visits"),
-            F.count_if(before & (age < 3 * horizon)).alias("longer_visits"),
-            money_or_zero(F.sum(F.when(before & (age < horizon), amount))).alias("recent_spend"),
-            F.coalesce(F.exp(F.avg(F.when(before & (amount > 0), F.log(amount)))), F.lit(0.0)).alias("typical_check"),
-            F.count_if(after).alias("next_visits"),
-            money_or_zero(F.sum(F.when(after, amount))).alias("next_spend"),
+            F.min(F.when(before, F.col("least_age") - cut_age)).alias("idle_days"),
+            F.max(F.col("greatest_age") - cut_age).alias("known_days"),
+            visits_in(before).alias("visits"),
+            visits_in(last(0.3)).alias("latest_visits"),
+            visits_in(last(1)).alias("recent_visits"),
+            visits_in(last(3)).alias("longer_visits"),
+            money_or_zero(total("spend", last(1))).alias("recent_spend"),
+            F.coalesce(typical_check, F.lit(0.0)).alias("typical_check"),
+            visits_in(after).alias("next_visits"),
+            money_or_zero(total("spend", after)).alias("next_spend"),
         )
         .filter(F.col("visits") > 0)
     )
     activity = stage(activity, "activity")
-    return activity.filter(F.col("cut_number") > 0), activity.filter(F.col("cut_number") == 0)
+    return activity.filter(F.col("cut_tick") >= _HORIZON_TICKS), activity.filter(F.col("cut_tick") == 0)
+
+
+def _ticks(visits: DataFrame, cut: datetime | None, horizon: int) -> DataFrame:
+    """Each customer's visits summed per tick, so that the calendar bounds what is repeated for every cut."""
+    age, amount = days_between(F.col("transaction_datetime"), moment(cut)), F.col("transaction_summ")
+    return (
+        visits.filter(age >= -horizon)
+        .groupBy("customer_id", F.floor(age * _HORIZON_TICKS / horizon).alias("tick"))
+        .agg(
+            F.min(age).alias("least_age"),
+            F.max(age).alias("greatest_age"),
+            F.count("*").alias("receipts"),
+            F.sum(amount).alias("spend"),
+            F.sum(F.when(amount > 0, F.log(amount))).alias("log_checks"),
+            F.count_if(amount > 0).alias("positive_checks"),
+        )
+    )

@@ -2,28 +2,32 @@
 
 A taste is a probability distribution over products. Tastes, and how far each customer belongs to them,
 are learned by expectation maximisation, in passes that are linear in the distinct purchases. A customer
-is then offered the likeliest products of their main taste that they have not bought.
+is then offered the products that are likeliest under their own blend of tastes and that they have not bought.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import moment
 from tillwise.operators.baskets import baskets_of
-from tillwise.plans.ordered import KeyWindows, by_key, first_rows
+from tillwise.plans.frames import union_all
+from tillwise.plans.ordered import first_rows
 from tillwise.plans.staging import stage
 
 TASTES = 8
 PASSES = 6
+# Products are broadcast for scoring in blocks of about this many, and a task holds as many scores at once.
+PRODUCT_BLOCK = 1_000_000
 
 # Each taste is smoothed with this many purchases spread like those of the whole chain.
 _PRIOR_PURCHASES = 500
-# A customer with more distinct products than this counts for no more, so the house card sets no taste.
-_FULL_VOICE = 100
 # The log-odds of a customer's best-fitting taste against their worst. Fixing them, instead of using the raw
 # likelihoods, pulls the tastes apart even when millions of customers make the first guesses nearly equal.
 _SHARPNESS = 5
@@ -42,8 +46,11 @@ def recommend_skus(
         tastes = _tastes_of(members)
         members = buyers.join(_blends(purchases, tastes), "customer_id")
 
-    new_products = _top_of_main_taste(members, tastes, count).join(purchases, purchases.columns, "left_anti")
-    best = first_rows(new_products, "customer_id", ["place"], count, "offer_rank").join(buyers, "customer_id")
+    blocks = tastes.count() // PRODUCT_BLOCK + 1
+    block = F.pmod(F.xxhash64("sku_id"), F.lit(blocks))
+    candidates = union_all(_best_new_products(members, tastes.filter(block == n), count) for n in range(blocks))
+    best = first_rows(candidates, "customer_id", [-F.col("score"), "sku_id"], count, "offer_rank")
+    best = best.join(buyers, "customer_id")
     followed = F.array_contains("bought_later", F.col("sku_id"))
     return best.select("customer_id", "offer_rank", "sku_id", "score", followed.alias("purchased_later"))
 
@@ -70,11 +77,10 @@ def _per_taste(column: str) -> list[Column]:
 
 def _tastes_of(members: DataFrame) -> DataFrame:
     """Each product's `chances` under the tastes, given the customers' blends."""
-    voice = F.least(F.lit(1.0), _FULL_VOICE / F.size("owned"))
     counted = (
-        members.select(F.explode("owned").alias("sku_id"), "blend", voice.alias("voice"))
+        members.select(F.explode("owned").alias("sku_id"), "blend")
         .groupBy("sku_id")
-        .agg(F.array(*(F.sum(share * F.col("voice")) for share in _per_taste("blend"))).alias("votes"))
+        .agg(F.array(*map(F.sum, _per_taste("blend"))).alias("votes"))
     )
     counted, votes = stage(counted, "taste-votes"), _per_taste("votes")
     totals = [total or 0.0 for total in counted.agg(*map(F.sum, votes)).first()]
@@ -96,19 +102,29 @@ def _blends(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     )
 
 
-def _top_of_main_taste(members: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
-    """So many top products of each customer's main taste that `count` remain without the ones they own."""
-
-    def rank(rows: DataFrame, windows: KeyWindows) -> DataFrame:
-        return windows.number(rows, "place").select("taste", "place", "sku_id", "score")
-
-    # In single precision, the order in which doubles were added up cannot decide between equal products.
-    score = F.col("chance").cast("float").cast("double")
-    products = tastes.select("sku_id", F.posexplode("chances").alias("taste", "chance"))
-    ordered = products.withColumns({"score": score, "best_first": -score})
-    rankings = stage(by_key(ordered, "taste", ["best_first", "sku_id"], rank), "taste-rankings")
-    return members.select(
-        "customer_id",
-        (F.array_position("blend", F.array_max("blend")) - 1).alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.size("owned") + count)).alias("place"),
-    ).join(rankings, ["taste", "place"])
+def _best_new_products(members: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Score one block of products under every customer's blend, and keep the `count` best that are new to them."""
+    table = products.toArrow().sort_by("sku_id")
+    chances = table["chances"].combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
+    shared = members.sparkSession.sparkContext.broadcast((table["sku_id"].to_numpy(), chances))
+    at_once = PRODUCT_BLOCK // max(len(table), 1) + 1
+
+    def choose(customers: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        sku_ids, chances = shared.value
+        # In single precision, the order in which doubles were added up cannot decide between equal products.
+        scores, rows = (np.stack(customers.blend) @ chances.T).astype(np.float32), np.arange(len(customers))
+        owned = pd.Index(sku_ids).get_indexer(np.concatenate(customers.owned.to_numpy()))
+        scores[rows.repeat(customers.owned.map(len))[owned >= 0], owned[owned >= 0]] = -1
+        for _ in range(min(count, len(sku_ids))):
+            best = scores.argmax(axis=1)
+            chosen = customers[["customer_id"]].assign(sku_id=sku_ids[best], score=scores[rows, best].astype(float))
+            scores[rows, best] = -1
+            yield chosen[chosen.score >= 0]
+
+    def choose_for_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), at_once):
+                yield from choose(batch.iloc[start : start + at_once])
+
+    blends = members.select("customer_id", "owned", "blend")
+    return blends.mapInPandas(choose_for_all, "customer_id bigint, sku_id bigint, score double")

@@ -2,8 +2,8 @@
 
 No campaign was randomised, so the past serves as the experiment: each shopping day was either discounted
 or not, and was followed by another visit or not. One model of returning is fitted to each kind of day,
-with days weighted by the inverse of their chance of being of that kind. That evens out the differences
-that the features show, and only those; confirm a campaign with a control group.
+with days weighted by their chance of being of the other kind. These overlap weights even out the
+differences that the features show, and only those; confirm a campaign with a control group.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from tillwise.functions.times import moment
 from tillwise.models.fitting import fit_logistic
 from tillwise.plans.staging import stage
 
-# No day weighs more than the inverse of this chance.
-_LEAST_CHANCE = 0.05
-
 
 def discount_uplift(history: DataFrame, now: datetime | None, return_days: int, min_discount: float) -> DataFrame:
     """Per customer, the chance of returning within `return_days` of a day like their latest one.
 
     It is given without and with a discount of at least `min_discount` on the whole day. `uplift` is the
-    difference, and `expected_margin_gain` that times the customer's margin per shopping day.
+    difference, and `expected_margin_gain` that times the customer's margin per shopping day. If one kind of
+    day was always or never followed by a return, its base rate stands in for a model, with a warning.
     """
     days = stage(_shopping_days(history, now, min_discount), "shopping-days")
     observed = days.filter(F.datediff(moment(now).cast("date"), "day") > return_days)
@@ -35,7 +33,7 @@ def discount_uplift(history: DataFrame, now: datetime | None, return_days: int,
     returned = F.coalesce(F.col("days_to_next") <= return_days, F.lit(False))
 
     chance = fit_logistic(observed, features, discounted)
-    weight = 1 / F.greatest(F.when(discounted, chance).otherwise(1 - chance), F.lit(_LEAST_CHANCE))
+    weight = F.when(discounted, 1 - chance).otherwise(chance)
     plain = fit_logistic(observed.filter(~discounted), features, returned, weight)
     tempted = fit_logistic(observed.filter(discounted), features, returned, weight)
     return (
