@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,11 +11,12 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import as_frame, awkward_corpus, prose, sample_rows
-from tillwise.llm import jobs, segments
+from tillwise.llm import jobs, segments, substring_dedup
 from tillwise.llm.arrays import mix, offsets_of
 from tillwise.llm.substring_dedup import remove_repeated_words, window_anchors
 from tillwise.llm.suffix_array import suffix_arrays
 from tillwise.llm.suffix_dedup import remove_repeated_bytes
+from tillwise.llm.texts import chunks
 
 CORPUS = awkward_corpus() + awkward_corpus()[20:30]
 
@@ -61,6 +63,17 @@ def test_small_blocks_and_several_hops_change_nothing(spark, monkeypatch):
     assert_rows(got, [row[:3] for row in expected_words(CORPUS, 50)])
 
 
+def test_records_take_the_same_routes_in_whatever_order_they_arrive():
+    (chunk,) = chunks([pa.record_batch(dict(zip(["doc_id", "text"], zip(*CORPUS))))], size=1 << 30)
+    records, hop = substring_dedup._cut(chunk, 50), segments._Hop(segments._towards_anchor, level=3, bits=6)
+
+    def routes(block):
+        parcels = pa.table(hop.send(block))
+        return {parcels["route"][n].as_py(): sorted(segments._unpack(parcels[n : n + 1]).tolist()) for n in range(8)}
+
+    assert routes(records) == routes(np.random.default_rng(0).permutation(records))
+
+
 def test_the_layout_of_kept_words_stays(spark):
     docs = as_frame(spark, [(1, "a b c"), (2, " x\ty  a\nb c\n\nz \n")])
     assert {row.doc_id: row.text for row in remove_repeated_words(docs, 3).collect()} == {1: "a b c", 2: " x\ty  z \n"}

@@ -104,7 +104,8 @@ def match_segments(
     def set_out(chunks: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
         return map(first.send, _blocks(map(cut, chunks), block_records))
 
-    parcels = map_chunks(texts, set_out, _PARCELS, chunk_bytes)
+    # A record's route depends on its block. In a fixed order, a task that is run again forms the same blocks.
+    parcels = map_chunks(texts.sortWithinPartitions("doc_id"), set_out, _PARCELS, chunk_bytes)
     for hop in later:
         parcels = hop.relay(parcels)
     return parcels.groupBy("route").applyInArrow(_as_rows, "doc_id long, start int, windows int, anchor long")
@@ -158,7 +159,9 @@ def _towards_anchor(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Undecided records go to their anchor's bucket. Decided ones ride along with them, evenly spread."""
     records = _settle(records)
     addresses, decided = records["anchor"].copy(), records["state"] >= _COPY
-    addresses[decided] = np.random.default_rng(0).choice(addresses[~decided], np.count_nonzero(decided))
+    destinations = np.sort(addresses[~decided])
+    draws = mix(mix(records["doc_id"][decided].view(np.uint64)) + records["start"][decided].astype(np.uint64))
+    addresses[decided] = destinations[draws % max(len(destinations), 1)]
     return records, addresses
 
 
