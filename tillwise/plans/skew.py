@@ -25,6 +25,8 @@ _DEFAULT_MIN_ROWS = 20_000
 
 # Keys are weighed on a sample in which the smallest hot key still has about this many rows.
 _SAMPLED_ROWS = 500
+# A table with fewer bytes than this for each row of the smallest hot key is not even sampled.
+_SMALL_ROW_BYTES = 16
 
 _SALT = "_salt"
 
@@ -38,9 +40,11 @@ def hot_keys(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame]
     They are estimated from a sample, once per version of a table. That only steers a plan: any keys give the
     same result. If the key is costly to compute, `derive` adds it to just the sampled rows.
     """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < _min_rows(rows) * _SMALL_ROW_BYTES:
+        return {}
     fraction = _SAMPLED_ROWS / max(_min_rows(rows), _SAMPLED_ROWS)
     sample = derive(rows.sample(fraction, seed=0)) if derive else rows.select(key).sample(fraction, seed=0)
-    size = str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     version = (sample.semanticHash(), size, key, _partitions(rows), _min_rows(rows))
     if (hot := _known_hot_keys.get(version)) is None:
         if len(_known_hot_keys) >= _REMEMBERED_TABLES:
