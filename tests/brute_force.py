@@ -23,8 +23,8 @@ class _Line(NamedTuple):
 
 
 def load_by_record(database: Database) -> list[tuple]:
-    keys, outcomes = _stored_keys(database), []
-    for line in _lines_parents_first(database):
+    keys, outcomes = stored_keys(database), []
+    for line in lines_parents_first(database):
         outcomes.append((line.line_id, line.table, _outcome(line, keys)))
         if outcomes[-1][2] == "loaded":
             keys[line.table].add(line.key)
@@ -32,18 +32,24 @@ def load_by_record(database: Database) -> list[tuple]:
 
 
 def load_by_file(database: Database) -> list[tuple]:
-    keys, files, verdicts = _stored_keys(database), defaultdict(list), []
-    for line in _lines_parents_first(database):
+    keys, files, verdicts = stored_keys(database), defaultdict(list), []
+    for line in lines_parents_first(database):
         files[line.table, line.file].append(line)
     for (table, name), lines in files.items():
-        own_keys = [line.key for line in lines if line.key is not None]
-        accepted = all(_outcome(line, keys) == "loaded" for line in lines) and len(own_keys) == len(set(own_keys))
-        if accepted:
-            keys[table].update(own_keys)
+        accepted = append_file(lines, keys)
         verdicts.append((table, name, len(lines), accepted, len(lines) * accepted))
     return verdicts
 
 
+def append_file(lines: list[_Line], keys: dict[str, set]) -> bool:
+    """Whether a file is accepted, in which case its keys are added."""
+    own_keys = [line.key for line in lines if line.key is not None]
+    accepted = all(_outcome(line, keys) == "loaded" for line in lines) and len(own_keys) == len(set(own_keys))
+    if accepted:
+        keys[lines[0].table].update(own_keys)
+    return accepted
+
+
 def components(nodes: Iterable, edges: Iterable[Sequence]) -> dict[object, set]:
     """Each node's connected set."""
     sets = {node: {node} for node in nodes}
@@ -90,7 +96,7 @@ def allocate(candidates: Iterable[tuple[int, int, float, float]], quota: int) ->
     return rewards
 
 
-def _lines_parents_first(database: Database) -> list[_Line]:
+def lines_parents_first(database: Database) -> list[_Line]:
     rows = database.query(
         f"""SELECT line_id, line.table_name, line.file_name, record.line_id IS NULL, null_id, bad_text, own_key,
                    parent_key
@@ -100,7 +106,7 @@ def _lines_parents_first(database: Database) -> list[_Line]:
     return sorted(map(_Line._make, rows), key=lambda line: (depth.get(line.table, 0), line.line_id))
 
 
-def _stored_keys(database: Database) -> dict[str, set]:
+def stored_keys(database: Database) -> dict[str, set]:
     keys = defaultdict(set)
     for name, spec in STORED_TABLES.items():
         if spec.primary_key:

@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import settings, write_tables
@@ -95,6 +95,19 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     return arm
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that is written as Parquet from now on, staged steps included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[..., None]], None]:
     """Runs `check(**parameters)` for all selected cases of a test at once; each case reports its own outcome.

@@ -1,6 +1,7 @@
 import csv
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from statistics import mean, variance
@@ -9,16 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import frame
+from tests.builders import add_rows, frame, read_rows
 from tests.compare import Database, assert_rows
 from tillwise.jobs.campaigns import (
     campaign_contact_list,
     campaign_control_sample,
     campaign_effect,
+    offers_backtest,
     reward_allocation_with_quotas,
 )
-from tillwise.offers import VISIT_CAMPAIGN
 from tillwise.operators.campaigns import allocate_with_quota, control_sample
+from tillwise.schema import STORED_TABLES
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -69,7 +71,8 @@ def test_the_control_group_looks_random_and_ignores_the_layout(spark, request):
     assert held_out(customers.repartition(7), seed=1) == first
 
 
-def test_the_effect_is_the_difference_between_offered_and_held_out_customers(spark, data_dir):
+def test_the_effect_is_the_difference_between_offered_and_held_out_customers(spark, data_dir, output_dir):
+    campaign_contact_list(spark, data_dir, output_dir, control_share=0.1)
     database = Database(data_dir)
     holders, visits, spend = dict(database.query("SELECT * FROM cards")), Counter(), Counter()
     for *_, card, amount, time, _ in database.defined("stream_current_transactions"):
@@ -77,7 +80,7 @@ def test_the_effect_is_the_difference_between_offered_and_held_out_customers(spa
             visits[holders[card]] += 1
             spend[holders[card]] += float(amount or 0)
     segments = defaultdict(lambda: ([], []))
-    for row in campaign_control_sample(spark, data_dir, reward=VISIT_CAMPAIGN.reward).collect():
+    for row in Warehouse(spark, output_dir).read("campaign_assignment").collect():
         segments[row.customer_segment][row.in_control].append(row.customer_id)
 
     def lift(outcome, groups):
@@ -86,13 +89,60 @@ def test_the_effect_is_the_difference_between_offered_and_held_out_customers(spa
         return mean(offered) - mean(control) if control else None, error
 
     expected = [(key, *map(len, both), *lift(visits, both), *lift(spend, both)) for key, both in segments.items()]
-    assert_rows(campaign_effect(spark, data_dir), expected)
+    assert_rows(campaign_effect(spark, data_dir, campaign_dir=output_dir), expected)
+
+
+def test_only_the_offered_are_mailed_and_a_planted_lift_is_recovered(spark, sample_dir, chain, output_dir):
+    data_dir = chain(**{name: read_rows(sample_dir, name) for name in STORED_TABLES})
+    campaign_contact_list(spark, data_dir, output_dir, control_share=0.2)
+    mailed = spark.read.csv(f"{output_dir}/contact_list.csv", header=True, multiLine=True, escape='"')
+    mailed = [int(row.customer_id) for row in mailed.collect()]
+    assignment = dict(Warehouse(spark, output_dir).read("campaign_assignment")["customer_id", "in_control"].collect())
+    assert sorted(mailed) == sorted(who for who, in_control in assignment.items() if not in_control)
+    assert 0.15 < mean(assignment.values()) < 0.25
+
+    card_of = {who: card for card, who in read_rows(sample_dir, "cards")}
+    visits = enumerate([*assignment, *mailed, *mailed], 10**9)
+    sales = [(n, n, 1, False, card_of[who], 50, "2022-09-09", 1, "2022-09-09") for n, who in visits]
+    add_rows(data_dir, "transaction_feed", sales)
+    add_rows(data_dir, "card_transactions", [(sale[0], *sale[4:8]) for sale in sales])
+    effect = campaign_effect(spark, data_dir, campaign_dir=output_dir).filter("control_count > 0")
+    assert_rows(effect.select("visits_lift", "spend_lift").distinct(), [(2.0, 100.0)])
+
+    again = campaign_contact_list(spark, data_dir, output_dir, control_share=0.2)
+    assert sorted(row.customer_id for row in again.collect()) == sorted(mailed)
+    with pytest.raises(ValueError, match="control group"):
+        campaign_contact_list(spark, data_dir, output_dir)
+
+
+def test_a_backtest_sets_earlier_offers_against_what_followed(spark, data_dir):
+    then = Database(data_dir).exchange(
+        card_transactions="SELECT * FROM card_transactions WHERE transaction_datetime < '2022-08-01'",
+        date_formation_analysis="SELECT TIMESTAMP '2022-08-01' AS analysis_formation",
+    )
+    database, visits, spend = Database(data_dir), Counter(), Counter()
+    start, end = datetime(2022, 8, 1), datetime(2022, 8, 31)
+    for who, time in database.defined("visits", "customer_id, transaction_datetime"):
+        visits[who] += bool(time and start <= time < end)
+    for who, _, time, group, _, gross, _ in database.defined("purchase_history_mart"):
+        spend[who, group] += (gross or 0) if time and start <= time < end else 0
+
+    targets, expected = dict(then.defined("target_visits", "customer_id, required_transactions_count")), []
+    rewards = then.defined("chosen_rewards", "rules, customer_id, group_id, offer_discount_depth")
+    for rules, who, group, depth in rewards:
+        if rules == "visits" and None not in (depth, targets[who]):
+            met, spent = visits[who] >= targets[who], spend[who, group]
+            cost = float(spent) * depth / 100 * met
+            expected.append((who, group, targets[who], depth, visits[who], met, spent, cost))
+    assert expected
+    assert_rows(offers_backtest(spark, data_dir), expected)
 
 
 def test_the_mailing_list_has_one_folder_per_channel(spark, awkward_dir, output_dir):
+    campaign_contact_list(spark, awkward_dir, output_dir)
     contacts = campaign_contact_list(spark, awkward_dir, output_dir)
     written = []
-    for path in Path(Warehouse(spark, output_dir).location("contact_list.csv")).glob("channel=*/*.csv"):
+    for path in Path(output_dir, "contact_list.csv").glob("channel=*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             channel = path.parent.name.removeprefix("channel=")
             written += [(int(row["customer_id"]), channel, row["customer_name"]) for row in csv.DictReader(file)]

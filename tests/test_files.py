@@ -14,8 +14,7 @@ from tillwise.functions.text_rules import keeps_rule
 from tillwise.jobs.exports import export_all, export_delimited
 from tillwise.schema import CARD_TRANSACTIONS, CARDS, PRODUCT_MATRIX, SCHEMAS, SKU_GROUP, table_specs
 from tillwise.sources.deliveries import parse_lines, table_records
-from tillwise.sources.files import DELIMITERS, read_table
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.files import DELIMITERS, MAX_RECORD_LINES, read_table, text_lines
 
 REASONS = [
     ("cards", ",", "1,2", None),
@@ -30,6 +29,8 @@ REASONS = [
     ("cards", ",", "1,", "bad_value"),
     ("cards", ",", "1,2,", "field_count"),
     ("cards", ",", '"1,2', "field_count"),
+    ("cards", ",", '1,"2', "field_count"),
+    ("sku_group", ",", '1,"a""b', "field_count"),
     ("cards", ";", "x,y", "field_count"),
     ("cards", ",", "", "unreadable"),
     ("cards", ",", None, "unreadable"),
@@ -117,7 +118,7 @@ def test_every_export_reads_back_as_its_table_with_times_to_the_second(spark, aw
             for row in read_rows(awkward_dir, spec.name)
         ]
         for file_format, delimiter in DELIMITERS.items():
-            folder = Warehouse(spark, output_dir).location(f"{spec.name}.{file_format}")
+            folder = f"{output_dir}/{spec.name}.{file_format}"
             assert_rows(read_table(spark, folder, spec, delimiter), expected)
 
 
@@ -125,7 +126,7 @@ def test_every_export_reads_back_as_its_table_with_times_to_the_second(spark, aw
 def test_a_delimiter_may_occur_in_numbers_and_times(spark, chain, output_dir, delimiter):
     rows = [(1, 21, Decimal("-1.5"), datetime(2021, 1, 2, 3, 4, 5), 4)]
     export_delimited(spark, chain(card_transactions=rows), output_dir, table="card_transactions", delimiter=delimiter)
-    folder = Warehouse(spark, output_dir).location("card_transactions.csv")
+    folder = f"{output_dir}/card_transactions.csv"
     assert_rows(read_table(spark, folder, CARD_TRANSACTIONS, delimiter), rows)
 
 
@@ -139,8 +140,17 @@ def test_a_new_export_replaces_the_earlier_one(spark, chain, output_dir):
     export_all(spark, chain(cards=[(1, 1), (2, 1)]), output_dir, tables=["cards"])
     measured = export_all(spark, chain(cards=[(3, 4)]), output_dir, tables=["cards"])
     assert_rows(measured, [("cards", "csv", 1, 0, 0), ("cards", "tsv", 1, 0, 0)])
-    files = Path(Warehouse(spark, output_dir).location("cards.tsv")).glob("part-*")
-    assert "".join(file.read_text() for file in files) == "3\t4\n"
+    assert_rows(spark.read.text(f"{output_dir}/cards.tsv"), [("3\t4",)])
+    assert_rows(spark.read.text(f"{output_dir}/_replaced/cards.tsv/*"), [("1\t1",), ("2\t1",)])
+
+
+def test_an_export_leaves_other_peoples_files_alone(spark, chain, output_dir):
+    theirs = Path(output_dir, "cards.csv")
+    theirs.parent.mkdir()
+    theirs.write_text("precious")
+    with pytest.raises(FileExistsError, match="did not publish"):
+        export_delimited(spark, chain(), output_dir, table="cards")
+    assert theirs.read_text() == "precious"
 
 
 @pytest.mark.usefixtures("sliced_hot_keys")
@@ -155,7 +165,13 @@ def test_records_with_line_breaks_survive_the_splitting_of_a_windows_file(spark,
 def test_a_quote_that_is_never_closed_does_not_swallow_the_file(spark, tmp_path):
     path = tmp_path / "groups.csv"
     path.write_text('1,"a\nb"\n2,"c\n3,d\n')
-    assert_rows(read_table(spark, str(path), SKU_GROUP, ","), [(1, "a\nb"), (2, "c"), (3, "d")])
+    assert_rows(text_lines(spark, str(path), multiline=True).select("line_text"), [('1,"a\nb"',), ('2,"c',), ("3,d",)])
+
+
+def test_two_quotes_far_apart_do_not_make_one_huge_record(spark, tmp_path):
+    path = tmp_path / "groups.csv"
+    path.write_text("\n".join(['1,"a', *["2,b"] * MAX_RECORD_LINES, '3,c"']))
+    assert text_lines(spark, str(path), multiline=True).count() == MAX_RECORD_LINES + 2
 
 
 def test_a_malformed_line_fails_a_strict_read(spark, tmp_path):

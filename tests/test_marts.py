@@ -1,13 +1,17 @@
 """Marts are snapshots: they change only when rebuilt, and then all at once."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import NOW, awkward_tables
 from tests.builders import add_rows
 from tests.compare import Database, assert_rows
-from tillwise.jobs.marts import materialize_marts, purchase_history_mart
-from tillwise.jobs.offers import reward_determination
+from tillwise.jobs.catalog import JOBS
+from tillwise.jobs.marts import customers_mart, exclude_cards, materialize_marts, purchase_history_mart
+from tillwise.jobs.offers import offers_average_check, reward_determination
 from tillwise.marts import MART_COLUMNS, open_marts
+from tillwise.sources.named_tables import publish_table
 
 
 def test_a_snapshot_stands_until_a_rebuild_replaces_it(spark, chain, output_dir, stop_at_commit):
@@ -24,7 +28,7 @@ def test_a_snapshot_stands_until_a_rebuild_replaces_it(spark, chain, output_dir,
     stop_at_commit(2)
     with pytest.raises(InterruptedError):
         materialize_marts(spark, data_dir, output_dir)
-    open_marts(spark, data_dir, output_dir).create_views()
+    open_marts(spark, data_dir, output_dir).publish()
     after = {name: Database(data_dir).defined(f"{name}_mart") for name in MART_COLUMNS}
     for name in MART_COLUMNS:
         rows = spark.table(name).collect()
@@ -34,6 +38,33 @@ def test_a_snapshot_stands_until_a_rebuild_replaces_it(spark, chain, output_dir,
     for name in MART_COLUMNS:
         assert len(after[name]) > len(before[name])
         assert_rows(spark.table(name), after[name])
+        assert_rows(spark.newSession().sql(f"SELECT * FROM {name}"), after[name])
+
+
+def test_no_mart_builds_on_the_history_of_other_tables_or_leaves_staged_data(spark, chain, output_dir):
+    data_dir, shared = chain(**awkward_tables(seed=3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("*/*"))
+    purchase_history_mart(spark, data_dir, output_dir)
+    add_rows(data_dir, "card_transactions", [(5_000, 2, 100, NOW, 1)])
+    add_rows(data_dir, "checks", [(5_000, sku, 1, 100, 100, 0) for sku in range(1, 19)])
+    for name in ("periods_mart", "groups_mart", "customers_mart"):
+        Database(data_dir).assert_defines(name, JOBS[name](spark, data_dir, output_dir))
+    assert set(shared.glob("*/*")) == staged_before
+
+
+def test_excluded_cards_count_for_no_segment_or_offer(spark, chain):
+    data_dir = chain(**awkward_tables(seed=3))
+    assert_rows(exclude_cards(spark, data_dir, card_ids=[2], misuse_threshold=10), [(1,), (2,)])
+    database = Database(data_dir).exchange(cards="SELECT * FROM cards WHERE customer_card_id > 2")
+    database.assert_defines("customers_mart", customers_mart(spark, data_dir))
+    database.assert_defines("offers_average_check", offers_average_check(spark, data_dir))
+
+
+def test_someone_elses_table_keeps_its_name(spark, output_dir):
+    spark.range(3).write.saveAsTable("suppliers")
+    with pytest.raises(ValueError, match="another table named"):
+        publish_table(spark, None, "suppliers", spark.range(0).schema, output_dir)
+    assert spark.table("suppliers").count() == 3
 
 
 def test_a_mistyped_marts_folder_does_not_start_a_full_build(spark, awkward_dir, output_dir):

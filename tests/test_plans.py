@@ -12,6 +12,7 @@ from tillwise.marts import open_marts
 from tillwise.operators.groups import group_measures
 from tillwise.operators.history import customer_visits, price_lines, purchase_history
 from tillwise.plans.skew import HOT_KEY_MIN_ROWS, salted_join, with_group_totals
+from tillwise.plans.staging import stage
 from tillwise.schema import MONEY
 
 
@@ -52,6 +53,28 @@ def test_nothing_is_forced_through_one_task_a_broadcast_or_python(spark, awkward
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "wide_scans", "narrow_scans"),
+    [
+        (marts.group_margin_by_count, 1, 0),
+        (offers.offers_average_check_by_count, 1, 0),
+        (offers.offers_cross_sell, 1, 2),
+        (offers.offers_cross_sell_corrected, 1, 1),
+    ],
+)
+def test_receipt_lines_are_priced_once_in_all_steps(spark, awkward_dir, written_plans, job, wide_scans, narrow_scans):
+    """Any further scan reads only ids, and is aggregated per receipt before it is shuffled."""
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        stage(job(spark, awkward_dir), "result")
+    steps = "\n".join(written_plans).splitlines()
+    scans = [number for number, step in enumerate(steps) if "/checks.parquet" in step]
+    narrow = [number for number in scans if "sku_amount" not in steps[number]]
+    assert (len(scans) - len(narrow), len(narrow)) == (wide_scans, narrow_scans)
+    for scan in narrow:
+        shuffle = max(number for number in range(scan) if "Exchange hashpartitioning" in steps[number])
+        assert "HashAggregate" in steps[shuffle + 1]
+
+
 def test_the_groups_mart_shuffles_the_history_once(spark, awkward_dir, stored, plan_of):
     source = open_marts(spark, awkward_dir, stored)
     plan = plan_of(group_measures(source.history, source.tables.sku_group, source.tables.now))

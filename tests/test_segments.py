@@ -1,16 +1,17 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.awkward import NOW
 from tests.compare import Database, assert_rows
+from tillwise.filesystem import Folder
 from tillwise.jobs.marts import customers_mart
 from tillwise.jobs.offers import target_visits
 from tillwise.jobs.reports import approx_customer_segments
 from tillwise.jobs.segments import segment_history_backfill, segment_migration
 from tillwise.operators.segments import month_starts
-from tillwise.sources.warehouse import Warehouse
 
 
 def day(number):
@@ -93,16 +94,27 @@ def test_each_snapshot_knows_only_its_past(spark, data_dir):
     assert_rows(segment_history_backfill(spark, data_dir), expected)
 
 
-def test_a_backfill_keeps_finished_snapshots_unless_told_to_redo_them(spark, awkward_dir, output_dir, stop_at_commit):
-    warehouse = Warehouse(spark, output_dir)
-    stop_at_commit(3)
-    with pytest.raises(InterruptedError):
+def test_a_backfill_keeps_finished_snapshots_unless_told_to_redo_them(spark, awkward_dir, output_dir, monkeypatch):
+    table, publish = Path(output_dir, "segment_history"), Folder.publish
+
+    def snapshots():
+        return {(folder.name, *sorted(folder.glob("part-*"))) for folder in table.iterdir()}
+
+    def stop_in_august(folder, name, write):
+        def write_and_stop(path):
+            write(path)
+            raise InterruptedError("stopped by the test")
+
+        publish(folder, name, write_and_stop if name.endswith("08-01") else write)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", stop_in_august)
         segment_history_backfill(spark, awkward_dir, output_dir, months=3)
-    finished = set(warehouse.live_folders())
-    history = segment_history_backfill(spark, awkward_dir, output_dir, months=3).collect()
-    complete = set(warehouse.live_folders())
+    finished = snapshots()
+    history = segment_history_backfill(spark, awkward_dir, output_dir, months=3)
+    rows, complete = history.collect(), snapshots()
     assert (len(finished), len(complete)) == (2, 3) and finished < complete
 
-    assert_rows(segment_history_backfill(spark, awkward_dir, output_dir, months=3, redo=[date(2022, 7, 1)]), history)
-    (replaced,) = complete - set(warehouse.live_folders())
-    assert "snapshot_date=2022-07-01" in replaced
+    assert_rows(segment_history_backfill(spark, awkward_dir, output_dir, months=3, redo=[date(2022, 7, 1)]), rows)
+    assert [name for name, *_ in complete - snapshots()] == ["snapshot_date=2022-07-01"]
+    assert_rows(spark.read.parquet(str(table)).select(history.columns), rows)

@@ -1,5 +1,6 @@
 """Streams end with the right tables whatever the order, the batches and the stops on the way."""
 
+import re
 from datetime import timedelta
 from random import Random
 
@@ -7,14 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import add_rows
+from tests.builders import add_rows, delivery, settings
 from tests.compare import Database, assert_rows
 from tillwise.jobs import streams
 from tillwise.jobs.definitions import definition
+from tillwise.jobs.imports import import_all, receive_files
+from tillwise.jobs.updates import merge_receipt_feed
 from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.arrivals import open_stream
 from tillwise.streaming.customers import live_shopping_trips
-from tillwise.streaming.runner import open_stream
+from tillwise.streaming.pruning import Spans
 
 FEEDS = ["transaction_feed", "check_feed"]
 STREAMED_TABLES = {
@@ -119,3 +123,53 @@ def test_a_late_receipt_unites_two_trips_in_a_running_stream(spark, chain, outpu
     finally:
         running.stop()
     assert_rows(warehouse.read("shopping_trips").select("transaction_count", "trip_summ"), [(3, 10)])
+
+
+def test_received_files_reach_the_import_stream(spark, chain, tmp_path):
+    folder, file = chain(product_matrix=[(7, "Tea", 1)]), tmp_path / "lines.tsv"
+    assert streams.stream_import_checks(spark, folder, folder).isEmpty()
+    for receipt in (1, 2):
+        file.write_text(f"{receipt}\t7\t1\t5\t5\t0\n")
+        receive_files(spark, folder, table="checks", path=str(file))
+        imported = streams.stream_import_checks(spark, folder, folder).select("transaction_id")
+        assert_rows(imported, [(1,), (2,)][:receipt])
+
+
+def test_a_stream_without_any_source_file_gives_an_empty_table(spark, tmp_path):
+    assert streams.stream_current_transactions(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stream_follows_imports_and_refuses_to_overlook_a_merge(spark, chain, output_dir):
+    folder = chain(
+        cards=[(1, 1)],
+        card_transactions=[(1, 1, 10, "2022-01-01", 1)],
+        import_lines=delivery(("card_transactions", "sales", ["2,1,5,01.02.2022 9:00:00,1"])),
+    )
+    assert streams.stream_customer_metrics(spark, folder, output_dir).first().transaction_count == 1
+    import_all(spark, folder, folder, tables=["card_transactions"])
+    for resumed_or_new in (output_dir, None):
+        assert streams.stream_customer_metrics(spark, folder, resumed_or_new).first().transaction_count == 2
+    merge_receipt_feed(spark, folder, folder)
+    with pytest.raises(StreamingQueryException, match="only follow appends"):
+        streams.stream_customer_metrics(spark, folder, output_dir)
+
+
+def test_a_small_batch_filters_its_state_at_the_scan_and_writes_only_its_rows(spark, chain, output_dir, written_plans):
+    receipts = [(card, card, 10, "2022-01-01", 1) for card in range(2_000)]
+    data_dir = chain(cards=[(card, card) for card in range(2_000)], card_transactions=receipts)
+    streams.stream_customer_metrics(spark, data_dir, output_dir)
+    before = set(Warehouse(spark, output_dir).live_folders())
+    written_plans.clear()
+
+    add_rows(data_dir, "card_transactions", [(5_000, 7, 10, "2022-02-01", 1), (5_001, 1_900, 10, "2021-02-01", 1)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        streams.stream_customer_metrics(spark, data_dir, output_dir)
+    scans = re.findall(rf"FileScan.*{re.escape(output_dir)}.*PushedFilters: (.*)", "\n".join(written_plans))
+    assert scans and all(re.search(r"In\(customer_id|LessThanOrEqual\(transaction_datetime", scan) for scan in scans)
+    after = set(Warehouse(spark, output_dir).live_folders())
+    assert before < after and {spark.read.parquet(folder).count() for folder in after - before} == {2}
+
+
+def test_an_old_correction_does_not_widen_a_batch_to_everything(spark):
+    batch = spark.range(90_000, 95_000).union(spark.range(17, 18))
+    assert spark.range(100_000).filter(Spans(batch, "id").touches("id")).count() == 5_001

@@ -1,10 +1,16 @@
 import pytest
 
-from tests.builders import add_rows
+from tests.awkward import awkward_tables
+from tests.builders import add_rows, delivery
 from tests.compare import Database, assert_rows
 from tillwise.jobs import updates
 from tillwise.jobs.definitions import definition
+from tillwise.jobs.imports import import_all
+from tillwise.jobs.marts import materialize_marts
+from tillwise.jobs.nightly import nightly_offer_update
 from tillwise.marts import MART_COLUMNS
+from tillwise.schema import SCHEMAS
+from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -78,3 +84,70 @@ def test_refreshes_follow_a_receipt_from_holder_to_holder(spark, chain, output_d
         refreshed = refresh(spark, data_dir, output_dir)
         after_the_feeds(data_dir).assert_defines(mart, refreshed)
         assert_rows(refreshed.select("customer_id"), [(card,), (4,)])
+
+
+def plain_copy(spark, chain, data_dir):
+    """A new data folder with the tables as they now stand, for DuckDB to read."""
+    tables = open_tables(spark, data_dir)
+    return chain(**{name: tables[name].collect() for name in SCHEMAS})
+
+
+def test_a_chain_of_jobs_in_one_folder_equals_a_fresh_build_and_redoes_only_what_changed(spark, chain):
+    folder = chain(**awkward_tables(seed=5))
+    warehouse = Warehouse(spark, folder)
+    import_all(spark, folder, folder, tables=["card_transactions", "checks"])
+    database = after_the_feeds(plain_copy(spark, chain, folder))
+    materialize_marts(spark, folder, folder)
+    built_history = warehouse.location("purchase_history")
+    updates.merge_receipt_feed(spark, folder, folder)
+
+    for has_news in (True, False):
+        database.assert_defines("customers_mart", updates.refresh_customers_mart(spark, folder, folder))
+        database.assert_defines("groups_mart", updates.refresh_groups_mart(spark, folder, folder))
+        assert all(warehouse.read(f"{mart}_remeasured").isEmpty() != has_news for mart in ("customers", "groups"))
+    assert warehouse.location("purchase_history") == built_history
+
+
+def test_a_refresh_finds_a_holder_whom_a_merge_has_erased_and_notices_an_import(spark, chain):
+    folder = chain(
+        cards=[(1, 1), (2, 2), (3, 3)],
+        card_transactions=[(1, 1, 10, "2022-01-01", 1)],
+        transaction_feed=[(1, 1, 2, False, 2, 10, "2022-01-01", 1, "2022-03-01")],
+        import_lines=delivery(("card_transactions", "late", ["2,3,5,01.02.2022 9:00:00,1"])),
+    )
+    materialize_marts(spark, folder, folder)
+    updates.merge_receipt_feed(spark, folder, folder)
+    assert_rows(updates.refresh_customers_mart(spark, folder, folder).select("customer_id"), [(2,)])
+    assert_rows(Warehouse(spark, folder).read("customers_remeasured"), [(1,), (2,)])
+    import_all(spark, folder, folder, tables=["card_transactions"])
+    assert_rows(updates.refresh_customers_mart(spark, folder, folder).select("customer_id"), [(2,), (3,)])
+
+
+def test_a_stopped_night_resumes_and_reports_what_two_fresh_builds_differ_in(spark, chain, output_dir, stop_at_commit):
+    tables = awkward_tables(seed=5)
+    tables["cards"] += [(500, 500), (501, 501)]
+    tables["card_transactions"].append((5_000, 500, 10, "2022-01-01", 1))
+    tables["transaction_feed"].append((5_000, 5_000, 2, False, 501, 10, "2022-01-01", 1, "2022-09-01"))
+    data_dir, imported_dir = chain(**tables), chain(**tables)
+    import_all(spark, imported_dir, imported_dir)
+    terms = "customer_id, required_transactions_count, group_name, offer_discount_depth"
+    before, after = (
+        {who: tuple(offer) for who, *offer in database.defined("offers_visit_frequency", terms)}
+        for database in (Database(data_dir), after_the_feeds(plain_copy(spark, chain, imported_dir)))
+    )
+
+    def kind(who):
+        if who in before and who in after:
+            return "same" if before[who] == after[who] else "changed"
+        return "new" if who in after else "withdrawn"
+
+    expected = [(who, kind(who), *after.get(who, (None,) * 3)) for who in {*before, *after}]
+    assert {row[1] for row in expected} == {"new", "withdrawn", "changed", "same"}
+    export = f"{output_dir}-outbox/offers"
+    stop_at_commit(14, after=True)
+    with pytest.raises(InterruptedError):
+        nightly_offer_update(spark, data_dir, output_dir, export_path=export)
+    for _ in range(2):
+        assert_rows(nightly_offer_update(spark, data_dir, output_dir, export_path=export), expected)
+    written = spark.read.csv(export, multiLine=True, escape='"').select("_c0", "_c1")
+    assert_rows(written, [(str(who), "01.09.2022") for who in after])

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The empty file by which a published folder is known. Spark's readers skip names that start with "_".
+_PUBLISHED = "_PUBLISHED"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -27,11 +32,30 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def fingerprint(self) -> str:
-        """Text that changes when the folder gains or loses files, or when a file in its place is rewritten."""
-        root = self._hadoop_path(self._root)
-        modified, content = self._files.getFileStatus(root).getModificationTime(), self._files.getContentSummary(root)
-        return f"{self._root}@{modified}:{content.getFileCount()}:{content.getLength()}"
+    def qualified(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path(self._root)).toString()
+
+    def fingerprint(self, name: str) -> str:
+        """Text that changes when a file is rewritten, or when a folder gains or loses files or bytes."""
+        place = self._locate(name)
+        modified, content = self._files.getFileStatus(place).getModificationTime(), self._files.getContentSummary(place)
+        return f"{self.qualified()}/{name}@{modified}:{content.getFileCount()}:{content.getLength()}"
+
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Let `write` fill a new folder, and then put that at `name`, which so never shows a half-written result.
+
+        What was published there before is kept under `_replaced/`. Anything else in the way is an error.
+        """
+        if self.exists(name) and not self.exists(f"{name}/{_PUBLISHED}") and self._files.listStatus(self._locate(name)):
+            raise FileExistsError(f"{self.path(name)} holds files that this library did not publish")
+        ticket = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        draft = f"_drafts/{ticket}"
+        write(self.path(draft))
+        self._files.createNewFile(self._locate(f"{draft}/{_PUBLISHED}"))
+        if self.exists(name):
+            self._move(name, f"_replaced/{name}/{ticket}")
+        self._move(draft, name)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -55,6 +79,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(name))
 
+    def _move(self, name: str, new_name: str) -> None:
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(name), target):
+            raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
 

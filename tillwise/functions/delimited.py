@@ -42,6 +42,11 @@ def split_fields(line: Column, delimiter: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(delimiter, line), field_after_delimiter, 1), _unquote)
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a line ends inside a quoted field, which takes an odd number of quotes."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))) % 2 == 1
+
+
 def is_readable(text: Column, data_type: T.DataType, fractional_seconds: bool = False) -> Column:
     """Whether a column of a number or time type holds `text` exactly; null for null text."""
     if isinstance(data_type, T.DecimalType):

@@ -18,6 +18,7 @@ from tillwise.offers import (
 )
 from tillwise.operators.validation import all_violations
 from tillwise.plans.frames import concurrently, union_all
+from tillwise.plans.staging import staging_scope
 from tillwise.schema import TableSpec, table_specs
 from tillwise.session import apply_defaults
 from tillwise.sources.files import DELIMITERS, read_table
@@ -42,11 +43,12 @@ def files_to_offers(
     still the same.
     """
     warehouse = Warehouse(apply_defaults(spark), output_dir)
-    files = Warehouse(spark, data_dir)
+    files = Folder(spark, data_dir)
     inputs = " ".join(concurrently(spark, lambda spec: _load_table(files, spec, warehouse), table_specs()))
-    marts = Marts(Tables(warehouse.read), warehouse)
+    marts = Marts(Tables(warehouse.read).overlaid_by(warehouse), warehouse)
     warehouse.build("violations", inputs, lambda: all_violations(marts.tables))
-    marts.store_all(inputs)
+    marts.store_all(keep_current=True)
+    inputs += marts.inputs_version("groups").exact
 
     campaigns = {
         "check_by_period": check_by_period,
@@ -57,18 +59,19 @@ def files_to_offers(
 
     def make_offers(offer_type: str) -> DataFrame:
         campaign = campaigns[offer_type]
-        offers = warehouse.build(f"offers_{offer_type}", f"{inputs} {campaign}", lambda: campaign.offers(marts))
+        with staging_scope(spark):
+            offers = warehouse.build(f"offers_{offer_type}", f"{inputs} {campaign}", lambda: campaign.offers(marts))
         return _in_shared_columns(offers, offer_type)
 
     return union_all(concurrently(spark, make_offers, campaigns))
 
 
-def _load_table(files: Warehouse, spec: TableSpec, warehouse: Warehouse) -> str:
-    """Load a file, a folder of part files or an export of this library, and return its fingerprint."""
-    name = f"{spec.name}.tsv"
-    path = files.location(name) if name in files else files.folder.path(name)
-    state = Folder(files.spark, path).fingerprint()
-    warehouse.build(spec.name, state, lambda: read_table(files.spark, path, spec, DELIMITERS["tsv"]))
+def _load_table(files: Folder, spec: TableSpec, warehouse: Warehouse) -> str:
+    """Load a file or a folder of part files, such as an export, and return its fingerprint."""
+    spark, name = warehouse.spark, f"{spec.name}.tsv"
+    state = files.fingerprint(name)
+    with staging_scope(spark):
+        warehouse.build(spec.name, state, lambda: read_table(spark, files.path(name), spec, DELIMITERS["tsv"]))
     return state
 
 

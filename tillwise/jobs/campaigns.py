@@ -4,21 +4,41 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.functions.delimited import NULL_WORD, QUOTE
+from tillwise.functions.times import within_days
 from tillwise.marts import open_marts
-from tillwise.offers import PERIOD_CHECK_CAMPAIGN, STANDARD_REWARD, VISIT_CAMPAIGN, redeemable, with_named_rewards
-from tillwise.operators.campaigns import allocate_with_quota, contact_list, control_sample, effect_by_segment, profiles
+from tillwise.offers import (
+    PERIOD_CHECK_CAMPAIGN,
+    STANDARD_REWARD,
+    VISIT_CAMPAIGN,
+    redeemable,
+    with_named_rewards,
+    with_rewards,
+)
+from tillwise.operators.campaigns import (
+    allocate_with_quota,
+    contact_list,
+    control_sample,
+    effect_by_segment,
+    offer_outcomes,
+    profiles,
+)
 from tillwise.operators.feed import sales_between
 from tillwise.operators.history import customer_visits
 from tillwise.operators.rewards import RewardRules, choose_rewards, compare_rules, reward_candidates
 from tillwise.operators.targets import VisitGoal, required_visits
-from tillwise.plans.staging import stage
+from tillwise.plans.staging import stage, staging_scope
 from tillwise.sources.tables import open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Warehouse
+
+_ASSIGNMENT = "campaign_assignment"
 
 SWEPT_REWARDS = (
     STANDARD_REWARD,
@@ -66,44 +86,90 @@ def campaign_control_sample(
     return control_sample(rewarded, control_share, seed)
 
 
-def campaign_effect(
+def campaign_contact_list(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     goal: VisitGoal = VISIT_CAMPAIGN.goal,
     reward: RewardRules = VISIT_CAMPAIGN.reward,
-    control_share: float = 0.1,
+    control_share: float = 0,
     seed: int = 1,
     marts_dir: str | None = None,
 ) -> DataFrame:
-    """Measure a campaign from the till feed: the extra visits and spend per segment, against its control group.
+    """Write the visit campaign's mailing list to `<output_dir>/contact_list.csv`, with one folder per channel.
 
-    `reward`, `control_share` and `seed` must be those with which the control group was drawn.
+    With `control_share`, that share of each segment is left off the list, and `campaign_assignment` records who
+    was offered what and who was held out. The assignment is drawn once per set of parameters: writing the list
+    again gives the same list, however the tables have changed.
     """
-    tables = open_tables(spark, data_dir)
-    sample = campaign_control_sample(
-        spark, data_dir, control_share=control_share, seed=seed, reward=reward, marts_dir=marts_dir
-    )
-    sales = sales_between(tables.transaction_feed, goal.start_date, goal.end_date)
-    return effect_by_segment(sample, customer_visits(sales, tables.cards))
-
+    marts, warehouse = open_marts(spark, data_dir, marts_dir), Warehouse(spark, output_dir)
+
+    def reachable(customers: DataFrame) -> DataFrame:
+        targets = customers.select("customer_id", "customer_primary_store", required_visits(goal))
+        offers = redeemable(with_named_rewards(targets, marts, reward), "required_transactions_count")
+        return stage(contact_list(offers, marts.tables.personal_data), "contacts")
+
+    def assign() -> DataFrame:
+        customers = marts.customers
+        contacts = reachable(customers)
+        sample = control_sample(customers.join(contacts, "customer_id", "left_semi"), control_share, seed)
+        days = {"start_date": F.lit(goal.start_date), "end_date": F.lit(goal.end_date)}
+        return contacts.join(sample, "customer_id").withColumns(days)
+
+    if control_share:
+        with staging_scope(spark):
+            assignment = warehouse.build(_ASSIGNMENT, repr((goal, reward, control_share, seed)), assign)
+        mailed = assignment.filter("NOT in_control").drop("customer_segment", "in_control", "start_date", "end_date")
+    elif _ASSIGNMENT in warehouse:
+        raise ValueError(f"{output_dir} holds a campaign with a control group, which this list would mail")
+    else:
+        mailed = reachable(marts.customer_metrics)
+    warehouse.folder.publish("contact_list.csv", partial(_save_by_channel, mailed))
+    return mailed
+
+
+def campaign_effect(spark: SparkSession, data_dir: str, *, campaign_dir: str | None = None) -> DataFrame:
+    """Measure a campaign from the till feed: the extra visits and spend per segment, against its control group.
 
-def campaign_contact_list(
+    `campaign_dir` is where `campaign_contact_list` launched it with a `control_share`. Without one, this is a
+    rehearsal: the standard campaign is drawn up with a tenth held out, and since nobody was mailed, the result
+    shows what differences chance alone produces.
+    """
+    tables, campaign = open_tables(spark, data_dir), Warehouse(spark, campaign_dir)
+    if campaign_dir is None:
+        campaign_contact_list(spark, data_dir, campaign.folder.path(""), control_share=0.1)
+    if _ASSIGNMENT not in campaign:
+        raise FileNotFoundError(f"no campaign with a control group was launched in {campaign_dir}")
+    assignment = campaign.read(_ASSIGNMENT)
+    first_day, last_day = assignment.select("start_date", "end_date").first() or VISIT_CAMPAIGN.goal[:2]
+    sales = stage(sales_between(tables.transaction_feed, first_day, last_day), "sales")
+    return effect_by_segment(assignment, customer_visits(sales, tables.counted_cards))
+
+
+def offers_backtest(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
-    goal: VisitGoal = VISIT_CAMPAIGN.goal,
+    days: int = 30,
+    added_visits: int = VISIT_CAMPAIGN.goal.added_visits,
     reward: RewardRules = VISIT_CAMPAIGN.reward,
-    marts_dir: str | None = None,
 ) -> DataFrame:
-    """Write the visit campaign's mailing list as `contact_list.csv`, with one folder per channel."""
-    marts = open_marts(spark, data_dir, marts_dir)
-    targets = marts.customer_metrics.select("customer_id", "customer_primary_store", required_visits(goal))
-    offers = redeemable(with_named_rewards(targets, marts, reward), "required_transactions_count")
-    contacts = stage(contact_list(offers, marts.tables.personal_data), "contacts")
-    Warehouse(spark, output_dir).commit(Replace("contact_list.csv", contacts, _save_by_channel))
-    return contacts
+    """Replay the visit campaign on the last `days` whole days: who would have earned the reward unprompted?
+
+    The offers are made from only what was known when that period began. Each row shows the customer's visits
+    in it, their spend on the reward's group, and what the discount would have cost.
+    """
+    marts = open_marts(spark, data_dir)
+    tables, time = marts.tables, F.col("transaction_datetime")
+    # Without an analysis date no churn rate is known, so nobody gets an offer, whatever the period.
+    today = (tables.now or datetime(2000, 1, 1)).date()
+    goal = VisitGoal(today - timedelta(days=days), today - timedelta(days=1), added_visits)
+    known_then = marts.as_of(tables.now and goal.start_date)
+    targets = known_then.customer_metrics.select("customer_id", required_visits(goal))
+    offers = redeemable(with_rewards(targets, known_then, reward), "required_transactions_count")
+    in_period = within_days(time, goal.start_date, goal.end_date)
+    return offer_outcomes(offers, marts.visits.filter(in_period), marts.history.filter(in_period))
 
 
 def customer_profiles(

@@ -13,6 +13,7 @@ from tillwise.jobs import (
     exports,
     imports,
     marts,
+    nightly,
     offers,
     predictions,
     quality,
@@ -26,6 +27,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     application,
+    nightly,
     imports,
     exports,
     quality,

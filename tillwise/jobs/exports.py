@@ -1,7 +1,7 @@
 """Writing the stored tables as delimited text that imports again without loss.
 
-An export is the warehouse entry `<table>.<format>`, and `Warehouse.location` gives its folder of part
-files. A new export takes the place of the earlier one once it is complete.
+An export is the folder `<output_dir>/<table>.<format>` of part files. A new export takes the place of the
+earlier one once it is complete, and the earlier one is kept under `<output_dir>/_replaced`.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.delimited import split_fields
 from tillwise.plans.frames import concurrently, null_fields, union_all
+from tillwise.plans.staging import output_folder
 from tillwise.schema import CARD_TRANSACTIONS, TEXT, TableSpec, table_spec, table_specs
 from tillwise.sources.files import DELIMITERS, export_table, read_lines, read_table
 from tillwise.sources.tables import open_tables
-from tillwise.sources.warehouse import Warehouse
 
 
 def export_all(
@@ -27,13 +27,13 @@ def export_all(
 
     `tables` limits the export to some of the eight tables.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
+    source, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
 
     def export_and_measure(export: tuple[TableSpec, str]) -> DataFrame:
         spec, file_format = export
         name, delimiter = f"{spec.name}.{file_format}", DELIMITERS[file_format]
-        warehouse.commit(export_table(name, source[spec.name], spec, delimiter))
-        return _measure(read_table(spark, warehouse.location(name), spec, delimiter), spec, file_format)
+        export_table(folder, name, source[spec.name], spec, delimiter)
+        return _measure(read_table(spark, folder.path(name), spec, delimiter), spec, file_format)
 
     return union_all(concurrently(spark, export_and_measure, product(table_specs(tables), DELIMITERS)))
 
@@ -48,9 +48,9 @@ def export_delimited(
     extension: str = "csv",
 ) -> DataFrame:
     """Export one table with any delimiter as `<table>.<extension>`, and return the records as written."""
-    spec, warehouse, name = table_spec(table), Warehouse(spark, output_dir), f"{table}.{extension}"
-    warehouse.commit(export_table(name, open_tables(spark, data_dir)[table], spec, delimiter))
-    return read_lines(spark, warehouse.location(name), spec, delimiter).select("line_text")
+    spec, folder, name = table_spec(table), output_folder(spark, output_dir), f"{table}.{extension}"
+    export_table(folder, name, open_tables(spark, data_dir)[table], spec, delimiter)
+    return read_lines(spark, folder.path(name), spec, delimiter).select("line_text")
 
 
 def export_transactions_delimited(

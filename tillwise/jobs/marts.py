@@ -6,18 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.marts import MART_COLUMNS, marts_stored_in, open_marts
+from tillwise.models.misuse import misuse_scores
 from tillwise.operators import margins
 from tillwise.operators.groups import GROUP_MEASURES
 from tillwise.operators.history import PAIR
 from tillwise.operators.visits import RECENT_VISITS, latest_visits, store_shares
 from tillwise.plans.frames import null_fields, union_all
-
-
-def materialize_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all four marts, make them readable by name from SQL, and measure the stored snapshots."""
+from tillwise.sources.tables import EXCLUDED_CARDS, open_tables
+from tillwise.sources.warehouse import Warehouse
+
+SEGMENT_GROUP_REPORT = """
+WITH members AS (
+    SELECT customer_id, coalesce(customer_segment, 0) AS customer_segment FROM customers
+), purchases AS (
+    SELECT customer_id, group_id, count(*) AS transactions, sum(group_summ_paid) AS paid
+    FROM purchase_history
+    GROUP BY customer_id, group_id
+), cells AS (
+    SELECT customer_segment, group_id, count(*) AS customer_count, sum(transactions) AS transaction_count,
+           sum(paid) AS summ_paid, avg(group_frequency) AS mean_frequency, avg(group_affinity_index) AS mean_affinity
+    FROM groups
+    JOIN purchases USING (customer_id, group_id)
+    JOIN periods USING (customer_id, group_id)
+    JOIN members USING (customer_id)
+    GROUP BY customer_segment, group_id
+)
+SELECT customer_segment, group_id, customer_count, customer_count / segment_size AS customer_share,
+       transaction_count, summ_paid, mean_frequency, mean_affinity
+FROM cells
+JOIN (SELECT customer_segment, count(*) AS segment_size FROM members GROUP BY customer_segment) USING (customer_segment)
+"""
+
+
+def materialize_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str | None = None
+) -> DataFrame:
+    """Store all four marts, publish them as tables of the catalog, and measure the stored snapshots."""
     marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_all()
-    marts.create_views()
+    marts.publish(database)
     return union_all(
         marts.warehouse.read(name).agg(
             F.lit(name).alias("mart"),
@@ -29,6 +56,32 @@ def materialize_marts(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def catalog_segment_group_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str | None = None
+) -> DataFrame:
+    """Publish the marts by name, and report what each segment buys from a new SQL session that knows only the names."""
+    materialize_marts(spark, data_dir, output_dir, database=database)
+    analyst = spark.newSession()
+    analyst.catalog.setCurrentDatabase(database or spark.catalog.currentDatabase())
+    return analyst.sql(SEGMENT_GROUP_REPORT)
+
+
+def exclude_cards(
+    spark: SparkSession, data_dir: str, *, card_ids: Sequence[int] = (), misuse_threshold: float | None = None
+) -> DataFrame:
+    """Keep cards out of all marts, segments and offers that are made from `data_dir` from now on.
+
+    The list replaces any earlier one. It holds `card_ids` and, with `misuse_threshold`, every card that
+    `card_misuse_scores` flags at that threshold.
+    """
+    tables = open_tables(spark, data_dir)
+    excluded = tables.cards.filter(F.col("customer_card_id").isin(list(card_ids))).select("customer_card_id")
+    if misuse_threshold is not None:
+        scores = misuse_scores(tables.cards, tables.card_transactions, tables.checks, misuse_threshold)
+        excluded = excluded.union(scores.filter("flagged").select("customer_card_id")).distinct()
+    return Warehouse(spark, data_dir).replace(EXCLUDED_CARDS, excluded)
+
+
 def purchase_history_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the `purchase_history` mart: cost, gross and paid amounts per customer, transaction and group."""
     return marts_stored_in(spark, data_dir, output_dir).store("purchase_history")
@@ -37,7 +90,7 @@ def purchase_history_mart(spark: SparkSession, data_dir: str, output_dir: str |
 def periods_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the `periods` mart: when, how often and at what least discount customers buy each group.
 
-    It builds on the purchase history in `output_dir` if one is stored there.
+    It builds on the purchase history in `output_dir` if that was stored for the tables as they are now.
     """
     return marts_stored_in(spark, data_dir, output_dir).store("periods")
 
@@ -50,7 +103,7 @@ def customers_mart(spark: SparkSession, data_dir: str, output_dir: str | None =
 def groups_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the `groups` mart: affinity, churn, stability, margin and discount use per customer and group.
 
-    It builds on the purchase history in `output_dir` if one is stored there.
+    It builds on the purchase history in `output_dir` if that was stored for the tables as they are now.
     """
     return marts_stored_in(spark, data_dir, output_dir).store("groups")
 
@@ -95,8 +148,8 @@ def group_margin_by_count(
 ) -> DataFrame:
     """Report the all-time margin of the pairs that are current as of the customer's latest transactions."""
     marts = open_marts(spark, data_dir, marts_dir)
-    tables = marts.tables
-    return margins.margins_of_current_pairs(marts.history, marts.visits, tables.sku_group, tables.now, count, days)
+    tables, history = marts.tables, marts.history_table
+    return margins.margins_of_current_pairs(history, marts.visits, tables.sku_group, tables.now, count, days)
 
 
 def group_margin_recent_days(

@@ -77,7 +77,8 @@ def target_check(
 ) -> DataFrame:
     """List the target checks of an average-check campaign by either method, in order of customer."""
     tables = open_tables(spark, data_dir)
-    return target_checks(tables.card_transactions, tables.cards, goal, corrected=corrected).orderBy("customer_id")
+    targets = target_checks(tables.card_transactions, tables.counted_cards, goal, corrected=corrected)
+    return targets.orderBy("customer_id")
 
 
 def target_visits(
@@ -118,7 +119,7 @@ def offers_average_check_corrected(
     marts = open_marts(spark, data_dir, marts_dir)
 
     def targets(goal: CheckGoal) -> DataFrame:
-        checks = target_checks(marts.tables.card_transactions, marts.tables.cards, goal, corrected=True)
+        checks = target_checks(marts.tables.card_transactions, marts.tables.counted_cards, goal, corrected=True)
         return checks.select(F.lit(goal.method).alias("check_method"), "*")
 
     return with_named_rewards(union_all(map(targets, (period_goal, count_goal))), marts, reward, corrected=True)
@@ -137,6 +138,18 @@ def offers_visit_frequency(
     return VisitCampaign(goal, reward, corrected).offers(open_marts(spark, data_dir, marts_dir))
 
 
+def offers_visit_frequency_corrected(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    goal: VisitGoal = VISIT_CAMPAIGN.goal,
+    reward: RewardRules = VISIT_CAMPAIGN.reward,
+    marts_dir: str | None = None,
+) -> DataFrame:
+    """Make visit offers whose reward comes from the corrected measures, with the share limit in percent."""
+    return offers_visit_frequency(spark, data_dir, goal=goal, reward=reward, corrected=True, marts_dir=marts_dir)
+
+
 def offers_cross_sell(
     spark: SparkSession,
     data_dir: str,
@@ -179,7 +192,8 @@ def cross_sell_best_sku(
     marts_dir: str | None = None,
 ) -> DataFrame:
     """Show the second step of cross-selling: each group's product of greatest margin in the primary store."""
-    picks = _best_skus(open_marts(spark, data_dir, marts_dir), rules)
+    marts = open_marts(spark, data_dir, marts_dir)
+    picks = _best_skus(marts, cross_sell.chain_favourites(marts.groups, rules))
     return picks.select(*PAIR, "sku_id", F.col("sku_margin").cast(MONEY_TOTAL))
 
 
@@ -193,10 +207,12 @@ def cross_sell_sku_share(
     """Show the third step of cross-selling: the products bought before, within a limit on their share."""
     marts = open_marts(spark, data_dir, marts_dir)
     history = marts.history_table
-    kept = cross_sell.bought_before(_best_skus(marts, rules), history, marts.tables.checks, rules.sku_share_limit)
+    group_ids = cross_sell.chain_favourites(marts.groups, rules)
+    picks = _best_skus(marts, group_ids)
+    kept = cross_sell.bought_before(picks, group_ids, history, marts.tables.checks, rules.sku_share_limit)
     return kept.select(*PAIR, "sku_id", "sku_lines", "all_lines", "sku_share")
 
 
-def _best_skus(marts: Marts, rules: CrossSellRules) -> DataFrame:
-    tables, group_ids = marts.tables, cross_sell.chain_favourites(marts.groups, rules)
+def _best_skus(marts: Marts, group_ids: list[int]) -> DataFrame:
+    tables = marts.tables
     return cross_sell.best_margin_skus(marts.customer_metrics, tables.trade_points, tables.product_matrix, group_ids)

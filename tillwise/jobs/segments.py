@@ -15,9 +15,9 @@ from tillwise.offers import STANDARD_REWARD, with_rewards
 from tillwise.operators.reports import summarize_segments
 from tillwise.operators.rewards import RewardRules
 from tillwise.operators.segments import month_starts, segment_customers, segment_moves, snapshot_metrics
-from tillwise.plans.frames import concurrently, no_rows, union_all
+from tillwise.plans.frames import concurrently, no_rows
+from tillwise.plans.staging import output_folder, staging_scope
 from tillwise.sources.tables import open_tables
-from tillwise.sources.warehouse import Warehouse
 
 _SNAPSHOT_SCHEMA = (
     "snapshot_date date, customer_id bigint, customer_churn_rate double, customer_segment int, "
@@ -36,7 +36,7 @@ def segment_summary(
 def segment_migration(spark: SparkSession, data_dir: str, *, days: int = 100) -> DataFrame:
     """Count how customers moved between segments over the last `days` days; -1 stands for new customers."""
     tables = open_tables(spark, data_dir)
-    return segment_moves(tables.card_transactions, tables.cards, tables.now, days)
+    return segment_moves(tables.card_transactions, tables.counted_cards, tables.now, days)
 
 
 def segment_history_backfill(
@@ -44,20 +44,24 @@ def segment_history_backfill(
 ) -> DataFrame:
     """Store every customer's segment as of each recent month's start, from only what had happened by then.
 
-    Each date is committed on its own as `segment_history/snapshot_date=<date>`. Finished dates are kept
-    unless they are listed in `redo`, and all the others share one pass over the transactions.
+    The history is the Parquet table `<output_dir>/segment_history`, partitioned by `snapshot_date`. Each date
+    is published on its own. Finished dates are kept unless they are listed in `redo`, and all the others share
+    one pass over the transactions.
     """
-    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
     names = {day: f"segment_history/snapshot_date={day}" for day in month_starts(tables.now, months)}
-    no_snapshot = no_rows(spark, T.StructType.fromDDL(_SNAPSHOT_SCHEMA))
+    schema = T.StructType.fromDDL(_SNAPSHOT_SCHEMA)
 
     def store(snapshot: tuple[date, DataFrame]) -> None:
         day, metrics = snapshot
-        segments = segment_customers(metrics, day).withColumn("snapshot_date", F.lit(day))
-        warehouse.replace(names[day], segments.select(no_snapshot.columns))
+        folder.publish(names[day], segment_customers(metrics, day).select(schema.names[1:]).write.parquet)
 
-    if pending := [day for day, name in names.items() if day in redo or name not in warehouse]:
+    if pending := [day for day, name in names.items() if day in redo or not folder.exists(name)]:
         known_by_then = [F.col("transaction_datetime") < moment(day) for day in pending]
-        metrics = snapshot_metrics(tables.card_transactions, tables.cards, known_by_then)
-        concurrently(spark, store, zip(pending, metrics, strict=True))
-    return union_all(map(warehouse.read, names.values())) if names else no_snapshot
+        with staging_scope(spark):
+            metrics = snapshot_metrics(tables.card_transactions, tables.counted_cards, known_by_then)
+            concurrently(spark, store, zip(pending, metrics, strict=True))
+    if not names:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", folder.path("segment_history"))
+    return reader.parquet(*map(folder.path, names.values())).select(schema.names)

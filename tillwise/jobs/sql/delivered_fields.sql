@@ -5,7 +5,8 @@ WITH split AS (
                field_delimiter || line_text,
                replace('D((?:"[^"]*"?|[^"D])*)', 'D', printf('\x{%x}', unicode(field_delimiter))),
                1
-           ) AS fields
+           ) AS fields,
+           len(regexp_extract_all(line_text, '"')) % 2 = 0 AS quotes_closed
     FROM import_lines
     WHERE line_text <> '' AND length(field_delimiter) = 1
 ), unquoted AS (
@@ -15,7 +16,7 @@ WITH split AS (
     FROM (SELECT *, generate_subscripts(fields, 1) AS place, unnest(fields) AS field FROM split)
 )
 SELECT line_id, table_name, file_name, field_delimiter, column_name, kind, text,
-       len(fields) = field_count AS complete,
+       len(fields) = field_count AND quotes_closed AS complete,
        CASE
            WHEN kind IN ('key', 'parent', 'id') AND regexp_full_match(text, '-?\d+')
                THEN try_cast(text AS BIGINT)::VARCHAR

@@ -6,22 +6,19 @@ The till feeds are taken to hold every message since the tables in `data_dir` we
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.marts import marts_stored_in
-from tillwise.operators.feed import ReceiptChanges, receipt_totals, touched_customers
-from tillwise.operators.groups import GROUP_COLUMNS, group_measures, with_group_churn
-from tillwise.operators.history import customer_visits, purchase_history, purchase_periods
+from tillwise.operators.feed import receipt_totals
+from tillwise.operators.groups import GROUP_COLUMNS
 from tillwise.operators.records import checked_records, set_aside
-from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
+from tillwise.operators.segments import CUSTOMER_COLUMNS
 from tillwise.operators.upserts import latest_changes, merged_customers, merged_prices
-from tillwise.operators.visits import customer_metrics
 from tillwise.plans.staging import stage
+from tillwise.refresh import merge_feeds, refresh_customers, refresh_groups
 from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, STORE_SKU, TRADE_POINTS, TableSpec
-from tillwise.sources.tables import Tables, open_tables
+from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Merge, Replace, Warehouse
 
 
@@ -47,55 +44,32 @@ def merge_receipt_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns every header afterwards with the totals of its lines. Messages that cannot be applied go to
     `receipt_feed_quarantine`. Only the changed receipts are written once the tables are in `output_dir`.
     """
-    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
-    headers, lines = CARD_TRANSACTIONS.name, CHECKS.name
-    warehouse.seed({headers: tables[headers], lines: tables[lines]})
-    changes = ReceiptChanges(tables)
-    warehouse.commit(
-        Merge(headers, changes.headers, changes.transaction_ids),
-        Merge(lines, changes.lines, changes.transaction_ids),
-        Replace("receipt_feed_quarantine", changes.set_aside),
-    )
-    return receipt_totals(warehouse.read(headers), warehouse.read(lines))
+    warehouse = Warehouse(spark, output_dir)
+    merge_feeds(open_tables(spark, data_dir), warehouse)
+    return receipt_totals(warehouse.read(CARD_TRANSACTIONS.name), warehouse.read(CHECKS.name))
 
 
 def refresh_customers_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored customers mart up to the till feeds and the time of their latest message.
 
-    Only the customers whom the feeds touch are measured again. Everyone is then ranked and aged anew.
+    Only the customers whose receipts changed since the last refresh are measured again, whether or not the
+    feeds were merged into the tables meanwhile. Everyone is then ranked and aged anew. After any other change
+    to the tables, such as an import, the mart is rebuilt first.
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
-    marts.store_missing("customers")
-    tables, changes = marts.tables, ReceiptChanges(marts.tables)
-    customers = stage(touched_customers(tables), "touched-customers")
-
-    their_cards = tables.cards.join(customers, "customer_id", "left_semi")
-    fresh = customer_metrics(changes.restate(tables.card_transactions, changes.headers), their_cards)
-    kept = marts.customers.select(fresh.columns).join(customers, "customer_id", "left_anti")
-    refreshed = segment_customers(stage(kept.unionByName(fresh), "customer-metrics"), _feed_time(tables))
-    return marts.warehouse.replace("customers", refreshed).select(CUSTOMER_COLUMNS)
+    refresh_customers(marts)
+    return marts.customers.select(CUSTOMER_COLUMNS)
 
 
 def refresh_groups_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored history, periods and groups marts up to the till feeds, and return the groups.
 
-    Only the receipts that the feeds name are priced again, and only their customers are measured again,
-    from the stored history. The other customers' groups just age.
+    Only the receipts that changed since the last refresh are priced again, and only their customers are
+    measured again, from the stored history. The other customers' groups just age. After any other change to
+    the tables, such as an import, the marts are rebuilt first.
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
-    marts.store_missing("purchase_history", "periods", "groups")
-    tables, changes = marts.tables, ReceiptChanges(marts.tables)
-    customers, now = stage(touched_customers(tables), "touched-customers"), _feed_time(tables)
-
-    visits = customer_visits(changes.headers, tables.cards)
-    repriced = stage(purchase_history(visits, changes.lines, tables.product_matrix, tables.trade_points), "repriced")
-    history = stage(changes.restate(marts.history, repriced).join(customers, "customer_id", "left_semi"), "history")
-    aged = with_group_churn(marts.groups.join(customers, "customer_id", "left_anti"), now)
-    marts.warehouse.commit(
-        Merge("purchase_history", repriced, changes.transaction_ids),
-        Merge("periods", purchase_periods(history, tables.sku_group), customers),
-        Replace("groups", aged.unionByName(group_measures(history, tables.sku_group, now))),
-    )
+    refresh_groups(marts)
     return marts.groups.select(GROUP_COLUMNS)
 
 
@@ -112,7 +86,3 @@ def _upsert(
         Merge(spec.name, changes, changes.select(*key)), Replace(f"{spec.name}_quarantine", set_aside(records))
     )
     return before, changes
-
-
-def _feed_time(tables: Tables) -> datetime | None:
-    return tables.transaction_feed.agg(F.max("received_at")).first()[0] or tables.now

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.times import moment
 from tillwise.operators.groups import GROUP_COLUMNS, group_measures, purchase_gaps
 from tillwise.operators.history import (
     HISTORY_COLUMNS,
@@ -19,9 +24,11 @@ from tillwise.operators.history import (
 from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
 from tillwise.operators.visits import customer_metrics, hot_customers
 from tillwise.plans.frames import concurrently, matching
-from tillwise.plans.staging import stage
-from tillwise.sources.tables import Tables, open_tables
-from tillwise.sources.warehouse import Warehouse
+from tillwise.plans.skew import HotKeys
+from tillwise.plans.staging import stage, staging_scope
+from tillwise.sources.named_tables import publish_table
+from tillwise.sources.tables import EXCLUDED_CARDS, Tables, Version, open_tables
+from tillwise.sources.warehouse import Replace, Warehouse
 
 # The published columns of each mart, in build order. Stored marts have more, for the jobs that build on them.
 MART_COLUMNS = {
@@ -31,9 +38,21 @@ MART_COLUMNS = {
     "groups": GROUP_COLUMNS,
 }
 
+_SALES_TABLES = ["cards", "card_transactions", "checks", "product_matrix", "trade_points"]
+_INPUTS = {
+    "purchase_history": _SALES_TABLES,
+    "periods": [*_SALES_TABLES, "sku_group"],
+    "customers": ["cards", "card_transactions", "date_formation_analysis"],
+    "groups": [*_SALES_TABLES, "sku_group", "date_formation_analysis"],
+}
+
 
 class Marts:
-    """The marts of `tables`. One that is stored in `warehouse` is read from there; any other is computed."""
+    """The marts of `tables`. One that is stored in `warehouse` is read from there; any other is computed.
+
+    A stored mart records the version of the tables that it was built from, and no other mart is ever built
+    on one of another version.
+    """
 
     def __init__(self, tables: Tables, warehouse: Warehouse):
         self.tables = tables
@@ -43,7 +62,7 @@ class Marts:
     @property
     def visits(self) -> DataFrame:
         """Receipt headers with their customer."""
-        return customer_visits(self.tables.card_transactions, self.tables.cards)
+        return customer_visits(self.tables.card_transactions, self.tables.counted_cards)
 
     @property
     def priced_lines(self) -> DataFrame:
@@ -76,7 +95,7 @@ class Marts:
 
     @property
     def purchase_gaps(self) -> DataFrame:
-        return purchase_gaps(self._history_by_customer, self.tables.sku_group, hot=self._hot_customers)
+        return purchase_gaps(self._history_by_customer, self.tables.sku_group, hot=self.hot_customers)
 
     @property
     def customers(self) -> DataFrame:
@@ -92,44 +111,83 @@ class Marts:
         """Just the ids of the customers mart: everyone with a transaction."""
         return self._stored_or("customers", self._compute_customer_ids).select("customer_id")
 
-    def store(self, name: str, inputs: str | None = None) -> DataFrame:
-        """Compute one mart, make it the stored snapshot, and return its published columns.
-
-        If `inputs` identifies the state of the tables, a snapshot that was built from it is kept.
-        """
-        compute = {
-            "purchase_history": self._compute_history,
-            "periods": self._compute_periods,
-            "customers": self._compute_customers,
-            "groups": self._compute_groups,
-        }[name]
-        stored = self.warehouse.build(name, inputs, compute) if inputs else self.warehouse.replace(name, compute())
-        return stored.select(MART_COLUMNS[name])
-
-    def store_all(self, inputs: str | None = None) -> None:
+    @cached_property
+    def hot_customers(self) -> HotKeys:
+        """The customers with too many receipts for one task."""
+        return hot_customers(self.tables.card_transactions, self.tables.counted_cards)
+
+    def of_customers(self, customers: DataFrame) -> Marts:
+        """Marts that hold at least these customers' history and groups; unless stored, nobody else's is computed."""
+        if any(name in self.warehouse for name in MART_COLUMNS):
+            return self
+        their_cards = stage(matching(self.tables.cards, customers, "customer_id"), "cards")
+        return Marts(self.tables.replacing(cards=their_cards), self.warehouse)
+
+    def as_of(self, day: date | None) -> Marts:
+        """The marts as they would have been when `day` began, from only the transactions dated before it."""
+        spark, start = self.warehouse.spark, moment(day)
+        tables = self.tables.replacing(
+            card_transactions=self.tables.card_transactions.filter(F.col("transaction_datetime") < start),
+            date_formation_analysis=spark.range(1).select(start.alias("analysis_formation")),
+        )
+        return Marts(tables, Warehouse(spark))
+
+    def inputs_version(self, name: str) -> Version:
+        """The version of all the tables that a mart is made from. If one is unknown, it equals no other."""
+        versions = [self.tables.version(table) or Version(uuid4().hex, uuid4().hex) for table in _INPUTS[name]]
+        versions.append(self.tables.version(EXCLUDED_CARDS) or Version("", ""))
+        return Version(*(sha256(" ".join(parts).encode()).hexdigest() for parts in zip(*versions, strict=True)))
+
+    def stored_version(self, name: str) -> Version:
+        """The `inputs_version` of the stored mart. Both parts are empty if there is none."""
+        exact, _, origin = (self.warehouse.mark(f"built:{name}") or "").partition(" ")
+        return Version(exact, origin)
+
+    def version_mark(self, name: str, version: Version) -> dict[str, str]:
+        """The mark to commit with a mart, for `stored_version` to find."""
+        return {f"built:{name}": " ".join(version)}
+
+    def is_current(self, name: str) -> bool:
+        """Whether the stored mart was built from the tables exactly as they are now."""
+        return self.stored_version(name).exact == self.inputs_version(name).exact
+
+    def store(self, name: str, *, keep_current: bool = False) -> DataFrame:
+        """Compute one mart, make it the stored snapshot, and return its published columns."""
+        if not (keep_current and self.is_current(name)):
+            is_usable = "purchase_history" not in self.warehouse or self.is_current("purchase_history")
+            basis = Marts(self.tables, self.warehouse if is_usable else Warehouse(self.warehouse.spark))
+            compute = {
+                "purchase_history": basis._compute_history,
+                "periods": basis._compute_periods,
+                "customers": basis._compute_customers,
+                "groups": basis._compute_groups,
+            }[name]
+            mark = self.version_mark(name, self.inputs_version(name))
+            with staging_scope(self.warehouse.spark):
+                self.warehouse.commit(Replace(name, compute()), marks=mark)
+        return self.warehouse.read(name).select(MART_COLUMNS[name])
+
+    def store_all(self, *, keep_current: bool = False) -> None:
         """Store the four marts, each after those that it builds on."""
-        chains = [["purchase_history", "periods", "groups"], ["customers"]]
-        concurrently(self.warehouse.spark, lambda names: [self.store(name, inputs) for name in names], chains)
 
-    def store_missing(self, *names: str) -> None:
-        """Store, one after the other, those of the named marts that are not stored yet."""
-        for name in names:
-            if name not in self.warehouse:
-                self.store(name)
+        def store_chain(names: list[str]) -> None:
+            for name in names:
+                self.store(name, keep_current=keep_current)
 
-    def create_views(self) -> None:
-        """Make the stored marts readable by name from this session's SQL."""
-        for name, columns in MART_COLUMNS.items():
-            self.warehouse.read(name).select(columns).createOrReplaceTempView(name)
+        concurrently(self.warehouse.spark, store_chain, [["purchase_history", "periods", "groups"], ["customers"]])
 
-    @cached_property
-    def _hot_customers(self) -> list[int]:
-        return hot_customers(self.tables.card_transactions, self.tables.cards)
+    def publish(self, database: str | None = None) -> None:
+        """Make the stored snapshots tables of the catalog, which every session that shares it can read by name."""
+        for name, columns in MART_COLUMNS.items():
+            if len(self.warehouse.live_folders(name)) > 1:
+                self.warehouse.compact(name)
+            schema = self.warehouse.read(name).select(columns).schema
+            publish_table(self.warehouse.spark, database, name, schema, self.warehouse.location(name))
 
     @property
     def _history_by_customer(self) -> DataFrame:
         """Hot customers are worked on apart from the others; without any, one pass over the history is enough."""
-        return self.history_table if self._hot_customers else self.history
+        return self.history_table if self.hot_customers else self.history
 
     def _stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return self.warehouse.read(name) if name in self.warehouse else compute()
@@ -142,14 +200,14 @@ class Marts:
 
     def _compute_groups(self, corrected: bool = False) -> DataFrame:
         history, tables = self._history_by_customer, self.tables
-        return group_measures(history, tables.sku_group, tables.now, corrected=corrected, hot=self._hot_customers)
+        return group_measures(history, tables.sku_group, tables.now, corrected=corrected, hot=self.hot_customers)
 
     def _compute_customer_ids(self) -> DataFrame:
-        used_cards = matching(self.tables.cards, self.tables.card_transactions, "customer_card_id")
+        used_cards = matching(self.tables.counted_cards, self.tables.card_transactions, "customer_card_id")
         return used_cards.select("customer_id").distinct()
 
     def _compute_metrics(self) -> DataFrame:
-        return customer_metrics(self.tables.card_transactions, self.tables.cards, hot=self._hot_customers)
+        return customer_metrics(self.tables.card_transactions, self.tables.counted_cards, hot=self.hot_customers)
 
     def _compute_customers(self) -> DataFrame:
         return segment_customers(stage(self._compute_metrics(), "customer-metrics"), self.tables.now)

@@ -30,7 +30,10 @@ class CheckCampaign(NamedTuple):
 
     def offers(self, marts: Marts) -> DataFrame:
         tables = marts.tables
-        targets = target_checks(tables.card_transactions, tables.cards, self.goal, corrected=self.corrected)
+        targets = target_checks(tables.card_transactions, tables.counted_cards, self.goal, corrected=self.corrected)
+        if self.goal.method == BY_COUNT and not self.corrected:
+            targets = stage(targets, "targets")
+            marts = marts.of_customers(targets)
         return with_named_rewards(targets, marts, self.reward, corrected=self.corrected)
 
 
@@ -61,8 +64,9 @@ class CrossSellCampaign(NamedTuple):
             return cross_sell.personal_offers(customers, groups, history, tables.checks, prices, products, rules)
         measures = ["group_affinity_index", "group_churn_rate", "group_stability_rate", "group_min_discount"]
         groups = stage(marts.groups.select(*PAIR, *measures), "groups")
-        picks = cross_sell.best_margin_skus(customers, prices, products, cross_sell.chain_favourites(groups, rules))
-        picks = cross_sell.bought_before(picks, history, tables.checks, rules.sku_share_limit)
+        group_ids = cross_sell.chain_favourites(groups, rules)
+        picks = cross_sell.best_margin_skus(customers, prices, products, group_ids)
+        picks = cross_sell.bought_before(picks, group_ids, history, tables.checks, rules.sku_share_limit)
         return cross_sell.price_offers(picks, groups, prices, products, rules.margin_share)
 
 

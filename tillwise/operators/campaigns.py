@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import money_or_zero
 from tillwise.functions.text_rules import PLACEHOLDER_PHONE, keeps_rule
+from tillwise.operators.history import PAIR
 from tillwise.operators.rewards import liking_order
 from tillwise.operators.segments import reported_segment
 from tillwise.plans.ordered import KeyWindows, by_key, first_rows
@@ -99,6 +101,28 @@ def effect_by_segment(sample: DataFrame, campaign_visits: DataFrame) -> DataFram
     )
 
 
+def offer_outcomes(offers: DataFrame, visits: DataFrame, history: DataFrame) -> DataFrame:
+    """Each visit offer with whether these visits meet its target, and what its discount on this history costs."""
+    visit_counts = visits.groupBy("customer_id").agg(F.count("*").alias("visit_count"))
+    spend = history.groupBy(*PAIR).agg(F.sum("group_summ").alias("group_spend"))
+    met = F.col("visit_count") >= F.col("required_transactions_count")
+    spent = money_or_zero(F.col("group_spend"))
+    return (
+        offers.join(visit_counts, "customer_id", "left")
+        .join(spend, PAIR, "left")
+        .fillna({"visit_count": 0})
+        .select(
+            *PAIR,
+            "required_transactions_count",
+            "offer_discount_depth",
+            "visit_count",
+            met.alias("target_met"),
+            spent.alias("group_spend"),
+            F.when(met, spent * F.col("offer_discount_depth") / 100).otherwise(0.0).alias("reward_cost"),
+        )
+    )
+
+
 def allocate_with_quota(candidates: DataFrame, quota: int) -> DataFrame:
     """The candidates accepted when each customer gets one reward and each group has `quota` places.
 

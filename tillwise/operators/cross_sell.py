@@ -11,7 +11,7 @@ from tillwise.functions.numbers import discount_depth, exceeds, ratio
 from tillwise.operators.history import PAIR
 from tillwise.operators.rewards import liking_order
 from tillwise.plans.ordered import first_rows
-from tillwise.plans.skew import lookup_join
+from tillwise.plans.skew import split_join
 from tillwise.plans.staging import stage
 
 _STORE = "transaction_store_id"
@@ -56,15 +56,19 @@ def best_margin_skus(customers: DataFrame, prices: DataFrame, products: DataFram
     return _primary_stores(customers).join(best.join(holders, ["group_id", "sku_margin"]), _STORE)
 
 
-def bought_before(picks: DataFrame, history: DataFrame, checks: DataFrame, sku_share_limit: float) -> DataFrame:
+def bought_before(
+    picks: DataFrame, group_ids: list[int], history: DataFrame, checks: DataFrame, sku_share_limit: float
+) -> DataFrame:
     """Keep the picks that occur on the customer's receipts for the group, with a share below the limit.
 
-    The share is taken over all lines of those receipts and rounded down to 0 or 100.
+    The share is taken over all lines of those receipts and rounded down to 0 or 100. Only the history of the
+    picks' `group_ids` is read, and lines are counted per receipt before anything is shuffled.
     """
+    receipts = _group_receipts(picks, history.filter(F.col("group_id").isin(group_ids)), checks, "left")
     counted = (
-        _lines_on_group_receipts(picks, history, checks)
+        receipts.join(checks.groupBy("transaction_id").count(), "transaction_id")
         .groupBy(*PAIR, _STORE, "sku_id")
-        .agg(F.count_if("is_pick").alias("sku_lines"), F.count("*").alias("all_lines"))
+        .agg(F.sum("sku_lines").alias("sku_lines"), F.sum("count").alias("all_lines"))
         .withColumn("sku_share", F.when(F.col("sku_lines") == F.col("all_lines"), 100).otherwise(0))
     )
     return counted.filter((F.col("sku_lines") > 0) & (F.col("sku_share") < sku_share_limit))
@@ -105,8 +109,7 @@ def personal_offers(
         .select(*PAIR, "sku_id", "purchase_count", "offer_discount_depth")
     )
     return (
-        _lines_on_group_receipts(picks, history, checks)
-        .filter("is_pick")
+        _group_receipts(picks, history, checks, "inner")
         .groupBy(*PAIR, "sku_id", "purchase_count", "offer_discount_depth")
         .agg((F.count_distinct("transaction_id") * 100 / F.col("purchase_count")).alias("sku_share"))
         .filter(F.col("sku_share") < rules.sku_share_limit)
@@ -115,11 +118,13 @@ def personal_offers(
     )
 
 
-def _lines_on_group_receipts(picks: DataFrame, history: DataFrame, checks: DataFrame) -> DataFrame:
-    """Each pick with every line of the receipts on which its customer bought its group."""
-    receipts = stage(picks, "picks").join(history.select(*PAIR, "transaction_id"), PAIR)
-    lines = checks.select("transaction_id", F.col("sku_id").alias("line_sku_id"))
-    return lookup_join(lines, receipts, "transaction_id").withColumn("is_pick", F.col("line_sku_id") == F.col("sku_id"))
+def _group_receipts(picks: DataFrame, history: DataFrame, checks: DataFrame, how: str) -> DataFrame:
+    """Each pick with the receipts on which its customer bought its group, joined to their `sku_lines` of the pick."""
+    picks = stage(picks, "picks")
+    receipts = split_join(history.select(*PAIR, "transaction_id"), picks, ["group_id", "customer_id"], "transaction_id")
+    picked_lines = checks.join(stage(picks.select("sku_id").distinct(), "picked-skus"), "sku_id", "left_semi")
+    sku_lines = picked_lines.groupBy("transaction_id", "sku_id").agg(F.count("*").alias("sku_lines"))
+    return receipts.join(sku_lines, ["transaction_id", "sku_id"], how)
 
 
 def _steady(rules: CrossSellRules) -> Column:

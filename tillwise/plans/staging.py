@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.filesystem import ScratchFolder
+from tillwise.filesystem import Folder, ScratchFolder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,6 +47,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.path(f"{label}-{uuid4().hex[:12]}")
 
 
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder that a job writes to. Without a path, its output lasts until the application ends."""
+    return Folder(spark, path or scratch_path(spark, "output"))
+
+
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them as a table without lineage."""
     spark = rows.sparkSession

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.delimited import is_readable, split_fields, to_value
+from tillwise.functions.delimited import has_open_quote, is_readable, split_fields, to_value
 from tillwise.plans.frames import any_of, with_column_once
 from tillwise.schema import TEXT, TableSpec
 
@@ -25,7 +25,8 @@ def parse_lines(lines: DataFrame, specs: Sequence[TableSpec], *, fractional_seco
     """Split each line into `fields`, and give a `reason` if it is no well-formed record of its table.
 
     The reason is `unreadable` (no text, a table outside `specs`, or a delimiter that is not one
-    character), `field_count`, or `bad_value` (an id, number or time that its column cannot hold exactly).
+    character), `field_count` (too few or too many fields, or an unclosed quote), or `bad_value` (an id,
+    number or time that its column cannot hold exactly).
     """
     table, text, delimiter = F.col("table_name"), F.col("line_text"), F.col("field_delimiter")
     readable = (text != "") & (F.length(delimiter) == 1) & table.isin([spec.name for spec in specs])
@@ -43,7 +44,7 @@ def parse_lines(lines: DataFrame, specs: Sequence[TableSpec], *, fractional_seco
 
     reason = (
         F.when(F.col("fields").isNull(), UNREADABLE)
-        .when(F.size("fields") != field_count, FIELD_COUNT)
+        .when((F.size("fields") != field_count) | has_open_quote(text), FIELD_COUNT)
         .when(bad_value, BAD_VALUE)
     )
     split = with_column_once(lines, "fields", F.when(readable, split_fields(text, delimiter)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,15 @@ from tillwise.schema import SCHEMAS, STORED_TABLES
 from tillwise.session import apply_defaults
 from tillwise.sources.warehouse import Warehouse
 
+EXCLUDED_CARDS = "excluded_cards"
+
+
+class Version(NamedTuple):
+    """`exact` changes with every change to a table; `origin` with every change but a merge of the till feeds."""
+
+    exact: str
+    origin: str
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The table `{name}`.")
@@ -22,7 +33,8 @@ def _table(name: str) -> property:
 class Tables:
     """The stored tables, delivered lines and till feeds. A table is opened only when it is asked for.
 
-    `open_table` takes a table's name, so `Tables(spark.table)` reads from the session's catalog.
+    `open_table` takes a table's name, so `Tables(spark.table)` reads from the session's catalog. `version`
+    gives None for a table that is missing or whose changes cannot be told.
     """
 
     personal_data = _table("personal_data")
@@ -37,8 +49,11 @@ class Tables:
     transaction_feed = _table("transaction_feed")
     check_feed = _table("check_feed")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], version: Callable[[str], Version | None] = lambda name: None
+    ):
         self._open_table = open_table
+        self.version = version
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -48,17 +63,49 @@ class Tables:
         """The analysis date: the greatest stored one, never the clock."""
         return self.date_formation_analysis.agg(F.max("analysis_formation")).first()[0]
 
+    @property
+    def counted_cards(self) -> DataFrame:
+        """The cards whose receipts count for segments and offers: all but those in the optional `excluded_cards`."""
+        if self.version(EXCLUDED_CARDS) is None:
+            return self.cards
+        return self.cards.join(self[EXCLUDED_CARDS], "customer_card_id", "left_anti")
+
+    def overlaid_by(self, warehouse: Warehouse) -> Tables:
+        """These tables, except for those that `warehouse` holds at the time they are opened."""
+
+        def version(name: str) -> Version | None:
+            if name not in warehouse:
+                return self.version(name)
+            exact = sha256(" ".join(warehouse.live_folders(name)).encode()).hexdigest()
+            merged, _, origin = (warehouse.mark(_origin_mark(name)) or "").partition(" ")
+            return Version(exact, origin if merged == exact else exact)
+
+        return Tables(lambda name: warehouse.read(name) if name in warehouse else self[name], version)
+
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """These tables, with some exchanged for other rows."""
+        return Tables(
+            lambda name: tables[name] if name in tables else self[name],
+            lambda name: None if name in tables else self.version(name),
+        )
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in `data_dir`: those of a warehouse there, and otherwise `<name>.parquet`."""
     warehouse = Warehouse(apply_defaults(spark), data_dir)
+    folder = warehouse.folder
 
-    def open_table(name: str) -> DataFrame:
-        if name in warehouse:
-            return warehouse.read(name)
-        return spark.read.schema(SCHEMAS[name]).parquet(warehouse.folder.path(f"{name}.parquet"))
+    def open_file(name: str) -> DataFrame:
+        reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+        return reader.parquet(folder.path(f"{name}.parquet"))
 
-    return Tables(open_table)
+    def file_version(name: str) -> Version | None:
+        if not folder.exists(f"{name}.parquet"):
+            return None
+        state = folder.fingerprint(f"{name}.parquet")
+        return Version(state, state)
+
+    return Tables(open_file, file_version).overlaid_by(warehouse)
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -67,10 +114,15 @@ def create_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     A table that it lacks starts from `<name>.parquet` there, or else empty.
     """
     warehouse, tables = Warehouse(spark, data_dir), open_tables(spark, data_dir)
-    warehouse.seed(
-        {
-            name: tables[name] if warehouse.folder.exists(f"{name}.parquet") else no_rows(spark, SCHEMAS[name])
-            for name in [*STORED_TABLES, "import_lines"]
-        }
-    )
+    missing = [name for name in [*STORED_TABLES, "import_lines"] if name not in warehouse]
+    warehouse.seed({name: tables[name] if tables.version(name) else no_rows(spark, SCHEMAS[name]) for name in missing})
     return warehouse
+
+
+def origin_marks(tables: Tables, origins: dict[str, Version | None]) -> dict[str, str]:
+    """The marks by which tables, into which the till feeds were just merged, keep their earlier origins."""
+    return {_origin_mark(name): f"{tables.version(name).exact} {old.origin}" for name, old in origins.items() if old}
+
+
+def _origin_mark(table: str) -> str:
+    return f"origin:{table}"

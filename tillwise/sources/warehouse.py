@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.filesystem import Folder
 from tillwise.plans.frames import concurrently
-from tillwise.plans.staging import scratch_path
+from tillwise.plans.staging import output_folder
 
 # A table is rewritten in one piece once this many merges lie on top of it.
 MAX_MERGE_LAYERS = 32
@@ -30,17 +29,12 @@ MAX_MERGE_LAYERS = 32
 _publishing_locks: dict[str, RLock] = {}
 
 
-def _save_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
-
-
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table. Files that `save` writes in another format are found by `location`."""
+    """Make `rows` the whole table."""
 
     table: str
     rows: DataFrame
-    save: Callable[[DataFrame, str], None] = _save_parquet
 
 
 @dataclass(frozen=True)
@@ -68,7 +62,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
+        self.folder = output_folder(spark, root)
         self._publishing = _publishing_locks.setdefault(self.folder.path(""), RLock())
         self._known_version = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
 
@@ -100,10 +94,11 @@ class Warehouse:
         """The latest value committed under `name`, which tells a restarted job how far it had come."""
         return self._manifest()["marks"].get(name)
 
-    def live_folders(self) -> list[str]:
-        """Every data folder that the latest commit uses."""
-        layers = [layer for entry in self._manifest()["tables"].values() for layer in entry["layers"]]
-        return sorted(self.folder.path(name) for layer in layers for name in layer["rows"] + layer["keys"])
+    def live_folders(self, table: str | None = None) -> list[str]:
+        """The data folders that the latest commit uses, for one table or for all; a table's rows oldest first."""
+        entries = [self._entry(table)] if table else self._manifest()["tables"].values()
+        layers = [layer for entry in entries for layer in entry["layers"]]
+        return [self.folder.path(name) for layer in layers for name in layer["keys"] + layer["rows"]]
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the table's new snapshot and return that snapshot."""
@@ -146,11 +141,10 @@ class Warehouse:
 
     def _write(self, change: Change) -> dict[str, list[str]]:
         name = f"{change.table}/{uuid4().hex}"
-        save = change.save if isinstance(change, Replace) else _save_parquet
-        save(change.rows, self.folder.path(name))
+        change.rows.write.parquet(self.folder.path(name))
         if not isinstance(change, Merge) or change.table not in self:
             return {"rows": [name], "keys": []}
-        _save_parquet(change.keys, self.folder.path(f"{name}-keys"))
+        change.keys.write.parquet(self.folder.path(f"{name}-keys"))
         return {"rows": [name], "keys": [f"{name}-keys"]}
 
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:

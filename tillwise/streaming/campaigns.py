@@ -17,6 +17,7 @@ from tillwise.operators.history import customer_visits
 from tillwise.plans.ordered import KeyWindows, by_key
 from tillwise.plans.staging import stage
 from tillwise.sources.warehouse import Change, Merge, Warehouse
+from tillwise.streaming.pruning import touched_by
 from tillwise.streaming.runner import TableStream
 
 _TIMELINE = ["transaction_datetime", "transaction_id"]
@@ -76,9 +77,9 @@ def _restate(
     """The change to the kept receipts, the customers it affects, and all their receipts after it."""
     counting = stage(counting, "counting")
     kept = warehouse.read_or_empty(table, counting)
-    withdrawn = kept.join(winners, "transaction_id", "left_semi")
+    withdrawn = touched_by(kept, winners, "transaction_id")
     customers = stage(withdrawn.unionByName(counting).select("customer_id").distinct(), "customers")
-    unchanged = kept.join(winners, "transaction_id", "left_anti").join(customers, "customer_id", "left_semi")
+    unchanged = touched_by(kept, customers, "customer_id").join(winners, "transaction_id", "left_anti")
     return Merge(table, counting, winners.select("transaction_id")), customers, unchanged.unionByName(counting)
 
 

@@ -1,0 +1,52 @@
+"""Filters by which a batch skips the files and pages of a stored table that cannot concern it."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.times import time_bucket
+from tillwise.plans.frames import any_of, matching
+from tillwise.schema import TIME
+
+# A filter names up to this many ids one by one, and otherwise up to this many ranges.
+_LISTED_IDS = 1_000
+_RANGES = 16
+
+
+class Spans:
+    """A few ranges that cover the times or ids of a batch.
+
+    Both grow with arrival, so most rows fall in one recent range, and an old correction adds a narrow one.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        data_type, value = batch.schema[column].dataType, F.col(column)
+        place = (time_bucket(value, timedelta(seconds=1)) if data_type == TIME else value).cast("double")
+        newest = batch.agg(F.max(place)).first()[0] or 0.0
+        # Cells widen with age, and 64-bit values fill at most 256 of them.
+        cell = F.floor(4 * F.log2(newest - place + 1))
+        bounds = [F.min(place), F.max(place), F.min(value).cast("string"), F.max(value).cast("string")]
+        cells = sorted(row[1:] for row in batch.filter(value.isNotNull()).groupBy(cell).agg(*bounds).collect())
+
+        by_gap = sorted(range(1, len(cells)), key=lambda index: cells[index - 1][1] - cells[index][0])
+        starts = sorted([0, *by_gap[: _RANGES - 1]]) if cells else []
+        self._ranges = [
+            (F.lit(cells[start][2]).cast(data_type), F.lit(cells[end - 1][3]).cast(data_type))
+            for start, end in zip(starts, [*starts[1:], len(cells)], strict=False)
+        ]
+
+    def touches(self, start: str, end: str | None = None, margin: timedelta | None = None) -> Column:
+        """Whether the column `start`, or the interval from it to `end`, comes within `margin` of a range."""
+        widened = [(first - margin, last + margin) for first, last in self._ranges] if margin else self._ranges
+        return any_of((F.col(start) <= last) & (F.col(end or start) >= first) for first, last in widened)
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose id `key` occurs in the batch, reading only the files and pages that can hold one."""
+    ids = [str(row[0]) for row in batch.select(key).dropna().distinct().take(_LISTED_IDS + 1)]
+    if len(ids) > _LISTED_IDS:
+        return matching(stored.filter(Spans(batch, key).touches(key)), batch, key)
+    return stored.filter(f"{key} IN ({', '.join(ids)})" if ids else "false")

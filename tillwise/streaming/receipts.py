@@ -16,7 +16,8 @@ from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Append, Change, Merge, Warehouse
-from tillwise.streaming.runner import Span, TableStream, touched_by
+from tillwise.streaming.pruning import Spans, touched_by
+from tillwise.streaming.runner import TableStream
 
 
 def current_transactions(messages: DataFrame, warehouse: Warehouse) -> TableStream:
@@ -46,9 +47,9 @@ def assembled_receipts(messages: DataFrame, lines: DataFrame, warehouse: Warehou
 
     def changes(batch: DataFrame) -> list[Change]:
         new_headers, new_lines = _split_feeds(batch, messages, lines)
-        span = Span(batch, "received_at")
+        spans = Spans(batch, "received_at")
         # A new row can affect rows within `patience`, and those depend on rows within `patience` of them.
-        affected, needed = (span.touches("received_at", margin=steps * patience) for steps in (1, 2))
+        affected, needed = (spans.touches("received_at", margin=steps * patience) for steps in (1, 2))
 
         def nearby(log: str, new_rows: DataFrame) -> DataFrame:
             logged = warehouse.read_or_empty(log, new_rows).filter(needed)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_mean, money_total
-from tillwise.plans.staging import stage
 from tillwise.sources.warehouse import Append, Change, Merge, Warehouse
-from tillwise.streaming.runner import TableStream, touched_by
+from tillwise.streaming.runner import TableStream
 
 STORE_DAY = ["transaction_store_id", "sales_date"]
 DAILY_SALES_COLUMNS = [*STORE_DAY, "receipt_count", "revenue", "average_check", "late_count"]
@@ -20,33 +19,31 @@ def store_daily_sales(messages: DataFrame, warehouse: Warehouse, late_after: tim
     """Keep `store_daily_sales` at the totals of new sales; corrections and voids change nothing.
 
     A message received more than `late_after` after its sale is only counted, and kept in
-    `store_daily_sales_late_messages`. Lateness is read from the message itself, and a resent message is
-    recognised from a log of ids, so no watermark has to drop anything.
+    `store_daily_sales_late_messages`. Lateness is read from the message itself, and the ids by which a resent
+    message is recognised live in Spark's state store, so no watermark has to drop anything.
     """
     table = "store_daily_sales"
-    id_log = f"{table}_message_ids"
     first_revisions = messages.filter((F.col("revision") == 1) & ~F.col("voided"))
     new_sales = first_revisions.dropna(subset=["transaction_datetime", "transaction_store_id"])
     is_late = F.col("received_at") - F.col("transaction_datetime") > late_after
-    amount = F.when(~is_late, F.col("transaction_summ"))
+    amount, day = F.when(~is_late, F.col("transaction_summ")), F.to_date("transaction_datetime").alias("sales_date")
 
-    def changes(batch: DataFrame) -> list[Change]:
-        seen = touched_by(warehouse.read_or_empty(id_log, batch), batch, "message_id")
-        sales = stage(batch.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti"), "sales")
-        arrived = sales.groupBy("transaction_store_id", F.to_date("transaction_datetime").alias("sales_date")).agg(
+    def changes(sales: DataFrame) -> list[Change]:
+        arrived = sales.groupBy("transaction_store_id", day).agg(
             F.count_if(~is_late).alias("receipt_count"),
             F.count_if(is_late).alias("late_count"),
             F.count(amount).alias("summed_count"),
             money_total(amount).alias("revenue"),
         )
-        earlier = warehouse.read_or_empty(table, arrived).join(arrived, STORE_DAY, "left_semi")
+        on_its_days = F.col("sales_date").isin([row.sales_date for row in sales.select(day).distinct().collect()])
+        earlier = warehouse.read_or_empty(table, arrived).filter(on_its_days).join(arrived, STORE_DAY, "left_semi")
+        totals = _add_up(earlier.select(arrived.columns).unionByName(arrived))
         return [
-            Merge(table, _add_up(earlier.select(arrived.columns).unionByName(arrived)), arrived.select(STORE_DAY)),
+            Merge(table, totals.sortWithinPartitions("sales_date"), arrived.select(STORE_DAY)),
             Append(f"{table}_late_messages", sales.filter(is_late)),
-            Append(id_log, sales.select("message_id")),
         ]
 
-    return TableStream(warehouse, table, new_sales, changes)
+    return TableStream(warehouse, table, new_sales.dropDuplicates(["message_id"]), changes)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
