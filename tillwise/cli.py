@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -19,10 +19,10 @@ _VALUES_HELP = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = JOBS[options.pop("job")], options.pop("save")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_to = jobs[options.pop("job")], options.pop("save")
     result = job(build_session(options.pop("local_cores")), **options)
     if save_to:
         result.write.parquet(save_to)
@@ -30,11 +30,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tillwise", description="Loyalty analytics for retail chains on Spark.")
+    parser = argparse.ArgumentParser(prog="tillwise", description="Run one job on Spark, and save or show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description, epilog=_VALUES_HELP)
