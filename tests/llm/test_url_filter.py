@@ -8,7 +8,9 @@ from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import sample_rows
+from tillwise.cli import main
 from tillwise.llm import jobs
+from tillwise.llm.__main__ import REPORTS
 from tillwise.llm.bloom_cascade import BloomCascade, fingerprint
 from tillwise.llm.url_filter import judge_urls, rule_table
 
@@ -81,3 +83,10 @@ def test_empty_tables(spark):
 def test_the_report_of_the_sample(spark, sample_dir):
     pages = sample_rows(sample_dir, "pages", "page_id", "url")
     assert_judged(jobs.url_filter(spark, sample_dir), pages, jobs.URL_RULES)
+
+
+def test_rules_can_be_given_on_the_command_line(spark, sample_dir, output_dir):
+    options = ["--rules", '[{"verdict": "block", "host": "org"}]', "--save", output_dir]
+    main(["url_filter", sample_dir, *options], {report.__name__: report for report in REPORTS})
+    pages = sample_rows(sample_dir, "pages", "page_id", "url")
+    assert_judged(spark.read.parquet(output_dir), pages, [("block", "org", "")])

@@ -8,7 +8,7 @@ two runs can be compared; the operators themselves return the texts, spans and t
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,13 @@ from tillwise.llm.substring_dedup import remove_repeated_words
 from tillwise.llm.suffix_dedup import remove_repeated_bytes
 from tillwise.llm.texts import SPACES
 from tillwise.llm.tokens import token_pieces
-from tillwise.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tillwise.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 
-# (verdict, host, path)
 URL_RULES = (
-    (BLOCK, "net", "/"),
-    (ALLOW, "example.net", "/en/"),
-    (BLOCK, "example.com", "/de/"),
-    (ALLOW, "org", "/fr/"),
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
 )
 
 
@@ -115,7 +114,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(read_table(spark, data_dir, "documents"))
 
 
-def url_filter(spark: SparkSession, data_dir: str, rules: Iterable[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+def url_filter(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule. A page that no rule fits is allowed."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, rules))
 

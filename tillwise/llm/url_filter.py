@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +24,18 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A table of rules from (verdict, host, path) tuples."""
-    schema = pa.schema([(name, pa.string()) for name in ("verdict", "host", "path")])
-    rows = [dict(zip(schema.names, rule, strict=True)) for rule in rules]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+class Rule(NamedTuple):
+    """Allows or blocks the URLs of a host and its subdomains whose path starts with `path`."""
+
+    verdict: str
+    host: str
+    path: str = ""
+
+
+def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """Some rules as a table. Long lists are better read as one in the first place."""
+    schema = pa.schema([(name, pa.string()) for name in Rule._fields])
+    return spark.createDataFrame(pa.Table.from_pylist([Rule(*rule)._asdict() for rule in rules], schema))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
