@@ -43,7 +43,8 @@ def test_mixtures_have_the_right_languages_and_shares(spark, model):
 
 
 def test_one_foreign_word_is_not_worth_a_language(spark, model):
-    (row,) = identify_languages(as_frame(spark, [(1, f"{text_in(1, aa=50)} berung {text_in(2, aa=50)}")]), model).collect()
+    docs = as_frame(spark, [(1, f"{text_in(1, aa=50)} berung {text_in(2, aa=50)}")])
+    (row,) = identify_languages(docs, model).collect()
     assert list(map(tuple, row.mixture)) == [("aa", 1.0)]
 
 

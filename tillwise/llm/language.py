@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.3
+    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, with all their columns, that score `min_score` for one of `languages`, by default any known one."""
     wanted = list(model.languages if languages is None else languages)
