@@ -24,7 +24,7 @@ from tillwise.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of `lang`, and drop texts that have no letter or lean to none of them.
+    """Learn the languages of `lang`, and drop texts that have no letter or in which no language has a majority.
 
     A row whose own `lang` is null is judged like any other. If all are null, no language is known and none stays.
     """
