@@ -37,7 +37,7 @@ def visit_offer_progress(
         counting = _receipts_with_offer(winners.filter(in_campaign), cards, targets)
         update, customers, visits = _restate(warehouse, f"{table}_receipts", winners, counting)
         progress = (
-            targets.join(customers, "customer_id", "left_semi")
+            touched_by(targets, customers, "customer_id")
             .join(by_key(visits, "customer_id", _TIMELINE, _count_visits), "customer_id", "left")
             .fillna({"visit_count": 0})
         )
@@ -67,7 +67,7 @@ def check_offer_redemptions(
 
 def _receipts_with_offer(winners: DataFrame, cards: DataFrame, targets: DataFrame) -> DataFrame:
     current = winners.filter(~F.col("voided") & F.col("transaction_datetime").isNotNull())
-    visits = customer_visits(current, cards.join(targets, "customer_id"))
+    visits = customer_visits(current, touched_by(cards, current, "customer_card_id").join(targets, "customer_id"))
     return visits.select(*targets.columns, *_TIMELINE, "transaction_summ")
 
 
