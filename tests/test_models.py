@@ -312,3 +312,24 @@ def test_every_used_card_gets_a_misuse_score(spark, awkward_dir):
     used = "SELECT customer_card_id, count(*) FROM card_transactions JOIN cards USING (customer_card_id) GROUP BY 1"
     scored = predictions.card_misuse_scores(spark, awkward_dir).filter("misuse_score >= 0")
     assert_rows(scored.select("customer_card_id", "receipt_count"), Database(awkward_dir).query(used))
+
+
+def test_offers_with_more_predicted_uplift_really_won_more_orders(spark, sample_dir):
+    offers = predictions.past_offer_uplift(spark, sample_dir).toPandas()
+    with_order = """SELECT DISTINCT offer_id FROM past_offers JOIN web_orders USING (customer_id, group_id)
+                    WHERE ordered_at BETWEEN valid_from AND valid_until"""
+    assert offers.ordered.equals(offers.offer_id.isin([offer for (offer,) in Database(sample_dir).query(with_order)]))
+
+    def measured_lift(some):
+        return some[~some.in_control].ordered.mean() - some[some.in_control].ordered.mean()
+
+    promising = offers.uplift > offers.uplift.median()
+    assert measured_lift(offers[promising]) > measured_lift(offers[~promising]) + 0.1
+    assert offers.uplift.mean() == pytest.approx(measured_lift(offers), abs=0.05)
+
+
+def test_audit_priorities_foretell_the_later_audits(spark, sample_dir):
+    cards = predictions.card_audit_priorities(spark, sample_dir).toPandas()
+    assert cards.customer_card_id.is_unique and cards.misuse_probability.between(0, 1).all()
+    later = cards[cards.later_verdict.notna() & cards.known_verdict.isna()]
+    assert area_under_roc(list(later.misuse_probability), list(later.later_verdict != "clean")) > 0.7

@@ -14,8 +14,9 @@ from tillwise.functions.times import days_before
 from tillwise.marts import open_marts
 from tillwise.models.clusters import cluster_customers
 from tillwise.models.demand import fit_discount_response, forecast_weekly_demand
+from tillwise.models.experiments import experiment_uplift
 from tillwise.models.lookalikes import TARGET, nearest_customers
-from tillwise.models.misuse import misuse_scores
+from tillwise.models.misuse import audited_misuse, misuse_scores
 from tillwise.models.outlook import predict_churn, predict_spend
 from tillwise.models.recommendations import recommend_skus
 from tillwise.models.uplift import discount_uplift
@@ -91,7 +92,22 @@ def offer_uplift(
     return discount_uplift(marts.history, marts.tables.now, return_days, min_discount)
 
 
+def past_offer_uplift(
+    spark: SparkSession, data_dir: str, *, days: int = 150, marts_dir: str | None = None
+) -> DataFrame:
+    """Learn from the web shop's randomised campaigns whom an offer wins over, and test it on the last `days` days."""
+    marts = open_marts(spark, data_dir, marts_dir)
+    tables = marts.tables
+    return experiment_uplift(tables["past_offers"], tables["web_orders"], marts.history, days_before(tables.now, days))
+
+
 def card_misuse_scores(spark: SparkSession, data_dir: str, *, threshold: float = 6) -> DataFrame:
-    """Score cards for staff, shared or fraudulent use, to keep the flagged ones out of segments and offers."""
+    """Score cards for staff, shared or fraudulent use, which `exclude_cards` keeps out of segments and offers."""
     tables = open_tables(spark, data_dir)
     return misuse_scores(tables.cards, tables.card_transactions, tables.checks, threshold)
+
+
+def card_audit_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from finished audits how likely each card is misused, to choose which to audit next."""
+    tables = open_tables(spark, data_dir)
+    return audited_misuse(card_misuse_scores(spark, data_dir), tables["card_audits"], tables.now)

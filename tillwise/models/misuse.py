@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import time_bucket
+from tillwise.functions.times import moment, time_bucket
+from tillwise.models.fitting import fit_logistic
 from tillwise.plans.frames import with_match_flag
 from tillwise.plans.staging import stage
 
@@ -45,6 +46,20 @@ def misuse_scores(cards: DataFrame, transactions: DataFrame, checks: DataFrame,
     )
 
 
+def audited_misuse(scores: DataFrame, audits: DataFrame, now: datetime | None) -> DataFrame:
+    """Turn `misuse_scores` into the probability that an audit finds misuse, learned from those closed by `now`.
+
+    A card's latest decided audit counts. `later_verdict` is that of the audits closed after `now`, if any.
+    """
+    closed, ruling = F.col("closed_at"), F.struct("closed_at", "audit_id", "verdict")
+    periods = {"known_verdict": closed <= moment(now), "later_verdict": closed > moment(now)}
+    latest = [F.max(F.when(within, ruling))["verdict"].alias(name) for name, within in periods.items()]
+    cards = stage(scores.join(audits.dropna().groupBy(_CARD).agg(*latest), _CARD, "left"), "audited-cards")
+    features = [F.log1p(column) for column in ("receipt_count", "misuse_score", *(f"{s}_score" for s in SIGNALS))]
+    probability = fit_logistic(cards.dropna(subset="known_verdict"), features, F.col("known_verdict") != "clean")
+    return cards.select(_CARD, "customer_id", "main_signal", probability.alias("misuse_probability"), *periods)
+
+
 def _surprise(events: str, occasions: str, rate: float) -> Column:
     expected = F.col(occasions) * rate
     return F.greatest((F.col(events) - expected) / F.sqrt(expected + 1), F.lit(0.0))

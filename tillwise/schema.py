@@ -149,6 +149,17 @@ SCHEMAS = {
         received_at=TIME,
     ),
     "check_feed": _schema(message_id=ID, line_no=T.IntegerType(), **_LINE_VALUES, received_at=TIME),
+    "past_offers": _schema(
+        offer_id=ID,
+        customer_id=ID,
+        group_id=ID,
+        offer_discount_depth=T.IntegerType(),
+        valid_from=TIME,
+        valid_until=TIME,
+        in_control=T.BooleanType(),
+    ),
+    "web_orders": _schema(order_id=ID, customer_id=ID, group_id=ID, order_summ=MONEY, ordered_at=TIME),
+    "card_audits": _schema(audit_id=ID, customer_card_id=ID, verdict=TEXT, closed_at=TIME),
 }
 
 
