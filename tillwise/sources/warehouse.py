@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
 from threading import RLock
 from uuid import uuid4
@@ -64,6 +65,7 @@ class Warehouse:
         self.spark = spark
         self.folder = output_folder(spark, root)
         self._publishing = _publishing_locks.setdefault(self.folder.path(""), RLock())
+        self._read_once = lru_cache(maxsize=1)(self.folder.read_text)
         self._known_version = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
 
     def __contains__(self, table: str) -> bool:
@@ -173,7 +175,7 @@ class Warehouse:
         self._known_version = version
         if version == 0:
             return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(self.folder.read_text(_manifest_name(version)))
+        return json.loads(self._read_once(_manifest_name(version)))
 
 
 def _inputs_mark(table: str) -> str:
