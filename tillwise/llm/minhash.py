@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column
@@ -26,6 +27,9 @@ from tillwise.llm.arrays import (
 )
 from tillwise.llm.texts import Texts
 
+# 64-bit counts, in Spark or inside a task.
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 SKETCHES = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
 SHINGLE_SETS = "node long, shingles array<long>"
 
@@ -66,6 +70,12 @@ class Similarity:
         """64-bit words, so that a pair at `least_estimate` has about four bits for each differing sample."""
         return int(4 * 2 * self.samples * (1 - self.least_estimate)) // 64 + 1
 
+    @property
+    def most_odd_bits(self) -> float:
+        """The population count of two sketches' XOR at which `estimate` falls to `least_estimate`."""
+        bits, differing = 64 * self.sketch_words, 2 * self.samples * (1 - self.least_estimate)
+        return bits / 2 * -math.expm1(-2 * differing / bits)
+
     def estimate(self, left: str, right: str) -> Column:
         """The similarity that two sketch columns suggest; 0 or less if they are no more alike than noise."""
         bits = 64 * self.sketch_words
@@ -77,10 +87,9 @@ class Similarity:
         """Whether two sketch columns are close enough for the full sets to be worth comparing."""
         return self.estimate(left, right) >= self.least_estimate
 
-    def is_reached(self, common: Column, left_size: Column, right_size: Column) -> Column:
+    def is_reached(self, common: Counts, left_size: Counts, right_size: Counts) -> Counts:
         """Whether sets of these sizes with `common` shingles in common are similar enough, in exact arithmetic."""
-        union = left_size.cast("long") + right_size - common
-        return common.cast("long") * 10**6 >= union * round(self.threshold * 10**6)
+        return common * 10**6 >= (left_size + right_size - common) * round(self.threshold * 10**6)
 
     def shingle_sets(self, chunk: Texts) -> dict:
         """The columns `SHINGLE_SETS`."""

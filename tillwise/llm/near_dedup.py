@@ -6,7 +6,9 @@ Groups need only enough links to hold them together, so a bucket is never expand
 2. Each node of a band bucket is compared with the bucket's first node. This settles a crowd of near copies
    with one comparison each.
 3. Where a bucket still holds several groups, a node is dropped if too few of its shingles occur in other groups
-   for any link to be possible. Only what remains is compared across groups, in tiles of bounded size.
+   for any link to be possible.
+4. The remaining nodes outside the bucket's largest group are set against one tile of the bucket, then against
+   ever more. Whoever finds a link to that group stops searching, and a tile returns only a spanning forest.
 """
 
 from __future__ import annotations
@@ -16,13 +18,17 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.minhash import SHINGLE_SETS, SKETCHES, Similarity
 from tillwise.llm.texts import documents, map_texts, without_documents
+from tillwise.llm.tiles import spanning_links
 from tillwise.plans.frames import with_column_once
 from tillwise.plans.graphs import connected_components
 from tillwise.plans.skew import salted_join, with_group_totals
 from tillwise.plans.staging import stage, stage_outcome
 
-# About how many nodes of a bucket one side of a tile holds.
-TILE_NODES = 256
+# About how many nodes, and at most about how many shingles, one side of a tile holds.
+TILE_NODES = 1_024
+_TILE_SHINGLES = 1 << 20
+# Each sweep reaches this many times as far into a bucket as the one before.
+_SWEEP_GROWTH = 16
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,35 +71,45 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     wanted = texts.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id")
     sets = stage(map_texts(wanted, similarity.shingle_sets, SHINGLE_SETS), "sets")
 
-    is_pivot = F.col("node") == F.col("pivot")
-    spokes = buckets.filter(~is_pivot).select(F.col("node").alias("source"), F.col("pivot").alias("target")).distinct()
-    spokes = _at_both_ends(spokes, sketches).filter(similarity.is_plausible("source_sketch", "target_sketch"))
-    links = _confirm(spokes, sets, similarity)
-    components = stage(connected_components(links), "components")
-
-    others = buckets.filter(~is_pivot & (F.col("size") > 2)).join(components, "node", "left")
-    others = others.select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    contenders = _contenders(others, sets, similarity)
+    followers = buckets.filter(F.col("node") != F.col("pivot"))
+    links = _links_to_pivots(followers, sketches, sets, similarity)
+    # Nodes with one label are connected, which is all that the next steps rely on.
+    labels = links.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("component"))
+    unsettled = _relabel(followers.filter(F.col("size") > 2).select("bucket", "node"), labels)
+    contenders = _contenders(unsettled, sets, similarity)
     if contenders.isEmpty():
-        return components
-    more = _confirm(_pairs_across_components(contenders.join(sketches, "node"), similarity), sets, similarity)
-    return components if more.isEmpty() else stage(connected_components(links.unionByName(more)), "components")
+        return stage(connected_components(links), "components")
+
+    members, first, last = stage(_laid_out(contenders).join(sketches, "node"), "members"), 0, 1
+    while True:
+        found = _sweep(members, sets, first, last, similarity)
+        links = stage(links.unionByName(found).distinct(), "links")
+        components = stage(connected_components(links), "components")
+        if (members := members.filter(F.col("tiles") > last)).isEmpty():
+            return components
+        members = salted_join(_relabel(members, components), components.toDF("main", "merged"), "main", "node", "left")
+        members = stage(members.withColumn("main", F.coalesce("merged", "main")).drop("merged"), "members")
+        first, last = last, last * _SWEEP_GROWTH
+
 
+def _links_to_pivots(followers: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes, as source, that are similar to the first node of one of their buckets, as target."""
 
-def _at_both_ends(pairs: DataFrame, per_node: DataFrame) -> DataFrame:
-    """Add the one other column of `per_node` for each pair's source and target. Either may be in very many pairs."""
-    pairs = stage(pairs.select("source", "target"), "pairs")
-    for end, other in (("source", "target"), ("target", "source")):
-        pairs = salted_join(pairs, per_node.toDF(end, f"{end}_{per_node.columns[1]}"), end, other)
-    return pairs
+    def at_both_ends(pairs: DataFrame, per_node: DataFrame) -> DataFrame:
+        """A source has only one target per band, but a target may have any number of sources."""
+        pairs = salted_join(stage(pairs, "pairs"), per_node.toDF("target", "theirs"), "target", "source")
+        return pairs.join(per_node.toDF("source", "own"), "source")
 
+    spokes = followers.select(F.col("node").alias("source"), F.col("pivot").alias("target")).distinct()
+    plausible = at_both_ends(spokes, sketches).filter(similarity.is_plausible("own", "theirs")).select(spokes.columns)
+    compared = with_column_once(at_both_ends(plausible, sets), "common", F.size(F.array_intersect("own", "theirs")))
+    similar = similarity.is_reached(F.col("common").cast("long"), F.size("own"), F.size("theirs"))
+    return stage(compared.filter(similar).select(spokes.columns), "links")
 
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    ends = ("source_shingles", "target_shingles")
-    similar = similarity.is_reached(F.col("common"), *map(F.size, ends))
-    compared = with_column_once(_at_both_ends(pairs, sets), "common", F.size(F.array_intersect(*ends)))
-    return stage(compared.filter(similar).select("source", "target"), "links")
+
+def _relabel(members: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = members.drop("component").join(components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,36 +133,38 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return stage(members.filter(in_reach).drop("smallest"), "contenders")
 
 
-def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The plausible pairs of nodes that share a bucket but not a component.
-
-    One end of each lies outside the bucket's largest component, whose own nodes therefore never meet.
-    """
-    sizes = members.groupBy("bucket", "component").count()
-    layout = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_NODES).alias("rows"),
-        F.ceil(F.sum("count") / TILE_NODES).alias("columns"),
+def _laid_out(members: DataFrame) -> DataFrame:
+    """Add the bucket's `main` component and the number of its `tiles`. Of buckets with the same nodes, one stays."""
+    parts = members.groupBy("bucket", "component").agg(
+        F.sum(_tile_share()).alias("share"), F.bit_xor(F.xxhash64("node")).alias("roll")
     )
-    members = stage(salted_join(members, layout.filter(F.col("rows") > 0), "bucket", "node"), "tiled")
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def side(rows: DataFrame, end: str, row: Column, column: Column) -> DataFrame:
-        own = [F.col(name).alias(f"{end}_{name}") for name in ("node", "component", "n_shingles", "outward", "sketch")]
-        return rows.select("bucket", row.alias("row"), column.alias("column"), *own)
-
-    sources = side(members.filter(F.col("component") != F.col("largest")), "source", one_of("rows"), each_of("columns"))
-    targets = side(members, "target", each_of("rows"), one_of("columns"))
-    at_most = F.least("source_outward", "target_outward")
-    pairs = sources.join(targets, ["bucket", "row", "column"]).filter(
-        (F.col("source_component") != F.col("target_component"))
-        & similarity.is_reached(at_most, F.col("source_n_shingles"), F.col("target_n_shingles"))
-        & similarity.is_plausible("source_sketch", "target_sketch")
+    layout = parts.groupBy("bucket").agg(
+        F.max(F.struct("share", "component"))["component"].alias("main"),
+        F.ceil(F.sum("share")).alias("tiles"),
+        F.count("*").alias("components"),
+        F.bit_xor("roll").alias("roll"),
     )
-    ends = ("source_node", "target_node")
-    return pairs.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target")).distinct()
+    one = F.min(F.struct("bucket", "main", "tiles")).alias("one")
+    layout = stage(layout.filter(F.col("components") > 1).groupBy("roll").agg(one).select("one.*"), "layout")
+    return salted_join(members, layout, "bucket", "node")
+
+
+def _sweep(members: DataFrame, sets: DataFrame, first: int, last: int, similarity: Similarity) -> DataFrame:
+    """Links from the nodes outside each bucket's main component to the nodes in its tiles from `first` to `last`."""
+    is_source, draw = F.col("component") != F.col("main"), F.xxhash64("node")
+    searching = {"searching": (F.sum, F.when(is_source, _tile_share()))}
+    members = with_group_totals(members, "bucket", "node", F.col("searching") > 0, **searching)
+    members, rows = stage(members, "members").join(sets, "node"), F.ceil("searching")
+
+    swept = F.explode(F.sequence(F.lit(first), F.least("tiles", F.lit(last)) - 1))
+    sources = members.filter(is_source).withColumns({"row": F.pmod(draw, rows), "column": swept})
+    targets = members.withColumn("column", F.pmod(draw, "tiles")).filter(F.col("column").between(first, last - 1))
+    targets = targets.withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
+    sides = sources.withColumn("is_source", F.lit(True)).unionByName(targets.withColumn("is_source", F.lit(False)))
+    tiles = sides.groupBy("bucket", "row", "column")
+    return tiles.applyInArrow(lambda tile: spanning_links(tile, similarity), "source long, target long")
+
+
+def _tile_share() -> Column:
+    """How much of one side of a tile a node takes."""
+    return F.greatest(F.lit(1 / TILE_NODES), F.col("n_shingles") / _TILE_SHINGLES)
