@@ -7,7 +7,6 @@ local search then exchanges pieces between underfull bins so that the sum of squ
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
