@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.inverted_index import InvertedIndex
-from tillwise.llm.texts import without_documents
+from tillwise.llm.selection import without_documents
 from tillwise.plans.staging import stage_outcome
 
 

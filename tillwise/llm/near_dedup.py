@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.minhash import SHINGLE_SETS, SKETCHES, Similarity
-from tillwise.llm.texts import documents, map_texts, without_documents
+from tillwise.llm.selection import only_documents, without_documents
+from tillwise.llm.texts import documents, map_texts
 from tillwise.llm.tiles import spanning_links
 from tillwise.plans.frames import with_column_once
 from tillwise.plans.graphs import connected_components
@@ -68,8 +69,9 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
 
     candidates = stage(buckets.select("node").distinct(), "candidates")
     sketches = stage(nodes.join(candidates, "node").select("node", "sketch").distinct(), "candidate-sketches")
-    wanted = texts.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id")
-    sets = stage(map_texts(wanted, similarity.shingle_sets, SHINGLE_SETS), "sets")
+    wanted = only_documents(texts, candidates.toDF("doc_id"))
+    # Whatever the sets are joined to grows with the corpus too, so the plan is the same at every size.
+    sets = stage(map_texts(wanted, similarity.shingle_sets, SHINGLE_SETS), "sets").hint("merge")
 
     followers = buckets.filter(F.col("node") != F.col("pivot"))
     links = _links_to_pivots(followers, sketches, sets, similarity)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import GOLDEN, binary_array, mix, offsets_of, portions, ranges
-from tillwise.plans.staging import stage
 from tillwise.session import apply_defaults
 from tillwise.workers import ship_library
 
@@ -33,12 +32,6 @@ def documents(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text, *more)
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that have a `doc_id` which is not in `unwanted`."""
-    rows = documents(docs, F.struct("*").alias("row")).drop("text")
-    return rows.join(stage(unwanted.select("doc_id"), "unwanted"), "doc_id", "left_anti").select("row.*")
-
-
 def total_bytes(texts: DataFrame) -> int:
     """The size of all texts together."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
