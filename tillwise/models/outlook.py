@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_or_zero
-from tillwise.functions.times import days_before, days_between, moment
+from tillwise.functions.times import days_between, moment
 from tillwise.models.fitting import fit_least_absolute, fit_logistic
 from tillwise.plans.staging import stage
 
