@@ -30,10 +30,10 @@ def rows(spark):
 
 
 def test_only_keys_above_both_limits_are_hot(rows, request):
-    assert hot_keys(rows, "key") == []
+    assert hot_keys(rows, "key") == {}
     request.getfixturevalue("sliced_hot_keys")
     assert sorted(hot_keys(rows, "key")) == [1, 2]
-    assert hot_keys(rows.limit(0), "key") == []
+    assert hot_keys(rows.limit(0), "key") == {}
 
 
 @pytest.mark.usefixtures("sliced_hot_keys")
