@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     # Decimal and window work is costly per byte, so let small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Rows may be whole documents, so bound what a Python worker is handed at once by bytes.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # No receipt is ever too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
