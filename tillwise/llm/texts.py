@@ -121,8 +121,15 @@ def map_chunks(
     texts: DataFrame, work: Callable[[Iterator[Texts]], Iterable[pa.RecordBatch]], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """Run `work` over the chunks of each partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker outlives its task, and Arrow's own allocator would hold on to the memory of its greatest peak.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from work(chunks(batches, size))
+        pa.system_memory_pool().release_unused()
+
     ship_library(texts.sparkSession)
-    return texts.mapInArrow(lambda batches: iter(work(chunks(batches, size))), schema)
+    return texts.mapInArrow(run, schema)
 
 
 def map_texts(texts: DataFrame, work: Callable[[Texts], dict], schema: str, size: int = CHUNK_BYTES) -> DataFrame:

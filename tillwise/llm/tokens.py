@@ -18,7 +18,7 @@ from tillwise.llm.texts import Texts, documents, map_texts, matching_bytes
 
 # Large chunks repeat more of their words.
 _CHUNK_BYTES = 1 << 22
-_REMEMBERED_BYTES = 1 << 23
+_REMEMBERED_BYTES = 1 << 22
 _WORDS_PER_CALL = 256
 # Bytes that cannot begin a white-space character in UTF-8.
 _SOLID = r"[^\x00-\x20\xC2\xE1-\xE3]"
