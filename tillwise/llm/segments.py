@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import changes, merge_spans, mix, offsets_of, ranges, runs
+from tillwise.llm.selection import split_by_ids
 from tillwise.llm.texts import CHUNK_BYTES, Texts, map_chunks
 
 RECORD = np.dtype(
@@ -112,9 +113,14 @@ def match_segments(
 
 
 def with_segments(texts: DataFrame, segments: DataFrame, how: str) -> DataFrame:
-    """Attach each document's segments to it as a list, which the length of its text bounds."""
+    """Attach each document's segments to it as a list, which the length of its text bounds.
+
+    `how` is "inner" or "left". Texts that have no segment are not shuffled.
+    """
     lists = segments.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("segments"))
-    return texts.join(lists, "doc_id", how)
+    hits, misses = split_by_ids(texts, segments)
+    joined = hits.join(lists.hint("merge"), "doc_id", how)
+    return joined.unionByName(misses, allowMissingColumns=True) if how == "left" else joined
 
 
 def cut_out(chunk: Texts, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:

@@ -18,17 +18,17 @@ BITMAP_WORDS = 1 << 22
 
 def only_documents(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of (doc_id, text) whose id is among those of `wanted`."""
-    hits, _ = _split(texts, wanted)
+    hits, _ = split_by_ids(texts, wanted)
     return hits.join(wanted.hint("merge"), "doc_id", "left_semi")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, that have a `doc_id` which is not among those of `unwanted`."""
-    hits, misses = _split(documents(docs, F.struct("*").alias("row")).drop("text"), unwanted)
+    hits, misses = split_by_ids(documents(docs, F.struct("*").alias("row")).drop("text"), unwanted)
     return misses.unionByName(hits.join(unwanted.hint("merge"), "doc_id", "left_anti")).select("row.*")
 
 
-def _split(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose `doc_id` may be one of `ids`, and those whose id certainly is not."""
     word, bit = F.pmod(F.shiftright("doc_id", 6), F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(doc_id & 63))")
     bitmap = stage(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "id-bitmap")
