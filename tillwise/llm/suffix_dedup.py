@@ -11,6 +11,7 @@ fingerprints instead, which leaves nothing to sort.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -33,14 +34,14 @@ from tillwise.llm.arrays import (
 )
 from tillwise.llm.segments import Segments, cut_out, cut_segments, match_segments, span_lists, with_segments
 from tillwise.llm.suffix_array import suffix_arrays
-from tillwise.llm.texts import Texts, chunks, documents, eight_bytes, map_texts, total_bytes
+from tillwise.llm.texts import Texts, chunks, documents, eight_bytes, map_chunks, map_texts, total_bytes
 from tillwise.plans.skew import with_group_totals
 from tillwise.plans.staging import stage, stage_outcome
 
 SHARD_BYTES = 2048
 
-# Shards are sorted together in batches of about this size.
-_BATCH_BYTES = 1 << 20
+# Shards are sorted together in batches of about this size, as about this many texts.
+_BATCH_BYTES, _LOCKSTEP_TEXTS = 1 << 20, 1 << 10
 # Hashing keeps several 64-bit numbers per byte, so it takes smaller chunks than work on words.
 _HASHED_BYTES = 1 << 15
 
@@ -72,21 +73,38 @@ def _repeated_strings(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     excerpts = with_group_totals(stage(excerpts, "excerpts"), "anchor", "doc_id", shard=(F.sum, size))
     excerpts = stage(excerpts, "shards")
     fits = F.col("shard") <= shard_bytes
-    fitting, crowded = excerpts.agg(F.sum(F.when(fits, size)), F.sum(F.when(~fits, size - width + 1))).first()
+    crowded = excerpts.filter(~fits).agg(F.sum(size - width + 1)).first()[0] or 0
 
-    batch = F.pmod("anchor", F.lit((fitting or 0) // _BATCH_BYTES + 1))
-    batches = excerpts.filter(fits).withColumn("batch", batch).groupBy("batch")
-    searched = batches.applyInArrow(lambda table: _search(table, width), found.schema)
-    split = match_segments(excerpts.filter(~fits), partial(_cut_singly, width=width), crowded or 0, _HASHED_BYTES)
+    def search(some: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        return (_search(shards, width) for shards in _whole_shards(some))
+
+    in_shards = excerpts.filter(fits).repartition("anchor").sortWithinPartitions("anchor")
+    searched = map_chunks(in_shards, search, found.schema.simpleString(), _BATCH_BYTES)
+    split = match_segments(excerpts.filter(~fits), partial(_cut_singly, width=width), crowded, _HASHED_BYTES)
     return found.unionByName(searched).unionByName(split).filter(is_copy)
 
 
-def _search(excerpts: pa.Table, width: int) -> pa.Table:
+def _whole_shards(excerpts: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+    """Chunks that are sorted by anchor, cut anew so that no anchor's excerpts lie in two of them."""
+    held = None
+    for chunk in excerpts:
+        rows = chunk.rows
+        if held is not None:
+            finished = np.searchsorted(held["anchor"].to_numpy(), chunk["anchor"][0])
+            if finished:
+                yield held[:finished]
+            rows = pa.concat_batches([held[finished:], rows])
+        held = rows
+    if held is not None:
+        yield held
+
+
+def _search(excerpts: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """The strings in the excerpts whose neighbours in the suffix array include an equal one of an earlier document."""
-    (chunk,) = chunks(excerpts.sort_by("anchor").combine_chunks().to_batches(), excerpts.nbytes)
+    (chunk,) = chunks([excerpts], excerpts.nbytes)
     by_anchor = np.append(chunk.offsets[:-1][changes(chunk["anchor"])], len(chunk.data))
-    # Lockstep sorting is fastest on texts of equal length, so small shards are joined.
-    joined = by_anchor[[0, *(last for _, last in portions(by_anchor, SHARD_BYTES))]]
+    # Lockstep sorting is fastest on many texts of equal length, so small shards are joined.
+    joined = by_anchor[[0, *(last for _, last in portions(by_anchor, len(chunk.data) // _LOCKSTEP_TEXTS))]]
     suffixes = suffix_arrays(np.frombuffer(chunk.data, np.uint8), joined)
 
     row = owners(chunk.offsets)[suffixes]
@@ -100,7 +118,7 @@ def _search(excerpts: pa.Table, width: int) -> pa.Table:
     positions = (suffixes - chunk.offsets[row] + chunk["start"][row])[repeated]
     doc_ids, starts, ends = merge_spans(doc_ids[repeated], positions, positions + 1)
     found = {"doc_id": doc_ids, "start": starts.astype(np.int32), "windows": (ends - starts).astype(np.int32)}
-    return pa.table(found | {"anchor": pa.nulls(len(starts), pa.int64())})
+    return pa.record_batch(found | {"anchor": pa.nulls(len(starts), pa.int64())})
 
 
 def _minimiser_bytes(width: int) -> int:
