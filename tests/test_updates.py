@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import awkward_tables
@@ -9,6 +11,7 @@ from tillwise.jobs.imports import import_all
 from tillwise.jobs.marts import materialize_marts
 from tillwise.jobs.nightly import nightly_offer_update
 from tillwise.marts import MART_COLUMNS
+from tillwise.plans.staging import shared_folder
 from tillwise.schema import SCHEMAS
 from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Warehouse
@@ -39,6 +42,14 @@ def test_an_upsert_is_all_or_nothing_and_repeatable(spark, awkward_dir, output_d
     assert_rows(warehouse.read(f"{table}_quarantine").filter("outcome = 'malformed'").select("line_id"), malformed)
 
 
+def test_an_upsert_leaves_only_its_changes_in_the_shared_folder(spark, awkward_dir, output_dir):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("*/*"))
+    merged = updates.upsert_price_list(spark, awkward_dir, output_dir)
+    assert [path.name.partition("-")[0] for path in set(shared.glob("*/*")) - earlier] == ["changes"]
+    Database(awkward_dir).assert_defines("upsert_price_list", merged)
+
+
 def test_a_feed_that_is_merged_again_after_a_stop_applies_once(spark, awkward_dir, output_dir, stop_at_commit):
     database, warehouse = Database(awkward_dir), Warehouse(spark, output_dir)
     stop_at_commit(2, after=True)

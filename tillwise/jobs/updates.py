@@ -15,7 +15,7 @@ from tillwise.operators.groups import GROUP_COLUMNS
 from tillwise.operators.records import checked_records, set_aside
 from tillwise.operators.segments import CUSTOMER_COLUMNS
 from tillwise.operators.upserts import latest_changes, merged_customers, merged_prices
-from tillwise.plans.staging import stage
+from tillwise.plans.staging import stage, stage_outcome
 from tillwise.refresh import merge_feeds, refresh_customers, refresh_groups
 from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, STORE_SKU, TRADE_POINTS, TableSpec
 from tillwise.sources.tables import open_tables
@@ -80,9 +80,13 @@ def _upsert(
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.seed({spec.name: tables[spec.name]})
     before = warehouse.read(spec.name)
-    records = stage(checked_records(tables.import_lines, spec, tables), "records")
-    changes = stage(latest_changes(records, spec, key), "changes")
-    warehouse.commit(
-        Merge(spec.name, changes, changes.select(*key)), Replace(f"{spec.name}_quarantine", set_aside(records))
-    )
-    return before, changes
+
+    def merge() -> DataFrame:
+        records = stage(checked_records(tables.import_lines, spec, tables), "records")
+        changes = stage(latest_changes(records, spec, key), "changes")
+        warehouse.commit(
+            Merge(spec.name, changes, changes.select(*key)), Replace(f"{spec.name}_quarantine", set_aside(records))
+        )
+        return changes
+
+    return before, stage_outcome(spark, "changes", merge)
