@@ -37,6 +37,20 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch):
     assert_rows(near_duplicate_groups(as_frame(spark, docs), Similarity(0.85)), expected)
 
 
+@pytest.mark.parametrize("ending", ["", " more"], ids=["same text", "longer text"])
+def test_no_link_is_lost_in_two_crowds_whose_ids_all_come_twice(spark, ending):
+    rng, texts = random.Random(3), []
+    for base in (prose(rng, 300), prose(rng, 300)):
+        texts += [edited(rng, base, edits) for edits in [8] * 20 + [5] * 30 + [3] * 20]
+    docs = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    both = docs + [(doc_id, text + ending) for doc_id, text in docs]
+    rows = near_duplicate_groups(as_frame(spark, both), Similarity(0.85)).collect()
+    group = {row.doc_id: row.component_id for row in rows}
+    assert [row for row in brute_force.near_duplicate_groups(docs, 85) if group[row[0]] != group[row[2]]] == []
+    if not ending:
+        assert_rows(rows, brute_force.near_duplicate_groups(both, 85))
+
+
 def test_a_similarity_right_at_the_threshold_links_and_other_columns_stay(spark):
     other = numbered(104).replace("w", "v")
     docs = as_frame(spark, [(1, numbered(104)), (2, numbered(84)), (3, other), (4, other.partition(" v83")[0])])

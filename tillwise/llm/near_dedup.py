@@ -137,8 +137,10 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 def _laid_out(members: DataFrame) -> DataFrame:
     """Add the bucket's `main` component and the number of its `tiles`. Of buckets with the same nodes, one stays."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum(_tile_share()).alias("share"), F.bit_xor(F.xxhash64("node")).alias("roll")
+    # A repeated `doc_id` gives a node several rows, which would cancel each other in the XOR.
+    nodes = members.groupBy("bucket", "component", "node").agg(F.sum(_tile_share()).alias("share"))
+    parts = nodes.groupBy("bucket", "component").agg(
+        F.sum("share").alias("share"), F.bit_xor(F.xxhash64("node")).alias("roll")
     )
     layout = parts.groupBy("bucket").agg(
         F.max(F.struct("share", "component"))["component"].alias("main"),
