@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import as_frame, awkward_corpus, prose, sample_rows
-from tillwise.llm import jobs, segments, substring_dedup
+from tillwise.llm import jobs, segments, substring_dedup, suffix_dedup
 from tillwise.llm.arrays import mix, offsets_of
 from tillwise.llm.substring_dedup import remove_repeated_words, window_anchors
 from tillwise.llm.suffix_array import suffix_arrays
@@ -55,6 +55,35 @@ def test_bytes_are_removed_as_by_brute_force(spark, length, shard_bytes):
     assert_rows(got, expected_bytes(CORPUS, length))
 
 
+def around_one_passage(count):
+    rng = random.Random(5)
+    passage = prose(rng, 30)
+    return [(doc_id, " ".join(prose(rng, 8) + passage + prose(rng, 8))) for doc_id in range(count)]
+
+
+def test_suffix_arrays_decide_the_variants_of_a_crowded_minimiser_too(spark, monkeypatch):
+    """If the arrays report nothing, small shards must not remove more than shards that hold every minimiser whole."""
+    search = suffix_dedup._search
+    monkeypatch.setattr(suffix_dedup, "_search", lambda excerpts, width: search(excerpts, width)[:0])
+    docs = as_frame(spark, around_one_passage(60))
+    split, whole = (sorted(remove_repeated_bytes(docs, 50, size).collect()) for size in (150, 1 << 20))
+    assert [row.spans for row in split] == [row.spans for row in whole]
+
+
+def test_shards_stay_small_however_many_documents_share_a_string(spark, monkeypatch):
+    search = suffix_dedup._search
+
+    def search_small_shards(excerpts, width):
+        assert excerpts.to_pandas().groupby("anchor").text.sum().map(len).max() <= 3 * 1_024
+        return search(excerpts, width)
+
+    monkeypatch.setattr(suffix_dedup, "_search", search_small_shards)
+    docs = around_one_passage(400) + [(400, "=" * 4_000), (401, "=" * 5_000)]
+    rows = remove_repeated_bytes(as_frame(spark, docs), 50, 1_024).collect()
+    got = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    assert_rows(got, expected_bytes(docs, 50))
+
+
 def test_small_blocks_and_several_hops_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(segments, "BLOCK_RECORDS", 400)
     monkeypatch.setattr(segments, "FAN_OUT_BITS", 2)

@@ -5,8 +5,8 @@ first bytes: equal strings have the same minimiser and meet in one shard. Text w
 has is left out of the shards, and a segment that recurs unchanged enters just once, for its earliest document.
 Each shard gets a suffix array by linear grouping, in which equal strings are neighbours.
 
-A minimiser with more text than a shard holds, such as one inside boilerplate, is split by the strings'
-fingerprints instead, which leaves nothing to sort.
+A minimiser with more text than a shard holds, such as one inside boilerplate, is dealt into sub-shards by the
+strings' fingerprints. These get suffix arrays like any other shard.
 """
 
 from __future__ import annotations
@@ -67,21 +67,59 @@ def _repeated_strings(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     found = stage(match_segments(texts, partial(_cut, width=width), expected, _HASHED_BYTES), "byte-segments")
     is_copy = F.col("anchor").isNull()
 
-    holders = with_segments(texts, found.filter(~is_copy), "inner")
-    excerpts = map_texts(holders, partial(_excerpts, width=width), "doc_id long, start long, anchor long, text binary")
-    size = F.octet_length("text")
-    excerpts = with_group_totals(stage(excerpts, "excerpts"), "anchor", "doc_id", shard=(F.sum, size))
-    excerpts = stage(excerpts, "shards")
+    excerpts = _staged_excerpts(texts, found.filter(~is_copy), width)
+    excerpts = stage(with_group_totals(excerpts, "anchor", "doc_id", shard=(F.sum, F.octet_length("text"))), "shards")
     fits = F.col("shard") <= shard_bytes
-    crowded = excerpts.filter(~fits).agg(F.sum(size - width + 1)).first()[0] or 0
+    split = _sub_shards(texts, excerpts.filter(~fits), width, shard_bytes)
+    shards = excerpts.filter(fits).drop("shard").unionByName(split)
 
     def search(some: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
         return (_search(shards, width) for shards in _whole_shards(some))
 
-    in_shards = excerpts.filter(fits).repartition("anchor").sortWithinPartitions("anchor")
+    in_shards = shards.repartition("anchor").sortWithinPartitions("anchor")
     searched = map_chunks(in_shards, search, found.schema.simpleString(), _BATCH_BYTES)
-    split = match_segments(excerpts.filter(~fits), partial(_cut_singly, width=width), crowded, _HASHED_BYTES)
-    return found.unionByName(searched).unionByName(split).filter(is_copy)
+    return found.filter(is_copy).unionByName(searched)
+
+
+def _staged_excerpts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
+    holders = with_segments(texts, segments, "inner")
+    excerpts = map_texts(holders, partial(_excerpts, width=width), "doc_id long, start long, anchor long, text binary")
+    return stage(excerpts, "excerpts")
+
+
+def _sub_shards(texts: DataFrame, crowded: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """The crowded excerpts' strings whose fingerprint another document has, under anchors of about a shard at most.
+
+    A stretch that alone overfills a shard is spread over several, and its first occurrence joins each of them.
+    """
+    windows = crowded.agg(F.sum(F.octet_length("text") - width + 1)).first()[0] or 0
+    shared = stage(match_segments(crowded, partial(_cut_singly, width=width), windows, _HASHED_BYTES), "strings")
+    place = F.struct("doc_id", "start")
+    excerpts = _staged_excerpts(texts, _stretches(shared, width), width)
+    totals = {"shard": (F.sum, F.octet_length("text")), "first": (F.min, place)}
+    excerpts = with_group_totals(excerpts, "anchor", "doc_id", **totals)
+
+    parts = F.ceil(F.col("shard") / shard_bytes)
+    every, own = F.sequence(F.lit(0), parts - 1), F.array(F.pmod(F.xxhash64("doc_id", "start"), parts))
+    dealt = excerpts.withColumn("part", F.explode(F.when(place == F.col("first"), every).otherwise(own)))
+    return dealt.select("doc_id", "start", F.xxhash64("anchor", "part").alias("anchor"), "text")
+
+
+def _stretches(strings: DataFrame, width: int) -> DataFrame:
+    """Segments of up to `width` strings whose first occurrences lie side by side too, and those occurrences.
+
+    A stretch shares its anchor with its first occurrence. Dealt singly, a byte would be sorted `width` times over.
+    """
+    traced = with_group_totals(strings, "anchor", "doc_id", first=(F.min, F.struct("doc_id", "start")))
+    source, at = F.col("first.doc_id"), F.col("first.start")
+    later = traced.filter(F.col("doc_id") > source)
+    joined = later.groupBy("doc_id", source.alias("source"), F.col("start") - at, F.floor(at / width)).agg(
+        F.min("start").alias("start"), F.min(at).alias("at"), (F.max(at) - F.min(at) + 1).alias("windows")
+    )
+    anchor = F.xxhash64("source", "at", "windows").alias("anchor")
+    joined = stage(joined.select("doc_id", "start", "source", "at", "windows", anchor), "stretches")
+    firsts = joined.select("source", "at", "windows", "anchor").distinct()
+    return joined.select(strings.columns).union(firsts)
 
 
 def _whole_shards(excerpts: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +195,13 @@ def _excerpts(chunk: Texts, width: int) -> dict:
 
 
 def _cut_singly(excerpts: Texts, width: int) -> np.ndarray:
+    """A record for each string. Those of two documents always differ, so a shared string is a variant, not a copy."""
     windows = np.diff(excerpts.offsets) - width + 1
     fingerprints = _string_hashes(mix(eight_bytes(excerpts.data) + GOLDEN), width)
     segments = Segments(np.arange(len(excerpts)), excerpts["start"], windows, excerpts["anchor"])
-    return segments.single_windows(excerpts["doc_id"], fingerprints[ranges(excerpts.offsets[:-1], windows)])
+    records = segments.single_windows(excerpts["doc_id"], fingerprints[ranges(excerpts.offsets[:-1], windows)])
+    records["fingerprint"] = records["doc_id"]
+    return records
 
 
 def _remove(chunk: Texts, width: int) -> dict:
