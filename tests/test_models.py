@@ -234,6 +234,16 @@ def test_lookalikes_reach_their_target_among_few_and_among_many(spark, customers
     assert found.agg(F.sum("similarity")).first()[0] >= 0.975 * np.sort(units[:500] @ units.T)[:, -6:-1].sum()
 
 
+def test_lookalikes_are_the_true_neighbours_even_if_everyone_is_nearly_as_similar(spark):
+    matrix = np.random.default_rng(3).multinomial(600, np.full(12, 1 / 12), 400)
+    who, group = matrix.nonzero()
+    periods = pa.table({"customer_id": who, "group_id": group, "group_purchase": matrix[who, group]})
+    rows = nearest_customers(spark.createDataFrame(periods), 5, block_size=64).collect()
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    fifth_best = np.sort(units @ units.T)[:, -6]
+    assert sum(row.similarity >= fifth_best[row.customer_id] - 1e-12 for row in rows) >= 0.9 * 5 * len(matrix)
+
+
 def test_lookalikes_from_small_blocks_come_close_to_the_true_best(spark, data_dir):
     matrix = purchase_matrix(data_dir)
     units = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)

@@ -74,7 +74,7 @@ def similar_customers(
 ) -> DataFrame:
     """Find each customer's `count` closest lookalikes by the groups they buy, to widen a campaign's audience.
 
-    The search goes on until the similarities found reach `target` times those of the true best.
+    The search goes on until it finds nine in ten of the true best, and `target` times their summed similarity.
     """
     return nearest_customers(open_marts(spark, data_dir, marts_dir).periods, count, target)
 

@@ -5,7 +5,8 @@ weighted a little differently, and compares them within fixed-size blocks of tha
 linearly with the customers, even if a third of them buy exactly alike, and every similarity is exact.
 
 How many passes are needed depends on the customers, so it is measured: a random panel is compared with
-everyone, and passes are added until the search comes close enough to the panel's true best.
+everyone, and passes are added until the search has found enough of the panel's true neighbours and comes
+close enough to their similarity.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ from tillwise.workers import ship_library
 
 # The share of the true best neighbours' summed similarity that the search must reach.
 TARGET = 0.98
+# The share of the true best neighbours that it must find. A customer who ties with the last of them counts as one.
+RECALL = 0.9
 BLOCK_SIZE = 512
 
 _PANEL_SIZE = 500
 _PASSES_AT_ONCE = 4
 _MAX_PASSES = 256
+# Equal cosines of different vectors may differ by this much after rounding.
+_TIE = 1e-12
 
 _VECTOR = ["customer_id", "purchases.group_id", "purchases.group_purchase"]
 _MATCHES = "customer_id bigint, neighbour_id bigint, similarity double"
@@ -40,23 +45,26 @@ def nearest_customers(
 ) -> DataFrame:
     """Up to `count` close neighbours of every customer, numbered by falling similarity.
 
-    A warning tells if `target` is still out of reach after a few hundred passes.
+    A warning tells if `target` or `RECALL` is still out of reach after a few hundred passes.
     """
     ship_library(periods.sparkSession)
     purchases = F.sort_array(F.collect_list(F.struct("group_id", "group_purchase")))
     vectors = stage(periods.groupBy("customer_id").agg(purchases.alias("purchases")), "vectors")
     panel = stage(vectors.orderBy(F.xxhash64("customer_id")).limit(_PANEL_SIZE), "panel")
-    needed = target * _total_similarity(_true_best(panel, vectors, count))
+    true_best = stage(_true_best(panel, vectors, count), "true-best")
+    needed = target * _total_similarity(true_best)
 
     best = None
     for first_pass in range(0, _MAX_PASSES, _PASSES_AT_ONCE):
         found = _best_in_blocks(_blocks(vectors, first_pass, block_size), count)
         so_far = found if best is None else found.unionByName(best.drop("neighbour_rank"))
         best = stage(_ranked(so_far, count), "nearest")
-        if _total_similarity(best.join(panel, "customer_id", "left_semi")) >= needed:
+        recall = _recall(best, true_best)
+        if recall >= RECALL and _total_similarity(best.join(panel, "customer_id", "left_semi")) >= needed:
             break
     else:
-        warnings.warn(f"lookalikes stay below {target} of the best after {_MAX_PASSES} passes", stacklevel=2)
+        missed = f"lookalikes stay below {target} of the best or a recall of {RECALL}"
+        warnings.warn(f"{missed} after {_MAX_PASSES} passes; the recall is {recall:.3f}", stacklevel=2)
     return best.select("customer_id", "neighbour_rank", "neighbour_id", "similarity")
 
 
@@ -69,6 +77,14 @@ def _total_similarity(matches: DataFrame) -> float:
     return round(matches.agg(F.sum("similarity")).first()[0] or 0.0, 9)
 
 
+def _recall(matches: DataFrame, true_best: DataFrame) -> float:
+    """The share of the true neighbours' places that a match fills which is as similar as the last of them."""
+    bars = true_best.groupBy("customer_id").agg(F.min("similarity").alias("bar"))
+    hits = matches.join(bars, "customer_id").filter(F.col("similarity") >= F.col("bar") - _TIE)
+    places = true_best.count()
+    return hits.count() / places if places else 1.0
+
+
 def _blocks(vectors: DataFrame, first_pass: int, block_size: int) -> DataFrame:
     """The vectors with their `block` in each of the next few passes."""
     customers = max(vectors.count(), 1)
