@@ -6,6 +6,7 @@ from tillwise.llm import jobs
 REPORTS = (
     jobs.url_filter,
     jobs.language_id,
+    jobs.quality_rules,
     jobs.quality_scores,
     jobs.license_scan,
     jobs.exact_dedup,
@@ -13,6 +14,9 @@ REPORTS = (
     jobs.substring_dedup,
     jobs.suffix_array_dedup,
     jobs.decontamination,
+    jobs.source_divergence_audit,
+    jobs.tokenizer_alignment,
+    jobs.token_translations,
     jobs.best_fit_packing,
 )
 

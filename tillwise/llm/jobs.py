@@ -1,6 +1,6 @@
 """Each operator applied to the whole corpus in a data folder, reporting one short row per document, piece or page.
 
-The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality), `benchmark` (item_id, text) and
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark` (item_id, text) and
 `pages` (page_id, url), each as `<name>.parquet`. The reports carry counts and digests instead of texts, so that
 two runs can be compared; the operators themselves return the texts, spans and token ids.
 """
@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.alignment import align_tokenizers
 from tillwise.llm.decontamination import benchmark_overlap
+from tillwise.llm.divergence import source_divergence
 from tillwise.llm.exact_dedup import copy_groups
 from tillwise.llm.language import identify_languages, train_language_model
 from tillwise.llm.licenses import BASE_PHRASES, NOTICES, scan_licenses
@@ -21,9 +24,11 @@ from tillwise.llm.minhash import Similarity
 from tillwise.llm.near_dedup import near_duplicate_groups
 from tillwise.llm.packing import pack_pieces
 from tillwise.llm.quality import MAX_TRAINING_ROWS, score_quality, train_quality_model
+from tillwise.llm.quality_rules import MAX_EXAMPLES, judge_quality, learn_quality_rules
 from tillwise.llm.substring_dedup import remove_repeated_words
 from tillwise.llm.suffix_dedup import remove_repeated_bytes
 from tillwise.llm.texts import SPACES
+from tillwise.llm.token_groups import Vocabularies, read_vocabularies
 from tillwise.llm.tokens import token_pieces
 from tillwise.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 
@@ -40,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """A plain statement of what a report returns, in DuckDB's dialect, by the name of its file in `sql/`."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the rest joined by single spaces."""
     cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), window)
@@ -134,6 +144,52 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, byte_bpe_file: str | None = None, piece_model_file: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers group in each document, and how usual its links are in the whole corpus.
+
+    The files default to `byte_bpe_50k.json` and `piece_bpe_32k.model` in the folder that TOKENIZER_DIR names.
+    """
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    docs, vocabularies = read_table(spark, data_dir, "documents"), _vocabularies(byte_bpe_file, piece_model_file)
+    aligned = align_tokenizers(docs, vocabularies, keep_of_groups=digest).documents
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def token_translations(
+    spark: SparkSession, data_dir: str, byte_bpe_file: str | None = None, piece_model_file: str | None = None
+) -> DataFrame:
+    """In how many documents each id of one tokenizer is linked with each id of the other, and its best partners."""
+    docs, vocabularies = read_table(spark, data_dir, "documents"), _vocabularies(byte_bpe_file, piece_model_file)
+    return align_tokenizers(docs, vocabularies, keep_of_groups=F.length).pairs
+
+
+def source_divergence_audit(
+    spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its most typical terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"), min_documents, top_terms)
+
+
+def quality_rules(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Whether each document passes the fixed quality rules and those learned from at most `max_examples` labels."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"), max_examples)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def _vocabularies(byte_bpe_file: str | None, piece_model_file: str | None) -> Vocabularies:
+    return read_vocabularies(
+        byte_bpe_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+        piece_model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
