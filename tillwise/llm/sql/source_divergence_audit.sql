@@ -14,7 +14,8 @@ WITH texts AS (
     SELECT lang, source, term, coalesce(own_count, 0)::HUGEINT AS own_count, lang_count::HUGEINT AS lang_count
     FROM sources
     JOIN kept USING (lang)
-    LEFT JOIN (SELECT lang, source, term, count(*) AS own_count FROM occurrences GROUP BY ALL) USING (lang, source, term)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS own_count FROM occurrences GROUP BY ALL)
+        USING (lang, source, term)
 ), shares AS (
     SELECT lang, source, term, own_count,
            1 + 1000000000 * (own_count + 2) // sum(own_count + 2) OVER (PARTITION BY lang, source) AS p,
