@@ -1,8 +1,10 @@
 """The delimited format. All broken and oddly spelled text here is made up for the tests."""
 
+import csv
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tillwise.functions.text_rules import keeps_rule
 from tillwise.jobs.exports import export_all, export_delimited
 from tillwise.schema import CARD_TRANSACTIONS, CARDS, PRODUCT_MATRIX, SCHEMAS, SKU_GROUP, table_specs
 from tillwise.sources.deliveries import parse_lines, table_records
-from tillwise.sources.files import DELIMITERS, MAX_RECORD_LINES, read_table, text_lines
+from tillwise.sources.files import DELIMITERS, read_table, text_lines
 
 REASONS = [
     ("cards", ",", "1,2", None),
@@ -153,7 +155,6 @@ def test_an_export_leaves_other_peoples_files_alone(spark, chain, output_dir):
     assert theirs.read_text() == "precious"
 
 
-@pytest.mark.usefixtures("sliced_hot_keys")
 def test_records_with_line_breaks_survive_the_splitting_of_a_windows_file(spark, tmp_path):
     rows = [(number, ["plain", 'a\n\n"b"\r\nc', "\n"][number % 3]) for number in range(300)]
     path = tmp_path / "groups.csv"
@@ -168,10 +169,55 @@ def test_a_quote_that_is_never_closed_does_not_swallow_the_file(spark, tmp_path)
     assert_rows(text_lines(spark, str(path), multiline=True).select("line_text"), [('1,"a\nb"',), ('2,"c',), ("3,d",)])
 
 
-def test_two_quotes_far_apart_do_not_make_one_huge_record(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_a_record_beyond_a_given_limit_is_not_gathered(spark, tmp_path, split_bytes):
     path = tmp_path / "groups.csv"
-    path.write_text("\n".join(['1,"a', *["2,b"] * MAX_RECORD_LINES, '3,c"']))
-    assert text_lines(spark, str(path), multiline=True).count() == MAX_RECORD_LINES + 2
+    path.write_text("\n".join(['0,"a', 'b"', '1,"a', *["2,b"] * 1_000, '3,c"', "4,d"]))
+    small = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    with settings(spark, small):
+        for limit in (100, 4_000):
+            records = text_lines(spark, str(path), multiline=True, max_record_bytes=limit)
+            assert_rows(records.select("line_text"), [('0,"a\nb"',), (None,), ("4,d",)])
+
+
+def test_a_label_of_five_thousand_lines_survives_export_and_import(spark, chain, output_dir):
+    rows = [(1, "Tea"), (2, "\n".join(f'line "{number}' for number in range(5_000))), (3, "Bread")]
+    data_dir = chain(sku_group=rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        measured = export_all(spark, data_dir, output_dir, tables=["sku_group"])
+        assert_rows(measured, [("sku_group", kind, 3, 0, sum(len(name) for _, name in rows)) for kind in DELIMITERS])
+        assert_rows(read_table(spark, f"{output_dir}/sku_group.csv", SKU_GROUP, ","), rows)
+    assert export_delimited(spark, data_dir, table="sku_group").count() == 3
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(41, 1_000), (500, 3)])
+def test_records_equal_those_of_a_plain_reader_wherever_files_are_cut(spark, tmp_path, split_bytes, batch_rows):
+    random, expected = Random(split_bytes), []
+    for name in "abc":
+        rows = [(n, "".join(random.choices('\n\n\n"",xя', k=random.choice([1, 2, 9, 70])))) for n in range(25)]
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows(rows)
+        expected += rows
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.maxPartitionNum": "4",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+    }
+    with settings(spark, cuts):
+        table = read_table(spark, str(tmp_path), SKU_GROUP, ",")
+        assert_rows(table, expected)
+    # The cuts that the quotes were counted by hold for later reads too.
+    assert_rows(table.select("*"), expected)
+
+
+def test_a_quoted_line_break_within_a_split_costs_no_shuffle(spark, tmp_path, capsys, written_plans):
+    path = tmp_path / "groups.csv"
+    path.write_text('0,"two\nlines"\n' + "1,plain\n" * 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_table(spark, str(path), SKU_GROUP, ",")
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out and not written_plans
+    assert table.count() == 1_001
 
 
 def test_a_malformed_line_fails_a_strict_read(spark, tmp_path):

@@ -29,6 +29,20 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes: that of the files for a scan, and a generous guess for a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A scan of files that gives the same rows to the same tasks however often it is read.
+
+    Spark otherwise cuts files anew for every query, by the number of cores that it has at that moment.
+    """
+    session, rows = scan.sparkSession, scan._jdf
+    return DataFrame(session._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), session)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     return reduce(lambda left, right: left | right, conditions, F.lit(False))
