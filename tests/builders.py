@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.schema import SCHEMAS
+from tillwise.sources.tables import open_tables
 
 
 def arrow_table(schema: T.StructType, rows: Sequence[Sequence]) -> pa.Table:
@@ -53,6 +54,12 @@ def add_rows(data_dir: str | Path, name: str, rows: Sequence[Sequence]) -> None:
     hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def plain_copy(spark: SparkSession, chain: Callable[..., str], data_dir: str) -> str:
+    """A new data folder with the tables as they now stand, for DuckDB to read."""
+    tables = open_tables(spark, data_dir)
+    return chain(**{name: tables[name].collect() for name in SCHEMAS if tables.version(name)})
+
+
 def read_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()]
 
@@ -77,3 +84,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files that a plain reader finds below a folder, by their paths from there."""
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {str(path) for path in paths if not any(part.startswith(("_", ".")) for part in path.parts)}
+
+
+def folders_of(files: set[str]) -> set[str]:
+    return {str(Path(file).parent) for file in files}

@@ -45,6 +45,15 @@ class Database:
         assert_rows(result, cursor.fetchall())
 
 
+def after_the_feeds(data_dir: str) -> Database:
+    """The tables with the till feeds applied, as of their latest message."""
+    return Database(data_dir).exchange(
+        card_transactions=definition("merged_transactions"),
+        checks=definition("merged_checks"),
+        date_formation_analysis="SELECT max(received_at) AS analysis_formation FROM transaction_feed",
+    )
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both sides hold the same rows equally often."""
     left, right = _sorted_rows(actual), _sorted_rows(expected)

@@ -24,10 +24,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.driver.memory": "3g",
             # A zone with daylight saving, to show that shop time never passes through it.
             "spark.sql.session.timeZone": "America/New_York",
             # The rest cuts the fixed cost of the many tiny queries.
             "spark.sql.shuffle.partitions": "4",
+            "spark.tillwise.shards": "2",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "3000",
@@ -76,6 +78,13 @@ def sliced_hot_keys(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def pruned_lookups(spark: SparkSession) -> Iterator[None]:
+    """Looks keys up in even a tiny table as in a large one: through a filter at the scan."""
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}):
+        yield
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Arms a one-off failure of the n-th commit from now: just before it is published, or just after."""

@@ -1,16 +1,20 @@
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.builders import frame
+from tests.builders import data_files, folders_of, frame
 from tests.compare import assert_rows
+from tillwise.filesystem import Folder
 from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import shared_folder, stage, staging_scope
-from tillwise.sources import warehouse as warehouse_module
+from tillwise.sources.layouts import Layout
 from tillwise.sources.warehouse import Append, Merge, Replace, Warehouse
 
+BY_TENS = Layout("tens", "key DIV 10")
+
 
 @pytest.fixture
 def warehouse(spark, output_dir):
@@ -30,12 +34,11 @@ def test_changes_apply_in_order(warehouse, rows):
     assert_rows(warehouse.read("t"), [(1, "e"), (2, "f"), (3, "d")])
 
 
-def test_a_reader_keeps_its_snapshot(warehouse, rows):
-    old = warehouse.replace("t", rows((1, "old")))
-    new = warehouse.replace("t", rows((1, "new")))
-    assert_rows(old, [(1, "old")])
-    assert_rows(new, [(1, "new")])
-    assert warehouse.live_folders() == [warehouse.location("t")]
+def test_a_plain_read_gives_the_current_rows_and_the_replaced_ones_are_kept(spark, output_dir, warehouse, rows):
+    warehouse.replace("t", rows((1, "old")))
+    assert_rows(warehouse.replace("t", rows((1, "new"))), [(1, "new")])
+    assert_rows(spark.read.parquet(f"{output_dir}/t"), [(1, "new")])
+    assert_rows(spark.read.parquet(f"{output_dir}/_replaced/t/*"), [(1, "old")])
 
 
 def test_a_failed_commit_publishes_none_of_its_changes(warehouse, rows):
@@ -48,19 +51,57 @@ def test_a_failed_commit_publishes_none_of_its_changes(warehouse, rows):
     assert warehouse.mark("step") == 1
 
 
-def test_merges_add_no_scans_to_a_plan(warehouse, rows, capsys):
-    for key in range(6):
-        warehouse.commit(Merge("t", rows((key, "a")), rows((key, "a")).select("key")))
+def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(spark, output_dir, warehouse, rows, capsys):
+    warehouse.commit(Replace("t", rows((1, "a"), (11, "b"), (12, "c"), (21, "d"), (31, "e")), BY_TENS))
+    before = data_files(output_dir)
+    keys = rows((11, ""), (31, ""), (2, "")).select("key")
+    warehouse.commit(Merge("t", rows((11, "f"), (22, "g"), (41, "h")), keys))
+    assert folders_of(before - data_files(output_dir)) == {"t/tens=1", "t/tens=3"}
+    assert folders_of(data_files(output_dir) - before) == {"t/tens=1", "t/tens=2", "t/tens=4"}
+    expected = [(1, "a"), (11, "f"), (12, "c"), (21, "d"), (22, "g"), (41, "h")]
+    assert_rows(spark.read.parquet(f"{output_dir}/t").drop("tens"), expected)
     warehouse.read("t").explain()
-    assert capsys.readouterr().out.count("FileScan") <= 4
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_change_of_nothing_leaves_no_trace_and_an_emptied_table_its_columns(spark, output_dir, warehouse, rows):
+    one = rows((11, "a"))
+    warehouse.commit(Replace("t", one, BY_TENS), Replace("u", one))
+    before, versions = data_files(output_dir), [warehouse.state(table).version for table in "tu"]
+    warehouse.commit(Merge("t", rows(), rows((2, "")).select("key")), Append("u", rows()))
+    assert (before, versions) == (data_files(output_dir), [warehouse.state(table).version for table in "tu"])
+    warehouse.commit(Merge("t", rows(), one.select("key")))
+    assert spark.read.parquet(f"{output_dir}/t").select("key", "value").collect() == []
+
+
+def test_whoever_comes_next_finishes_a_commit_that_stopped_between_two_renames(spark, output_dir, rows, monkeypatch):
+    warehouse, move = Warehouse(spark, output_dir), Folder.move
+    warehouse.commit(Replace("t", rows((1, ""), (2, "kept"), (11, "")), BY_TENS), Replace("u", rows()))
+    warehouse.commit(Replace("log", rows()))
+    for stop in range(8):
+        renames, new = count(), rows((1, str(stop)), (11, str(stop)))
+
+        def move_or_stop(folder, name, new_name, stop=stop, renames=renames):
+            if next(renames) == stop:
+                raise InterruptedError("stopped by the test")
+            move(folder, name, new_name)
+
+        monkeypatch.setattr(Folder, "move", move_or_stop)
+        with pytest.raises(InterruptedError):
+            warehouse.commit(Merge("t", new, new.select("key")), Replace("u", new), Append("log", new.coalesce(1)))
+        warehouse = Warehouse(spark, output_dir)
+        assert_rows(warehouse.read("t"), [*warehouse.read("u").collect(), (2, "kept")])
+        assert_rows(warehouse.read("log"), [(key, str(step)) for key in (1, 11) for step in range(stop + 1)])
 
 
-def test_many_merges_are_folded_into_one_folder(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_MERGE_LAYERS", 2)
-    for key, value in [(1, "a"), (2, "b"), (1, "c")]:
-        warehouse.commit(Merge("t", rows((key, value)), rows((key, value)).select("key")))
-    assert len(warehouse.live_folders()) == 1
-    assert_rows(warehouse.read("t"), [(1, "c"), (2, "b")])
+def test_other_peoples_files_are_not_taken_for_a_table(output_dir, warehouse, rows):
+    theirs = Path(output_dir, "t", "notes.txt")
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("precious")
+    with pytest.raises(FileExistsError, match="not this warehouse's"):
+        warehouse.replace("t", rows())
+    assert theirs.read_text() == "precious"
 
 
 def test_jobs_of_one_application_lose_none_of_each_others_commits(spark, output_dir):
@@ -83,8 +124,8 @@ def test_changes_that_do_not_fit_are_refused(warehouse, rows):
     warehouse.commit(Merge("t", one, one.select("key")))
     with pytest.raises(ValueError, match="do not fit"):
         warehouse.commit(Append("t", one.drop("value")))
-    with pytest.raises(ValueError, match="is merged on"):
-        warehouse.commit(Merge("t", one, one.select("value")))
+    with pytest.raises(ValueError, match="one change per table"):
+        warehouse.commit(Append("t", one), Merge("t", one, one.select("value")))
     with pytest.raises(KeyError, match="no table 'u'"):
         warehouse.read("u")
 

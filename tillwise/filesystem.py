@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 _PUBLISHED = "_PUBLISHED"
 
 
+def new_ticket() -> str:
+    """A name that was never used before, and that tells a retention policy when it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -27,6 +32,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def names(self, name: str) -> list[str]:
+        """What a folder holds, without the hidden entries that Spark's readers skip."""
+        entries = (status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
+        return [entry for entry in entries if not entry.startswith(("_", "."))]
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that matches a glob pattern."""
         matches = self._files.globStatus(self._locate(pattern))
@@ -49,13 +59,13 @@ class Folder:
         """
         if self.exists(name) and not self.exists(f"{name}/{_PUBLISHED}") and self._files.listStatus(self._locate(name)):
             raise FileExistsError(f"{self.path(name)} holds files that this library did not publish")
-        ticket = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        ticket = new_ticket()
         draft = f"_drafts/{ticket}"
         write(self.path(draft))
         self._files.createNewFile(self._locate(f"{draft}/{_PUBLISHED}"))
         if self.exists(name):
-            self._move(name, f"_replaced/{name}/{ticket}")
-        self._move(draft, name)
+            self.move(name, f"_replaced/{name}/{ticket}")
+        self.move(draft, name)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -79,7 +89,18 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(name))
 
-    def _move(self, name: str, new_name: str) -> None:
+    def move_into(self, name: str, target: str) -> None:
+        """Add whatever is still in a folder to another, by as few renames as will do."""
+        if not self.exists(name):
+            return
+        if not self.exists(target):
+            self.move(name, target)
+            return
+        for entry in self.names(name):
+            self.move_into(f"{name}/{entry}", f"{target}/{entry}")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; raise if the new name is taken."""
         target = self._locate(new_name)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._locate(name), target):

@@ -3,7 +3,7 @@
 A window sends all rows of a key to a single task, and one key (the house card, the flagship store)
 can hold a third of a table. `by_key` therefore runs the same logic on two parts of its input:
 
-* ordinary keys are shuffled once and use plain windows;
+* ordinary keys are shuffled once, or not at all if the table is bucketed by them, and use plain windows;
 * hot keys are cut into consecutive slices of their order. Windows run inside each slice, and a small
   table of slice summaries carries counts, sums and last values across the cuts.
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.plans.skew import HotKeys, hot_keys
 from tillwise.plans.staging import stage
+from tillwise.plans.statistics import facts_of
 
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -120,11 +121,15 @@ def by_key(
     `work` must treat each key on its own. `rows` is read more than once, so stage it first if it is
     costly, and pass `hot` if there is a cheaper way to find the hot keys.
     """
+
+    def on_whole_keys(part: DataFrame) -> DataFrame:
+        return work(part if facts_of(rows).bucket_key == key else part.repartition(key), KeyWindows(key, order))
+
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return work(rows.repartition(key), KeyWindows(key, order))
+        return on_whole_keys(rows)
     is_hot = F.col(key).isin(list(hot))
-    ordinary = work(rows.filter(~is_hot | F.col(key).isNull()).repartition(key), KeyWindows(key, order))
+    ordinary = on_whole_keys(rows.filter(~is_hot | F.col(key).isNull()))
     return ordinary.unionByName(work(_cut_into_slices(rows.filter(is_hot), key, order), _SlicedWindows(key, order)))
 
 

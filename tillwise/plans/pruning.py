@@ -1,4 +1,8 @@
-"""Filters by which a batch skips the files and pages of a stored table that cannot concern it."""
+"""Filters by which a batch or a delivery skips the parts of a stored table that cannot concern it.
+
+Parquet holds such a filter against the least and greatest value of every row group and page, and a list of ids also
+against the row group's Bloom filter, which rules out ids that lie between the stored ones.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import time_bucket
-from tillwise.plans.frames import any_of, matching
-from tillwise.schema import TIME
+from tillwise.plans.frames import any_of, estimated_bytes, matching
+from tillwise.plans.statistics import filtered
+from tillwise.schema import ID, TIME
 
 # A filter names up to this many ids one by one, and otherwise up to this many ranges.
 _LISTED_IDS = 1_000
@@ -44,9 +49,20 @@ class Spans:
         return any_of((F.col(start) <= last) & (F.col(end or start) >= first) for first, last in widened)
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose id `key` occurs in the batch, reading only the files and pages that can hold one."""
+def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the stored rows whose id `key` occurs in the batch, reading only the parts that can hold one.
+
+    A table that is read as quickly as a file is opened is not worth the look at the batch.
+    """
+    opening_cost = stored.sparkSession._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    if stored.schema[key].dataType != ID or estimated_bytes(stored) < opening_cost:
+        return stored
     ids = [str(row[0]) for row in batch.select(key).dropna().distinct().take(_LISTED_IDS + 1)]
     if len(ids) > _LISTED_IDS:
-        return matching(stored.filter(Spans(batch, key).touches(key)), batch, key)
-    return stored.filter(f"{key} IN ({', '.join(ids)})" if ids else "false")
+        return filtered(stored, Spans(batch, key).touches(key))
+    return filtered(stored, F.expr(f"{key} IN ({', '.join(ids)})" if ids else "false"))
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The stored rows whose key occurs in the batch, looked for `near` its first column."""
+    return matching(near(stored, batch, key[0]), batch, *key)

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.plans.frames import estimated_bytes
 from tillwise.plans.staging import stage
+from tillwise.plans.statistics import KeySample, facts_of
 
 Aggregate = Callable[[Column | str], Column]
 # Each hot key with the number of average shuffle partitions that its rows would fill.
@@ -25,41 +28,64 @@ _DEFAULT_MIN_ROWS = 20_000
 
 # Keys are weighed on a sample in which the smallest hot key still has about this many rows.
 _SAMPLED_ROWS = 500
+_MIN_ROWS_PER_PARTITION = 100
 # A table with fewer bytes than this for each row of the smallest hot key is not even sampled.
 _SMALL_ROW_BYTES = 16
+# Stored counts name as many keys as there are shuffle partitions, within these bounds.
+_COUNTED_KEYS = (64, 100_000)
 
 _SALT = "_salt"
 
-_REMEMBERED_TABLES = 256
-_known_hot_keys: dict[tuple, HotKeys] = {}
 
+class SkewSettings(NamedTuple):
+    """What it depends on whether a key is hot."""
 
-def hot_keys(rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
+    partitions: int
+    min_rows: int
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> SkewSettings:
+        partitions = spark.conf.get("spark.sql.shuffle.partitions")
+        return cls(int(partitions), int(spark.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS))))
+
+    def hot_among(self, weights: Iterable[tuple[object, float]], total: float) -> HotKeys:
+        """The hot keys, from the rows of the heaviest keys and of the whole table."""
+        average = total / self.partitions
+        limit = max(self.min_rows, average)
+        return {key: weight / average for key, weight in weights if key is not None and weight > limit}
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys that outweigh an average shuffle partition, so there are fewer of them than partitions.
 
-    They are estimated from a sample, once per version of a table. That only steers a plan: any keys give the
-    same result. If the key is costly to compute, `derive` adds it to just the sampled rows.
+    A table brings the counts of its keys with it, and any other rows are sampled. That only steers a plan: any keys
+    give the same result.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < _min_rows(rows) * _SMALL_ROW_BYTES:
+    settings, facts = SkewSettings.of(rows.sparkSession), facts_of(rows)
+    if estimated_bytes(rows) < settings.min_rows * _SMALL_ROW_BYTES:
         return {}
-    fraction = _SAMPLED_ROWS / max(_min_rows(rows), _SAMPLED_ROWS)
-    sample = derive(rows.sample(fraction, seed=0)) if derive else rows.select(key).sample(fraction, seed=0)
-    version = (sample.semanticHash(), size, key, _partitions(rows), _min_rows(rows))
-    if (hot := _known_hot_keys.get(version)) is None:
-        if len(_known_hot_keys) >= _REMEMBERED_TABLES:
-            _known_hot_keys.clear()
-        hot = _known_hot_keys[version] = heavy_keys(sample, key, F.lit(1 / fraction))
-    return hot
+    if key in facts.weighed:
+        counts = facts.key_counts()
+        return settings.hot_among(counts.heaviest[key], counts.rows)
+    fraction = key_sample(rows.sparkSession, [key]).fraction
+    return heavy_keys(rows.select(key).sample(fraction, seed=0), key, F.lit(1 / fraction))
 
 
 def heavy_keys(counts: DataFrame, key: str, weight: Column) -> HotKeys:
     """`hot_keys` from rows that each stand for `weight` rows."""
-    keys_and_total = counts.rollup(key).agg(F.sum(weight).alias("rows"))
-    largest = keys_and_total.orderBy(F.desc("rows")).take(_partitions(counts) + 1)
-    average = largest[0].rows / _partitions(counts) if largest else 0
-    limit = max(_min_rows(counts), average)
-    return {row[key]: row.rows / average for row in largest if row[key] is not None and row.rows > limit}
+    settings, keys_and_total = SkewSettings.of(counts.sparkSession), counts.rollup(key).agg(F.sum(weight).alias("rows"))
+    largest = keys_and_total.orderBy(F.desc("rows")).take(settings.partitions + 1)
+    return settings.hot_among(largest, largest[0].rows if largest else 0)
+
+
+def key_sample(spark: SparkSession, keys: Sequence[str]) -> KeySample:
+    """A sample that reveals the hot values of `keys`.
+
+    More partitions mean more tasks and larger hot keys, so the sample thins out and the tasks' sketches stay small.
+    """
+    (partitions, min_rows), (fewest, most) = SkewSettings.of(spark), _COUNTED_KEYS
+    smallest = max(min_rows, partitions * _MIN_ROWS_PER_PARTITION, _SAMPLED_ROWS)
+    return KeySample(tuple(keys), _SAMPLED_ROWS / smallest, min(max(partitions, fewest), most))
 
 
 def split_join(
@@ -88,18 +114,18 @@ def split_join(
     return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join of two growing tables, for hot keys whose rows have no column to be dealt by.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of two growing tables, for hot keys whose rows have no column to be dealt by.
 
     Ordinary keys are merge-joined. The few lookup rows of hot keys are staged, so Spark measures them and can
     broadcast them to rows that stay where they are.
     """
     hot = hot_keys(rows, key)
     if not hot:
-        return rows.join(lookup.hint("merge"), key)
+        return rows.join(lookup.hint("merge"), key, how)
     is_hot = F.col(key).isin(list(hot))
-    unshuffled = rows.filter(is_hot).join(stage(lookup.filter(is_hot), "hot-lookup"), key)
-    return rows.filter(~is_hot).join(lookup.hint("merge"), key).unionByName(unshuffled)
+    unshuffled = rows.filter(is_hot).join(stage(lookup.filter(is_hot), "hot-lookup"), key, how)
+    return rows.filter(~is_hot | F.col(key).isNull()).join(lookup.hint("merge"), key, how).unionByName(unshuffled)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -136,12 +162,5 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_partitions(rows))).cast("int"))
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _min_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_MIN_ROWS, str(_DEFAULT_MIN_ROWS)))
+    partitions = SkewSettings.of(rows.sparkSession).partitions
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(partitions)).cast("int"))

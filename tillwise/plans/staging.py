@@ -21,6 +21,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)
+_scoped_caches: ContextVar[list[DataFrame]] = ContextVar("scoped_caches")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,15 +61,29 @@ def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hold(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cache them until the current `staging_scope` ends, without writing a table.
+
+    This is for rows that are one scan away from stored ones, so that a lost executor costs little to make up for.
+    """
+    _scoped_caches.get().append(rows)
+    rows.persist().count()
+    # A new plan, since that of `rows` may have been optimised before the cache had its measured size.
+    return rows.select("*")
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard whatever is staged inside the block, so that a long-running stream does not pile it up."""
-    folder = ScratchFolder(spark, shared_folder(spark))
-    token = _scoped_folder.set(folder)
+    """Discard whatever is staged or held inside the block, so that a long-running stream does not pile it up."""
+    folder, caches = ScratchFolder(spark, shared_folder(spark)), []
+    folder_token, caches_token = _scoped_folder.set(folder), _scoped_caches.set(caches)
     try:
         yield
     finally:
-        _scoped_folder.reset(token)
+        _scoped_folder.reset(folder_token)
+        _scoped_caches.reset(caches_token)
+        for rows in caches:
+            rows.unpersist()
         folder.discard()
 
 

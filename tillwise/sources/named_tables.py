@@ -1,30 +1,58 @@
-"""Giving stored snapshots a name in Spark's catalog."""
+"""Giving stored tables a name in Spark's catalog.
+
+A name is a view of the table's folder, which Spark lists anew for every query. So every session that shares the
+catalog sees each change as soon as it is committed, without a refresh.
+"""
 
 from __future__ import annotations
 
 from threading import Lock
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
-
-from tillwise.filesystem import Folder
 
 _DESCRIPTION = "Published by tillwise"
 
 _lock = Lock()
 
 
-def publish_table(spark: SparkSession, database: str | None, name: str, schema: T.StructType, folder: str) -> None:
-    """Point an external table at a Parquet folder, in one step. Someone else's table of that name is left alone.
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Add a database to the catalog, unless it is there."""
+    with _lock:
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE {sql_name(database)} LOCATION {sql_text(location)}")
+
 
-    The table lasts as long as the catalog does: for good with a metastore, and otherwise for the application.
+def publish_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Create a view, or give it another query in one step. Someone else's table of that name is left alone.
+
+    The view lasts as long as the catalog does: for good with a metastore, and otherwise for the application.
     """
-    table, location = f"{database or spark.catalog.currentDatabase()}.{name}", Folder(spark, folder).qualified()
+    view = sql_name(database, name)
     with _lock:
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, location, "parquet", schema, _DESCRIPTION)
-        elif spark.catalog.getTable(table).description == _DESCRIPTION:
-            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        if not spark.catalog.tableExists(view):
+            spark.sql(f"CREATE VIEW {view} COMMENT {sql_text(_DESCRIPTION)} AS {query}")
+        elif spark.catalog.getTable(view).description == _DESCRIPTION:
+            spark.sql(f"ALTER VIEW {view} AS {query}")
         else:
-            raise ValueError(f"the catalog has another table named {table}; publish to a different database")
+            raise ValueError(f"the catalog has another table named {view}; publish to a different database")
+
+
+def view_reads(spark: SparkSession, database: str, name: str, location: str) -> bool:
+    """Whether the catalog has this view, and it is one of the files at `location`."""
+    view = sql_name(database, name)
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(view):
+        return False
+    return files_in_sql(location) in spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+
+
+def files_in_sql(location: str) -> str:
+    """How SQL names the Parquet files at a path."""
+    return f"parquet.{sql_name(location)}"
+
+
+def sql_name(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import cached_property
-from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.plans.frames import no_rows
-from tillwise.schema import SCHEMAS, STORED_TABLES
+from tillwise.plans.skew import key_sample
+from tillwise.plans.statistics import KeyCounts, TableFacts, remembered, with_facts
+from tillwise.schema import SCHEMAS
 from tillwise.session import apply_defaults
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.layouts import LAYOUTS, MONTH, Layout
+from tillwise.sources.warehouse import Warehouse, table_mark
 
 EXCLUDED_CARDS = "excluded_cards"
 
@@ -34,7 +35,8 @@ class Tables:
     """The stored tables, delivered lines and till feeds. A table is opened only when it is asked for.
 
     `open_table` takes a table's name, so `Tables(spark.table)` reads from the session's catalog. `version`
-    gives None for a table that is missing or whose changes cannot be told.
+    gives None for a table that is missing or whose changes cannot be told, and `location` for one that is no
+    Parquet file or folder. `open_months` opens at least those months of a table for which a condition holds.
     """
 
     personal_data = _table("personal_data")
@@ -50,10 +52,16 @@ class Tables:
     check_feed = _table("check_feed")
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], version: Callable[[str], Version | None] = lambda name: None
+        self,
+        open_table: Callable[[str], DataFrame],
+        version: Callable[[str], Version | None] = lambda name: None,
+        location: Callable[[str], str | None] = lambda name: None,
+        open_months: Callable[[str, Column], DataFrame] | None = None,
     ):
         self._open_table = open_table
+        self._open_months = open_months or (lambda name, months: open_table(name))
         self.version = version
+        self.location = location
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -70,59 +78,66 @@ class Tables:
             return self.cards
         return self.cards.join(self[EXCLUDED_CARDS], "customer_card_id", "left_anti")
 
+    def origin_marks(self, names: Iterable[str]) -> dict[str, str]:
+        """The marks by which tables keep their origins, to commit with a copy of them or a merge of the till feeds."""
+        return {table_mark("origin", name): version.origin for name in names if (version := self.version(name))}
+
+    def in_months(self, months: Column) -> Tables:
+        """Tables with all sales of the `months`, a condition on the partition, and without others where it is free."""
+        return Tables(lambda name: self._open_months(name, months), self._versions_but("card_transactions", "checks"))
+
     def overlaid_by(self, warehouse: Warehouse) -> Tables:
         """These tables, except for those that `warehouse` holds at the time they are opened."""
 
         def version(name: str) -> Version | None:
             if name not in warehouse:
                 return self.version(name)
-            exact = sha256(" ".join(warehouse.live_folders(name)).encode()).hexdigest()
-            merged, _, origin = (warehouse.mark(_origin_mark(name)) or "").partition(" ")
-            return Version(exact, origin if merged == exact else exact)
+            exact = warehouse.state(name).version
+            return Version(exact, warehouse.mark(table_mark("origin", name)) or exact)
 
-        return Tables(lambda name: warehouse.read(name) if name in warehouse else self[name], version)
+        def open_months(name: str, months: Column) -> DataFrame:
+            if name not in warehouse:
+                return self._open_months(name, months)
+            return warehouse.read(name, months if warehouse.state(name).layout.partition == MONTH else None)
 
-    def replacing(self, **tables: DataFrame) -> Tables:
-        """These tables, with some exchanged for other rows."""
         return Tables(
-            lambda name: tables[name] if name in tables else self[name],
-            lambda name: None if name in tables else self.version(name),
+            lambda name: warehouse.read(name) if name in warehouse else self[name],
+            version,
+            lambda name: warehouse.location(name) if name in warehouse else self.location(name),
+            open_months,
         )
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """These tables, with some exchanged for other rows."""
+        return Tables(lambda name: tables[name] if name in tables else self[name], self._versions_but(*tables))
+
+    def _versions_but(self, *changed: str) -> Callable[[str], Version | None]:
+        return lambda name: None if name in changed else self.version(name)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in `data_dir`: those of a warehouse there, and otherwise `<name>.parquet`."""
     warehouse = Warehouse(apply_defaults(spark), data_dir)
     folder = warehouse.folder
 
-    def open_file(name: str) -> DataFrame:
+    def scan_file(name: str) -> DataFrame:
         reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
         return reader.parquet(folder.path(f"{name}.parquet"))
 
+    def open_file(name: str) -> DataFrame:
+        """Nobody counted these files' keys as they were written, so one scan does that per version and process."""
+        rows, weighed = scan_file(name), LAYOUTS.get(name, Layout()).weighed
+
+        def key_counts() -> KeyCounts:
+            sample = key_sample(spark, weighed)
+            return remembered((file_version(name), sample), lambda: sample.scan(scan_file(name)))
+
+        return with_facts(rows, TableFacts(weighed, key_counts))
+
     def file_version(name: str) -> Version | None:
         if not folder.exists(f"{name}.parquet"):
             return None
         state = folder.fingerprint(f"{name}.parquet")
         return Version(state, state)
 
-    return Tables(open_file, file_version).overlaid_by(warehouse)
-
-
-def create_tables(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Make `data_dir` a warehouse with the eight stored tables and `import_lines`.
-
-    A table that it lacks starts from `<name>.parquet` there, or else empty.
-    """
-    warehouse, tables = Warehouse(spark, data_dir), open_tables(spark, data_dir)
-    missing = [name for name in [*STORED_TABLES, "import_lines"] if name not in warehouse]
-    warehouse.seed({name: tables[name] if tables.version(name) else no_rows(spark, SCHEMAS[name]) for name in missing})
-    return warehouse
-
-
-def origin_marks(tables: Tables, origins: dict[str, Version | None]) -> dict[str, str]:
-    """The marks by which tables, into which the till feeds were just merged, keep their earlier origins."""
-    return {_origin_mark(name): f"{tables.version(name).exact} {old.origin}" for name, old in origins.items() if old}
-
-
-def _origin_mark(table: str) -> str:
-    return f"origin:{table}"
+    return Tables(open_file, file_version, lambda name: f"{folder.qualified()}/{name}.parquet").overlaid_by(warehouse)

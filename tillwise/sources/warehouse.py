@@ -1,10 +1,12 @@
-"""A folder of tables whose changes become visible all together or not at all.
+"""A folder of plain Parquet tables that change all together or not at all.
 
-Spark writes every change to a new folder, and a small numbered manifest then names the folders that
-make up each table. A job that stops halfway has published nothing, and readers keep the snapshot
-they opened. Nothing is overwritten or deleted: retiring the folders that `live_folders` no longer
-lists is left to the storage's retention policy. One application writes to a warehouse at a time, though
-its jobs and streams may change different tables side by side.
+`<root>/<table>` always holds just the table's current rows, for any Parquet reader. Spark writes a change aside,
+as new files or as whole new partitions. A small numbered manifest then records the decision, and the folders are
+renamed into place; if the job stops in between, whoever opens the warehouse next finishes the renaming.
+
+Nothing is deleted. What a change replaces is kept under `_replaced/`, and what a stopped job had written under
+`_drafts/`, for the storage's retention policy to retire. One application changes a warehouse at a time, though its
+jobs and streams may change different tables side by side.
 """
 
 from __future__ import annotations
@@ -12,190 +14,253 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import sha256
 from threading import RLock
-from uuid import uuid4
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.plans.frames import concurrently
+from tillwise.filesystem import new_ticket
+from tillwise.plans.frames import concurrently, no_rows, not_matching
+from tillwise.plans.pruning import touched_by
 from tillwise.plans.staging import output_folder
+from tillwise.plans.statistics import KeyCounts, TableFacts, with_facts
+from tillwise.sources.layouts import LAYOUTS, MONTH, UNDATED, Layout, by_shard
+from tillwise.sources.table_files import open_buckets, open_files, write_files
 
-# A table is rewritten in one piece once this many merges lie on top of it.
-MAX_MERGE_LAYERS = 32
+_WHOLE_TABLE = ""
 
-_publishing_locks: dict[str, RLock] = {}
+_locks: dict[str, RLock] = {}
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table."""
+    """Make `rows` the whole table. Without a `layout`, it keeps the one that it has or gets its usual one."""
 
     table: str
     rows: DataFrame
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table."""
+    """Add `rows` to the table as new files. `layout` counts only if the table is new."""
 
     table: str
     rows: DataFrame
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
 class Merge:
-    """Withdraw the table's rows that match one of `keys`, then add `rows`. Only these two are written."""
+    """Withdraw the table's rows that match one of `keys`, and add `rows`.
+
+    Only the partitions that lose a row are rewritten. If `keys` has the partition column, it says which these are.
+    `layout` counts only if the table is new, and defaults to shards of the first key.
+    """
 
     table: str
     rows: DataFrame
     keys: DataFrame
+    layout: Layout | None = None
 
 
 Change = Replace | Append | Merge
 
 
+class TableState(NamedTuple):
+    """A table as the manifest has it. `version` names its latest change, and `revision` counts its changes."""
+
+    schema: T.StructType
+    layout: Layout
+    key_counts: KeyCounts
+    version: str
+    revision: int
+
+    def to_json(self) -> dict:
+        return {**self._asdict(), "schema": self.schema.jsonValue(), "layout": self.layout._asdict()}
+
+    @classmethod
+    def from_json(cls, entry: dict) -> TableState:
+        parts = T.StructType.fromJson(entry["schema"]), Layout(**entry["layout"]), KeyCounts(*entry["key_counts"])
+        return cls(*parts, entry["version"], entry["revision"])
+
+
+class _Draft(NamedTuple):
+    """A written change: the table's state after it, and the folders in the table that it replaces."""
+
+    table: str
+    state: TableState
+    replaces: list[str]
+
+
 class Warehouse:
     """The tables under `root`. Without a root they lie in the shared folder until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, root)
-        self._publishing = _publishing_locks.setdefault(self.folder.path(""), RLock())
+        self._lock = _locks.setdefault(self.folder.qualified(), RLock())
         self._read_once = lru_cache(maxsize=1)(self.folder.read_text)
-        self._known_version = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
+        self._last_commit = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest()["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as of the latest commit."""
-        entry = self._entry(table)
-        schema = T.StructType.fromJson(entry["schema"])
-        base, *merges = entry["layers"]
-        if not merges:
-            return self._scan(schema, base["rows"])
-        rows = self._scan(schema, base["rows"]).withColumn("_added", F.lit(0))
-        rows = rows.unionByName(self._scan_merges(schema, merges, "rows", "_added"))
-        keys = self._scan_merges(T.StructType([schema[name] for name in entry["key"]]), merges, "keys", "_withdrawn")
-        superseded = [*(rows[name] == keys[name] for name in entry["key"]), F.col("_added") < F.col("_withdrawn")]
-        return rows.join(keys, superseded, "left_anti").drop("_added")
-
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The table, or before its first commit no rows with the columns of `like`."""
-        return self.read(table) if table in self else like.limit(0)
+    def state(self, table: str) -> TableState:
+        entry = self._manifest()["tables"].get(table)
+        if entry is None:
+            raise KeyError(f"no table {table!r} in {self.folder.path('')}")
+        return TableState.from_json(entry)
 
     def location(self, table: str) -> str:
-        """The folder that the table's latest `Replace` wrote."""
-        return self.folder.path(self._entry(table)["layers"][0]["rows"][0])
+        """The table's folder, which never changes."""
+        return f"{self.folder.qualified()}/{table}"
 
     def mark(self, name: str) -> int | str | None:
         """The latest value committed under `name`, which tells a restarted job how far it had come."""
         return self._manifest()["marks"].get(name)
 
-    def live_folders(self, table: str | None = None) -> list[str]:
-        """The data folders that the latest commit uses, for one table or for all; a table's rows oldest first."""
-        entries = [self._entry(table)] if table else self._manifest()["tables"].values()
-        layers = [layer for entry in entries for layer in entry["layers"]]
-        return [self.folder.path(name) for layer in layers for name in layer["keys"] + layer["rows"]]
+    def read(self, table: str, where: Column | None = None, *, with_partition: bool = False) -> DataFrame:
+        """The table, or its partitions `where` a condition holds. It is good until one of them is replaced."""
+        with self._lock:
+            schema, layout, key_counts, version, _ = self.state(table)
+            place = self.spark, self.location(table), schema, layout
+            rows = open_buckets(*place, version) if layout.buckets else open_files(*place)
+        rows = rows if where is None else rows.filter(where)
+        facts = TableFacts(layout.weighed, lambda: key_counts, layout.key if layout.buckets else None)
+        return with_facts(rows if with_partition else rows.select(schema.names), facts)
+
+    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
+        """The table, or before its first commit no rows with the columns of `like`."""
+        return self.read(table) if table in self else like.limit(0)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the table's new snapshot and return that snapshot."""
+        """Store `rows` as the whole table and return it."""
         self.commit(Replace(table, rows))
         return self.read(table)
 
     def build(self, table: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table as computed from what `inputs` describes; the work is skipped if it was done before."""
-        digest = sha256(inputs.encode()).hexdigest()
-        if self.mark(_inputs_mark(table)) != digest:
-            self.commit(Replace(table, compute()), marks={_inputs_mark(table): digest})
+        if not self.is_built(table, inputs):
+            self.commit(Replace(table, compute()), marks=built_from(table, inputs))
         return self.read(table)
 
+    def is_built(self, table: str, inputs: str) -> bool:
+        """Whether the table's latest change was committed with the marks `built_from` these inputs."""
+        return all(self.mark(name) == value for name, value in built_from(table, inputs).items())
+
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Store the starting rows of those tables that the warehouse does not hold yet."""
         self.commit(*(Replace(table, rows) for table, rows in tables.items() if table not in self))
 
     def commit(self, *changes: Change, marks: Mapping[str, int | str] | None = None) -> None:
-        """Write the changes, then publish them and the marks in one step."""
-        if not changes and not marks:
+        """Write the changes, at most one per table, and then publish them and the marks in one step.
+
+        Tables change in the order given. An append or merge that adds and withdraws nothing leaves no trace.
+        """
+        if len({change.table for change in changes}) < len(changes):
+            raise ValueError("a commit takes at most one change per table")
+        ticket = new_ticket()
+        drafts = list(filter(None, concurrently(self.spark, partial(self._write, ticket), changes)))
+        if not drafts and not marks:
             return
-        layers = concurrently(self.spark, self._write, changes)
-        with self._publishing:
+        with self._lock:
             manifest = self._manifest()
-            tables = manifest["tables"]
-            for change, layer in zip(changes, layers, strict=True):
-                tables[change.table] = _entry_after(tables.get(change.table), change, layer)
-                manifest["marks"].pop(_inputs_mark(change.table), None)
+            for table, state, _ in drafts:
+                if manifest["tables"].get(table, {}).get("revision", 0) != state.revision - 1:
+                    raise RuntimeError(f"another job changed table {table!r} meanwhile; run this one again")
+                manifest["tables"][table] = state.to_json()
+            outdated = tuple(table_mark("", draft.table) for draft in drafts)
+            manifest["marks"] = {name: mark for name, mark in manifest["marks"].items() if not name.endswith(outdated)}
             manifest["marks"].update(marks or {})
-            manifest["version"] += 1
-            self.folder.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
-            for change in changes:
-                if len(tables[change.table]["layers"]) > MAX_MERGE_LAYERS:
-                    self.compact(change.table)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many appends and merges have scattered as a single folder."""
-        with self._publishing:
-            self.commit(Replace(table, self.read(table)))
-
-    def _write(self, change: Change) -> dict[str, list[str]]:
-        name = f"{change.table}/{uuid4().hex}"
-        change.rows.write.parquet(self.folder.path(name))
-        if not isinstance(change, Merge) or change.table not in self:
-            return {"rows": [name], "keys": []}
-        change.keys.write.parquet(self.folder.path(f"{name}-keys"))
-        return {"rows": [name], "keys": [f"{name}-keys"]}
-
-    def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
-
-    def _scan_merges(self, schema: T.StructType, merges: list[dict], part: str, order: str) -> DataFrame:
-        """The rows or the keys of all merges in one scan, so that plans do not grow with the number of merges.
-
-        The column `order` tells when a row's folder takes effect; a merge's keys come before its rows.
-        """
-        in_order = [name.rpartition("/")[2] for merge in merges for name in merge["keys"] + merge["rows"]]
-        own_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        scan = self._scan(schema, [name for merge in merges for name in merge[part]])
-        return scan.withColumn(order, F.array_position(F.lit(in_order), own_folder))
-
-    def _entry(self, table: str) -> dict:
-        entry = self._manifest()["tables"].get(table)
-        if entry is None:
-            raise KeyError(f"no table {table!r} in {self.folder.path('')}")
-        return entry
+            manifest.update(ticket=ticket, replaces={draft.table: draft.replaces for draft in drafts})
+            self.folder.create_text(_commit_file(self._last_commit + 1, "pending"), json.dumps(manifest))
+            self._finish(self._last_commit + 1)
+
+    def _write(self, ticket: str, change: Change) -> _Draft | None:
+        before = self.state(change.table) if change.table in self else None
+        if before is None and self.folder.exists(change.table) and self.folder.names(change.table):
+            raise FileExistsError(f"{self.location(change.table)} holds files that are not this warehouse's")
+        is_whole = before is None or isinstance(change, Replace)
+        layout = self._new_layout(change, before) if is_whole else before.layout
+        rows = layout.placed(change.rows)
+        schema = T.StructType([column for column in rows.schema if column.name != layout.partition])
+
+        if is_whole:
+            kept, counted, replaces = None, None, [_WHOLE_TABLE] if before else []
+        elif _types(schema) != _types(before.schema):
+            raise ValueError(f"rows of {_types(schema)} do not fit table {change.table!r} of {_types(before.schema)}")
+        else:
+            schema, counted = before.schema, before.key_counts
+            kept, replaces = self._kept_by(change, layout) if isinstance(change, Merge) else (None, [])
+
+        path = self.location(f"_drafts/{ticket}/{change.table}")
+        written, key_counts = write_files(rows.select(*schema.names, *layout.partitions), path, layout, kept, counted)
+        if not (written or replaces or is_whole):
+            return None
+        if not written and layout.partition:
+            # Without any file, a plain reader could not tell the table's columns.
+            blank = UNDATED if layout.partition == MONTH else 0
+            no_rows(self.spark, schema).write.parquet(f"{path}/{layout.partition}={blank}")
+        state = TableState(schema, layout, key_counts, ticket, before.revision + 1 if before else 1)
+        return _Draft(change.table, state, replaces)
+
+    def _new_layout(self, change: Change, before: TableState | None) -> Layout:
+        default = by_shard(change.keys.columns[0]) if isinstance(change, Merge) else Layout()
+        layout = change.layout or (before.layout if before else LAYOUTS.get(change.table, default))
+        return layout.for_new_table(self.spark)
+
+    def _kept_by(self, merge: Merge, layout: Layout) -> tuple[DataFrame | None, list[str]]:
+        """The other rows of the partitions from which a merge withdraws some, and these partitions' folders."""
+        stored, key = self.read(merge.table, with_partition=True), merge.keys.columns
+        withdrawn = merge.keys if layout.partition in key else touched_by(stored, merge.keys, *key)
+        if not layout.partition:
+            return (None, []) if withdrawn.isEmpty() else (not_matching(stored, merge.keys, *key), [_WHOLE_TABLE])
+        touched = [value for (value,) in withdrawn.select(layout.partition).distinct().collect()]
+        kept = not_matching(stored.filter(F.col(layout.partition).isin(touched)), merge.keys, *key)
+        folders = {f"{layout.partition}={value}" for value in touched}
+        return kept if touched else None, sorted(folders.intersection(self.folder.names(merge.table)))
 
     def _manifest(self) -> dict:
-        version = self._known_version
-        while self.folder.exists(_manifest_name(version + 1)):
-            version += 1
-        self._known_version = version
-        if version == 0:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(self._read_once(_manifest_name(version)))
-
-
-def _inputs_mark(table: str) -> str:
-    return f"inputs:{table}"
-
-
-def _manifest_name(version: int) -> str:
-    return f"_commits/{version:010d}.json"
-
-
-def _entry_after(entry: dict | None, change: Change, layer: dict[str, list[str]]) -> dict:
-    """A table's manifest entry once `change`, written as `layer`, applies to it."""
-    if entry is None or isinstance(change, Replace):
-        return {"schema": change.rows.schema.jsonValue(), "key": None, "layers": [layer]}
-    stored = {column.name: column.dataType.simpleString() for column in T.StructType.fromJson(entry["schema"])}
-    if dict(change.rows.dtypes) != stored:
-        raise ValueError(f"rows of {dict(change.rows.dtypes)} do not fit table {change.table!r} of {stored}")
-    *lower, top = entry["layers"]
-    if isinstance(change, Append):
-        return {**entry, "layers": [*lower, {**top, "rows": top["rows"] + layer["rows"]}]}
-    if entry["key"] not in (None, change.keys.columns):
-        raise ValueError(f"table {change.table!r} is merged on {entry['key']}, not on {change.keys.columns}")
-    return {**entry, "key": change.keys.columns, "layers": [*lower, top, layer]}
+        with self._lock:
+            while self.folder.exists(_commit_file(self._last_commit + 1)):
+                self._last_commit += 1
+            if self.folder.exists(_commit_file(self._last_commit + 1, "pending")):
+                self._finish(self._last_commit + 1)
+            if self._last_commit == 0:
+                return {"tables": {}, "marks": {}}
+            return json.loads(self._read_once(_commit_file(self._last_commit)))
+
+    def _finish(self, number: int) -> None:
+        """Rename a commit's folders into place. Each step can tell whether it has been taken already."""
+        manifest = json.loads(self.folder.read_text(_commit_file(number, "pending")))
+        ticket = manifest["ticket"]
+        for table, folders in manifest["replaces"].items():
+            for name in folders:
+                if not self.folder.exists(retired := f"_replaced/{table}/{ticket}/{name}"):
+                    self.folder.move(f"{table}/{name}", retired)
+            self.folder.move_into(f"_drafts/{ticket}/{table}", table)
+        self.folder.move(_commit_file(number, "pending"), _commit_file(number))
+        self._last_commit = number
+
+
+def table_mark(kind: str, table: str) -> str:
+    """The name of a mark that holds for a table as it is, and that the table's next change clears."""
+    return f"{kind}@{table}"
+
+
+def built_from(table: str, inputs: str) -> dict[str, str]:
+    """The marks that say what a table was computed from."""
+    return {table_mark("inputs", table): sha256(inputs.encode()).hexdigest()}
+
+
+def _commit_file(number: int, extension: str = "json") -> str:
+    return f"_commits/{number:010d}.{extension}"
+
+
+def _types(schema: T.StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
