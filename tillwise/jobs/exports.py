@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.delimited import split_fields
-from tillwise.plans.frames import concurrently, null_fields, union_all
+from tillwise.operators.records import field_measures
+from tillwise.plans.frames import concurrently, union_all
 from tillwise.plans.staging import output_folder
-from tillwise.schema import CARD_TRANSACTIONS, TEXT, TableSpec, table_spec, table_specs
+from tillwise.schema import CARD_TRANSACTIONS, TableSpec, table_spec, table_specs
 from tillwise.sources.files import DELIMITERS, export_table, read_lines, read_table
 from tillwise.sources.tables import open_tables
 
@@ -63,12 +64,9 @@ def export_transactions_delimited(
 
 
 def _measure(rows: DataFrame, spec: TableSpec, file_format: str) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    lengths = [F.coalesce(F.sum(F.length(column.name)), zero) for column in spec.schema if column.dataType == TEXT]
     return rows.agg(
         F.lit(spec.name).alias("table_name"),
         F.lit(file_format).alias("file_format"),
         F.count("*").alias("row_count"),
-        null_fields(spec.columns).alias("null_fields"),
-        sum(lengths, zero).alias("text_length"),
+        *(value.alias(name) for name, value in field_measures(spec).items()),
     )

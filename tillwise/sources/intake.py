@@ -8,20 +8,35 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.filesystem import Folder
+from tillwise.plans.frames import not_matching, with_fixed_splits
+from tillwise.plans.ordered import with_position
 from tillwise.plans.staging import stage, stage_outcome
-from tillwise.sources.files import DELIMITERS, FILE_POSITION, text_lines, with_line_ids
-from tillwise.sources.tables import Tables
+from tillwise.schema import SCHEMAS
+from tillwise.sources.files import DELIMITERS, text_lines
+from tillwise.sources.layouts import DELIVERY
+from tillwise.sources.quoted_lines import SPLIT
+from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Append, Warehouse
 
-# One row per delivery: table_name, path, file_version, the `file_name` of its lines, and its `state` on disk.
+# One row per version of a file: table_name, path, file_version, the `file_name` of its lines, its `state` on disk,
+# the `delivery` that brought it, its `line_count`, and the `refusal` if its lines were not even taken in.
 RECEIVED_FILES = "received_files"
+FILE_KEY = ["table_name", "file_name"]
+
+# Two stray quotes far apart would make one record of everything between them, so by default a delivery with
+# quoted line breaks is refused for a record of more than this.
+MAX_RECORD_BYTES = 2**26
+RECORD_TOO_LONG = "record_too_long"
 
 _PLACE = ["table_name", "path"]
 _DECLARATION = r"(?s)\Asep=(.*?)(?: sequence=(-?\d+))?\z"
+# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
+_ROWS_PER_TASK = 2**33
+_LAST_LINE_ID = "last_line_id"
 
 
 def files_at(spark: SparkSession, path: str, table: str, delimiter: str) -> DataFrame:
@@ -46,8 +61,12 @@ def files_in_drop_folder(spark: SparkSession, inbox: str, delimiter: str) -> Dat
     return _listing(spark, root, recursiveFileLookup=True).filter(F.size(below) > 1).withColumns(details)
 
 
-def receive(warehouse: Warehouse, files: DataFrame, multiline: bool) -> DataFrame:
-    """Append the lines of the listed deliveries that are new, and return how many each has."""
+def receive(warehouse: Warehouse, files: DataFrame, multiline: bool, max_record_bytes: int | None) -> DataFrame:
+    """Append the lines of the listed deliveries that are new as one more partition of `import_lines`.
+
+    The files are read twice, to size up their splits and to store their lines, and nothing else of them is written.
+    Returns each new delivery with its number of lines and any refusal.
+    """
     spark = warehouse.spark
 
     def take_in() -> DataFrame:
@@ -56,23 +75,37 @@ def receive(warehouse: Warehouse, files: DataFrame, multiline: bool) -> DataFram
         parts = stage(listed.join(new, _PLACE), "parts")
         # Spark has just listed these same files in one place, so their names fit there.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.part) for row in parts.select("part").collect()]
-        lines = _with_declarations(stage(text_lines(spark, paths, multiline=multiline), "lines"), parts)
+        lines = text_lines(spark, paths, multiline=multiline, max_record_bytes=max_record_bytes)
+        lines = lines if multiline else with_fixed_splits(lines)
+        splits = stage(_splits(lines, parts), "splits")
+
+        refusal = F.when(F.bool_or("too_long"), RECORD_TOO_LONG).alias("refusal")
+        sizes = splits.groupBy(FILE_KEY).agg(F.sum("line_count").alias("line_count"), refusal)
         if paths:
-            last_id = warehouse.read("import_lines").agg(F.max("line_id")).first()[0] or 0
-            warehouse.commit(Append("import_lines", with_line_ids(lines, last_id)), Append(RECEIVED_FILES, new))
-        return lines.groupBy("table_name", "file_name").agg(F.count("*").alias("line_count"))
+            taken = not_matching(splits, splits.filter("too_long"), *FILE_KEY)
+            _store(warehouse, lines, taken, new.join(sizes, FILE_KEY, "left"))
+        return sizes
 
     return stage_outcome(spark, "received", take_in)
 
 
-def current_deliveries(tables: Tables) -> DataFrame:
-    """The delivered lines, without those of files that a later version has replaced."""
-    if tables.version(RECEIVED_FILES) is None:
-        return tables.import_lines
-    received = tables[RECEIVED_FILES]
-    successors = received.withColumn("file_version", F.col("file_version") - 1)
-    replaced = received.join(successors, [*_PLACE, "file_version"], "left_semi")
-    return tables.import_lines.join(replaced, ["table_name", "file_name"], "left_anti")
+def pending_lines(spark: SparkSession, data_dir: str, loaded_files: DataFrame | None = None) -> DataFrame:
+    """The delivered lines, without those of `loaded_files` and of files that a later version has replaced.
+
+    A delivery that has no other files is not read at all.
+    """
+    warehouse, settled = Warehouse(spark, data_dir), loaded_files
+    if RECEIVED_FILES not in warehouse:
+        lines = open_tables(spark, data_dir).import_lines
+    else:
+        received = warehouse.read(RECEIVED_FILES)
+        successors = received.withColumn("file_version", F.col("file_version") - 1)
+        replaced = received.join(successors, [*_PLACE, "file_version"], "left_semi").select(FILE_KEY)
+        settled = replaced if loaded_files is None else replaced.union(loaded_files.select(FILE_KEY))
+        unsettled = not_matching(received.filter(F.col("refusal").isNull()), settled, *FILE_KEY)
+        deliveries = ["0", *(str(number) for (number,) in unsettled.select(DELIVERY).distinct().collect())]
+        lines = warehouse.read("import_lines", F.col(DELIVERY).isin(deliveries))
+    return lines if settled is None else lines.join(settled, FILE_KEY, "left_anti")
 
 
 def _listing(spark: SparkSession, path: str, **options: bool) -> DataFrame:
@@ -98,19 +131,38 @@ def _new_versions(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
     return numbered(changed, F.coalesce("latest.file_version", F.lit(0)) + 1)
 
 
-def _with_declarations(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """The lines with their file's details and its place in the order of `arrival`.
+def _splits(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """A row for each split, with its file's details, its place in the order of `arrival` and its number of records.
 
     A first line such as `sep=;` or `sep=; sequence=17` is no record: it sets the file's delimiter and number.
     Files arrive in the order of their paths, those with a number last and by that number.
     """
-    position = F.struct(*FILE_POSITION)
-    first_line = [F.min(position).alias("top"), F.min_by("line_text", position).alias("head")]
-    declarations = lines.groupBy("file_path").agg(*first_line).filter(F.col("head").rlike(_DECLARATION))
+    text, file = F.col("line_text"), Window.partitionBy("file_path")
+    declaration = F.when((F.col("split_start") == 0) & text.startswith("sep="), F.struct("split_row", text))
+    splits = lines.groupBy(SPLIT).agg(
+        F.count("*").alias("line_count"),
+        F.bool_or(text.isNull()).alias("too_long"),
+        F.min_by(declaration, "split_row").alias("declaration"),
+    )
+    splits = splits.withColumn("head", F.max("declaration.line_text").over(file)).join(parts, "file_path")
     delimiter, sequence = (F.regexp_extract("head", _DECLARATION, part) for part in (1, 2))
     declared = {
+        "line_count": F.col("line_count") - F.col("declaration").isNotNull().cast("int"),
         "field_delimiter": F.coalesce(delimiter, "field_delimiter"),
         "arrival": F.struct(sequence.try_cast("long").alias("sequence"), "path"),
     }
-    details = stage(parts.join(declarations, "file_path", "left").withColumns(declared), "files")
-    return lines.join(details, "file_path").filter(~position.eqNullSafe(F.col("top")))
+    return splits.withColumns(declared)
+
+
+def _store(warehouse: Warehouse, lines: DataFrame, splits: DataFrame, deliveries: DataFrame) -> None:
+    """Commit the lines of `splits`. Only the splits are sorted and numbered; each then owns a range of line ids."""
+    last_id = warehouse.mark(_LAST_LINE_ID) or warehouse.read("import_lines").agg(F.max("line_id")).first()[0] or 0
+    numbered = stage(with_position(splits, ["arrival", *SPLIT], "split_number"), "numbered-splits")
+    line_id = last_id + F.col("split_number") * _ROWS_PER_TASK + F.col("split_row") % _ROWS_PER_TASK
+    records = lines.join(numbered, SPLIT).filter(~F.col("split_row").eqNullSafe(F.col("declaration.split_row")))
+    delivery = F.lit(warehouse.state(RECEIVED_FILES).revision + 1 if RECEIVED_FILES in warehouse else 1).alias(DELIVERY)
+    warehouse.commit(
+        Append("import_lines", records.withColumn("line_id", line_id).select(*SCHEMAS["import_lines"].names, delivery)),
+        Append(RECEIVED_FILES, deliveries.select("*", delivery)),
+        marks={_LAST_LINE_ID: last_id + (numbered.count() + 1) * _ROWS_PER_TASK},
+    )

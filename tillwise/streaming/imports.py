@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwise.operators.records import checked_records, loaded, set_aside
-from tillwise.plans.staging import stage
 from tillwise.schema import CHECKS
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Append, Change, Warehouse
-from tillwise.streaming.arrivals import Arrivals
 from tillwise.streaming.runner import TableStream
 
 
-def arriving_checks(lines: DataFrame | Arrivals, tables: Tables, warehouse: Warehouse) -> TableStream:
+def arriving_checks(lines: DataFrame, tables: Tables, warehouse: Warehouse) -> TableStream:
     """Append sound `checks` lines to `imported_checks`, and the others to `imported_checks_quarantine`."""
     table = "imported_checks"
 
     def changes(batch: DataFrame) -> list[Change]:
-        records = stage(checked_records(batch, CHECKS, tables), "records")
+        records = checked_records(batch, CHECKS, tables)
         return [
             Append(table, loaded(records).select("file_name", *CHECKS.columns)),
             Append(f"{table}_quarantine", set_aside(records)),
