@@ -11,7 +11,7 @@ from tillwise.jobs.catalog import JOBS
 from tillwise.jobs.marts import customers_mart, exclude_cards, materialize_marts, purchase_history_mart
 from tillwise.jobs.offers import offers_average_check, reward_determination
 from tillwise.marts import MART_COLUMNS, open_marts
-from tillwise.sources.named_tables import publish_table
+from tillwise.sources.named_tables import publish_view
 
 
 def test_a_snapshot_stands_until_a_rebuild_replaces_it(spark, chain, output_dir, stop_at_commit):
@@ -60,10 +60,10 @@ def test_excluded_cards_count_for_no_segment_or_offer(spark, chain):
     database.assert_defines("offers_average_check", offers_average_check(spark, data_dir))
 
 
-def test_someone_elses_table_keeps_its_name(spark, output_dir):
+def test_someone_elses_table_keeps_its_name(spark):
     spark.range(3).write.saveAsTable("suppliers")
     with pytest.raises(ValueError, match="another table named"):
-        publish_table(spark, None, "suppliers", spark.range(0).schema, output_dir)
+        publish_view(spark, "default", "suppliers", "SELECT 1 AS id")
     assert spark.table("suppliers").count() == 3
 
 

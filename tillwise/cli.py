@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -60,6 +60,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _reader(hint: Any, default: Any) -> Callable[[str], Any]:
     def parameter(text: str) -> Any:
+        if hint is datetime:
+            return datetime.fromisoformat(text)
         return text if hint in (str, str | None) else _convert(json.loads(text), hint, default)
 
     return parameter

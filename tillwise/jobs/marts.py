@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.marts import MART_COLUMNS, marts_stored_in, open_marts
+from tillwise.functions.times import days_before
+from tillwise.marts import MART_COLUMNS, Marts, marts_stored_in, open_marts
 from tillwise.models.misuse import misuse_scores
 from tillwise.operators import margins
 from tillwise.operators.groups import GROUP_MEASURES
 from tillwise.operators.history import PAIR
 from tillwise.operators.visits import RECENT_VISITS, latest_visits, store_shares
-from tillwise.plans.frames import null_fields, union_all
+from tillwise.plans.frames import estimated_bytes, null_fields, union_all
+from tillwise.sources.layouts import LAYOUTS, bucket_count
+from tillwise.sources.stored import StoredTables, stored_in
 from tillwise.sources.tables import EXCLUDED_CARDS, open_tables
 from tillwise.sources.warehouse import Warehouse
 
@@ -43,12 +46,12 @@ JOIN (SELECT customer_segment, count(*) AS segment_size FROM members GROUP BY cu
 def materialize_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
-    """Store all four marts, publish them as tables of the catalog, and measure the stored snapshots."""
+    """Store all four marts, publish them by name in the catalog, and measure the stored snapshots."""
     marts = marts_stored_in(spark, data_dir, output_dir)
     marts.store_all()
     marts.publish(database)
     return union_all(
-        marts.warehouse.read(name).agg(
+        marts.stored(name).agg(
             F.lit(name).alias("mart"),
             F.count("*").alias("row_count"),
             F.count_distinct("customer_id").alias("customer_count"),
@@ -81,7 +84,9 @@ def exclude_cards(
     if misuse_threshold is not None:
         scores = misuse_scores(tables.cards, tables.card_transactions, tables.checks, misuse_threshold)
         excluded = excluded.union(scores.filter("flagged").select("customer_card_id")).distinct()
-    return Warehouse(spark, data_dir).replace(EXCLUDED_CARDS, excluded)
+    warehouse = Warehouse(spark, data_dir)
+    warehouse.commit(*StoredTables(tables, warehouse).replacing({EXCLUDED_CARDS: excluded}))
+    return warehouse.read(EXCLUDED_CARDS)
 
 
 def purchase_history_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,6 +115,23 @@ def groups_mart(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return marts_stored_in(spark, data_dir, output_dir).store("groups")
 
 
+def bucketed_groups_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Bucket the receipts by transaction and the history by customer, and store the `groups` mart made from them.
+
+    From then on, builds in `output_dir` join lines to their headers and measure customers' groups without a shuffle,
+    and imports, merges and rebuilds keep the buckets. Such a step has one task per bucket, and every month one file
+    per bucket. The default is a bucket for each gigabyte of lines, and at least eight.
+    """
+    stored = stored_in(spark, data_dir, output_dir)
+    buckets = buckets or bucket_count(estimated_bytes(stored.tables.checks))
+    stored.bucket_receipts(buckets)
+    marts = Marts(stored.tables, stored.warehouse)
+    marts.store("purchase_history", layout=LAYOUTS["purchase_history"]._replace(buckets=buckets))
+    return marts.store("groups")
+
+
 def groups_mart_corrected(spark: SparkSession, data_dir: str, *, marts_dir: str | None = None) -> DataFrame:
     """Measure groups as the names intend: counting transactions, summing margins, keeping groups apart."""
     groups = open_marts(spark, data_dir, marts_dir).corrected_groups
@@ -159,7 +181,8 @@ def group_margin_recent_days(
 ) -> DataFrame:
     """Sum the margin earned per customer and group in the last `days` days."""
     marts = open_marts(spark, data_dir, marts_dir)
-    return margins.margins_earned_in_days(marts.history, marts.tables.now, days)
+    now = marts.tables.now
+    return margins.margins_earned_in_days(marts.history_between(days_before(now, days), now), now, days)
 
 
 def group_margin_recent_transactions(

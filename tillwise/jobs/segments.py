@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions.times import moment
-from tillwise.marts import open_marts
+from tillwise.functions.times import days_before, moment
+from tillwise.marts import marts_stored_in, open_marts
 from tillwise.offers import STANDARD_REWARD, with_rewards
 from tillwise.operators.reports import summarize_segments
-from tillwise.operators.rewards import RewardRules
+from tillwise.operators.rewards import RewardRules, churn_prospects
 from tillwise.operators.segments import month_starts, segment_customers, segment_moves, snapshot_metrics
-from tillwise.plans.frames import concurrently, no_rows
+from tillwise.plans.frames import concurrently, no_rows, union_all
 from tillwise.plans.staging import output_folder, staging_scope
 from tillwise.sources.tables import open_tables
 
@@ -39,6 +39,36 @@ def segment_migration(spark: SparkSession, data_dir: str, *, days: int = 100) ->
     return segment_moves(tables.card_transactions, tables.counted_cards, tables.now, days)
 
 
+def churn_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days_ahead: Sequence[int] = (0, 30, 90),
+    reward: RewardRules = STANDARD_REWARD,
+    database: str = "outlook",
+) -> DataFrame:
+    """Show how each customer's churn, segment and reward will change if they do not come back.
+
+    Customers and groups are stored once, unless `output_dir` has them, and published in `database`. Their date is then
+    moved to each horizon in turn and finally back, which rewrites none of them. `lapsed_groups` counts a customer's
+    groups beyond the reward's churn limit.
+    """
+    marts = marts_stored_in(spark, data_dir, output_dir)
+    concurrently(spark, lambda name: marts.store(name, keep_current=True), ["customers", "groups"])
+    marts.publish(database)
+    now = marts.tables.now
+
+    def outlook(days: int) -> DataFrame:
+        marts.move_date(days_before(now, -days))
+        return churn_prospects(marts.customers, marts.groups, reward).select(F.lit(days).alias("days_ahead"), "*")
+
+    try:
+        return union_all(map(outlook, days_ahead))
+    finally:
+        marts.move_date(now)
+
+
 def segment_history_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 12, redo: Sequence[date] = ()
 ) -> DataFrame:

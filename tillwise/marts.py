@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from functools import cached_property
 from hashlib import sha256
 from uuid import uuid4
@@ -12,23 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import moment
-from tillwise.operators.groups import GROUP_COLUMNS, group_measures, purchase_gaps
+from tillwise.operators.ageing import AS_OF, CUSTOMER_AGEING, GROUP_AGEING, aged
+from tillwise.operators.groups import GROUP_COLUMNS, purchase_gaps, timeless_group_measures
 from tillwise.operators.history import (
     HISTORY_COLUMNS,
     PERIOD_COLUMNS,
     customer_visits,
+    history_of_tables,
     price_lines,
-    purchase_history,
     purchase_periods,
 )
-from tillwise.operators.segments import CUSTOMER_COLUMNS, segment_customers
+from tillwise.operators.segments import CUSTOMER_COLUMNS, rank_customers
 from tillwise.operators.visits import customer_metrics, hot_customers
 from tillwise.plans.frames import concurrently, matching
-from tillwise.plans.skew import HotKeys
+from tillwise.plans.skew import HotKeys, SkewSettings, hot_keys
 from tillwise.plans.staging import stage, staging_scope
-from tillwise.sources.named_tables import publish_table
+from tillwise.plans.statistics import filtered, remembered
+from tillwise.schema import SCHEMAS
+from tillwise.sources.layouts import MONTH, Layout, months_between
+from tillwise.sources.named_tables import create_database, files_in_sql, publish_view, sql_name, view_reads
 from tillwise.sources.tables import EXCLUDED_CARDS, Tables, Version, open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Change, Replace, Warehouse
 
 # The published columns of each mart, in build order. Stored marts have more, for the jobs that build on them.
 MART_COLUMNS = {
@@ -38,20 +42,26 @@ MART_COLUMNS = {
     "groups": GROUP_COLUMNS,
 }
 
+# What a mart gains as it is read. It is stored without these measures, and its date beside it.
+_AGEING = {"customers": CUSTOMER_AGEING, "groups": GROUP_AGEING}
+
 _SALES_TABLES = ["cards", "card_transactions", "checks", "product_matrix", "trade_points"]
 _INPUTS = {
     "purchase_history": _SALES_TABLES,
     "periods": [*_SALES_TABLES, "sku_group"],
-    "customers": ["cards", "card_transactions", "date_formation_analysis"],
-    "groups": [*_SALES_TABLES, "sku_group", "date_formation_analysis"],
+    "customers": ["cards", "card_transactions"],
+    "groups": [*_SALES_TABLES, "sku_group"],
 }
 
+# The mark that lists the databases in which the marts' tables have been published.
+_PUBLISHED_TABLES = "published_tables"
+
 
 class Marts:
     """The marts of `tables`. One that is stored in `warehouse` is read from there; any other is computed.
 
     A stored mart records the version of the tables that it was built from, and no other mart is ever built
-    on one of another version.
+    on one of another version. Stored customers and groups also keep their own analysis date.
     """
 
     def __init__(self, tables: Tables, warehouse: Warehouse):
@@ -81,25 +91,33 @@ class Marts:
             self._staged_history = stage(self._compute_history(), "history")
         return self.history
 
+    def history_between(self, start: date | None, end: date | None) -> DataFrame:
+        """At least the history from `start` to `end`. Of stored history or receipts, only those months are read."""
+        months = months_between(start, end)
+        if "purchase_history" in self.warehouse:
+            return self.warehouse.read("purchase_history", months)
+        return Marts(self.tables.in_months(months), self.warehouse).history
+
     @property
     def periods(self) -> DataFrame:
         return self._stored_or("periods", self._compute_periods)
 
     @property
     def groups(self) -> DataFrame:
-        return self._stored_or("groups", self._compute_groups)
+        return self._aged("groups", self._stored_or("groups", self._compute_groups))
 
     @property
     def corrected_groups(self) -> DataFrame:
-        return self._compute_groups(corrected=True)
+        return self._aged("groups", self._compute_groups(corrected=True))
 
     @property
     def purchase_gaps(self) -> DataFrame:
-        return purchase_gaps(self._history_by_customer, self.tables.sku_group, hot=self.hot_customers)
+        history, hot = self._history_by_customer()
+        return purchase_gaps(history, self.tables.sku_group, hot=hot)
 
     @property
     def customers(self) -> DataFrame:
-        return self._stored_or("customers", self._compute_customers)
+        return self._aged("customers", self._stored_or("customers", self._compute_customers))
 
     @property
     def customer_metrics(self) -> DataFrame:
@@ -113,8 +131,9 @@ class Marts:
 
     @cached_property
     def hot_customers(self) -> HotKeys:
-        """The customers with too many receipts for one task."""
-        return hot_customers(self.tables.card_transactions, self.tables.counted_cards)
+        """The customers with too many receipts for one task, counted once per version of the tables."""
+        version = self.inputs_version("customers").exact, SkewSettings.of(self.warehouse.spark)
+        return remembered(version, lambda: hot_customers(self.tables.card_transactions, self.tables.counted_cards))
 
     def of_customers(self, customers: DataFrame) -> Marts:
         """Marts that hold at least these customers' history and groups; unless stored, nobody else's is computed."""
@@ -127,7 +146,7 @@ class Marts:
         """The marts as they would have been when `day` began, from only the transactions dated before it."""
         spark, start = self.warehouse.spark, moment(day)
         tables = self.tables.replacing(
-            card_transactions=self.tables.card_transactions.filter(F.col("transaction_datetime") < start),
+            card_transactions=filtered(self.tables.card_transactions, F.col("transaction_datetime") < start),
             date_formation_analysis=spark.range(1).select(start.alias("analysis_formation")),
         )
         return Marts(tables, Warehouse(spark))
@@ -143,16 +162,24 @@ class Marts:
         exact, _, origin = (self.warehouse.mark(f"built:{name}") or "").partition(" ")
         return Version(exact, origin)
 
-    def version_mark(self, name: str, version: Version) -> dict[str, str]:
-        """The mark to commit with a mart, for `stored_version` to find."""
-        return {f"built:{name}": " ".join(version)}
-
     def is_current(self, name: str) -> bool:
         """Whether the stored mart was built from the tables exactly as they are now."""
         return self.stored_version(name).exact == self.inputs_version(name).exact
 
-    def store(self, name: str, *, keep_current: bool = False) -> DataFrame:
+    def date_of(self, name: str) -> datetime | None:
+        """The analysis date of `customers` or `groups`: its own if it is stored, and otherwise that of the tables."""
+        if name not in self.warehouse:
+            return self.tables.now
+        text = self.warehouse.mark(_date_table(name))
+        return datetime.fromisoformat(text) if text else None
+
+    def stored(self, name: str) -> DataFrame:
+        """The published columns of a stored mart."""
+        return self._aged(name, self.warehouse.read(name)).select(MART_COLUMNS[name])
+
+    def store(self, name: str, *, keep_current: bool = False, layout: Layout | None = None) -> DataFrame:
         """Compute one mart, make it the stored snapshot, and return its published columns."""
+        dates = {name: self.tables.now} if name in _AGEING else {}
         if not (keep_current and self.is_current(name)):
             is_usable = "purchase_history" not in self.warehouse or self.is_current("purchase_history")
             basis = Marts(self.tables, self.warehouse if is_usable else Warehouse(self.warehouse.spark))
@@ -162,10 +189,12 @@ class Marts:
                 "customers": basis._compute_customers,
                 "groups": basis._compute_groups,
             }[name]
-            mark = self.version_mark(name, self.inputs_version(name))
+            versions = {name: self.inputs_version(name)}
             with staging_scope(self.warehouse.spark):
-                self.warehouse.commit(Replace(name, compute()), marks=mark)
-        return self.warehouse.read(name).select(MART_COLUMNS[name])
+                self.commit(Replace(name, compute(), layout), versions=versions, dates=dates)
+        elif dates and self.date_of(name) != dates[name]:
+            self.commit(dates=dates)
+        return self.stored(name)
 
     def store_all(self, *, keep_current: bool = False) -> None:
         """Store the four marts, each after those that it builds on."""
@@ -176,31 +205,94 @@ class Marts:
 
         concurrently(self.warehouse.spark, store_chain, [["purchase_history", "periods", "groups"], ["customers"]])
 
-    def publish(self, database: str | None = None) -> None:
-        """Make the stored snapshots tables of the catalog, which every session that shares it can read by name."""
-        for name, columns in MART_COLUMNS.items():
-            if len(self.warehouse.live_folders(name)) > 1:
-                self.warehouse.compact(name)
-            schema = self.warehouse.read(name).select(columns).schema
-            publish_table(self.warehouse.spark, database, name, schema, self.warehouse.location(name))
-
-    @property
-    def _history_by_customer(self) -> DataFrame:
+    def move_date(self, now: datetime | None) -> None:
+        """Let the stored customers and groups be read as of `now`. None of their rows is read or written."""
+        self.commit(dates={name: now for name in _AGEING if name in self.warehouse})
+
+    def commit(
+        self,
+        *changes: Change,
+        versions: Mapping[str, Version] | None = None,
+        dates: Mapping[str, datetime | None] | None = None,
+    ) -> None:
+        """Commit changes to marts, with the `inputs_version` that they now stand for and their analysis dates."""
+        spark, dates = self.warehouse.spark, dates or {}
+        marks = {f"built:{name}": " ".join(version) for name, version in (versions or {}).items()}
+        marks |= {_date_table(name): now.isoformat() if now else "" for name, now in dates.items()}
+        row = spark.range(1, numPartitions=1)
+        dated = [Replace(_date_table(name), row.select(moment(now).alias(AS_OF))) for name, now in dates.items()]
+        self.warehouse.commit(*changes, *dated, marks=marks)
+        # The marts' own names need no care. Their tables may be new to a warehouse, and so have moved.
+        for database in (self.warehouse.mark(_PUBLISHED_TABLES) or "").split() if versions else ():
+            if view_reads(spark, database, "groups", self.warehouse.location("groups")):
+                self._publish_tables(database)
+
+    def publish(self, database: str | None = None, *, with_tables: bool = False) -> None:
+        """Name the stored marts in the catalog, for every session that shares it and through all later changes.
+
+        Beside the four names, `monthly_history` has the history with its `sales_month`, a filter on which reads only
+        those months, and `group_measures` the groups with their `purchase_count`. `with_tables` adds the tables that
+        the marts were last built from, with `counted_cards` for the cards that are not excluded. A database
+        that has these never loses them.
+        """
+        spark = self.warehouse.spark
+        database = database or spark.catalog.currentDatabase()
+        create_database(spark, database, self.warehouse.location("_catalog"))
+        views = {
+            **{name: (name, columns) for name, columns in MART_COLUMNS.items()},
+            "monthly_history": ("purchase_history", [MONTH, *HISTORY_COLUMNS]),
+            "group_measures": ("groups", [*GROUP_COLUMNS, "purchase_count"]),
+        }
+        for view, (name, columns) in views.items():
+            if name in self.warehouse:
+                publish_view(spark, database, view, self._view_query(name, columns))
+        if with_tables or spark.catalog.tableExists(sql_name(database, "counted_cards")):
+            databases = {database, *(self.warehouse.mark(_PUBLISHED_TABLES) or "").split()}
+            self.warehouse.commit(marks={_PUBLISHED_TABLES: " ".join(sorted(databases))})
+            self._publish_tables(database)
+
+    def _view_query(self, name: str, columns: list[str]) -> str:
+        source, ageing = files_in_sql(self.warehouse.location(name)), _AGEING.get(name, {})
+        if ageing:
+            date_row = files_in_sql(self.warehouse.location(_date_table(name)))
+            source = f"(SELECT *, (SELECT {AS_OF} FROM {date_row}) AS {AS_OF} FROM {source})"
+        return f"SELECT {', '.join(f'{ageing.get(column, column)} AS {column}' for column in columns)} FROM {source}"
+
+    def _publish_tables(self, database: str) -> None:
+        def rows_of(name: str) -> str:
+            return files_in_sql(self.tables.location(name))
+
+        queries = {name: f"SELECT {', '.join(SCHEMAS[name].names)} FROM {rows_of(name)}" for name in _INPUTS["groups"]}
+        queries["counted_cards"] = queries["cards"]
+        if self.tables.version(EXCLUDED_CARDS):
+            queries["counted_cards"] += f" ANTI JOIN {rows_of(EXCLUDED_CARDS)} USING (customer_card_id)"
+        for view, query in queries.items():
+            publish_view(self.warehouse.spark, database, view, query)
+
+    def _history_by_customer(self) -> tuple[DataFrame, HotKeys]:
         """Hot customers are worked on apart from the others; without any, one pass over the history is enough."""
-        return self.history_table if self.hot_customers else self.history
+        if "purchase_history" in self.warehouse:
+            history = self.history
+            return history, hot_keys(history, "customer_id")
+        return self.history_table if self.hot_customers else self.history, self.hot_customers
+
+    def _aged(self, name: str, rows: DataFrame) -> DataFrame:
+        return aged(rows, _AGEING[name], self.date_of(name)) if name in _AGEING else rows
 
     def _stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return self.warehouse.read(name) if name in self.warehouse else compute()
 
     def _compute_history(self) -> DataFrame:
-        return purchase_history(self.visits, self.tables.checks, self.tables.product_matrix, self.tables.trade_points)
+        tables = self.tables
+        receipts = tables.card_transactions, tables.counted_cards, tables.checks
+        return history_of_tables(*receipts, tables.product_matrix, tables.trade_points)
 
     def _compute_periods(self) -> DataFrame:
         return purchase_periods(self.history, self.tables.sku_group)
 
     def _compute_groups(self, corrected: bool = False) -> DataFrame:
-        history, tables = self._history_by_customer, self.tables
-        return group_measures(history, tables.sku_group, tables.now, corrected=corrected, hot=self.hot_customers)
+        history, hot = self._history_by_customer()
+        return timeless_group_measures(history, self.tables.sku_group, corrected=corrected, hot=hot)
 
     def _compute_customer_ids(self) -> DataFrame:
         used_cards = matching(self.tables.counted_cards, self.tables.card_transactions, "customer_card_id")
@@ -210,7 +302,7 @@ class Marts:
         return customer_metrics(self.tables.card_transactions, self.tables.counted_cards, hot=self.hot_customers)
 
     def _compute_customers(self) -> DataFrame:
-        return segment_customers(stage(self._compute_metrics(), "customer-metrics"), self.tables.now)
+        return rank_customers(stage(self._compute_metrics(), "customer-metrics"))
 
 
 def open_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> Marts:
@@ -224,3 +316,7 @@ def open_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None)
 def marts_stored_in(spark: SparkSession, data_dir: str, output_dir: str | None) -> Marts:
     """The marts of the tables in `data_dir`, for a job that stores them in `output_dir`."""
     return Marts(open_tables(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def _date_table(mart: str) -> str:
+    return f"{mart}_{AS_OF}"

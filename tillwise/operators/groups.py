@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_times, ratio
-from tillwise.functions.times import SECONDS_PER_DAY, moment, seconds_between
+from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
+from tillwise.operators.ageing import GROUP_AGEING, aged
 from tillwise.operators.history import PAIR, buying_seconds, in_known_groups, min_discount, purchase_frequency
 from tillwise.plans.ordered import KeyWindows, by_key
 from tillwise.plans.skew import HotKeys
@@ -40,10 +41,17 @@ def group_measures(
     *,
     corrected: bool = False,
     hot: HotKeys | None = None,
+) -> DataFrame:
+    """`timeless_group_measures` with the churn rate as of `now`, which completes `GROUP_COLUMNS`."""
+    return aged(timeless_group_measures(history, sku_group, corrected=corrected, hot=hot), GROUP_AGEING, now)
+
+
+def timeless_group_measures(
+    history: DataFrame, sku_group: DataFrame, *, corrected: bool = False, hot: HotKeys | None = None
 ) -> DataFrame:
     """One row per customer and known group with a dated purchase, from one shuffle of the history.
 
-    Beside `GROUP_COLUMNS`, a row carries its purchase dates, `group_purchase`, `group_frequency` and
+    Beside its measures, a row carries its purchase dates, `group_purchase`, `group_frequency` and
     `purchase_count`, the number of its transactions. `hot` lists the hot customers, if they are known.
     """
     purchases = F.count("*") if corrected else F.sum("line_count")
@@ -71,14 +79,7 @@ def group_measures(
 
     pairs = by_key(history, "customer_id", _TIMELINE, measure, hot)
     dated = pairs.filter(F.col("last_group_purchase_date").isNotNull())
-    return with_group_churn(in_known_groups(dated, sku_group), now)
-
-
-def with_group_churn(groups: DataFrame, now: datetime | None) -> DataFrame:
-    """Set `group_churn_rate`, the time since the last purchase in usual intervals. Nothing else needs `now`."""
-    first, last = F.col("first_group_purchase_date"), F.col("last_group_purchase_date")
-    waited = seconds_between(last, moment(now))
-    return groups.withColumn("group_churn_rate", waited * F.col("group_purchase") / buying_seconds(first, last))
+    return in_known_groups(dated, sku_group)
 
 
 def purchase_gaps(history: DataFrame, sku_group: DataFrame, *, hot: HotKeys | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
 from tillwise.plans.skew import hot_keys, split_join, splittable
 from tillwise.plans.staging import stage
+from tillwise.plans.statistics import facts_of
 from tillwise.schema import STORE_SKU
 
 PAIR = ["customer_id", "group_id"]
@@ -31,6 +34,7 @@ PERIOD_COLUMNS = [
     "group_min_discount",
 ]
 
+_CARD = "customer_card_id"
 _RECEIPT = ["customer_id", "transaction_id", "transaction_datetime", "transaction_store_id"]
 
 
@@ -39,7 +43,7 @@ def customer_visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
 
     The receipts of a hot card, such as the house card, are spread over many tasks.
     """
-    return split_join(transactions, cards, "customer_card_id", "transaction_id")
+    return split_join(transactions, cards, _CARD, "transaction_id")
 
 
 def price_lines(visits: DataFrame, checks: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -91,23 +95,38 @@ def purchase_history(visits: DataFrame, checks: DataFrame, products: DataFrame,
     )
 
 
-def purchase_periods(history: DataFrame, sku_group: DataFrame) -> DataFrame:
+def history_of_tables(
+    transactions: DataFrame, cards: DataFrame, checks: DataFrame, products: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """The `purchase_history` of all receipts.
+
+    Headers that are bucketed like their lines meet them where they lie, and get their customers only afterwards.
+    """
+    if not facts_of(transactions).bucket_key:
+        return purchase_history(customer_visits(transactions, cards), checks, products, prices)
+    by_card = purchase_history(transactions.withColumnRenamed(_CARD, "customer_id"), checks, products, prices)
+    hot_cards = hot_keys(transactions, _CARD)
+    history = split_join(by_card.withColumnRenamed("customer_id", _CARD), cards, _CARD, "transaction_id", hot=hot_cards)
+    return history.select(by_card.columns)
+
+
+def purchase_periods(history: DataFrame, sku_group: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """When, how often and at what least discount each customer buys each known product group.
 
     `group_purchase` counts receipt lines, not transactions. Beside `PERIOD_COLUMNS`, a row carries the
-    summary of its discounts that `add_periods` needs.
+    summary of its discounts that `add_periods` needs. The columns `within` divide a pair's purchases further.
     """
     time = F.col("transaction_datetime")
     single_purchases = in_known_groups(history, sku_group).withColumns(
         {"first_group_purchase_date": time, "last_group_purchase_date": time, "group_purchase": F.col("line_count")}
     )
-    return add_periods(single_purchases)
+    return add_periods(single_purchases, within)
 
 
-def add_periods(periods: DataFrame) -> DataFrame:
+def add_periods(periods: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Combine the periods of separate sets of lines into one per customer and group."""
     first, last = F.min("first_group_purchase_date"), F.max("last_group_purchase_date")
-    return periods.groupBy(*PAIR).agg(
+    return periods.groupBy(*PAIR, *within).agg(
         first.alias("first_group_purchase_date"),
         last.alias("last_group_purchase_date"),
         F.sum("group_purchase").alias("group_purchase"),

@@ -55,6 +55,22 @@ def choose_rewards(customers: DataFrame, groups: DataFrame, rules: RewardRules)
     return _best_per_customer(customers, reward_candidates(groups, rules), "offer_discount_depth")
 
 
+def churn_prospects(customers: DataFrame, groups: DataFrame, rules: RewardRules) -> DataFrame:
+    """Each customer's churn and segment, their groups beyond the churn limit, and the reward that is left to them."""
+    option = F.when(_qualifies(rules), F.struct(*liking_order(), _depth().alias("depth")))
+    lapsed = F.count_if(F.col("group_churn_rate") > rules.churn_limit)
+    prospects = groups.groupBy("customer_id").agg(lapsed.alias("lapsed"), F.min(option).alias("reward"))
+    return customers.join(prospects, "customer_id", "left").select(
+        "customer_id",
+        "customer_inactive_period",
+        "customer_churn_rate",
+        "customer_segment",
+        F.coalesce("lapsed", F.lit(0)).alias("lapsed_groups"),
+        F.col("reward.group_id").alias("reward_group_id"),
+        F.col("reward.depth").alias("offer_discount_depth"),
+    )
+
+
 def compare_rules(customers: DataFrame, groups: DataFrame, rule_sets: Sequence[RewardRules]) -> DataFrame:
     """The reach and depth of rewards under each set of rules, from a single pass over the groups."""
     option = F.struct(*liking_order(), _depth().alias("depth"))

@@ -10,20 +10,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import ratio
-from tillwise.functions.times import SECONDS_PER_DAY, days_before, moment, seconds_between
+from tillwise.functions.times import days_before, moment
+from tillwise.operators.ageing import CUSTOMER_AGEING, FREQUENCY_LABELS, LEVEL_LABELS, aged
 from tillwise.operators.visits import customer_metrics_by_snapshot
 from tillwise.plans.frames import concurrently
 from tillwise.plans.quantiles import Position, estimate_values, exact_values
 from tillwise.plans.staging import stage
 
-# Where the middle and the top level start: as percent ranks for check and frequency, as rates for churn.
+# The percent ranks of check and frequency at which the middle and the top level start.
 RANK_CUTOFFS = (Fraction("0.65"), Fraction("0.9"))
-CHURN_CUTOFFS = (2, 5)
-
-# The names of the levels, lowest first.
-LEVEL_LABELS = ("Low", "Medium", "High")
-FREQUENCY_LABELS = ("Rarely", "Occasionally", "Often")
 
 # How reports show a customer without a segment, and one who had not come yet.
 NO_SEGMENT = 0
@@ -44,7 +39,12 @@ CUSTOMER_COLUMNS = [
 
 
 def segment_customers(metrics: DataFrame, now: date | None, *, exact: bool = True) -> DataFrame:
-    """Add churn, the three levels and the segment to staged or stored customer metrics.
+    """Add churn, the three levels and the segment to staged or stored customer metrics."""
+    return aged(rank_customers(metrics, exact=exact), CUSTOMER_AGEING, now)
+
+
+def rank_customers(metrics: DataFrame, *, exact: bool = True) -> DataFrame:
+    """Add the levels of average check and visit frequency, which do not depend on the analysis date.
 
     A percent rank reaches a cut-off exactly when the value lies above the one at a known position, so
     four such values label everyone and the customers are never sorted. With `exact=False` they come
@@ -54,19 +54,10 @@ def segment_customers(metrics: DataFrame, now: date | None, *, exact: bool = Tru
     check = F.coalesce("customer_average_check", F.lit(math.inf))
     frequency = -F.coalesce("customer_frequency", F.lit(math.inf))
     check_level, frequency_level = _rank_levels(metrics, [check, frequency], exact)
-
-    inactive_seconds = seconds_between(F.col("last_visit"), moment(now))
-    active_seconds = seconds_between(F.col("first_visit"), F.col("last_visit"))
-    churn = F.col("customer_churn_rate")
-    churn_level = F.when(churn >= 0, sum((churn >= cutoff).cast("int") for cutoff in CHURN_CUTOFFS))
-    rated = metrics.withColumn("customer_churn_rate", ratio(inactive_seconds * F.col("visit_times"), active_seconds))
-    return rated.withColumns(
+    return metrics.withColumns(
         {
-            "customer_inactive_period": inactive_seconds / SECONDS_PER_DAY,
             "customer_average_check_segment": _label(check_level, LEVEL_LABELS),
             "customer_frequency_segment": _label(frequency_level, FREQUENCY_LABELS),
-            "customer_churn_segment": _label(churn_level, LEVEL_LABELS),
-            "customer_segment": 9 * check_level + 3 * frequency_level + churn_level + 1,
         }
     )
 

@@ -12,6 +12,7 @@ from tillwise.functions.numbers import money_mean, ratio, round_half_away
 from tillwise.functions.times import moment, within_days
 from tillwise.operators.history import customer_visits
 from tillwise.operators.visits import latest_visits, recency_order
+from tillwise.plans.statistics import filtered
 
 BY_PERIOD = 1
 BY_COUNT = 2
@@ -91,7 +92,7 @@ def _in_period(transactions: DataFrame, start: date, end: date, corrected: bool)
     time = F.col("transaction_datetime")
     if corrected:
         _require_order(start, end)
-        return transactions.filter(within_days(time, start, end))
+        return filtered(transactions, within_days(time, start, end))
     # Only the first adjustment that fits applies, and an adjusted period is not checked for its order.
     first, last = date_bounds(transactions).first()
     if first and start < first:
@@ -100,7 +101,7 @@ def _in_period(transactions: DataFrame, start: date, end: date, corrected: bool)
         end = last
     else:
         _require_order(start, end)
-    return transactions.filter(time.between(moment(start), moment(end)))
+    return filtered(transactions, time.between(moment(start), moment(end)))
 
 
 def _require_order(start: date, end: date) -> None:
@@ -112,6 +113,6 @@ def _latest(transactions: DataFrame, cards: DataFrame, count: int, corrected: bo
     if count < 0:
         raise ValueError(f"the number of transactions cannot be negative; got {count}")
     if corrected:
-        dated = transactions.filter(F.col("transaction_datetime").isNotNull())
+        dated = filtered(transactions, F.col("transaction_datetime").isNotNull())
         return latest_visits(customer_visits(dated, cards), count)
     return transactions.orderBy(*recency_order()).limit(count).join(cards, "customer_card_id")

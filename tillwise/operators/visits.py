@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import greatest_first, money_mean, money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, latest_first, seconds_between
 from tillwise.operators.history import customer_visits
-from tillwise.plans.frames import with_match_flag
 from tillwise.plans.ordered import KeyWindows, by_key, first_rows
 from tillwise.plans.skew import HotKeys, heavy_keys
 
@@ -76,14 +75,9 @@ def customer_metrics_by_snapshot(transactions: DataFrame, cards: DataFrame, snap
     return _by_customer(customer_visits(counted, cards), measure, hot_customers(counted, cards))
 
 
-def store_tallies(transactions: DataFrame, cards: DataFrame, counted_times: DataFrame) -> DataFrame:
-    """Per customer and store, a summary of further visits that `add_tallies` can add to earlier ones.
-
-    `counted_times` holds the (customer_id, transaction_datetime) that the earlier tallies have counted.
-    """
-    visits = with_match_flag(customer_visits(transactions, cards), counted_times, "time_is_counted")
-    tally = partial(_tally, time_is_counted=F.col("time_is_counted"))
-    return _by_customer(visits, tally, hot_customers(transactions, cards))
+def store_tallies(visits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per customer and store, a summary of visits that `add_tallies` can add to those of other times."""
+    return _by_customer(visits, partial(_tally, within=within), None)
 
 
 def hot_customers(transactions: DataFrame, cards: DataFrame) -> HotKeys:
@@ -119,17 +113,17 @@ def metrics_from_tallies(tallies: DataFrame, within: Sequence[str] = ()) -> Data
     )
 
 
-def _by_customer(visits: DataFrame, work: Callable[[DataFrame, KeyWindows], DataFrame], hot: HotKeys) -> DataFrame:
+def _by_customer(
+    visits: DataFrame, work: Callable[[DataFrame, KeyWindows], DataFrame], hot: HotKeys | None
+) -> DataFrame:
     ordered = visits.withColumns(dict(zip(_RECENCY, recency_order(), strict=True)))
     return by_key(ordered, "customer_id", _RECENCY, work, hot)
 
 
-def _tally(
-    rows: DataFrame, windows: KeyWindows, within: Sequence[str] = (), time_is_counted: Column | bool = False
-) -> DataFrame:
+def _tally(rows: DataFrame, windows: KeyWindows, within: Sequence[str] = ()) -> DataFrame:
     rows = windows.previous(windows.number(rows, "visit_rank", within), "later_visit", within)
     time = F.col("time_order")
-    is_new_time = time.isNotNull() & ~(time.eqNullSafe(F.col("later_visit.time_order")) | time_is_counted)
+    is_new_time = time.isNotNull() & ~time.eqNullSafe(F.col("later_visit.time_order"))
     recent = F.array(*map(_visit_of_rank, range(1, RECENT_VISITS + 1)))
     return rows.groupBy("customer_id", _STORE, *within).agg(
         F.count("*").alias("transaction_count"),
