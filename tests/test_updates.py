@@ -3,28 +3,17 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import add_rows, delivery
-from tests.compare import Database, assert_rows
+from tests.builders import add_rows, data_files, delivery, plain_copy
+from tests.compare import Database, after_the_feeds, assert_rows
 from tillwise.jobs import updates
-from tillwise.jobs.definitions import definition
 from tillwise.jobs.imports import import_all
 from tillwise.jobs.marts import materialize_marts
 from tillwise.jobs.nightly import nightly_offer_update
 from tillwise.marts import MART_COLUMNS
 from tillwise.plans.staging import shared_folder
-from tillwise.schema import SCHEMAS
-from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Warehouse
 
 
-def after_the_feeds(data_dir):
-    return Database(data_dir).exchange(
-        card_transactions=definition("merged_transactions"),
-        checks=definition("merged_checks"),
-        date_formation_analysis="SELECT max(received_at) AS analysis_formation FROM transaction_feed",
-    )
-
-
 @pytest.mark.parametrize(
     ("job", "table"), [(updates.upsert_personal_data, "personal_data"), (updates.upsert_price_list, "trade_points")]
 )
@@ -97,26 +86,22 @@ def test_refreshes_follow_a_receipt_from_holder_to_holder(spark, chain, output_d
         assert_rows(refreshed.select("customer_id"), [(card,), (4,)])
 
 
-def plain_copy(spark, chain, data_dir):
-    """A new data folder with the tables as they now stand, for DuckDB to read."""
-    tables = open_tables(spark, data_dir)
-    return chain(**{name: tables[name].collect() for name in SCHEMAS})
-
-
 def test_a_chain_of_jobs_in_one_folder_equals_a_fresh_build_and_redoes_only_what_changed(spark, chain):
     folder = chain(**awkward_tables(seed=5))
     warehouse = Warehouse(spark, folder)
     import_all(spark, folder, folder, tables=["card_transactions", "checks"])
     database = after_the_feeds(plain_copy(spark, chain, folder))
     materialize_marts(spark, folder, folder)
-    built_history = warehouse.location("purchase_history")
+    built_history = data_files(Path(folder, "purchase_history"))
     updates.merge_receipt_feed(spark, folder, folder)
 
     for has_news in (True, False):
+        versions = [warehouse.state(name).version for name in MART_COLUMNS]
         database.assert_defines("customers_mart", updates.refresh_customers_mart(spark, folder, folder))
         database.assert_defines("groups_mart", updates.refresh_groups_mart(spark, folder, folder))
         assert all(warehouse.read(f"{mart}_remeasured").isEmpty() != has_news for mart in ("customers", "groups"))
-    assert warehouse.location("purchase_history") == built_history
+    assert versions == [warehouse.state(name).version for name in MART_COLUMNS]
+    assert built_history & data_files(Path(folder, "purchase_history"))
 
 
 def test_a_refresh_finds_a_holder_whom_a_merge_has_erased_and_notices_an_import(spark, chain):

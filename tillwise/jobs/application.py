@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,17 @@ from tillwise.offers import (
     CheckCampaign,
     CrossSellCampaign,
     VisitCampaign,
+    in_shared_columns,
 )
 from tillwise.operators.validation import all_violations
 from tillwise.plans.frames import concurrently, union_all
 from tillwise.plans.staging import staging_scope
-from tillwise.schema import TableSpec, table_specs
+from tillwise.schema import STORED_TABLES
 from tillwise.session import apply_defaults
 from tillwise.sources.files import DELIMITERS, read_table
+from tillwise.sources.stored import StoredTables
 from tillwise.sources.tables import Tables
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, built_from
 
 
 def files_to_offers(
@@ -43,9 +47,9 @@ def files_to_offers(
     still the same.
     """
     warehouse = Warehouse(apply_defaults(spark), output_dir)
-    files = Folder(spark, data_dir)
-    inputs = " ".join(concurrently(spark, lambda spec: _load_table(files, spec, warehouse), table_specs()))
-    marts = Marts(Tables(warehouse.read).overlaid_by(warehouse), warehouse)
+    stored = StoredTables(Tables(warehouse.read), warehouse)
+    inputs = _load_tables(Folder(spark, data_dir), stored)
+    marts = Marts(stored.tables, warehouse)
     warehouse.build("violations", inputs, lambda: all_violations(marts.tables))
     marts.store_all(keep_current=True)
     inputs += marts.inputs_version("groups").exact
@@ -61,34 +65,21 @@ def files_to_offers(
         campaign = campaigns[offer_type]
         with staging_scope(spark):
             offers = warehouse.build(f"offers_{offer_type}", f"{inputs} {campaign}", lambda: campaign.offers(marts))
-        return _in_shared_columns(offers, offer_type)
+        return in_shared_columns(offers).drop("group_id").select(F.lit(offer_type).alias("offer_type"), "*")
 
     return union_all(concurrently(spark, make_offers, campaigns))
 
 
-def _load_table(files: Folder, spec: TableSpec, warehouse: Warehouse) -> str:
-    """Load a file or a folder of part files, such as an export, and return its fingerprint."""
-    spark, name = warehouse.spark, f"{spec.name}.tsv"
-    state = files.fingerprint(name)
-    with staging_scope(spark):
-        warehouse.build(spec.name, state, lambda: read_table(spark, files.path(name), spec, DELIMITERS["tsv"]))
-    return state
+def _load_tables(files: Folder, stored: StoredTables) -> str:
+    """Load each changed file, or folder of part files such as an export, and return the fingerprints of all."""
+    spark, warehouse = stored.warehouse.spark, stored.warehouse
+    states = {name: files.fingerprint(f"{name}.tsv") for name in STORED_TABLES}
+    changed = [name for name, state in states.items() if not warehouse.is_built(name, state)]
 
+    def read(name: str) -> tuple[str, DataFrame]:
+        return name, read_table(spark, files.path(f"{name}.tsv"), STORED_TABLES[name], DELIMITERS["tsv"])
 
-def _in_shared_columns(offers: DataFrame, offer_type: str) -> DataFrame:
-    offers = offers.withColumnsRenamed(
-        {
-            "required_check_measure": "target_value",
-            "required_transactions_count": "target_value",
-            "group_name": "item_name",
-            "sku_name": "item_name",
-        }
-    )
-    target = F.col("target_value") if "target_value" in offers.columns else F.lit(None)
-    return offers.select(
-        F.lit(offer_type).alias("offer_type"),
-        "customer_id",
-        target.cast("double").alias("target_value"),
-        "item_name",
-        "offer_discount_depth",
-    )
+    with staging_scope(spark):
+        marks = ChainMap(*(built_from(name, states[name]) for name in changed))
+        warehouse.commit(*stored.replacing(dict(concurrently(spark, read, changed))), marks=marks)
+    return " ".join(states.values())

@@ -6,8 +6,10 @@ The till feeds are taken to hold every message since the tables in `data_dir` we
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.marts import marts_stored_in
 from tillwise.operators.feed import receipt_totals
@@ -15,11 +17,14 @@ from tillwise.operators.groups import GROUP_COLUMNS
 from tillwise.operators.records import checked_records, set_aside
 from tillwise.operators.segments import CUSTOMER_COLUMNS
 from tillwise.operators.upserts import latest_changes, merged_customers, merged_prices
+from tillwise.plans.frames import not_matching
+from tillwise.plans.pruning import touched_by
 from tillwise.plans.staging import stage, stage_outcome
-from tillwise.refresh import merge_feeds, refresh_customers, refresh_groups
+from tillwise.refresh import MONTH_REPORT, merge_feeds, refresh_customers, refresh_groups, restate_months
 from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, STORE_SKU, TRADE_POINTS, TableSpec
+from tillwise.sources.stored import StoredTables
 from tillwise.sources.tables import open_tables
-from tillwise.sources.warehouse import Merge, Replace, Warehouse
+from tillwise.sources.warehouse import Replace, Warehouse
 
 
 def upsert_personal_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,19 +47,44 @@ def merge_receipt_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Apply the tills' sales, corrections and voids to `card_transactions` and `checks`.
 
     Returns every header afterwards with the totals of its lines. Messages that cannot be applied go to
-    `receipt_feed_quarantine`. Only the changed receipts are written once the tables are in `output_dir`.
+    `receipt_feed_quarantine`. Once the tables are in `output_dir`, new sales are added to their months, and
+    only the months of corrected or voided receipts are rewritten.
     """
     warehouse = Warehouse(spark, output_dir)
     merge_feeds(open_tables(spark, data_dir), warehouse)
     return receipt_totals(warehouse.read(CARD_TRANSACTIONS.name), warehouse.read(CHECKS.name))
 
 
+def restate_history_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the till feeds to the receipts and the purchase history, and report how each month's figures moved.
+
+    Headers, lines and history are stored by month and change in one commit; the files of months that no message
+    touches stay as they are. The report has every month of the history, before or after: its added, removed and
+    changed rows, and its takings and margin both ways. It stays the same until the feeds bring more.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    restate_months(open_tables(spark, data_dir), warehouse)
+    return warehouse.read(MONTH_REPORT)
+
+
+def move_analysis_date(spark: SparkSession, data_dir: str, *, to: datetime, marts_dir: str | None = None) -> DataFrame:
+    """Make `to` the analysis date of the warehouse `data_dir`, and of the marts there or in `marts_dir`.
+
+    No receipt is read and no customer or group is rewritten, since churn and segments follow from the date as the
+    marts are read. Returns the new date.
+    """
+    marts = marts_stored_in(spark, data_dir, marts_dir or data_dir)
+    StoredTables(marts.tables, Warehouse(spark, data_dir)).set_analysis_date(to)
+    marts.move_date(to)
+    return marts.tables.date_formation_analysis
+
+
 def refresh_customers_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored customers mart up to the till feeds and the time of their latest message.
 
     Only the customers whose receipts changed since the last refresh are measured again, whether or not the
-    feeds were merged into the tables meanwhile. Everyone is then ranked and aged anew. After any other change
-    to the tables, such as an import, the mart is rebuilt first.
+    feeds were merged into the tables meanwhile. Everyone is then ranked anew. After any other change to the
+    tables, such as an import, the mart is rebuilt first.
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
     refresh_customers(marts)
@@ -65,8 +95,8 @@ def refresh_groups_mart(spark: SparkSession, data_dir: str, output_dir: str | No
     """Bring the stored history, periods and groups marts up to the till feeds, and return the groups.
 
     Only the receipts that changed since the last refresh are priced again, and only their customers are
-    measured again, from the stored history. The other customers' groups just age. After any other change to
-    the tables, such as an import, the marts are rebuilt first.
+    measured again, from the stored history. The other customers' groups age as they are read. After any other
+    change to the tables, such as an import, the marts are rebuilt first.
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
     refresh_groups(marts)
@@ -78,15 +108,17 @@ def _upsert(
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a table's delivered records by `key`; return the table as it was and the changes made to it."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
-    warehouse.seed({spec.name: tables[spec.name]})
-    before = warehouse.read(spec.name)
+    stored = StoredTables(tables, warehouse)
+    stored.seed([spec.name])
 
     def merge() -> DataFrame:
-        records = stage(checked_records(tables.import_lines, spec, tables), "records")
+        records = checked_records(tables.import_lines, spec, tables)
         changes = stage(latest_changes(records, spec, key), "changes")
-        warehouse.commit(
-            Merge(spec.name, changes, changes.select(*key)), Replace(f"{spec.name}_quarantine", set_aside(records))
-        )
-        return changes
-
-    return before, stage_outcome(spark, "changes", merge)
+        replaced = stage(touched_by(warehouse.read(spec.name), changes, *key), "replaced")
+        quarantine = Replace(f"{spec.name}_quarantine", set_aside(records))
+        warehouse.commit(quarantine, *stored.restating({spec.name: changes}, changes.select(*key)))
+        return changes.withColumn("is_new", F.lit(True)).unionByName(replaced.withColumn("is_new", F.lit(False)))
+
+    both = stage_outcome(spark, "changes", merge)
+    changes, replaced = (both.filter(F.col("is_new") == is_new).select(spec.columns) for is_new in (True, False))
+    return not_matching(warehouse.read(spec.name), changes, *key).unionByName(replaced), changes

@@ -8,7 +8,8 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.marts import Marts
 from tillwise.operators import cross_sell
@@ -103,3 +104,19 @@ def with_named_rewards(targets: DataFrame, marts: Marts, rules: RewardRules, *,
 def redeemable(offers: DataFrame, target: str) -> DataFrame:
     """The offers that can be sent out: those with both a `target` and a reward."""
     return offers.dropna(subset=[target, "offer_discount_depth"])
+
+
+def in_shared_columns(offers: DataFrame) -> DataFrame:
+    """Rewards or offers of any kind in one shape, with null for what their kind lacks."""
+
+    def either(name: str, kind: str, *sources: str) -> Column:
+        present = [F.col(source) for source in sources if source in offers.columns]
+        return (present[0] if present else F.lit(None)).cast(kind).alias(name)
+
+    return offers.select(
+        "customer_id",
+        either("group_id", "long", "group_id"),
+        either("target_value", "double", "required_check_measure", "required_transactions_count"),
+        either("item_name", "string", "group_name", "sku_name"),
+        "offer_discount_depth",
+    )
