@@ -1,24 +1,23 @@
 """Streams end with the right tables whatever the order, the batches and the stops on the way."""
 
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import add_rows, delivery, settings
+from tests.builders import add_rows, data_files, delivery, folders_of, settings
 from tests.compare import Database, assert_rows
 from tillwise.jobs import streams
 from tillwise.jobs.definitions import definition
 from tillwise.jobs.imports import import_all, receive_files
 from tillwise.jobs.updates import merge_receipt_feed
-from tillwise.sources.tables import open_tables
+from tillwise.plans.pruning import Spans
+from tillwise.sources.layouts import SHARDS
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.arrivals import open_stream
 from tillwise.streaming.customers import live_shopping_trips
-from tillwise.streaming.pruning import Spans
 
 FEEDS = ["transaction_feed", "check_feed"]
 STREAMED_TABLES = {
@@ -57,6 +56,7 @@ SIDE_OUTPUTS = {
 }
 
 
+@pytest.mark.usefixtures("pruned_lookups")
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, chain, output_dir, stop_at_commit, job):
     tables = awkward_tables(seed=11)
@@ -113,8 +113,7 @@ def test_a_late_receipt_unites_two_trips_in_a_running_stream(spark, chain, outpu
     two_hours_apart = [(1, 1, 5, "2022-01-01 10:00", 1), (2, 1, 5, "2022-01-01 12:00", 1)]
     data_dir = chain(cards=[(1, 1)], card_transactions=two_hours_apart)
     warehouse = Warehouse(spark, output_dir)
-    receipts, cards = open_stream(spark, data_dir, "card_transactions"), open_tables(spark, data_dir).cards
-    running = live_shopping_trips(receipts, cards, warehouse, timedelta(hours=1)).start(processingTime="0 seconds")
+    running = live_shopping_trips(data_dir, warehouse, timedelta(hours=1)).start(processingTime="0 seconds")
     try:
         running.processAllAvailable()
         assert warehouse.read("shopping_trips").count() == 2
@@ -139,35 +138,38 @@ def test_a_stream_without_any_source_file_gives_an_empty_table(spark, tmp_path):
     assert streams.stream_current_transactions(spark, str(tmp_path)).collect() == []
 
 
-def test_a_stream_follows_imports_and_refuses_to_overlook_a_merge(spark, chain, output_dir):
+def test_a_stream_follows_its_files_into_a_warehouse_and_through_a_merge(spark, chain, output_dir):
     folder = chain(
         cards=[(1, 1)],
         card_transactions=[(1, 1, 10, "2022-01-01", 1)],
         import_lines=delivery(("card_transactions", "sales", ["2,1,5,01.02.2022 9:00:00,1"])),
+        transaction_feed=[(1, 2, 2, True, None, None, None, None, "2022-03-01")],
     )
     assert streams.stream_customer_metrics(spark, folder, output_dir).first().transaction_count == 1
     import_all(spark, folder, folder, tables=["card_transactions"])
     for resumed_or_new in (output_dir, None):
         assert streams.stream_customer_metrics(spark, folder, resumed_or_new).first().transaction_count == 2
     merge_receipt_feed(spark, folder, folder)
-    with pytest.raises(StreamingQueryException, match="only follow appends"):
-        streams.stream_customer_metrics(spark, folder, output_dir)
+    assert_rows(streams.stream_customer_metrics(spark, folder, output_dir), [(1, 1, datetime(2022, 1, 1), 10, 0, 1)])
 
 
-def test_a_small_batch_filters_its_state_at_the_scan_and_writes_only_its_rows(spark, chain, output_dir, written_plans):
+@pytest.mark.usefixtures("pruned_lookups")
+def test_a_small_batch_reads_no_stored_state_and_rewrites_only_its_shard(spark, chain, output_dir, written_plans):
     receipts = [(card, card, 10, "2022-01-01", 1) for card in range(2_000)]
     data_dir = chain(cards=[(card, card) for card in range(2_000)], card_transactions=receipts)
-    streams.stream_customer_metrics(spark, data_dir, output_dir)
-    before = set(Warehouse(spark, output_dir).live_folders())
+    with settings(spark, {SHARDS: "16"}):
+        streams.stream_customer_metrics(spark, data_dir, output_dir)
+    before = data_files(output_dir)
     written_plans.clear()
 
-    add_rows(data_dir, "card_transactions", [(5_000, 7, 10, "2022-02-01", 1), (5_001, 1_900, 10, "2021-02-01", 1)])
+    add_rows(data_dir, "card_transactions", [(5_000, 7, 40, "2022-01-05", 1), (5_001, 7, 10, "2022-01-01", 1)])
     with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
-        streams.stream_customer_metrics(spark, data_dir, output_dir)
-    scans = re.findall(rf"FileScan.*{re.escape(output_dir)}.*PushedFilters: (.*)", "\n".join(written_plans))
-    assert scans and all(re.search(r"In\(customer_id|LessThanOrEqual\(transaction_datetime", scan) for scan in scans)
-    after = set(Warehouse(spark, output_dir).live_folders())
-    assert before < after and {spark.read.parquet(folder).count() for folder in after - before} == {2}
+        metrics = streams.stream_customer_metrics(spark, data_dir, output_dir)
+    assert_rows(metrics.filter("transaction_count > 1"), [(7, 3, datetime(2022, 1, 5), 20, 2, 1)])
+    plans = "\n".join(written_plans)
+    assert set(re.findall(rf"FileScan.*{re.escape(output_dir)}/(\w+)\]", plans)) == {"customer_metrics"}
+    assert re.search(r"cards.parquet.*PushedFilters: .*EqualTo\(customer_card_id,7\)", plans)
+    assert len(folders_of(before - data_files(output_dir))) == 1
 
 
 def test_an_old_correction_does_not_widen_a_batch_to_everything(spark):

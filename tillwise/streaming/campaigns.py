@@ -15,9 +15,10 @@ from tillwise.functions.times import within_days
 from tillwise.operators.feed import winning_messages
 from tillwise.operators.history import customer_visits
 from tillwise.plans.ordered import KeyWindows, by_key
+from tillwise.plans.pruning import touched_by
 from tillwise.plans.staging import stage
+from tillwise.sources.layouts import by_month
 from tillwise.sources.warehouse import Change, Merge, Warehouse
-from tillwise.streaming.pruning import touched_by
 from tillwise.streaming.runner import TableStream
 
 _TIMELINE = ["transaction_datetime", "transaction_id"]
@@ -80,7 +81,8 @@ def _restate(
     withdrawn = touched_by(kept, winners, "transaction_id")
     customers = stage(withdrawn.unionByName(counting).select("customer_id").distinct(), "customers")
     unchanged = touched_by(kept, customers, "customer_id").join(winners, "transaction_id", "left_anti")
-    return Merge(table, counting, winners.select("transaction_id")), customers, unchanged.unionByName(counting)
+    update = Merge(table, counting, winners.select("transaction_id"), by_month(*_TIMELINE))
+    return update, customers, unchanged.unionByName(counting)
 
 
 def _count_visits(visits: DataFrame, windows: KeyWindows) -> DataFrame:

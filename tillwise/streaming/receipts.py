@@ -11,14 +11,18 @@ from tillwise.functions.numbers import money_total
 from tillwise.operators.feed import LINE_KEY, lines_of, winning_messages
 from tillwise.operators.history import HISTORY_COLUMNS, customer_visits, purchase_history
 from tillwise.plans.frames import matching, union_all
+from tillwise.plans.pruning import Spans, touched_by
 from tillwise.plans.skew import split_join
 from tillwise.plans.staging import stage
 from tillwise.schema import CARD_TRANSACTIONS
+from tillwise.sources.layouts import MONTH, by_month, month_of
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Append, Change, Merge, Warehouse
-from tillwise.streaming.pruning import Spans, touched_by
 from tillwise.streaming.runner import TableStream
 
+_BY_SALE = by_month("transaction_datetime", "transaction_id")
+_BY_ARRIVAL = by_month("received_at", "message_id")
+
 
 def current_transactions(messages: DataFrame, warehouse: Warehouse) -> TableStream:
     """Keep `current_transactions` at the winning version of every transaction that is not voided.
@@ -30,7 +34,7 @@ def current_transactions(messages: DataFrame, warehouse: Warehouse) -> TableStre
 
     def changes(winners: DataFrame) -> list[Change]:
         current = winners.filter(~F.col("voided")).select(key, "message_id", "revision", *values)
-        return [Merge(table, current, winners.select(key))]
+        return [Merge(table, current, winners.select(key), _BY_SALE)]
 
     return TableStream(warehouse, table, winning_messages(messages), changes, "update")
 
@@ -64,9 +68,10 @@ def assembled_receipts(messages: DataFrame, lines: DataFrame, warehouse: Warehou
 
         open_headers, open_lines = headers.filter(affected), paired.filter(affected)
         unmatched = open_lines.filter(~F.col("matched")).select(lines.columns)
+        receipts = _assemble(open_headers, paired.filter("matched"))
         return [
-            Merge(table, _assemble(open_headers, paired.filter("matched")), open_headers.select("message_id")),
-            Merge(f"{table}_unmatched_lines", unmatched, open_lines.select(LINE_KEY)),
+            Merge(table, receipts, open_headers.select("message_id"), _BY_ARRIVAL),
+            Merge(f"{table}_unmatched_lines", unmatched, open_lines.select(LINE_KEY), _BY_ARRIVAL),
             Append(header_log, new_headers),
             Append(line_log, new_lines),
         ]
@@ -96,8 +101,8 @@ def till_purchase_history(messages: DataFrame, lines: DataFrame, tables: Tables,
         history = purchase_history(visits, checks, tables.product_matrix, tables.trade_points)
         transaction_ids = winners.select("transaction_id")
         return [
-            Merge(table, history.select(HISTORY_COLUMNS), transaction_ids),
-            Merge(winner_table, winners, transaction_ids),
+            Merge(table, history.select(HISTORY_COLUMNS), transaction_ids, _BY_SALE),
+            Merge(winner_table, winners, transaction_ids, _BY_SALE),
             Append(line_log, new_lines),
         ]
 
@@ -121,7 +126,8 @@ def _assemble(headers: DataFrame, lines: DataFrame) -> DataFrame:
     balanced = F.col("lines_summ") == F.col("transaction_summ")
     return (
         headers.filter(~F.col("voided"))
+        .withColumn(MONTH, month_of("received_at"))
         .join(totals, "message_id", "left")
-        .select("message_id", "transaction_id", "line_count", "lines_summ", balanced.alias("balanced"))
+        .select("message_id", "transaction_id", "line_count", "lines_summ", balanced.alias("balanced"), MONTH)
         .fillna({"line_count": 0, "balanced": False})
     )

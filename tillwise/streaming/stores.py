@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_mean, money_total
+from tillwise.sources.layouts import by_month, month_of
 from tillwise.sources.warehouse import Append, Change, Merge, Warehouse
 from tillwise.streaming.runner import TableStream
 
@@ -39,7 +40,7 @@ def store_daily_sales(messages: DataFrame, warehouse: Warehouse, late_after: tim
         earlier = warehouse.read_or_empty(table, arrived).filter(on_its_days).join(arrived, STORE_DAY, "left_semi")
         totals = _add_up(earlier.select(arrived.columns).unionByName(arrived))
         return [
-            Merge(table, totals.sortWithinPartitions("sales_date"), arrived.select(STORE_DAY)),
+            Merge(table, totals, earlier.select(*STORE_DAY, month_of("sales_date")), by_month("sales_date")),
             Append(f"{table}_late_messages", sales.filter(is_late)),
         ]
 
