@@ -16,7 +16,7 @@ from tillwise.schema import MONEY_TOTAL
 DISCOUNT_STEP_PERCENT = 5
 
 # More than the relative error of a few operations on doubles, less than any real difference in price.
-_ROUNDING_NOISE = 1e-14
+ROUNDING_NOISE = 1e-14
 
 
 def money_total(amount: Column | str) -> Column:
@@ -47,18 +47,18 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def exceeds(value: Column, limit: Column) -> Column:
     """Whether `value` is above `limit` by more than rounding noise."""
-    return value > limit + F.abs(limit) * _ROUNDING_NOISE
+    return value > limit + F.abs(limit) * ROUNDING_NOISE
 
 
 def round_half_away(value: Column) -> Column:
     """The nearest whole number, with halves going away from zero."""
-    return F.round(value * (1 + _ROUNDING_NOISE)).cast("long")
+    return F.round(value * (1 + ROUNDING_NOISE)).cast("long")
 
 
 def discount_depth(fraction: Column) -> Column:
     """A discount fraction as a percentage, rounded up to the next step; exact steps stay."""
     steps = fraction * (100 / DISCOUNT_STEP_PERCENT)
-    return F.ceil(steps - F.abs(steps) * _ROUNDING_NOISE) * float(DISCOUNT_STEP_PERCENT)
+    return F.ceil(steps - F.abs(steps) * ROUNDING_NOISE) * float(DISCOUNT_STEP_PERCENT)
 
 
 def greatest_first(identifier: Column | str) -> Column:

@@ -16,8 +16,10 @@ from tillwise.jobs import (
     nightly,
     offers,
     predictions,
+    publishing,
     quality,
     reports,
+    restores,
     segments,
     streams,
     updates,
@@ -30,9 +32,11 @@ _MODULES = (
     nightly,
     imports,
     exports,
+    restores,
     quality,
     marts,
     offers,
+    publishing,
     campaigns,
     updates,
     segments,
