@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations, permutations
 from pathlib import Path
 
 import numpy as np
@@ -85,6 +86,36 @@ def test_swaps_keep_all_pieces_and_only_raise_the_squared_fill(seed):
     assert sum(sum(lengths) ** 2 for lengths in after) > sum(sum(lengths) ** 2 for lengths in before)
 
 
+def fewest_bins(lengths, capacity):
+    """The optimum, from the best (bins, fill of the last) for every subset of the pieces."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        steps = [(*best[subset ^ 1 << n], length) for n, length in enumerate(lengths) if subset >> n & 1]
+        best.append(min((bins, fill + new) if fill + new <= capacity else (bins + 1, new) for bins, fill, new in steps))
+    return best[-1][0]
+
+
+def test_small_packings_nearly_always_reach_the_exhaustive_optimum():
+    rng = random.Random(1)
+    cases = [[rng.randint(20, 45) for _ in range(9)] for _ in range(200)]
+    excess = [len(improve_by_swaps(best_fit(lengths, 100), 100)) - fewest_bins(lengths, 100) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
+def test_the_search_ends_only_when_no_exchange_raises_the_squared_fill():
+    rng = random.Random(2)
+    bins = improve_by_swaps(best_fit([rng.randint(600, 900) for _ in range(300)], 2048), 2048)
+    assert len(bins) > sum(map(sum, bins)) / 2048 + 1
+    bundles = [[sum(some) for size in range(3) for some in combinations(lengths, size)] for lengths in bins]
+    for (donor, offers), (receiver, returns) in permutations(zip(map(sum, bins), bundles, strict=True), 2):
+        assert not any(max(donor - receiver, 0) < out - back <= 2048 - receiver for out in offers for back in returns)
+
+
+def test_a_callers_own_places_are_replaced(spark):
+    pieces = frame(spark, "doc_id long, piece int, length long, offset string, sequence_id int", [(1, 0, 4, "a", 9)])
+    assert_rows(pack_pieces(pieces, 10), [(1, 0, 4, 0, 0)])
+
+
 def test_no_documents_give_no_rows_and_unfit_input_is_refused(spark):
     assert jobs.packing_plan(as_frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="does not fit"):

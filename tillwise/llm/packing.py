@@ -6,7 +6,9 @@ local search then exchanges pieces between underfull bins so that the sum of squ
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
+from collections.abc import Iterable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -21,9 +23,6 @@ from tillwise.workers import ship_library
 # About how many pieces one task packs. A group wastes little beyond its last, partly filled sequence.
 GROUP_PIECES = 20_000
 
-# The search gives up after this many bins in a row that it could not empty.
-_PATIENCE = 12
-
 Bin = list[int]
 
 
@@ -72,57 +71,73 @@ def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
 def improve_by_swaps(bins: list[Bin], capacity: int) -> list[Bin]:
     """Drain the emptiest bins into the other underfull ones, and return the bins that are left.
 
-    The search ends when all free room together is less than a bin, which proves the packing optimal, or when
-    `_PATIENCE` bins in a row could not be emptied.
+    The search ends when all free room together is less than a bin, which proves the packing optimal, or when no
+    exchange between any two bins raises the squared fill.
     """
     bins = [sorted(lengths) for lengths in bins]
-    underfull = [lengths for lengths in bins if sum(lengths) < capacity]
-    room, failures = sum(capacity - sum(lengths) for lengths in underfull), 0
-    while room >= capacity and failures < min(_PATIENCE, len(underfull)):
-        underfull.sort(key=sum)
-        donor = underfull[failures]
-        _drain(donor, underfull, capacity)
-        room, failures = (room, failures + 1) if donor else (room - capacity, 0)
-        underfull = [lengths for lengths in underfull if lengths and sum(lengths) < capacity]
-    return [lengths for lengths in bins if lengths]
-
-
-def _drain(donor: Bin, bins: list[Bin], capacity: int) -> None:
-    """Make the best exchange with one bin after another, until the donor is empty or none raises the squared fill."""
-    offers, improved = _bundles(donor), True
-    while improved:
+    surplus = len(bins) - math.ceil(sum(map(sum, bins)) / capacity)
+    search, improved = _Search(bins, capacity) if surplus else None, True
+    while surplus and improved:
         improved = False
-        for receiver in bins:
-            if receiver is donor or not (exchange := _best_exchange(donor, offers, receiver, capacity)):
-                continue
-            for source, target, lengths in ((donor, receiver, exchange[0]), (receiver, donor, exchange[1])):
-                for length in lengths:
-                    source.remove(length)
-                    insort(target, length)
-            if not donor:
-                return
-            offers, improved = _bundles(donor), True
-
-
-def _best_exchange(donor: Bin, offers: list[tuple[int, tuple]], receiver: Bin, capacity: int) -> tuple | None:
-    """What to give and what to take back, so that as many tokens as possible pass to the receiver.
-
-    Passing d tokens changes the sum of squares by 2d(receiver + d - donor), so d must exceed their difference.
-    """
-    room, most, best = capacity - sum(receiver), max(sum(donor) - sum(receiver), 0), None
-    if room > most:
-        for taken_tokens, taken in _bundles(receiver):
-            given_tokens, given = offers[bisect_left(offers, (taken_tokens + room + 1,)) - 1]
-            if given_tokens - taken_tokens > most:
-                most, best = given_tokens - taken_tokens, (given, taken)
-    return best
+        for donor in search.underfull():
+            while surplus and search.drain_once(donor):
+                improved, surplus = True, surplus - (not bins[donor])
+    return [lengths for lengths in bins if lengths]
 
 
-def _bundles(lengths: Bin) -> list[tuple[int, tuple]]:
-    """(tokens, lengths) of every choice of no, one or two pieces from a bin, in ascending order."""
+class _Search:
+    """The bundles of all underfull bins in flat arrays, so that one step finds a donor's best exchange with any."""
+
+    def __init__(self, bins: list[Bin], capacity: int):
+        self._bins, self._capacity = bins, capacity
+        self._fills = np.array([sum(lengths) for lengths in bins])
+        self._tokens = self._holders = np.zeros(0, np.int64)
+        self._list(range(len(bins)))
+
+    def underfull(self) -> list[int]:
+        """The bins that are neither empty nor full, emptiest first."""
+        return sorted(np.unique(self._holders).tolist(), key=self._fills.__getitem__)
+
+    def drain_once(self, donor: int) -> bool:
+        """Make the exchange that raises the squared fill most by passing tokens on, if there is one.
+
+        Passing d tokens changes the sum of squares by 2d(receiver + d - donor).
+        """
+        if not 0 < self._fills[donor] < self._capacity:
+            return False
+        offers, greatest_offer = _bundles(self._bins[donor]), np.zeros(self._capacity + 1, np.int64)
+        greatest_offer[list(offers)] = list(offers)
+        fills = self._fills[self._holders]
+        passed = np.maximum.accumulate(greatest_offer)[self._tokens + self._capacity - fills] - self._tokens
+        gains = np.where((passed > 0) & (self._holders != donor), passed * (fills + passed - self._fills[donor]), 0)
+        best = gains.argmax()
+        if gains[best] <= 0:
+            return False
+
+        receiver, taken = self._holders[best], self._tokens[best]
+        given, returned = offers[taken + passed[best]], _bundles(self._bins[receiver])[taken]
+        for source, target, lengths in ((donor, receiver, given), (receiver, donor, returned)):
+            for length in lengths:
+                self._bins[source].remove(length)
+                insort(self._bins[target], length)
+        self._fills[[donor, receiver]] += (-passed[best], passed[best])
+        unchanged = (self._holders != donor) & (self._holders != receiver)
+        self._tokens, self._holders = self._tokens[unchanged], self._holders[unchanged]
+        self._list([donor, receiver])
+        return True
+
+    def _list(self, numbers: Iterable[int]) -> None:
+        underfull = [number for number in numbers if 0 < self._fills[number] < self._capacity]
+        bundles = [(tokens, number) for number in underfull for tokens in _bundles(self._bins[number])]
+        tokens, holders = np.array(bundles, np.int64).reshape(-1, 2).T
+        self._tokens, self._holders = np.append(self._tokens, tokens), np.append(self._holders, holders)
+
+
+def _bundles(lengths: Bin) -> dict[int, tuple[int, ...]]:
+    """For each number of tokens that no, one or two pieces of a bin can have together, one such choice."""
     distinct = sorted(set(lengths))
     pairs = [(a, b) for a, b in combinations_with_replacement(distinct, 2) if a != b or lengths.count(a) > 1]
-    return sorted((sum(bundle), bundle) for bundle in [(), *zip(distinct), *pairs])
+    return {sum(bundle): bundle for bundle in [*pairs, *zip(distinct), ()]}
 
 
 def _place(pieces: pa.Table, capacity: int) -> pa.Table:
