@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -42,6 +43,39 @@ def test_mixtures_have_the_right_languages_and_shares(spark, model):
         assert (row.lang_pred, row.score) == (max(sizes, key=sizes.get), pytest.approx(max(shares.values()), abs=0.02))
 
 
+def test_the_penalty_alone_decides_how_many_languages_a_text_has(spark):
+    rng, alphabets = random.Random(4), ["abc", "def", "ghi", "jkl", "mno", "pqr"]
+    texts = ["".join(rng.choices(letters, k=4_000)) for letters in alphabets]
+    six = train_language_model(labelled(spark, list(zip(range(6), texts, alphabets, strict=True))))
+    docs = as_frame(spark, [(count, "".join(texts[:count])) for count in (1, 2, 4, 6)])
+    for row in identify_languages(docs, six).collect():
+        assert dict(row.mixture) == pytest.approx(dict.fromkeys(alphabets[: row.doc_id], 1 / row.doc_id), abs=0.01)
+    assert_rows(keep_languages(docs.filter("doc_id <> 2"), six).select("doc_id"), [(1,)])
+
+
+def plain_mixture(text, model):
+    """The best of all sets of languages, from one stretch and one n-gram at a time."""
+    data = text.encode().lower()
+    buckets = [int.from_bytes(data[at : at + 4], "little") * 0x9E3779B1 % 2**32 >> 16 for at in range(len(data))]
+    evidence = [model.log_likelihood[:, buckets[at : at + 40]].sum(axis=1) / 4 for at in range(0, len(data), 40)]
+    fits = []
+    for size in range(1, len(model.languages) + 1):
+        for chosen in combinations(range(len(model.languages)), size):
+            likelihoods, shares = np.exp(np.array(evidence, float))[:, chosen], np.full(size, 1 / size)
+            for _ in range(200):
+                shares = (likelihoods * shares / (likelihoods @ shares)[:, None]).mean(axis=0)
+            fit = np.log(likelihoods @ shares).sum() - (size - 1) * (model.penalty + np.log(len(evidence)) / 2)
+            fits.append((fit, {model.languages[number]: share for number, share in zip(chosen, shares, strict=True)}))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_equal_a_search_over_all_sets_of_languages(spark, model):
+    rng = random.Random(7)
+    texts = [text_in(seed, **{language: rng.choice([1, 2, 5, 40]) for language in SYLLABLES}) for seed in range(40)]
+    for row in identify_languages(as_frame(spark, list(enumerate(texts))), model).collect():
+        assert dict(row.mixture) == pytest.approx(plain_mixture(texts[row.doc_id], model), abs=1e-3)
+
+
 def test_one_foreign_word_is_not_worth_a_language(spark, model):
     docs = as_frame(spark, [(1, f"{text_in(1, aa=50)} berung {text_in(2, aa=50)}")])
     (row,) = identify_languages(docs, model).collect()
@@ -67,6 +101,7 @@ def test_ties_and_empty_tables(spark, model):
     docs = as_frame(spark, [(1, "same")])
     twins = train_language_model(labelled(spark, [(1, "same", "zz"), (2, "same", "yy")]))
     assert identify_languages(docs, twins).first()[1:3] == ("yy", 0.5)
+    assert keep_languages(docs, twins).isEmpty()
     assert tuple(identify_languages(docs, train_language_model(labelled(spark, []))).first()) == (1, "und", 0.0, [])
     assert identify_languages(as_frame(spark, []), model).collect() == []
 

@@ -29,7 +29,8 @@ _GRAM_BYTES = 4
 _STRETCH_BYTES = 40
 # The weight with which a language's distribution leans on that of all languages together.
 _SMOOTHING = 0.05
-_EM_STEPS = 6
+# A document's estimates are final once no language's share moves by more than this.
+_EM_TOLERANCE = 1e-4
 
 _VERDICT = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
 
@@ -38,13 +39,12 @@ _VERDICT = "lang_pred string, score double, mixture array<struct<lang: string, s
 class LanguageModel:
     """`log_likelihood[language, bucket]` of byte n-grams, and the rules for choosing a document's languages.
 
-    A document has at most `max_mixed` languages. Each beyond the first must gain `penalty` nats, plus half
+    A document may have any number of languages. Each beyond the first must gain `penalty` nats, plus half
     the logarithm of the document's number of stretches, as the Bayesian information criterion asks.
     """
 
     languages: tuple[str, ...]
     log_likelihood: np.ndarray
-    max_mixed: int = 3
     penalty: float = 8.0
 
 
@@ -88,10 +88,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, that score `min_score` for one of `languages`, by default any known one."""
+    """The rows, with all their columns, that score above `min_score` for one of `languages`, by default any.
+
+    The default asks for a majority, so a text that is half and half goes.
+    """
     wanted = list(model.languages if languages is None else languages)
     judged = documents(docs, F.struct("*").alias("row")).withColumn("verdict", _verdict(docs, model))
-    is_wanted = F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") >= min_score)
+    is_wanted = F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") > min_score)
     return judged.filter(is_wanted).select("row.*")
 
 
@@ -118,7 +121,7 @@ def _buckets(chunk: Texts) -> np.ndarray:
 def _infer(chunk: Texts, model: LanguageModel) -> pa.StructArray:
     stretches = -(-np.diff(chunk.offsets) // _STRETCH_BYTES)
     readable = stretches > 0
-    chosen = np.full((len(chunk), max(1, min(model.max_mixed, len(model.languages)))), len(model.languages))
+    chosen = np.full((len(chunk), max(1, len(model.languages))), len(model.languages))
     shares, scores = np.zeros(chosen.shape), np.zeros(len(chunk))
     if readable.any():
         starts = chunk.offsets[:-1].repeat(stretches) + ranges(0, stretches) * _STRETCH_BYTES
@@ -136,21 +139,27 @@ def _infer(chunk: Texts, model: LanguageModel) -> pa.StructArray:
 def _select(evidence: np.ndarray, stretches: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, ...]:
     """Each document's languages, their shares and its score, from `evidence[language, stretch]` in nats.
 
-    The likeliest single language competes with the two, three, ... that weigh most in a mixture of all.
+    The likeliest single language competes with the two, three, ... that weigh most in a mixture of all. No set fits
+    better than that mixture, so a document drops out once even that fit could not pay for one more language.
     """
     evidence = (evidence - evidence.max(axis=0)).astype(np.float64)
     likelihoods, alone = np.exp(evidence), np.add.reduceat(evidence, offsets_of(stretches)[:-1], axis=1)
-    ranked = np.argsort(-_fit_mixture(likelihoods, stretches)[0], axis=0, kind="stable")[: model.max_mixed]
+    weights, ceiling = _fit_mixture(likelihoods, stretches)
+    ranked = np.argsort(-weights, axis=0, kind="stable")
     likelihoods = np.take_along_axis(likelihoods, ranked.repeat(stretches, axis=1), axis=0)
 
     best, chosen, shares = alone.max(axis=0), ranked.copy(), np.zeros(ranked.shape)
     chosen[0], shares[0], scores = alone.argmax(axis=0), 1, 1 / np.exp(alone - best).sum(axis=0)
     for size in range(2, len(ranked) + 1):
-        weights, fit = _fit_mixture(likelihoods[:size], stretches)
-        fit -= (size - 1) * (model.penalty + np.log(stretches) / 2)
-        wins = fit > best
-        best[wins], scores[wins] = fit[wins], weights.max(axis=0)[wins]
-        chosen[0, wins], shares[:size, wins] = ranked[0, wins], weights[:, wins]
+        penalty = (size - 1) * (model.penalty + np.log(stretches) / 2)
+        hopeful = ceiling - penalty > best
+        if not hopeful.any():
+            break
+        weights, fit = _fit_mixture(likelihoods[:size, hopeful.repeat(stretches)], stretches[hopeful])
+        gains = fit - penalty[hopeful] > best[hopeful]
+        wins = np.flatnonzero(hopeful)[gains]
+        best[wins], scores[wins] = fit[gains] - penalty[wins], weights.max(axis=0)[gains]
+        chosen[0, wins], shares[:size, wins] = ranked[0, wins], weights[:, gains]
 
     order = np.argsort(-shares, axis=0, kind="stable")
     return np.take_along_axis(chosen, order, 0).T, np.take_along_axis(shares, order, 0).T, scores
@@ -158,9 +167,14 @@ def _select(evidence: np.ndarray, stretches: np.ndarray, model: LanguageModel) -
 
 def _fit_mixture(likelihoods: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`weights[language, document]` by expectation-maximisation, and each document's log-likelihood under them."""
-    firsts = offsets_of(stretches)[:-1]
-    joint = likelihoods / len(likelihoods)
-    for _ in range(_EM_STEPS):
-        weights = np.add.reduceat(joint / joint.sum(axis=0), firsts, axis=1) / stretches
-        joint = likelihoods * weights.repeat(stretches, axis=1)
-    return weights, np.add.reduceat(np.log(joint.sum(axis=0)), firsts)
+    weights = np.full((len(likelihoods), len(stretches)), 1 / len(likelihoods))
+    moving, their_likelihoods = np.arange(len(stretches)), likelihoods
+    while len(moving):
+        counts = stretches[moving]
+        joint = their_likelihoods * weights[:, moving].repeat(counts, axis=1)
+        estimates = np.add.reduceat(joint / joint.sum(axis=0), offsets_of(counts)[:-1], axis=1) / counts
+        moves = np.abs(estimates - weights[:, moving]).max(axis=0) > _EM_TOLERANCE
+        weights[:, moving] = estimates
+        moving, their_likelihoods = moving[moves], their_likelihoods.compress(moves.repeat(counts), axis=1)
+    joint = likelihoods * weights.repeat(stretches, axis=1)
+    return weights, np.add.reduceat(np.log(joint.sum(axis=0)), offsets_of(stretches)[:-1])
