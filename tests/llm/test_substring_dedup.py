@@ -55,6 +55,22 @@ def test_bytes_are_removed_as_by_brute_force(spark, length, shard_bytes):
     assert_rows(got, expected_bytes(CORPUS, length))
 
 
+def test_long_and_periodic_texts_lose_exactly_their_repeats(spark):
+    rng = random.Random(8)
+    line, other = (" ".join(prose(rng, 12)) for _ in range(2))
+    texts = [line * 2_000, "ab" * 70_000, "x" + "ba" * 50_000 + line * 900, (line + other) * 900, other + line[:70]]
+    docs = list(enumerate(texts))
+    rows = remove_repeated_bytes(as_frame(spark, docs)).collect()
+    got = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    assert_rows(got, expected_bytes(docs, 50))
+
+
+def test_two_runs_of_ten_megabytes_need_only_a_few_excerpts(spark):
+    docs = spark.range(2).selectExpr("id AS doc_id", "repeat('=', 10000000 + id) || repeat('!', id) AS text")
+    cleaned = remove_repeated_bytes(docs).selectExpr("doc_id", "size(spans)", "length(kept)")
+    assert_rows(cleaned, [(0, 0, 10_000_000), (1, 1, 1)])
+
+
 def around_one_passage(count):
     rng = random.Random(5)
     passage = prose(rng, 30)

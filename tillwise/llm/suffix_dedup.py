@@ -2,16 +2,20 @@
 
 One suffix array of a whole corpus fits nowhere, so the suffixes are dealt into shards by the minimiser of their
 first bytes: equal strings have the same minimiser and meet in one shard. Text whose minimiser no other document
-has is left out of the shards, and a segment that recurs unchanged enters just once, for its earliest document.
-Each shard gets a suffix array by linear grouping, in which equal strings are neighbours.
+has is left out of the shards, and a segment that recurs unchanged is removed on its fingerprint; its earliest
+occurrence enters only if another document has a variant of it. Each shard gets a suffix array by linear grouping, in
+which equal strings are neighbours.
 
 A minimiser with more text than a shard holds, such as one inside boilerplate, is dealt into sub-shards by the
 strings' fingerprints. These get suffix arrays like any other shard.
+
+Long texts are hashed in portions. Of the equal strings in a portion only the first enters a shard, and the others
+share its fate, so that a periodic text costs no more than its period.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -44,6 +48,7 @@ SHARD_BYTES = 2048
 _BATCH_BYTES, _LOCKSTEP_TEXTS = 1 << 20, 1 << 10
 # Hashing keeps several 64-bit numbers per byte, so it takes smaller chunks than work on words.
 _HASHED_BYTES = 1 << 15
+_PORTION_BYTES = 1 << 16
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -67,7 +72,7 @@ def _repeated_strings(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     found = stage(match_segments(texts, partial(_cut, width=width), expected, _HASHED_BYTES), "byte-segments")
     is_copy = F.col("anchor").isNull()
 
-    excerpts = _staged_excerpts(texts, found.filter(~is_copy), width)
+    excerpts = _staged_excerpts(texts, found.filter(~is_copy), width, thinned=True)
     excerpts = stage(with_group_totals(excerpts, "anchor", "doc_id", shard=(F.sum, F.octet_length("text"))), "shards")
     fits = F.col("shard") <= shard_bytes
     split = _sub_shards(texts, excerpts.filter(~fits), width, shard_bytes)
@@ -81,10 +86,9 @@ def _repeated_strings(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     return found.filter(is_copy).unionByName(searched)
 
 
-def _staged_excerpts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
-    holders = with_segments(texts, segments, "inner")
-    excerpts = map_texts(holders, partial(_excerpts, width=width), "doc_id long, start long, anchor long, text binary")
-    return stage(excerpts, "excerpts")
+def _staged_excerpts(texts: DataFrame, segments: DataFrame, width: int, thinned: bool = False) -> DataFrame:
+    holders, cut = with_segments(texts, segments, "inner"), partial(_excerpts, width=width, thinned=thinned)
+    return stage(map_texts(holders, cut, "doc_id long, start long, anchor long, text binary"), "excerpts")
 
 
 def _sub_shards(texts: DataFrame, crowded: DataFrame, width: int, shard_bytes: int) -> DataFrame:
@@ -179,6 +183,16 @@ def _string_hashes(blocks: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut(chunk: Texts, width: int) -> np.ndarray:
+    if len(chunk) > 1 or len(chunk.data) < _PORTION_BYTES + width:
+        return _cut_at_once(chunk, width)
+    parts = []
+    for start, data in _portions_of(chunk.data, width):
+        parts.append(_cut_at_once(Texts(chunk.rows, data, np.array([0, len(data)])), width))
+        parts[-1]["start"] += start
+    return np.concatenate(parts)
+
+
+def _cut_at_once(chunk: Texts, width: int) -> np.ndarray:
     blocks, inner = mix(eight_bytes(chunk.data) + GOLDEN), _minimiser_bytes(width)
     minimisers = window_minima(_string_hashes(blocks, inner), width - inner + 1)
     records = cut_segments(chunk["doc_id"], chunk.offsets, width, minimisers, _string_hashes(blocks, width))
@@ -186,8 +200,46 @@ def _cut(chunk: Texts, width: int) -> np.ndarray:
     return records
 
 
-def _excerpts(chunk: Texts, width: int) -> dict:
+def _portions_of(text: bytes, width: int) -> Iterator[tuple[int, bytes]]:
+    """Parts of a text with their positions. They overlap so that each string lies in exactly one."""
+    for start in range(0, len(text) - width + 1, _PORTION_BYTES):
+        yield start, text[start : start + _PORTION_BYTES + width - 1]
+
+
+def _redrawn(
+    segments: Segments, chunk: Texts, width: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Segments:
+    """The segments, but in long texts the strings that `choose` picks by fingerprint and by whether one covers them."""
+    is_long = np.diff(chunk.offsets)[segments.row] > _PORTION_BYTES
+    parts = [[field[~is_long] for field in (segments.row, segments.start, segments.windows, segments.anchor)]]
+    for row in np.unique(segments.row[is_long]):
+        own = np.flatnonzero(segments.row == row)
+        own = own[np.argsort(segments.start[own])]
+        starts, ends = segments.start[own], np.maximum.accumulate(segments.start[own] + segments.windows[own])
+        for first, data in _portions_of(chunk.data[chunk.offsets[row] : chunk.offsets[row + 1]], width):
+            fingerprints = _string_hashes(mix(eight_bytes(data) + GOLDEN), width)
+            positions = first + np.arange(len(fingerprints))
+            latest = np.searchsorted(starts, positions, "right") - 1
+            chosen = choose(fingerprints, (latest >= 0) & (positions < ends[latest]))
+            heads, windows = runs(changes(chosen, latest))
+            heads, windows = heads[chosen[heads]], windows[chosen[heads]]
+            parts.append([np.full(len(heads), row), positions[heads], windows, segments.anchor[own[latest[heads]]]])
+    return Segments(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _first_of_equals(fingerprints: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    firsts = np.zeros(len(covered), bool)
+    firsts[np.flatnonzero(covered)[np.unique(fingerprints[covered], return_index=True)[1]]] = True
+    return firsts
+
+
+def _with_equals(fingerprints: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    return np.isin(fingerprints, fingerprints[covered])
+
+
+def _excerpts(chunk: Texts, width: int, thinned: bool) -> dict:
     variants = Segments.attached_to(chunk, chunk.offsets, width)
+    variants = _redrawn(variants, chunk, width, _first_of_equals) if thinned else variants
     lengths = variants.windows + width - 1
     data = np.frombuffer(chunk.data, np.uint8)[ranges(chunk.offsets[variants.row] + variants.start, lengths)]
     text = binary_array(data, offsets_of(lengths))
@@ -205,7 +257,8 @@ def _cut_singly(excerpts: Texts, width: int) -> np.ndarray:
 
 
 def _remove(chunk: Texts, width: int) -> dict:
-    row, starts, ends = Segments.attached_to(chunk, chunk.offsets, width).covered(width)
+    repeats = Segments.attached_to(chunk, chunk.offsets, width)
+    row, starts, ends = _redrawn(repeats, chunk, width, _with_equals).covered(width)
     return {
         "doc_id": chunk["doc_id"],
         "n_bytes": np.diff(chunk.offsets),
