@@ -37,17 +37,20 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 or more in five-word shingles."""
+    """Keep the first document of each group linked by a similarity of 0.8 or more in five-word shingles.
+
+    Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of `benchmark`."""
+    """Drop the documents that share ten consecutive words with an item of `benchmark`, repeated rows alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, whole or in pieces, in a sequence of at most 2,048 tokens."""
+    """Place every document, whole or in pieces, in a sequence of at most 2,048 tokens; a repeated row again."""
     return packing_plan(docs)
 
 
