@@ -16,11 +16,12 @@ from tests.compare import Database, assert_rows
 from tillwise.functions.times import moment
 from tillwise.jobs import predictions
 from tillwise.marts import open_marts
+from tillwise.models import lookalikes
 from tillwise.models.clusters import cluster_customers
 from tillwise.models.demand import forecast_weekly_demand
 from tillwise.models.lookalikes import nearest_customers
 from tillwise.models.outlook import predict_churn, predict_spend
-from tillwise.models.recommendations import recommend_skus
+from tillwise.models.recommendations import TASTES, best_new_products, recommend_skus
 
 CUT = NOW - timedelta(days=100)
 FIRST_TEST_WEEK = date(2022, 8, 1)
@@ -136,6 +137,18 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark,
     assert len(set(top_scores)) > 0.8 * len(top_scores)
 
 
+def test_leading_products_and_the_search_for_the_rest_equal_dense_scoring(spark):
+    random = np.random.default_rng(5)
+    chances, blends = random.dirichlet(np.full(400, 0.3), TASTES).T, random.dirichlet(np.full(TASTES, 0.3), 60)
+    scores = (blends @ chances.T).astype(np.float32)
+    order = np.argsort(-scores, kind="stable")
+    owned = [order[customer, : 1 + customer**2 // 9].tolist() for customer in range(60)]
+    members = spark.createDataFrame(pa.table({"customer_id": range(60), "owned": owned, "blend": blends.tolist()}))
+    products = spark.createDataFrame(pa.table({"sku_id": range(400), "chances": chances.tolist()}))
+    expected = [(who, sku, rank) for who in range(60) for rank, sku in enumerate(order[who, len(owned[who]) :][:5], 1)]
+    assert_rows(best_new_products(members, products, 5, leaders=20).drop("score"), expected)
+
+
 def test_purchases_after_the_cut_change_no_recommendation(spark, awkward_dir):
     marts = open_marts(spark, awkward_dir)
     knowing, blind = (recommend_skus(marts.visits, marts.tables.checks, CUT, end, 5) for end in (NOW, CUT))
@@ -244,6 +257,17 @@ def test_lookalikes_are_the_true_neighbours_even_if_everyone_is_nearly_as_simila
     assert sum(row.similarity >= fifth_best[row.customer_id] - 1e-12 for row in rows) >= 0.9 * 5 * len(matrix)
 
 
+def test_lookalikes_are_exact_if_the_passes_fall_short(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "_MAX_PASSES", 1)
+    monkeypatch.setattr(lookalikes, "_EXACT_BLOCK", 70)
+    matrix = np.random.default_rng(3).multinomial(600, np.full(12, 1 / 12), 200)
+    who, group = matrix.nonzero()
+    periods = pa.table({"customer_id": who, "group_id": group, "group_purchase": matrix[who, group]})
+    rows = sorted(nearest_customers(spark.createDataFrame(periods), 5, block_size=8).collect())
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert np.allclose([row.similarity for row in rows], np.sort(units @ units.T)[:, -2:-7:-1].ravel())
+
+
 def test_lookalikes_from_small_blocks_come_close_to_the_true_best(spark, data_dir):
     matrix = purchase_matrix(data_dir)
     units = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)

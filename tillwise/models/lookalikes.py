@@ -12,14 +12,15 @@ close enough to their similarity.
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.plans.blocks import search_in_blocks
 from tillwise.plans.ordered import first_rows, with_position
 from tillwise.plans.staging import stage
 from tillwise.workers import ship_library
@@ -33,6 +34,7 @@ BLOCK_SIZE = 512
 _PANEL_SIZE = 500
 _PASSES_AT_ONCE = 4
 _MAX_PASSES = 256
+_EXACT_BLOCK = 2_048
 # Equal cosines of different vectors may differ by this much after rounding.
 _TIE = 1e-12
 
@@ -45,7 +47,7 @@ def nearest_customers(
 ) -> DataFrame:
     """Up to `count` close neighbours of every customer, numbered by falling similarity.
 
-    A warning tells if `target` or `RECALL` is still out of reach after a few hundred passes.
+    If `target` or `RECALL` is still out of reach after a few hundred passes, an exact search gives the result.
     """
     ship_library(periods.sparkSession)
     purchases = F.sort_array(F.collect_list(F.struct("group_id", "group_purchase")))
@@ -63,8 +65,8 @@ def nearest_customers(
         if recall >= RECALL and _total_similarity(best.join(panel, "customer_id", "left_semi")) >= needed:
             break
     else:
-        missed = f"lookalikes stay below {target} of the best or a recall of {RECALL}"
-        warnings.warn(f"{missed} after {_MAX_PASSES} passes; the recall is {recall:.3f}", stacklevel=2)
+        everyone, best_of_block = vectors.select(*_VECTOR), partial(_best_matches, count=count)
+        best = _ranked(search_in_blocks(everyone, everyone, best_of_block, _MATCHES, _EXACT_BLOCK), count)
     return best.select("customer_id", "neighbour_rank", "neighbour_id", "similarity")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,14 +18,21 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import moment
 from tillwise.operators.baskets import baskets_of
-from tillwise.plans.frames import union_all
+from tillwise.plans.blocks import search_in_blocks
+from tillwise.plans.frames import matching, not_matching, union_all
 from tillwise.plans.ordered import first_rows
+from tillwise.plans.skew import HotKeys, hot_keys, split_join
 from tillwise.plans.staging import stage
+from tillwise.workers import ship_library
 
 TASTES = 8
 PASSES = 6
-# Products are broadcast for scoring in blocks of about this many, and a task holds as many scores at once.
-PRODUCT_BLOCK = 1_000_000
+# Everyone is scored against this many leading products of each taste, which are all that is broadcast.
+LEADERS = 1_024
+
+_SCORES_AT_ONCE = 1 << 20
+_EXACT_BLOCK = 8_192
+_SCORES = "customer_id bigint, sku_id bigint, score double"
 
 # Each taste is smoothed with this many purchases spread like those of the whole chain.
 _PRIOR_PURCHASES = 500
@@ -39,22 +47,44 @@ def recommend_skus(
     """For each buyer by `cut`, `count` products that only others had bought, and if they followed by `now`."""
     buyers = stage(_buyers(visits, checks, cut, now), "buyers")
     purchases = buyers.select("customer_id", F.explode("owned").alias("sku_id"))
+    hot_products = hot_keys(purchases, "sku_id")
 
     first_guess = F.pmod(F.xxhash64("customer_id"), F.lit(TASTES))
     members = buyers.withColumn("blend", F.array(*((first_guess == taste).cast("double") for taste in range(TASTES))))
     for _ in range(PASSES):
         tastes = _tastes_of(members)
-        members = buyers.join(_blends(purchases, tastes), "customer_id")
+        members = buyers.join(_blends(purchases, tastes, hot_products), "customer_id")
 
-    blocks = tastes.count() // PRODUCT_BLOCK + 1
-    block = F.pmod(F.xxhash64("sku_id"), F.lit(blocks))
-    candidates = union_all(_best_new_products(members, tastes.filter(block == n), count) for n in range(blocks))
-    best = first_rows(candidates, "customer_id", [-F.col("score"), "sku_id"], count, "offer_rank")
-    best = best.join(buyers, "customer_id")
+    best = best_new_products(members.select("customer_id", "owned", "blend"), tastes, count).join(buyers, "customer_id")
     followed = F.array_contains("bought_later", F.col("sku_id"))
     return best.select("customer_id", "offer_rank", "sku_id", "score", followed.alias("purchased_later"))
 
 
+def best_new_products(members: DataFrame, products: DataFrame, count: int, leaders: int = LEADERS) -> DataFrame:
+    """The `count` likeliest of (sku_id, chances) for each (customer_id, owned, blend), exactly, with their rank.
+
+    A product that leads in no taste scores at most the blend of the last leaders' chances. So only customers with
+    fewer than `count` new leaders above that threshold need a look at the whole catalogue.
+    """
+
+    def ranked(scores: DataFrame) -> DataFrame:
+        return first_rows(scores, "customer_id", [-F.col("score"), "sku_id"], count, "offer_rank")
+
+    if products.count() <= TASTES * leaders:
+        return ranked(_scored(members, products.toArrow().to_pandas(), count))
+    lists = [products.orderBy(chance.desc(), "sku_id").limit(leaders) for chance in _per_taste("chances")]
+    shortlist, members = union_all(lists).dropDuplicates(["sku_id"]).toArrow().to_pandas(), stage(members, "members")
+    last_chances = np.sort(np.stack(shortlist.chances), axis=0)[-leaders].tolist()
+    threshold = sum(share * chance for share, chance in zip(_per_taste("blend"), last_chances, strict=True))
+
+    scores = stage(_scored(members, shortlist, count), "scores")
+    sure = scores.join(members, "customer_id").filter(F.col("score") > threshold * (1 + 2.0**-22))
+    settled = stage(sure.groupBy("customer_id").count().filter(F.col("count") == count), "settled")
+    others, choose = not_matching(members, settled, "customer_id"), partial(_choose, count=count)
+    searched = search_in_blocks(others, products, choose, _SCORES, _EXACT_BLOCK)
+    return ranked(matching(scores, settled, "customer_id").unionByName(searched))
+
+
 def _buyers(visits: DataFrame, checks: DataFrame, cut: datetime | None, now: datetime | None) -> DataFrame:
     """Each customer's sets of products before and after the cut. The catalogue bounds their size."""
     time = F.col("transaction_datetime")
@@ -89,12 +119,12 @@ def _tastes_of(members: DataFrame) -> DataFrame:
     return counted.select("sku_id", F.array(*chances).alias("chances"))
 
 
-def _blends(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
+def _blends(purchases: DataFrame, tastes: DataFrame, hot_products: HotKeys) -> DataFrame:
     """Each customer's `blend`: how well each taste explains their purchases, as shares that add up to 1."""
     best, worst = F.array_max("fits"), F.array_min("fits")
     odds = F.transform("fits", lambda fit: F.exp(_SHARPNESS * (fit - best) / (best - worst + 1e-9)))
     return (
-        purchases.join(tastes, "sku_id")
+        split_join(purchases, tastes, "sku_id", "customer_id", hot=hot_products)
         .groupBy("customer_id")
         .agg(F.array(*(F.sum(F.log(chance)) for chance in _per_taste("chances"))).alias("fits"))
         .withColumn("odds", odds)
@@ -102,29 +132,28 @@ def _blends(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     )
 
 
-def _best_new_products(members: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Score one block of products under every customer's blend, and keep the `count` best that are new to them."""
-    table = products.toArrow().sort_by("sku_id")
-    chances = table["chances"].combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
-    shared = members.sparkSession.sparkContext.broadcast((table["sku_id"].to_numpy(), chances))
-    at_once = PRODUCT_BLOCK // max(len(table), 1) + 1
+def _scored(members: DataFrame, products: pd.DataFrame, count: int) -> DataFrame:
+    ship_library(members.sparkSession)
+    shared = members.sparkSession.sparkContext.broadcast(products)
 
-    def choose(customers: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        sku_ids, chances = shared.value
+    def choose_for_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_choose(batch, shared.value, count) for batch in batches)
+
+    return members.mapInPandas(choose_for_all, _SCORES)
+
+
+def _choose(members: pd.DataFrame, products: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Score the products under every customer's blend, and keep the `count` best that are new to them."""
+    products, chosen = products.sort_values("sku_id"), []
+    sku_ids, chances = pd.Index(products.sku_id), np.stack(products.chances)
+    at_once = _SCORES_AT_ONCE // len(products) + 1
+    for customers in (members.iloc[start : start + at_once] for start in range(0, len(members), at_once)):
         # In single precision, the order in which doubles were added up cannot decide between equal products.
         scores, rows = (np.stack(customers.blend) @ chances.T).astype(np.float32), np.arange(len(customers))
-        owned = pd.Index(sku_ids).get_indexer(np.concatenate(customers.owned.to_numpy()))
+        owned = sku_ids.get_indexer(np.concatenate(customers.owned.to_numpy()))
         scores[rows.repeat(customers.owned.map(len))[owned >= 0], owned[owned >= 0]] = -1
         for _ in range(min(count, len(sku_ids))):
             best = scores.argmax(axis=1)
-            chosen = customers[["customer_id"]].assign(sku_id=sku_ids[best], score=scores[rows, best].astype(float))
+            chosen.append(customers[["customer_id"]].assign(sku_id=sku_ids[best], score=scores[rows, best]))
             scores[rows, best] = -1
-            yield chosen[chosen.score >= 0]
-
-    def choose_for_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), at_once):
-                yield from choose(batch.iloc[start : start + at_once])
-
-    blends = members.select("customer_id", "owned", "blend")
-    return blends.mapInPandas(choose_for_all, "customer_id bigint, sku_id bigint, score double")
+    return pd.concat(chosen).astype({"score": float}).query("score >= 0")
