@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
 from tillwise.models.fitting import fit_least_squares
-from tillwise.plans.skew import lookup_join
+from tillwise.plans.skew import hot_keys, lookup_join, split_join
 from tillwise.plans.staging import stage
 
 # The weeks that show a promotion, the current level and a group's usual share of the chain.
@@ -52,12 +52,12 @@ def fit_discount_response(checks: DataFrame, products: DataFrame) -> DataFrame:
     gross, discount = F.col("sku_summ"), F.col("sku_discount")
     # The fraction is divided as a decimal, so that equal fractions of different prices are one value.
     points = checks.filter((F.col("sku_amount") > 0) & (gross > 0) & discount.between(0, gross)).select(
-        "sku_id", (discount / gross).cast("double").alias("x"), F.log("sku_amount").alias("y")
+        "transaction_id", "sku_id", (discount / gross).cast("double").alias("x"), F.log("sku_amount").alias("y")
     )
     x_varies, y_varies = F.min("x") < F.max("x"), F.min("y") < F.max("y")
     slope = F.when(x_varies & y_varies, F.regr_slope("y", "x")).when(x_varies, 0.0)
     return (
-        points.join(products, "sku_id")
+        split_join(points, products, "sku_id", "transaction_id", hot=hot_keys(checks, "sku_id"))
         .groupBy("group_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.plans.frames import union_all
 from tillwise.plans.graphs import page_rank
 from tillwise.plans.ordered import first_rows
-from tillwise.plans.skew import salted_join
+from tillwise.plans.skew import salted_join, split_join
 from tillwise.plans.staging import stage
 
 # Baskets with more products than this are not expanded into pairs where they lie.
@@ -75,7 +75,8 @@ def frequent_sets(checks: DataFrame, products: DataFrame, min_support: float, mi
     Sets grow by one group per pass. Equal baskets are merged first, and a basket only ever extends sets
     that are frequent, by groups that were frequent one step earlier; its subsets are never listed.
     """
-    baskets = baskets_of(checks.join(products, "sku_id"), "group_id").groupBy("items").agg(F.count("*").alias("copies"))
+    lines = split_join(checks, products, "sku_id", "transaction_id")
+    baskets = baskets_of(lines, "group_id").groupBy("items").agg(F.count("*").alias("copies"))
     baskets = stage(baskets, "group-baskets")
     total = baskets.agg(F.sum("copies")).first()[0] or 0
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import period_start
+from tillwise.plans.skew import split_join
 from tillwise.plans.staging import stage
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
@@ -27,7 +28,7 @@ def monthly_buyer_sketches(visits: DataFrame, checks: DataFrame, products: DataF
     """A HyperLogLog sketch of the buyers of each product group in each month."""
     time = F.col("transaction_datetime")
     return (
-        checks.join(products, "sku_id")
+        split_join(checks, products, "sku_id", "transaction_id")
         .groupBy("transaction_id")
         .agg(F.collect_set("group_id").alias("group_ids"))
         .join(visits.filter(time.isNotNull()), "transaction_id")
