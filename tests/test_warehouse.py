@@ -1,3 +1,5 @@
+import shutil
+import time
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,13 +7,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.builders import data_files, folders_of, frame
+from tests.builders import data_files, folders_of, frame, settings
 from tests.compare import assert_rows
 from tillwise.filesystem import Folder
 from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import shared_folder, stage, staging_scope
 from tillwise.sources.layouts import Layout
-from tillwise.sources.warehouse import Append, Merge, Replace, Warehouse
+from tillwise.sources.warehouse import COMMIT_GRACE_SECONDS, Append, Merge, Replace, Warehouse
 
 BY_TENS = Layout("tens", "key DIV 10")
 
@@ -95,6 +97,17 @@ def test_whoever_comes_next_finishes_a_commit_that_stopped_between_two_renames(s
         assert_rows(warehouse.read("log"), [(key, str(step)) for key in (1, 11) for step in range(stop + 1)])
 
 
+def test_another_applications_commit_is_taken_over_only_after_a_while(spark, output_dir, rows, stop_at_commit):
+    stop_at_commit(1, after=True)
+    with pytest.raises(InterruptedError):
+        Warehouse(spark, output_dir).replace("t", rows((1, "a")))
+    elsewhere = shutil.copytree(output_dir, f"{output_dir}-copy")
+    started = time.monotonic()
+    with settings(spark, {COMMIT_GRACE_SECONDS: "1"}):
+        assert "t" in Warehouse(spark, elsewhere) and time.monotonic() - started >= 1
+    assert_rows(spark.read.parquet(f"{elsewhere}/t"), [(1, "a")])
+
+
 def test_other_peoples_files_are_not_taken_for_a_table(output_dir, warehouse, rows):
     theirs = Path(output_dir, "t", "notes.txt")
     theirs.parent.mkdir(parents=True)

@@ -12,6 +12,7 @@ jobs and streams may change different tables side by side.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -31,9 +32,15 @@ from tillwise.plans.statistics import KeyCounts, TableFacts, with_facts
 from tillwise.sources.layouts import LAYOUTS, MONTH, UNDATED, Layout, by_shard
 from tillwise.sources.table_files import open_buckets, open_files, write_files
 
+# The setting for how long another application may take over a commit's renames before it counts as stopped.
+COMMIT_GRACE_SECONDS = "spark.tillwise.commit.graceSeconds"
+_DEFAULT_GRACE_SECONDS = 120
+
 _WHOLE_TABLE = ""
 
+# By warehouse: this process's lock on it, and the number of the last commit that it began.
 _locks: dict[str, RLock] = {}
+_own_commits: dict[str, int] = {}
 
 
 @dataclass(frozen=True)
@@ -178,8 +185,9 @@ class Warehouse:
             manifest["marks"] = {name: mark for name, mark in manifest["marks"].items() if not name.endswith(outdated)}
             manifest["marks"].update(marks or {})
             manifest.update(ticket=ticket, replaces={draft.table: draft.replaces for draft in drafts})
-            self.folder.create_text(_commit_file(self._last_commit + 1, "pending"), json.dumps(manifest))
-            self._finish(self._last_commit + 1)
+            number = _own_commits[self.folder.qualified()] = self._last_commit + 1
+            self.folder.create_text(_commit_file(number, "pending"), json.dumps(manifest))
+            self._finish(number)
 
     def _write(self, ticket: str, change: Change) -> _Draft | None:
         before = self.state(change.table) if change.table in self else None
@@ -230,11 +238,21 @@ class Warehouse:
             while self.folder.exists(_commit_file(self._last_commit + 1)):
                 self._last_commit += 1
             if self.folder.exists(_commit_file(self._last_commit + 1, "pending")):
-                self._finish(self._last_commit + 1)
+                if self._is_abandoned(self._last_commit + 1):
+                    self._finish(self._last_commit + 1)
+                return self._manifest()
             if self._last_commit == 0:
                 return {"tables": {}, "marks": {}}
             return json.loads(self._read_once(_commit_file(self._last_commit)))
 
+    def _is_abandoned(self, number: int) -> bool:
+        """Whether nobody is at work on a pending commit. For one of another application, only waiting can tell."""
+        grace = float(self.spark.conf.get(COMMIT_GRACE_SECONDS, str(_DEFAULT_GRACE_SECONDS)))
+        deadline = time.monotonic() + (0 if _own_commits.get(self.folder.qualified()) == number else grace)
+        while not (is_done := self.folder.exists(_commit_file(number))) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return not is_done
+
     def _finish(self, number: int) -> None:
         """Rename a commit's folders into place. Each step can tell whether it has been taken already."""
         manifest = json.loads(self.folder.read_text(_commit_file(number, "pending")))
