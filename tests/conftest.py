@@ -87,20 +87,20 @@ def pruned_lookups(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Arms a one-off failure of the n-th commit from now: just before it is published, or just after."""
+    """Arms a one-off failure of the n-th commit from now, in any folder or `within` one: just before it, or after."""
+    publish, armed = Folder.create_text, []
 
-    def arm(number: int, *, after: bool = False) -> None:
-        publish, commits = Folder.create_text, count(1)
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = [after for within, left, after in armed if folder.path(name).startswith(within) and next(left) == 1]
+        if all(stops):
+            publish(folder, name, text)
+        if stops:
+            raise InterruptedError("stopped by the test")
 
-        def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-            stopping = next(commits) == number
-            if after or not stopping:
-                publish(folder, name, text)
-            if stopping:
-                raise InterruptedError("stopped by the test")
-
-        monkeypatch.setattr(Folder, "create_text", publish_or_stop)
+    def arm(number: int, *, after: bool = False, within: str = "") -> None:
+        armed.append((within, count(number, -1), after))
 
+    monkeypatch.setattr(Folder, "create_text", publish_or_stop)
     return arm
 
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime, timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -58,10 +59,15 @@ SIDE_OUTPUTS = {
 
 @pytest.mark.usefixtures("pruned_lookups")
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, chain, output_dir, stop_at_commit, job):
+def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, chain, stop_at_commit, side_by_side, job):
+    side_by_side(partial(assert_replay_gives_the_batch_result, spark, chain, stop_at_commit))
+
+
+def assert_replay_gives_the_batch_result(spark, chain, stop_at_commit, job):
     tables = awkward_tables(seed=11)
     arriving = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     data_dir = chain(**tables)
+    output_dir = f"{data_dir}-output"
 
     def deliver(third):
         for name, rows in arriving.items():
@@ -70,7 +76,7 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, chain, outp
     deliver(0)
     job(spark, data_dir, output_dir)
     deliver(1)
-    stop_at_commit(1, after=True)
+    stop_at_commit(1, after=True, within=output_dir)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, data_dir, output_dir)
     deliver(2)
@@ -98,6 +104,16 @@ def test_a_void_outlasts_lesser_revisions_and_a_lost_commit(spark, chain, output
     assert revisions_after(3, revision=3, voided=False) == [3]
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_between_the_state_and_the_table_adds_no_receipt_twice(spark, chain, output_dir, stop_at_commit, after):
+    data_dir = chain(cards=[(1, 1)], card_transactions=[(1, 1, 10, "2022-01-01", 1)])
+    stop_at_commit(2, after=after)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        streams.stream_customer_metrics(spark, data_dir, output_dir)
+    add_rows(data_dir, "card_transactions", [(2, 1, 20, "2022-01-03", 1)])
+    assert_rows(streams.stream_customer_metrics(spark, data_dir, output_dir), [(1, 2, datetime(2022, 1, 3), 15, 1, 1)])
+
+
 def test_lines_on_either_side_of_their_header_match_across_batches(spark, chain, output_dir):
     data_dir = chain(check_feed=[(1, 1, 7, 1, 4, 4, 0, "2022-09-01 09:00")])
     assert streams.stream_receipt_assembly(spark, data_dir, output_dir).isEmpty()
