@@ -107,7 +107,8 @@ def test_writes_count_the_keys_so_that_no_reader_samples(spark, output_dir, monk
     def receipts(count, hot_card):
         card = F.when(F.col("id") % 2 == 0, hot_card).otherwise(F.col("id")).alias("customer_card_id")
         time = F.lit("2022-01-01").cast("timestamp_ntz").alias("transaction_datetime")
-        return spark.range(count).select(F.xxhash64("id").alias("transaction_id"), card, time)
+        store = F.col("id").alias("transaction_store_id")
+        return spark.range(count).select(F.xxhash64("id").alias("transaction_id"), card, time, store)
 
     def hot_cards():
         return hot_keys(Warehouse(spark, output_dir).read("card_transactions"), "customer_card_id")
@@ -135,7 +136,7 @@ def test_plain_files_are_sampled_once_per_table_and_version(spark, half_year, mo
         return sorted(sampled)
 
     monkeypatch.setattr(frame_type, "sample", record_and_sample)
-    assert columns_sampled_by_a_build() == [["customer_card_id"], ["transaction_id", "sku_id"]]
+    assert columns_sampled_by_a_build() == [["customer_card_id", "transaction_store_id"], ["transaction_id", "sku_id"]]
     assert columns_sampled_by_a_build() == []
     add_rows(half_year, "checks", [(1, 1, 1, 10, 10, 0)])
     assert columns_sampled_by_a_build() == [["transaction_id", "sku_id"]]

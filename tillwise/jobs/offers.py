@@ -215,4 +215,5 @@ def cross_sell_sku_share(
 
 def _best_skus(marts: Marts, group_ids: list[int]) -> DataFrame:
     tables = marts.tables
-    return cross_sell.best_margin_skus(marts.customer_metrics, tables.trade_points, tables.product_matrix, group_ids)
+    prices, products = tables.trade_points, tables.product_matrix
+    return cross_sell.best_margin_skus(marts.customer_metrics, prices, products, group_ids, marts.hot_stores)

@@ -50,9 +50,9 @@ def churn_outlook(
 ) -> DataFrame:
     """Show how each customer's churn, segment and reward will change if they do not come back.
 
-    Customers and groups are stored once, unless `output_dir` has them, and published in `database`. Their date is then
-    moved to each horizon in turn and finally back, which rewrites none of them. `lapsed_groups` counts a customer's
-    groups beyond the reward's churn limit.
+    Customers and groups are stored, unless `output_dir` has current ones, and published in `database`. Their date is
+    then moved to each horizon in turn and finally back, which rewrites none of them. `lapsed_groups` counts a
+    customer's groups beyond the reward's churn limit.
     """
     marts = marts_stored_in(spark, data_dir, output_dir)
     concurrently(spark, lambda name: marts.store(name, keep_current=True), ["customers", "groups"])

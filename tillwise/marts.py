@@ -135,6 +135,11 @@ class Marts:
         version = self.inputs_version("customers").exact, SkewSettings.of(self.warehouse.spark)
         return remembered(version, lambda: hot_customers(self.tables.card_transactions, self.tables.counted_cards))
 
+    @cached_property
+    def hot_stores(self) -> HotKeys:
+        """The stores with so many receipts that their customers may be too many for one task."""
+        return hot_keys(self.tables.card_transactions, "transaction_store_id")
+
     def of_customers(self, customers: DataFrame) -> Marts:
         """Marts that hold at least these customers' history and groups; unless stored, nobody else's is computed."""
         if any(name in self.warehouse for name in MART_COLUMNS):

@@ -66,9 +66,9 @@ class CrossSellCampaign(NamedTuple):
         measures = ["group_affinity_index", "group_churn_rate", "group_stability_rate", "group_min_discount"]
         groups = stage(marts.groups.select(*PAIR, *measures), "groups")
         group_ids = cross_sell.chain_favourites(groups, rules)
-        picks = cross_sell.best_margin_skus(customers, prices, products, group_ids)
+        picks = cross_sell.best_margin_skus(customers, prices, products, group_ids, marts.hot_stores)
         picks = cross_sell.bought_before(picks, group_ids, history, tables.checks, rules.sku_share_limit)
-        return cross_sell.price_offers(picks, groups, prices, products, rules.margin_share)
+        return cross_sell.price_offers(picks, groups, prices, products, rules.margin_share, marts.hot_stores)
 
 
 Campaign = CheckCampaign | VisitCampaign | CrossSellCampaign

@@ -11,7 +11,7 @@ from tillwise.functions.numbers import discount_depth, exceeds, ratio
 from tillwise.operators.history import PAIR
 from tillwise.operators.rewards import liking_order
 from tillwise.plans.ordered import first_rows
-from tillwise.plans.skew import split_join
+from tillwise.plans.skew import HotKeys, split_join
 from tillwise.plans.staging import stage
 
 _STORE = "transaction_store_id"
@@ -44,7 +44,9 @@ def assign_groups(customers: DataFrame, group_ids: list[int]) -> DataFrame:
     return spread.select("customer_id", (F.col("pos") + 1).alias("group_rank"), F.col("col").alias("group_id"))
 
 
-def best_margin_skus(customers: DataFrame, prices: DataFrame, products: DataFrame, group_ids: list[int]) -> DataFrame:
+def best_margin_skus(
+    customers: DataFrame, prices: DataFrame, products: DataFrame, group_ids: list[int], hot_stores: HotKeys
+) -> DataFrame:
     """Per customer and given group, the greatest margin in their primary store and a product that has it.
 
     The product is the group's greatest `sku_id` with that margin in any store. The choice is made once
@@ -53,7 +55,8 @@ def best_margin_skus(customers: DataFrame, prices: DataFrame, products: DataFram
     margins = _listed_margins(prices, products).filter(F.col("group_id").isin(group_ids))
     best = margins.groupBy(_STORE, "group_id").agg(F.max("sku_margin").alias("sku_margin"))
     holders = margins.groupBy("group_id", "sku_margin").agg(F.max("sku_id").alias("sku_id"))
-    return _primary_stores(customers).join(best.join(holders, ["group_id", "sku_margin"]), _STORE)
+    shelves = best.join(holders, ["group_id", "sku_margin"])
+    return split_join(_primary_stores(customers), shelves, _STORE, "customer_id", hot=hot_stores)
 
 
 def bought_before(
@@ -75,12 +78,14 @@ def bought_before(
 
 
 def price_offers(
-    picks: DataFrame, groups: DataFrame, prices: DataFrame, products: DataFrame, margin_share: float
+    picks: DataFrame, groups: DataFrame, prices: DataFrame, products: DataFrame, margin_share: float, hot: HotKeys
 ) -> DataFrame:
-    """Offer each pick once per price row of the primary store that can afford its discount, a fraction."""
+    """Offer each pick once per price row of the primary store that can afford its discount, a fraction.
+
+    `hot` lists the hot stores.
+    """
     return (
-        picks.join(groups, PAIR)
-        .join(prices, [_STORE, "sku_id"])
+        split_join(picks.join(groups, PAIR), prices, ["sku_id", _STORE], "customer_id", hot=hot)
         .withColumn("offer_discount_depth", discount_depth(F.col("group_min_discount")) / 100)
         .filter(_affordable(margin_share))
         .join(products.select("sku_id", "sku_name"), "sku_id")

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.plans.skew import hot_keys, split_join
+from tillwise.plans.skew import heavy_keys, hot_keys, split_join
 from tillwise.plans.staging import stage
 
 _STEPS_BETWEEN_STAGES = 5
@@ -44,13 +44,14 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     nodes = edges.groupBy("source").agg(F.count("*").alias("degree"), F.sum("weight").alias("outflow"))
     nodes = stage(nodes, "nodes")
     node_count = max(nodes.count(), 1)
-    shares = edges.join(nodes, "source").select("source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
-    shares = stage(shares, "shares")
+    hubs, share = heavy_keys(nodes, "source", F.col("degree")), (F.col("weight") / F.col("outflow")).alias("share")
+    shares = stage(split_join(edges, nodes, "source", "target", hot=hubs).select("source", "target", share), "shares")
 
     scores = nodes.select("source", F.lit(1 / node_count).alias("score"))
     new_score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
     for step in range(1, steps + 1):
-        scores = shares.join(scores, "source").groupBy(F.col("target").alias("source")).agg(new_score.alias("score"))
+        flows = split_join(shares, scores, "source", "target", hot=hubs)
+        scores = flows.groupBy(F.col("target").alias("source")).agg(new_score.alias("score"))
         if step % _STEPS_BETWEEN_STAGES == 0:
             scores = stage(scores, "scores")
     return nodes.join(scores, "source").select(F.col("source").alias("node"), "degree", "score")

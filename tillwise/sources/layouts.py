@@ -98,7 +98,7 @@ LAYOUTS = {
     "product_matrix": Layout(key="sku_id", is_unique=True),
     "trade_points": by_shard("transaction_store_id"),
     "card_transactions": by_month("transaction_datetime", "transaction_id")._replace(
-        is_unique=True, weighed=["customer_card_id"]
+        is_unique=True, weighed=["customer_card_id", "transaction_store_id"]
     ),
     "checks": Layout(MONTH, key="transaction_id", weighed=["transaction_id", "sku_id"]),
     "import_lines": Layout(DELIVERY, "0"),
