@@ -1,63 +1,22 @@
--- Cross-selling offers: from the groups of the chain's best-liked steady pairs, a product of greatest margin that the
--- customer has bought before, once for each price of their primary store that can afford its discount, a fraction.
+-- Cross-selling offers: each product of `cross_sell_sku_share`, once for each of its prices in the customer's primary
+-- store that can afford its discount, a fraction.
 (group_count INT, churn_limit DOUBLE, stability_limit DOUBLE, sku_share_limit DOUBLE, margin_share DOUBLE)
 RETURNS TABLE (customer_id BIGINT, sku_name STRING, offer_discount_depth DOUBLE)
 RETURN
-WITH favourites AS (
-    SELECT group_id
-    FROM (
-        SELECT group_id, row_number() OVER (ORDER BY group_affinity_index DESC, customer_id, group_id) AS place
-        FROM $database.groups
-        WHERE group_churn_rate <= churn_limit AND group_stability_rate < stability_limit
-    )
-    WHERE place <= group_count
-), margins AS (
-    SELECT transaction_store_id, group_id, sku_retail_price - sku_purchase_price AS margin, max(sku_id) AS sku_id
-    FROM $database.trade_points
-    JOIN $database.product_matrix USING (sku_id)
-    SEMI JOIN favourites USING (group_id)
-    WHERE sku_retail_price - sku_purchase_price IS NOT NULL
-    GROUP BY 1, 2, 3
-), shelves AS (
-    -- A store's pick is the group's greatest product that has the store's best margin in any store.
-    SELECT transaction_store_id, group_id, max_by(holder, margin) AS sku_id
-    FROM (SELECT *, max(sku_id) OVER (PARTITION BY group_id, margin) AS holder FROM margins)
-    GROUP BY 1, 2
-), receipts AS (
-    SELECT customer_id, group_id, transaction_id FROM $database.purchase_history SEMI JOIN favourites USING (group_id)
-), all_lines AS (
-    -- Lines are counted per receipt, and receipts summed per customer, before either is joined.
-    SELECT customer_id, group_id, sum(lines) AS all_lines
-    FROM receipts
-    JOIN (SELECT transaction_id, count(*) AS lines FROM $database.checks GROUP BY 1) USING (transaction_id)
-    GROUP BY 1, 2
-), picked_lines AS (
-    SELECT transaction_id, sku_id, count(*) AS lines
-    FROM $database.checks
-    SEMI JOIN shelves USING (sku_id)
-    GROUP BY 1, 2
-), bought AS (
-    SELECT customer_id, group_id, sku_id, sum(lines) AS sku_lines
-    FROM receipts
-    JOIN picked_lines USING (transaction_id)
-    GROUP BY 1, 2, 3
-), wanted AS (
-    -- The salt spreads the customers of a flagship store over many tasks.
-    SELECT customer_id, group_id, sku_id, customer_primary_store AS transaction_store_id,
-           pmod(hash(customer_id), $salts) AS salt, $database.discount_depth(group_min_discount) / 100 AS depth
-    FROM bought
-    JOIN all_lines USING (customer_id, group_id)
+WITH wanted AS (
+    SELECT customer_id, sku_id, customer_primary_store AS transaction_store_id, pmod(hash(customer_id), $salts) AS salt,
+           $database.discount_depth(group_min_discount) / 100 AS depth
+    FROM ($cross_sell_sku_share)
     JOIN $database.groups USING (customer_id, group_id)
     JOIN $database.customers USING (customer_id)
-    WHERE IF(sku_lines = all_lines, 100, 0) < sku_share_limit
 ), listed AS (
-    SELECT transaction_store_id, group_id, sku_id, sku_name, explode(sequence(0, $salts - 1)) AS salt,
+    SELECT transaction_store_id, sku_id, sku_name, explode(sequence(0, $salts - 1)) AS salt,
            try_divide(double(sku_retail_price - sku_purchase_price), double(sku_retail_price)) AS relative_margin
-    FROM shelves
+    FROM ($store_picks)
     JOIN $database.trade_points USING (transaction_store_id, sku_id)
     JOIN $database.product_matrix USING (sku_id, group_id)
 )
 SELECT customer_id, sku_name, depth
 FROM wanted
-JOIN listed USING (transaction_store_id, group_id, sku_id, salt)
+JOIN listed USING (transaction_store_id, sku_id, salt)
 WHERE depth <= margin_share * relative_margin + abs(margin_share * relative_margin) * $noise

@@ -6,10 +6,7 @@ RETURN
 WITH bounds AS (
     SELECT *, try_to_date(split_part(trim(period), ' ', 1), 'd.M.yyyy') AS first_day,
            try_to_date(regexp_extract(period, '^ *[^ ]+ +([^ ]+) *$$'), 'd.M.yyyy') AS last_day
-    FROM (
-        SELECT date(min(transaction_datetime)) AS first_date, date(max(transaction_datetime)) AS last_date
-        FROM $database.card_transactions
-    )
+    FROM ($transaction_date_bounds)
 ), period_end AS (
     -- Only the first adjustment that fits applies, and an adjusted period is not checked for its order.
     SELECT CASE

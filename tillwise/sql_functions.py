@@ -19,11 +19,18 @@ SCALAR_FUNCTIONS = ("discount_depth", "reward_max_discount")
 # Each comes after those whose queries it uses.
 TABLE_FUNCTIONS = (
     "best_rewards",
-    "target_check",
-    "target_visits",
+    "reward_best_group",
     "reward_determination",
+    "transaction_date_bounds",
+    "target_check",
     "offers_average_check",
+    "target_visits",
     "offers_visit_frequency",
+    "favourite_groups",
+    "store_picks",
+    "cross_sell_groups",
+    "cross_sell_best_sku",
+    "cross_sell_sku_share",
     "offers_cross_sell",
 )
 
