@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tillwise.jobs.definitions import definition
-from tillwise.schema import SCHEMAS
 
 
 class Database:
@@ -18,10 +17,9 @@ class Database:
 
     def __init__(self, data_dir: str):
         self._connection = duckdb.connect(config={"threads": 2})
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            self._connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            self._connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
 
     def query(self, sql: str) -> list[tuple]:
         return self._connection.execute(sql).fetchall()

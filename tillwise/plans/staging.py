@@ -21,7 +21,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], ScratchFolder] = {}
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scoped_folder", default=None)
-_scoped_caches: ContextVar[list[DataFrame]] = ContextVar("scoped_caches")
+_scoped_caches: ContextVar[list[DataFrame] | None] = ContextVar("scoped_caches", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,8 +65,11 @@ def hold(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cache them until the current `staging_scope` ends, without writing a table.
 
     This is for rows that are one scan away from stored ones, so that a lost executor costs little to make up for.
+    Outside any scope they are staged.
     """
-    _scoped_caches.get().append(rows)
+    if (caches := _scoped_caches.get()) is None:
+        return stage(rows, "held")
+    caches.append(rows)
     rows.persist().count()
     # A new plan, since that of `rows` may have been optimised before the cache had its measured size.
     return rows.select("*")
