@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.marts import Marts, open_marts
 from tillwise.offers import in_shared_columns
-from tillwise.plans.frames import concurrently, union_all
+from tillwise.plans.frames import union_all
+from tillwise.plans.staging import stage
 from tillwise.sources.stored import stored_in
 from tillwise.sql_functions import SCALAR_FUNCTIONS, TABLE_FUNCTIONS, publish_functions
 
@@ -54,6 +55,6 @@ def sql_offer_calls(
 
     def answer(name: str) -> DataFrame:
         rows = in_shared_columns(analyst.sql(f"SELECT * FROM {STANDARD_CALLS[name]}"))
-        return rows.select(F.lit(name).alias("call_name"), "*")
+        return stage(rows.select(F.lit(name).alias("call_name"), "*"), name)
 
-    return union_all(concurrently(analyst, answer, STANDARD_CALLS))
+    return union_all(map(answer, STANDARD_CALLS))
