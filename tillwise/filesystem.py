@@ -106,15 +106,17 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._locate(name), target):
             raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
 
+    def remove_own(self, name: str) -> None:
+        """Remove a uniquely named folder that the caller has made and filled in this run."""
+        if not self._files.delete(self._locate(name), True):
+            raise OSError(f"cannot remove {self.path(name)}")
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
 
 
 class ScratchFolder(Folder):
-    """A new, uniquely named folder below `parent` that goes away when the application ends.
-
-    It is the only kind of folder that the library ever removes.
-    """
+    """A new, uniquely named folder below `parent` that goes away when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tillwise-{uuid4().hex}")

@@ -20,6 +20,7 @@ from tillwise.jobs import (
     quality,
     reports,
     restores,
+    retention,
     segments,
     streams,
     updates,
@@ -39,6 +40,7 @@ _MODULES = (
     publishing,
     campaigns,
     updates,
+    retention,
     segments,
     reports,
     streams,

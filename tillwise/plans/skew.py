@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.plans.frames import estimated_bytes
+from tillwise.plans.frames import estimated_bytes, not_matching
 from tillwise.plans.staging import stage
 from tillwise.plans.statistics import KeySample, facts_of
 
@@ -128,6 +128,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.filter(~is_hot | F.col(key).isNull()).join(lookup.hint("merge"), key, how).unionByName(unshuffled)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The rows that match none of `keys` on all of its columns. `hot` refers to the first of these.
+
+    The few entries for hot keys are staged, so Spark can broadcast them to rows that stay where they are.
+    """
+    hot = hot_keys(rows, keys.columns[0]) if hot is None else hot
+    if not hot:
+        return not_matching(rows, keys, *keys.columns)
+    first = F.col(keys.columns[0])
+    is_hot = first.isin(list(hot))
+    unshuffled = rows.filter(is_hot).join(stage(keys.filter(is_hot).distinct(), "hot-keys"), keys.columns, "left_anti")
+    return not_matching(rows.filter(~is_hot | first.isNull()), keys, *keys.columns).unionByName(unshuffled)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which the rows of every key are spread over the tasks by the column `spread_by`.
 

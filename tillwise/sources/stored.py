@@ -2,7 +2,8 @@
 
 The log is the table `table_changes`, committed together with what it describes. A row has the `change_id` of its
 commit, the `table_name`, and that table's columns as they were `before` or are `after` the change, as its `image`
-says. A receipt, customer or price is logged with all its rows. A table that is replaced whole gets a single `reset`.
+says. A receipt, customer or price is logged with all its rows. A table that is replaced whole, or from which rows are
+erased, gets a single `reset`.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from tillwise.functions.times import moment
 from tillwise.plans.frames import concurrently, matching, no_rows, union_all
 from tillwise.plans.pruning import touched_by
-from tillwise.plans.skew import lookup_join
+from tillwise.plans.skew import lookup_join, without_keys
 from tillwise.plans.staging import stage, staging_scope
 from tillwise.schema import ANALYSIS_DATE, CARD_TRANSACTIONS, CHECKS, ID, SCHEMAS, STORED_TABLES, TEXT
 from tillwise.sources.layouts import LAYOUTS, MONTH, UNDATED, month_of
@@ -38,7 +39,7 @@ HEADERS, LINES = CARD_TRANSACTIONS.name, CHECKS.name
 class StoredTables:
     """The tables of `source` as `warehouse` holds them.
 
-    `replacing`, `appending` and `restating` only draw up their changes, for one commit together with others.
+    `replacing`, `appending`, `restating` and `erasing` only draw up their changes, for one commit together with others.
     """
 
     def __init__(self, source: Tables, warehouse: Warehouse):
@@ -73,9 +74,7 @@ class StoredTables:
             rows[LINES] = self.tables.checks
         if LINES in rows:
             rows[LINES] = _with_months(rows[LINES], rows[HEADERS] if HEADERS in rows else self.tables[HEADERS])
-        names = F.explode(F.lit(list(tables))).alias("table_name")
-        resets = self.warehouse.spark.range(1, numPartitions=1).select(names, F.lit(RESET).alias("image"))
-        return [*(Replace(*table) for table in rows.items()), self._logged([resets])]
+        return [*(Replace(*table) for table in rows.items()), self._logged_resets(tables)]
 
     def appending(self, tables: Mapping[str, DataFrame]) -> list[Change]:
         """Add rows, which should be cheap to read several times, to stored tables."""
@@ -94,6 +93,16 @@ class StoredTables:
         images = [found.images.withColumn("table_name", F.lit(found.table)) for found in differences]
         return [*(found.merge for found in differences), self._logged(images)]
 
+    def erasing(self, keys: Mapping[str, DataFrame], logged_keys: Mapping[str, DataFrame]) -> list[Change]:
+        """Withdraw each table's rows with one of its `keys`, and what the log has under one of its `logged_keys`."""
+        log, table = self.warehouse.read(CHANGE_LOG), F.col("table_name")
+        images = [(log.filter(table == name), some) for name, some in logged_keys.items()]
+        entries: Change = self._logged_resets(keys)
+        if not union_all(matching(rows, some, *some.columns) for rows, some in images).isEmpty():
+            kept = (without_keys(rows, some) for rows, some in images)
+            entries = Replace(CHANGE_LOG, union_all([entries.rows, log.filter(~table.isin(*logged_keys)), *kept]))
+        return [*(self.warehouse.withdrawal(name, some) for name, some in keys.items()), entries]
+
     def _appended_lines(self, headers: DataFrame, lines: DataFrame) -> Merge:
         """New lines go to their header's month, and so do the stored ones whose header has only now arrived."""
         undated = self.warehouse.read(LINES, F.col(MONTH) == UNDATED, with_partition=True)
@@ -102,6 +111,10 @@ class StoredTables:
         placed = _with_months(lines.unionByName(found.drop(MONTH)), known)
         return Merge(LINES, placed, found.select("transaction_id", MONTH))
 
+    def _logged_resets(self, tables: Iterable[str]) -> Append:
+        names, row = F.explode(F.lit(list(tables))).alias("table_name"), self.warehouse.spark.range(1, numPartitions=1)
+        return self._logged([row.select(names, F.lit(RESET).alias("image"))])
+
     def _logged(self, images: Iterable[DataFrame]) -> Append:
         def in_log_columns(rows: DataFrame) -> DataFrame:
             rows = rows.withColumn("change_id", F.lit(last_change(self.warehouse) + 1))

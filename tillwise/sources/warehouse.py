@@ -4,9 +4,9 @@
 as new files or as whole new partitions. A small numbered manifest then records the decision, and the folders are
 renamed into place; if the job stops in between, whoever opens the warehouse next finishes the renaming.
 
-Nothing is deleted. What a change replaces is kept under `_replaced/`, and what a stopped job had written under
-`_drafts/`, for the storage's retention policy to retire. One application changes a warehouse at a time, though its
-jobs and streams may change different tables side by side.
+No file of an earlier run is deleted. What a change replaces is kept under `_replaced/`, and what a stopped job had
+written under `_drafts/`, for the storage's retention policy to retire. One application changes a warehouse at a time,
+though its jobs and streams may change different tables side by side.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from pyspark.sql import types as T
 
 from tillwise.filesystem import new_ticket
 from tillwise.plans.frames import concurrently, no_rows, not_matching
-from tillwise.plans.pruning import touched_by
-from tillwise.plans.staging import output_folder
+from tillwise.plans.pruning import near, touched_by
+from tillwise.plans.skew import hot_keys, without_keys
+from tillwise.plans.staging import output_folder, stage
 from tillwise.plans.statistics import KeyCounts, TableFacts, with_facts
 from tillwise.sources.layouts import LAYOUTS, MONTH, UNDATED, Layout, by_shard
 from tillwise.sources.table_files import open_buckets, open_files, write_files
@@ -113,6 +114,9 @@ class Warehouse:
         self._lock = _locks.setdefault(self.folder.qualified(), RLock())
         self._read_once = lru_cache(maxsize=1)(self.folder.read_text)
         self._last_commit = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
+        self._is_new = not self.folder.exists("")
+        # For each commit of this object, the folders that it made for what it replaced.
+        self._snapshots: list[list[str]] = []
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest()["tables"]
@@ -150,6 +154,12 @@ class Warehouse:
         self.commit(Replace(table, rows))
         return self.read(table)
 
+    def withdrawal(self, table: str, keys: DataFrame) -> Merge:
+        """The change that takes the rows with one of `keys` out of a table, however many rows a key has."""
+        stored, key = self.read(table, with_partition=True), keys.columns
+        places = near(stored, keys, key[0]).select(*key, *self.state(table).layout.partitions).distinct()
+        return Merge(table, stored.limit(0), stage(places.join(keys.distinct(), key), "withdrawn"))
+
     def build(self, table: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table as computed from what `inputs` describes; the work is skipped if it was done before."""
         if not self.is_built(table, inputs):
@@ -188,6 +198,18 @@ class Warehouse:
             number = _own_commits[self.folder.qualified()] = self._last_commit + 1
             self.folder.create_text(_commit_file(number, "pending"), json.dumps(manifest))
             self._finish(number)
+            self._snapshots.append([_snapshot(draft.table, ticket) for draft in drafts if draft.replaces])
+
+    def discard_own_snapshots(self) -> bool:
+        """Remove all that was replaced, but only if this object made the warehouse and every commit; say if it did."""
+        with self._lock:
+            self._manifest()
+            if not self._is_new or len(self._snapshots) != self._last_commit:
+                return False
+            for folders in self._snapshots:
+                while folders:
+                    self.folder.remove_own(folders.pop())
+            return True
 
     def _write(self, ticket: str, change: Change) -> _Draft | None:
         before = self.state(change.table) if change.table in self else None
@@ -229,7 +251,8 @@ class Warehouse:
         if not layout.partition:
             return (None, []) if withdrawn.isEmpty() else (not_matching(stored, merge.keys, *key), [_WHOLE_TABLE])
         touched = [value for (value,) in withdrawn.select(layout.partition).distinct().collect()]
-        kept = not_matching(stored.filter(F.col(layout.partition).isin(touched)), merge.keys, *key)
+        hot = hot_keys(stored, key[0]) if touched and key[0] in layout.weighed else {}
+        kept = without_keys(stored.filter(F.col(layout.partition).isin(touched)), merge.keys, hot)
         folders = {f"{layout.partition}={value}" for value in touched}
         return kept if touched else None, sorted(folders.intersection(self.folder.names(merge.table)))
 
@@ -259,7 +282,7 @@ class Warehouse:
         ticket = manifest["ticket"]
         for table, folders in manifest["replaces"].items():
             for name in folders:
-                if not self.folder.exists(retired := f"_replaced/{table}/{ticket}/{name}"):
+                if not self.folder.exists(retired := f"{_snapshot(table, ticket)}/{name}"):
                     self.folder.move(f"{table}/{name}", retired)
             self.folder.move_into(f"_drafts/{ticket}/{table}", table)
         self.folder.move(_commit_file(number, "pending"), _commit_file(number))
@@ -276,6 +299,10 @@ def built_from(table: str, inputs: str) -> dict[str, str]:
     return {table_mark("inputs", table): sha256(inputs.encode()).hexdigest()}
 
 
+def _snapshot(table: str, ticket: str) -> str:
+    return f"_replaced/{table}/{ticket}"
+
+
 def _commit_file(number: int, extension: str = "json") -> str:
     return f"_commits/{number:010d}.{extension}"
 
