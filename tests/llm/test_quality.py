@@ -1,8 +1,14 @@
 """The quality classifier and its trees."""
 
+import math
+import re
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +17,90 @@ from tests.compare import assert_rows
 from tests.llm.corpora import as_frame, awkward_corpus, sample_rows
 from tillwise.llm import jobs
 from tillwise.llm.boosting import Boosting
-from tillwise.llm.quality import score_quality, train_quality_model
+from tillwise.llm.quality import STATISTICS, score_quality, statistics, train_quality_model
+from tillwise.llm.texts import chunks
 
 
 def labels_frame(spark, rows):
     return frame(spark, "doc_id long, quality int", rows)
 
 
+def plain_statistics(text):
+    def ratio(part, whole):
+        return part / max(len(whole), 1)
+
+    data = text.encode()
+    words, lines = data.lower().split(), re.findall(rb"[^\r\n]+", data)
+    classes = {
+        "lower_case": string.ascii_lowercase.encode(),
+        "upper_case": string.ascii_uppercase.encode(),
+        "digit": string.digits.encode(),
+        "non_ascii": range(128, 256),
+        "space": string.whitespace.encode(),
+        "full_stop": b".",
+        "comma": b",;:",
+        "exclamation": b"!?",
+        "bracket": b"()<>[]{}",
+        "symbol": b"#$%&*+/=@\\^_`|~",
+        "control": {*range(32), 127} - set(string.whitespace.encode()),
+    }
+    values = {f"{name}_share": ratio(sum(byte in members for byte in data), data) for name, members in classes.items()}
+    for width in (1, 2, 5):
+        phrases = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+        values[f"distinct_{width}gram_share"] = ratio(len(set(phrases)), phrases)
+        values[f"top_{width}gram_share"] = ratio(max(Counter(phrases).values(), default=0), phrases)
+    return values | {
+        "words": len(words),
+        "lines": len(lines),
+        "byte_entropy": -sum(count / len(data) * math.log2(count / len(data)) for count in Counter(data).values()),
+        "mean_word_length": ratio(sum(map(len, words)), words),
+        "longest_word": max(map(len, words), default=0),
+        "mean_line_length": ratio(len(data), lines),
+        "finished_line_share": ratio(sum(line[-1] in b'.!?"' for line in lines), lines),
+        "distinct_line_share": ratio(len(set(lines)), lines),
+        "stutter_share": ratio(sum(left == right for left, right in pairwise(words)), words),
+    }
+
+
+def plainly_boosted(features, labels, settings):
+    """The probabilities of the training rows, from trees that try every cut of every feature."""
+
+    def merit(rows):
+        return gradients[rows].sum() ** 2 / (hessians[rows].sum() + settings.l2)
+
+    def grow(rows, depth):
+        cuts = [(rows & (column <= at), rows & (column > at)) for column in features.T for at in np.unique(column)]
+        allowed = [cut for cut in cuts if depth and min(map(np.count_nonzero, cut)) >= settings.min_leaf_rows]
+        best = max([(rows,), *allowed], key=lambda sides: sum(map(merit, sides)))
+        if len(best) == 1:
+            return rows * -settings.learning_rate * gradients[rows].sum() / (hessians[rows].sum() + settings.l2)
+        return sum(grow(side, depth - 1) for side in best)
+
+    margins = np.full(len(labels), math.log((sum(labels == 1) + 1) / (sum(labels == 0) + 1)))
+    for _ in range(settings.trees):
+        predicted = 1 / (1 + np.exp(-margins))
+        gradients, hessians = predicted - labels, predicted * (1 - predicted)
+        margins += grow(np.ones(len(labels), bool), settings.depth)
+    return 1 / (1 + np.exp(-margins))
+
+
+def test_statistics_equal_those_of_each_text_by_itself():
+    texts = [text or "" for _, text in awkward_corpus()]
+    texts += ["".join(map(chr, range(300))), 'One.\r\nOne.\n\n"Two"\nend', "end END", "end\n"]
+    rows = np.concatenate([statistics(chunk) for chunk in chunks([pa.record_batch({"text": texts})], 20_000)])
+    for text, row in zip(texts, rows, strict=True):
+        assert dict(zip(STATISTICS, row, strict=True)) == pytest.approx(plain_statistics(text))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_histograms_find_the_splits_of_an_exhaustive_search(seed):
+    rng, settings = np.random.default_rng(seed), Boosting(trees=6, depth=3, min_leaf_rows=25)
+    features = rng.integers(0, 8, (600, 4)).astype(float)
+    labels = (features[:, 0] * features[:, 1] - 3 * features[:, 2] + rng.normal(0, 8, 600) > 0).astype(int)
+    scores = settings.fit(features, labels).probabilities(features)
+    assert scores == pytest.approx(plainly_boosted(features, labels, settings))
+
+
 def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_them():
     features = np.random.default_rng(0).random((3_000, 4))
     labels = ((features[:, 0] > 0.3) ^ (features[:, 2] > 0.6)).astype(int)
@@ -62,8 +145,17 @@ def test_every_odd_row_gets_a_score_that_depends_on_its_text_alone(spark):
     assert by_text[""] < 0.3
 
 
+def test_both_labels_count_as_poor_a_repeated_row_twice_and_other_columns_not_at_all(spark):
+    docs = as_frame(spark, [(1, "good"), (1, "good"), (2, "disputed"), (3, "unknown grade")])
+    labels = labels_frame(spark, [(1, 1), (1, 1), (1, 1), (2, 1), (2, 0), (3, 7)])
+    clashing = {name: F.lit(name) for name in ("text", "label", "statistics")}
+    assert train_quality_model(docs, labels.withColumns(clashing)).prior == pytest.approx(math.log((2 + 1) / (1 + 1)))
+
+
 def test_without_labels_or_documents(spark):
     docs = as_frame(spark, [(1, "some text"), (2, None)])
     model = train_quality_model(docs, labels_frame(spark, []))
     assert_rows(score_quality(docs, model), [(1, 0.5), (2, 0.5)])
     assert score_quality(as_frame(spark, []), model).collect() == []
+    untrained = train_quality_model(as_frame(spark, []), labels_frame(spark, [(1, 1)]))
+    assert_rows(score_quality(docs, untrained), [(1, 0.5), (2, 0.5)])
