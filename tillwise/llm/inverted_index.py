@@ -1,7 +1,8 @@
 """A positional inverted index of a corpus, stored as Parquet, with exact phrase and proximity search.
 
 The index is sharded by document: a shard covers a few megabytes of whole texts and has one posting list per
-term. So even the list of the commonest word is bounded, and a phrase is matched within one shard.
+term. So even the list of the commonest word is bounded, and a phrase is matched within one shard. A shard is one
+Parquet row, which no split can cut, so it is searched by the task that reads it and no list is ever shuffled.
 """
 
 from __future__ import annotations
@@ -12,11 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import binary_array, changes, offsets_of, portions, ranges, runs
+from tillwise.llm.arrays import changes, list_array, offsets_of, portions, ranges, runs
 from tillwise.llm.texts import SPACES_AND_PUNCTUATION, Texts, Words, chunks, documents, map_chunks, total_bytes
 from tillwise.plans.frames import union_all
 from tillwise.plans.staging import scratch_path, stage
@@ -26,8 +26,10 @@ SHARD_BYTES = 1 << 22
 # Queries are broadcast in blocks of about this much text.
 QUERY_BLOCK_BYTES = 1 << 22
 
-# A row is either a posting list, with a term, or the range of a shard's positions that one document takes.
-_STORED = "shard long, term string, positions binary, doc_id long, first long, n_words long"
+# A shard's terms, joined by spaces; the length of each one's list; the lists end to end; and its documents in order.
+_STORED = "terms string, frequencies binary, positions binary, doc_ids array<long>, n_words array<long>"
+# A reader decodes up to a whole row group at once, so each shard gets its own.
+_FILE_OPTIONS = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
 _MATCHES = "doc_id long, item_id string, start long, end long"
 _POSITION = np.dtype("<u4")
 _CANDIDATES_AT_ONCE = 1 << 19
@@ -43,7 +45,7 @@ class InvertedIndex:
     def build(cls, docs: DataFrame, path: str | None = None, shard_bytes: int = SHARD_BYTES) -> InvertedIndex:
         """Index every word of every row, in one pass without a shuffle, into the new folder `path` or a staged one."""
         path = path or scratch_path(docs.sparkSession, "index")
-        map_chunks(documents(docs), _index_shards, _STORED, shard_bytes).write.parquet(path)
+        map_chunks(documents(docs), _index_shards, _STORED, shard_bytes).write.options(**_FILE_OPTIONS).parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -51,15 +53,10 @@ class InvertedIndex:
         """An index that was built earlier."""
         return cls(spark.read.schema(_STORED).parquet(path))
 
-    @property
-    def postings(self) -> DataFrame:
-        """(shard, term, positions), the positions ascending and as little-endian unsigned 32-bit numbers."""
-        return self.stored.filter(F.col("term").isNotNull()).select("shard", "term", "positions")
-
     @property
     def documents(self) -> DataFrame:
-        """(shard, doc_id, first, n_words), where `first` is the position of the document's first word."""
-        return self.stored.filter(F.col("doc_id").isNotNull()).select("shard", "doc_id", "first", "n_words")
+        """(doc_id, n_words) of every indexed row. No posting list is read for it."""
+        return self.stored.select(F.inline(F.arrays_zip("doc_ids", "n_words"))).toDF("doc_id", "n_words")
 
     def search(self, items: DataFrame, window: int, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
         """(doc_id, item_id, start, end): the runs of a document's words that occurrences of an item's windows cover.
@@ -78,14 +75,14 @@ class InvertedIndex:
     def _search_block(self, items: DataFrame, window: int, slop: int) -> DataFrame:
         spark = items.sparkSession
         ship_library(spark)
-        phrases = _Phrases.of(items.distinct().toArrow(), window)
-        terms = spark.createDataFrame(pa.table({"term": phrases.terms}), "term string")
-        shared = spark.sparkContext.broadcast(phrases)
-
-        lists = self.postings.join(F.broadcast(terms), "term", "left_semi")
-        shards = lists.groupBy("shard").cogroup(self.documents.withColumnRenamed("shard", "home").groupBy("home"))
-        found = shards.applyInArrow(lambda left, right: _Shard(left, right, shared.value).search(slop), _MATCHES)
-        matches = stage(found, "matches")
+        shared = spark.sparkContext.broadcast(_Phrases.of(items.distinct().toArrow(), window))
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in batch.to_struct_array():
+                    yield _Shard(shard, shared.value).search(slop)
+
+        matches = stage(self.stored.mapInArrow(search_shards, _MATCHES), "matches")
         shared.destroy()
         return matches
 
@@ -96,15 +93,22 @@ def _terms(chunk: Texts) -> tuple[Words, pa.DictionaryArray]:
 
 
 def _index_shards(shards: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
-    for number, chunk in enumerate(shards, TaskContext.get().partitionId() << 32):
+    for chunk in shards:
         words, terms = _terms(chunk)
         term = terms.indices.to_numpy().astype(np.int64)
-        positions = np.sort(term << 32 | np.arange(len(term))).astype(_POSITION)
-        lists = binary_array(positions, offsets_of(np.bincount(term)) * _POSITION.itemsize)
-        postings = pa.table({"term": terms.dictionary, "positions": lists})
-        texts = pa.table({"doc_id": chunk["doc_id"], "first": words.offsets[:-1], "n_words": np.diff(words.offsets)})
-        rows = pa.concat_tables([postings, texts], promote_options="default")
-        yield from rows.add_column(0, "shard", pa.array(np.full(len(rows), number))).to_batches()
+        yield pa.record_batch(
+            {
+                "terms": pc.binary_join(_one_list(terms.dictionary), " "),
+                "frequencies": [np.bincount(term).astype(_POSITION).tobytes()],
+                "positions": [np.sort(term << 32 | np.arange(len(term))).astype(_POSITION).tobytes()],
+                "doc_ids": _one_list(chunk["doc_id"]),
+                "n_words": _one_list(np.diff(words.offsets)),
+            }
+        )
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return list_array(values, np.array([0, len(values)]))
 
 
 @dataclass(frozen=True)
@@ -134,19 +138,22 @@ class _Phrases:
 class _Shard:
     """The posting lists of one shard that a block of phrases needs."""
 
-    def __init__(self, postings: pa.Table, texts: pa.Table, phrases: _Phrases):
+    def __init__(self, stored: pa.StructScalar, phrases: _Phrases):
         self.phrases = phrases
-        texts = texts.filter(pc.field("n_words") > 0).sort_by("first")
-        self.doc_ids, self.firsts, self.n_words = (texts[name].to_numpy() for name in ("doc_id", "first", "n_words"))
+        doc_ids, n_words = (stored[name].values.to_numpy() for name in ("doc_ids", "n_words"))
+        self.doc_ids, self.n_words = doc_ids[n_words > 0], n_words[n_words > 0]
+        self.firsts = offsets_of(self.n_words)[:-1]
 
-        term = pc.index_in(postings["term"], phrases.terms).to_numpy().astype(np.int64)
+        sizes, positions = (np.frombuffer(stored[name].as_py(), _POSITION) for name in ("frequencies", "positions"))
+        places = pc.index_in(phrases.terms, pc.split_pattern(stored["terms"], " ").values)
+        term, place = np.flatnonzero(places.is_valid()), places.drop_null().to_numpy()
         self.frequency = np.zeros(len(phrases.terms), np.int64)
-        self.frequency[term] = pc.binary_length(postings["positions"]).to_numpy() // _POSITION.itemsize
-        positions = np.frombuffer(b"".join(postings["positions"].to_pylist()), _POSITION)
+        self.frequency[term] = sizes[place]
+        positions = positions[ranges(offsets_of(sizes)[place], self.frequency[term])]
         # All lists in one ascending array of (term, position), with an end mark that no search runs past.
-        self.entries = np.sort(np.append(term.repeat(self.frequency[term]) << 32 | positions, len(phrases.terms) << 32))
+        self.entries = np.append(term.repeat(self.frequency[term]) << 32 | positions, len(phrases.terms) << 32)
 
-    def search(self, slop: int) -> pa.Table:
+    def search(self, slop: int) -> pa.RecordBatch:
         """Match each phrase whose words are all here, starting from the positions of its rarest word."""
         phrase, by_rarity = self._present_phrases()
         rarest = self.phrases.words[self.phrases.start[phrase] + by_rarity[:, 0]]
@@ -166,7 +173,7 @@ class _Shard:
 
         item, doc, start, end = _merged(np.concatenate(found, axis=1))
         spans = {"start": start - self.firsts[doc], "end": end - self.firsts[doc]}
-        return pa.table({"doc_id": self.doc_ids[doc], "item_id": self.phrases.item_ids.take(item)} | spans)
+        return pa.record_batch({"doc_id": self.doc_ids[doc], "item_id": self.phrases.item_ids.take(item)} | spans)
 
     def _present_phrases(self) -> tuple[np.ndarray, np.ndarray]:
         """Those phrases, and each one's word offsets from the rarest to the commonest; a short one repeats its last."""
