@@ -116,11 +116,14 @@ def test_a_stopped_erasure_is_finished_and_leaves_files_of_earlier_runs(spark, s
     assert 1 in values_in_any_file(Path(output_dir, "_replaced"), "transaction_id")
 
 
-def test_an_erasure_on_request_reaches_the_log_and_the_streams(spark, small_chain, output_dir, tmp_path):
+def test_an_erasure_on_request_reaches_the_log_and_streams(spark, small_chain, output_dir, tmp_path, stop_at_commit):
     stored_in(spark, small_chain, output_dir).seed()
     import_all(spark, small_chain, output_dir, tables=["cards"])
     updates.merge_receipt_feed(spark, small_chain, output_dir)
-    live, log = str(tmp_path / "live"), Path(output_dir, "table_changes")
+    live, stopped, log = str(tmp_path / "live"), str(tmp_path / "stopped"), Path(output_dir, "table_changes")
+    stop_at_commit(1, within=stopped)
+    with pytest.raises(Exception, match="stopped by the test"):
+        streams.stream_shopping_trips(spark, output_dir, stopped)
     assert streams.stream_customer_metrics(spark, output_dir, live).count() == 4
     assert values_in_any_file(log, "customer_card_id") == {None, 11, 12, 50}
 
@@ -129,6 +132,7 @@ def test_an_erasure_on_request_reaches_the_log_and_the_streams(spark, small_chai
     assert values_in_any_file(log, "customer_card_id") == {None, 50}
     assert values_in_any_file(log, "transaction_id") == {None}
     assert_rows(streams.stream_customer_metrics(spark, output_dir, live).select("customer_id"), [(2,), (3,), (4,)])
+    assert_rows(streams.stream_shopping_trips(spark, output_dir, stopped).select("customer_id"), [(2,), (3,), (3,)])
 
 
 def test_everyone_may_go(spark, chain):
