@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import as_frame, awkward_corpus, sample_rows
-from tillwise.llm import jobs
+from tillwise.llm import jobs, quality
 from tillwise.llm.boosting import Boosting
 from tillwise.llm.quality import STATISTICS, score_quality, statistics, train_quality_model
 from tillwise.llm.texts import chunks
@@ -145,6 +145,14 @@ def test_every_odd_row_gets_a_score_that_depends_on_its_text_alone(spark):
     assert by_text[""] < 0.3
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 300, 20_000, 30_000])
+def test_few_labels_reach_the_sort_and_the_lowest_hashes_are_among_them(spark, count):
+    rows = spark.range(20_000, numPartitions=16).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("draw"))
+    every, low = (sorted(row.draw for row in some.collect()) for some in (rows, quality._low_hashes(rows, count)))
+    assert low[:count] == every[:count]
+    assert len(low) <= 3 * count + 10
+
+
 def test_both_labels_count_as_poor_a_repeated_row_twice_and_other_columns_not_at_all(spark):
     docs = as_frame(spark, [(1, "good"), (1, "good"), (2, "disputed"), (3, "unknown grade")])
     labels = labels_frame(spark, [(1, 1), (1, 1), (1, 1), (2, 1), (2, 0), (3, 7)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import changes, distinct_each, list_array, offsets_of, ranges, reduce_each, window_hashes
 from tillwise.llm.boosting import Boosting, Forest
 from tillwise.llm.texts import SPACES, Texts, documents, map_texts, matching_bytes
+from tillwise.plans.staging import stage
 
 # Trees are fitted on at most this many labelled documents.
 MAX_TRAINING_ROWS = 100_000
@@ -49,7 +50,8 @@ def train_quality_model(
     """Learn from `labels` of (doc_id, quality) to tell quality 1 from 0; any other label, or none, is ignored.
 
     Of more than `max_rows` labelled documents, those whose ids hash lowest are used, so the model is repeatable.
-    A document labelled both ways counts as 0. Without any label, the model scores every text 0.5.
+    A document labelled both ways counts as 0, and a repeated row of `docs` weighs as often as it occurs. Without any
+    label, the model scores every text 0.5.
     """
 
     def describe(chunk: Texts) -> dict:
@@ -61,7 +63,8 @@ def train_quality_model(
 
     texts, quality = documents(docs), F.col("quality").cast("int")
     known = labels.filter(quality.isin(0, 1)).groupBy("doc_id").agg(F.min(quality).alias("label"))
-    chosen = texts.join(F.broadcast(sample(known.join(texts, "doc_id", "left_semi"))), "doc_id")
+    labelled = stage(known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
+    chosen = texts.join(F.broadcast(sample(_low_hashes(labelled, max_rows))), "doc_id")
     examples = sample(map_texts(chosen, describe, "doc_id long, label int, statistics array<double>")).toArrow()
     features = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return boosting.fit(features, examples["label"].to_numpy())
@@ -85,6 +88,17 @@ def statistics(chunk: Texts) -> np.ndarray:
     return np.column_stack([columns[name] for name in STATISTICS]).astype(np.float64)
 
 
+def _low_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` rows whose ids hash lowest and about as many more: few enough for one task to put in order."""
+    share = 2 * count / max(rows.count(), 1)
+    while share < 1:
+        low = rows.filter(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
+        if low.count() >= count:
+            return low
+        share *= 2
+    return rows
+
+
 def _byte_statistics(chunk: Texts) -> dict[str, np.ndarray]:
     sizes = np.diff(chunk.offsets)
     cells = (np.arange(len(chunk)) << 8).repeat(sizes) + np.frombuffer(chunk.data, np.uint8)
