@@ -1,4 +1,4 @@
-"""Bringing stored tables and marts up to date. Each job publishes in one commit and may safely be repeated.
+"""Bringing stored tables and marts up to date. A table changes in one commit, and each job may safely be repeated.
 
 The till feeds are taken to hold every message since the tables in `data_dir` were stored.
 """
@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.marts import marts_stored_in
+from tillwise.marts import Marts, marts_stored_in
 from tillwise.operators.feed import receipt_totals
 from tillwise.operators.groups import GROUP_COLUMNS
 from tillwise.operators.records import checked_records, set_aside
@@ -22,9 +22,10 @@ from tillwise.plans.pruning import touched_by
 from tillwise.plans.staging import stage, stage_outcome
 from tillwise.refresh import MONTH_REPORT, merge_feeds, refresh_customers, refresh_groups, restate_months
 from tillwise.schema import CARD_TRANSACTIONS, CHECKS, PERSONAL_DATA, STORE_SKU, TRADE_POINTS, TableSpec
-from tillwise.sources.stored import StoredTables
+from tillwise.sources.stored import StoredTables, stored_in
 from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.upkeep import REBUILD_BEYOND, bring_up_to_date
 
 
 def upsert_personal_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,6 +68,37 @@ def restate_history_months(spark: SparkSession, data_dir: str, output_dir: str |
     return warehouse.read(MONTH_REPORT)
 
 
+def update_marts(
+    spark: SparkSession, data_dir: str, *, marts_dir: str | None = None, rebuild_beyond: float = REBUILD_BEYOND
+) -> DataFrame:
+    """Bring the four marts up to the tables of the warehouse `data_dir`, whichever jobs have changed these.
+
+    The marts lie there too, or in `marts_dir`. Only the receipts that the logged changes touch are priced again, and
+    only their customers are measured again, unless they are more than the share `rebuild_beyond` of all receipts.
+    Returns for each mart whether it was `kept`, `updated` or `rebuilt`, and how much was touched; the counts are null
+    if the log could not tell, as for a first build or after a table was replaced whole.
+    """
+    outcomes = bring_up_to_date(marts_stored_in(spark, data_dir, marts_dir or data_dir), rebuild_beyond)
+    return spark.createDataFrame(outcomes, "mart string, action string, touched_receipts long, touched_customers long")
+
+
+def reprice_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild_beyond: float = REBUILD_BEYOND
+) -> DataFrame:
+    """Merge delivered prices into `trade_points`, carry them into the four marts, and return the purchase history.
+
+    A corrected purchase price restates the cost of past sales, and a price that was missing brings in the sales
+    that had been left out for want of it. The marts follow as in `update_marts`; missing ones are built first.
+    """
+    stored = stored_in(spark, data_dir, output_dir)
+    stored.seed([TRADE_POINTS.name])
+    marts = Marts(stored.tables, stored.warehouse)
+    bring_up_to_date(marts, rebuild_beyond)
+    upsert_price_list(spark, data_dir, stored.warehouse.folder.path(""))
+    bring_up_to_date(marts, rebuild_beyond)
+    return marts.stored("purchase_history")
+
+
 def move_analysis_date(spark: SparkSession, data_dir: str, *, to: datetime, marts_dir: str | None = None) -> DataFrame:
     """Make `to` the analysis date of the warehouse `data_dir`, and of the marts there or in `marts_dir`.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import cached_property
@@ -11,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.change_log import LogPosition
 from tillwise.functions.times import moment
 from tillwise.operators.ageing import AS_OF, CUSTOMER_AGEING, GROUP_AGEING, aged
 from tillwise.operators.groups import GROUP_COLUMNS, purchase_gaps, timeless_group_measures
@@ -42,6 +44,9 @@ MART_COLUMNS = {
     "groups": GROUP_COLUMNS,
 }
 
+# Within a chain the marts are built one after the other; the chains need nothing of each other.
+BUILD_CHAINS = [["purchase_history", "periods", "groups"], ["customers"]]
+
 # What a mart gains as it is read. It is stored without these measures, and its date beside it.
 _AGEING = {"customers": CUSTOMER_AGEING, "groups": GROUP_AGEING}
 
@@ -171,6 +176,15 @@ class Marts:
         """Whether the stored mart was built from the tables exactly as they are now."""
         return self.stored_version(name).exact == self.inputs_version(name).exact
 
+    def log_position(self, name: str) -> LogPosition | None:
+        """Where the log of changes stood when the stored mart last equalled its tables, if that is known."""
+        position = json.loads(self.warehouse.mark(f"position:{name}") or "null")
+        return position and LogPosition(*position)
+
+    def current_dates(self, name: str) -> dict[str, datetime | None]:
+        """The `dates` to commit with a mart for it to be read as of the tables' analysis date."""
+        return {name: self.tables.now} if name in _AGEING else {}
+
     def date_of(self, name: str) -> datetime | None:
         """The analysis date of `customers` or `groups`: its own if it is stored, and otherwise that of the tables."""
         if name not in self.warehouse:
@@ -184,7 +198,7 @@ class Marts:
 
     def store(self, name: str, *, keep_current: bool = False, layout: Layout | None = None) -> DataFrame:
         """Compute one mart, make it the stored snapshot, and return its published columns."""
-        dates = {name: self.tables.now} if name in _AGEING else {}
+        dates = self.current_dates(name)
         if not (keep_current and self.is_current(name)):
             is_usable = "purchase_history" not in self.warehouse or self.is_current("purchase_history")
             basis = Marts(self.tables, self.warehouse if is_usable else Warehouse(self.warehouse.spark))
@@ -208,7 +222,7 @@ class Marts:
             for name in names:
                 self.store(name, keep_current=keep_current)
 
-        concurrently(self.warehouse.spark, store_chain, [["purchase_history", "periods", "groups"], ["customers"]])
+        concurrently(self.warehouse.spark, store_chain, BUILD_CHAINS)
 
     def move_date(self, now: datetime | None) -> None:
         """Let the stored customers and groups be read as of `now`. None of their rows is read or written."""
@@ -223,6 +237,8 @@ class Marts:
         """Commit changes to marts, with the `inputs_version` that they now stand for and their analysis dates."""
         spark, dates = self.warehouse.spark, dates or {}
         marks = {f"built:{name}": " ".join(version) for name, version in (versions or {}).items()}
+        for name, version in (versions or {}).items():
+            marks[f"position:{name}"] = json.dumps(self._position_of(name, version))
         marks |= {_date_table(name): now.isoformat() if now else "" for name, now in dates.items()}
         row = spark.range(1, numPartitions=1)
         dated = [Replace(_date_table(name), row.select(moment(now).alias(AS_OF))) for name, now in dates.items()]
@@ -256,6 +272,11 @@ class Marts:
             self.warehouse.commit(marks={_PUBLISHED_TABLES: " ".join(sorted(databases))})
             self._publish_tables(database)
 
+    def _position_of(self, name: str, version: Version) -> LogPosition | None:
+        """The log's current position, unless a mart of that `version` is ahead of its tables or behind them."""
+        position = LogPosition.current(self.tables, tables_behind(name))
+        return position if position and version.exact == self.inputs_version(name).exact else None
+
     def _view_query(self, name: str, columns: list[str]) -> str:
         source, ageing = files_in_sql(self.warehouse.location(name)), _AGEING.get(name, {})
         if ageing:
@@ -310,6 +331,11 @@ class Marts:
         return rank_customers(stage(self._compute_metrics(), "customer-metrics"))
 
 
+def tables_behind(mart: str) -> list[str]:
+    """The tables whose changes can change a mart."""
+    return [*_INPUTS[mart], EXCLUDED_CARDS]
+
+
 def open_marts(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> Marts:
     """The marts of the tables in `data_dir`, using the snapshots stored in `marts_dir` if one is given."""
     marts = marts_stored_in(spark, data_dir, marts_dir)

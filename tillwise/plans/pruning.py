@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import time_bucket
 from tillwise.plans.frames import any_of, estimated_bytes, matching
+from tillwise.plans.skew import hot_keys
 from tillwise.plans.statistics import filtered
 from tillwise.schema import ID, TIME
 
@@ -66,3 +67,11 @@ def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def touched_by(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """The stored rows whose key occurs in the batch, looked for `near` its first column."""
     return matching(near(stored, batch, key[0]), batch, *key)
+
+
+def all_rows_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`touched_by` for an id that may hold much of the table: the rows of hot ids are picked where they lie."""
+    is_hot = F.col(key).isin(list(hot_keys(stored, key)))
+    wanted = [value for (value,) in batch.filter(is_hot).select(key).distinct().collect()]
+    others = touched_by(stored.filter(~is_hot), batch, key).select(stored.columns)
+    return others.unionByName(stored.filter(F.col(key).isin(wanted)))

@@ -37,6 +37,7 @@ class Tables:
     `open_table` takes a table's name, so `Tables(spark.table)` reads from the session's catalog. `version`
     gives None for a table that is missing or whose changes cannot be told, and `location` for one that is no
     Parquet file or folder. `open_months` opens at least those months of a table for which a condition holds.
+    `holder` gives the warehouse that a table lies in, if any.
     """
 
     personal_data = _table("personal_data")
@@ -57,11 +58,13 @@ class Tables:
         version: Callable[[str], Version | None] = lambda name: None,
         location: Callable[[str], str | None] = lambda name: None,
         open_months: Callable[[str, Column], DataFrame] | None = None,
+        holder: Callable[[str], Warehouse | None] = lambda name: None,
     ):
         self._open_table = open_table
         self._open_months = open_months or (lambda name, months: open_table(name))
         self.version = version
         self.location = location
+        self.holder = holder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -105,6 +108,7 @@ class Tables:
             version,
             lambda name: warehouse.location(name) if name in warehouse else self.location(name),
             open_months,
+            lambda name: warehouse if name in warehouse else self.holder(name),
         )
 
     def replacing(self, **tables: DataFrame) -> Tables:

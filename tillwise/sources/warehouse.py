@@ -135,6 +135,21 @@ class Warehouse:
         """The latest value committed under `name`, which tells a restarted job how far it had come."""
         return self._manifest()["marks"].get(name)
 
+    def latest_commit(self) -> str:
+        """A name for the latest commit that no commit of any other warehouse has."""
+        return self._manifest().get("ticket", "")
+
+    def changed_since(self, commit: str) -> list[set[str]] | None:
+        """The tables that each later commit changed, newest first; None if `commit` is not one of this warehouse."""
+        self._manifest()
+        changed = []
+        for number in range(self._last_commit, 0, -1):
+            manifest = json.loads(self.folder.read_text(_commit_file(number)))
+            if manifest["ticket"] == commit:
+                return changed
+            changed.append(set(manifest["replaces"]))
+        return None
+
     def read(self, table: str, where: Column | None = None, *, with_partition: bool = False) -> DataFrame:
         """The table, or its partitions `where` a condition holds. It is good until one of them is replaced."""
         with self._lock:
