@@ -46,7 +46,7 @@ def small_warehouse(spark, chain):
             card_transactions=[(n, card, 10 * n, f"2022-0{n}-01", 1) for n, card in enumerate([1, 2, 1, 3, 3], 1)],
             checks=[(number, sku, 1, 10, 10, 0) for number, sku in enumerate([1, 1, 2, 3, 1], 1)],
             date_formation_analysis=[("2022-08-31",)],
-            import_lines=delivery(("trade_points", "prices", ["1,2,7,10", "1,3,5,12"])),
+            import_lines=delivery(("trade_points", "prices", ["1,2,7,10", "1,3,5,12", "2,1,9,10"])),
             transaction_feed=[(1, 2, 2, True, None, None, None, None, "2022-09-01")],
         )
         stored_in(spark, folder, folder).seed(["cards", "checks", "trade_points"])
@@ -66,7 +66,7 @@ def test_a_stopped_update_resumes_and_rewrites_only_months_that_differ(spark, ch
         update(spark, folder)
     kept, updated = ("kept", 0, 0), ("updated", 2, 2)
     assert update(spark, folder) == {"purchase_history": kept, "periods": updated, "customers": kept, "groups": updated}
-    # April's product changed only its retail price, which the history does not use.
+    # April's product changed only its retail price, and that of the other months only its price in another store.
     assert folders_of(before ^ data_files(Path(folder, "purchase_history"))) == {"sales_month=2022-03"}
     assert_like_a_fresh_build(spark, chain, folder)
 

@@ -15,6 +15,7 @@ from tillwise.operators.history import customer_visits
 from tillwise.plans.frames import matching, union_all
 from tillwise.plans.pruning import touched_by
 from tillwise.plans.staging import stage
+from tillwise.schema import STORE_SKU
 from tillwise.sources.stored import CHANGE_LOG, HEADERS, LINES, RESET, last_change
 from tillwise.sources.tables import Tables
 
@@ -72,13 +73,18 @@ class LoggedChanges:
         def of(name: str) -> DataFrame:
             return self.rows.filter(F.col("table_name") == name)
 
-        def selling(products: DataFrame, receipts: DataFrame = headers) -> DataFrame:
-            return matching(receipts, touched_by(tables.checks, products, "sku_id"), "transaction_id")
+        def selling(products: DataFrame) -> DataFrame:
+            return matching(headers, touched_by(tables.checks, products, "sku_id"), "transaction_id")
+
+        def priced_by(prices: DataFrame) -> DataFrame:
+            sales = touched_by(tables.checks, prices, "sku_id").select("transaction_id", "sku_id").distinct()
+            in_stores = sales.join(touched_by(headers, prices, "transaction_store_id"), "transaction_id")
+            return matching(in_stores, prices, *STORE_SKU).select(_RECEIPT).distinct()
 
         affected_by = {
             "cards": lambda cards: touched_by(headers, cards, "customer_card_id"),
             LINES: lambda lines: touched_by(headers, lines, "transaction_id"),
-            "trade_points": lambda prices: selling(prices, touched_by(headers, prices, "transaction_store_id")),
+            "trade_points": priced_by,
             "product_matrix": selling,
             "sku_group": lambda groups: selling(matching(tables.product_matrix, groups, "group_id")),
         }
