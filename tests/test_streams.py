@@ -18,7 +18,8 @@ from tillwise.jobs.updates import merge_receipt_feed
 from tillwise.plans.pruning import Spans
 from tillwise.sources.layouts import SHARDS
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.customers import live_shopping_trips
+from tillwise.streaming import summaries
+from tillwise.streaming.customers import live_customer_metrics, live_shopping_trips
 
 FEEDS = ["transaction_feed", "check_feed"]
 STREAMED_TABLES = {
@@ -191,3 +192,24 @@ def test_a_small_batch_reads_no_stored_state_and_rewrites_only_its_shard(spark,
 def test_an_old_correction_does_not_widen_a_batch_to_everything(spark):
     batch = spark.range(90_000, 95_000).union(spark.range(17, 18))
     assert spark.range(100_000).filter(Spans(batch, "id").touches("id")).count() == 5_001
+
+
+def test_neighbouring_customers_share_a_row_of_state(spark, chain, output_dir):
+    ids = [*range(64), 2**62 + 1]
+    data_dir = chain(cards=[(n, n) for n in ids], card_transactions=[(n, n, 10, "2022-01-01", 1) for n in ids])
+    first, second = live_customer_metrics(data_dir, Warehouse(spark, output_dir))
+    first.catch_up()
+    query = second.start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    assert_rows(second.warehouse.read(second.table).select("customer_id"), [(n,) for n in ids])
+
+
+def test_a_checkpoint_with_a_row_per_customer_is_resumed(spark, chain, output_dir, monkeypatch):
+    data_dir = chain(cards=[(1, 1), (2, 2)], card_transactions=[(n, n, 10, "2022-01-01", 1) for n in (1, 2)])
+    with monkeypatch.context() as patch:
+        patch.setattr(summaries, "_BLOCK_BITS", 0)
+        streams.stream_customer_metrics(spark, data_dir, output_dir)
+    add_rows(data_dir, "card_transactions", [(3, 2, 20, "2022-01-03", 1)])
+    metrics = streams.stream_customer_metrics(spark, data_dir, output_dir)
+    assert_rows(metrics.select("customer_id", "transaction_count"), [(1, 1), (2, 2)])
