@@ -12,6 +12,7 @@ from tests.compare import assert_rows
 from tillwise.filesystem import Folder
 from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import shared_folder, stage, staging_scope
+from tillwise.sources import table_files
 from tillwise.sources.layouts import Layout
 from tillwise.sources.warehouse import COMMIT_GRACE_SECONDS, Append, Merge, Replace, Warehouse
 
@@ -156,3 +157,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.usefixtures("pruned_lookups")
+def test_a_merge_shuffles_only_the_rows_that_may_be_withdrawn(spark, warehouse, rows, monkeypatch):
+    same_bit = 7 + 2**26
+    stored = [(key, "old") for key in (*range(-5, 300), 8, same_bit, None)]
+    warehouse.commit(Replace("table", rows(*stored), Layout("half", "pmod(coalesce(key, 0), 2)", "key")))
+    shuffled, gather = [], table_files._gathered
+
+    def count_and_gather(some, layout):
+        shuffled.append(some.count())
+        return gather(some, layout)
+
+    monkeypatch.setattr(table_files, "_gathered", count_and_gather)
+    keys = rows((7, ""), (8, ""), (-3, ""), (None, "")).select("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.commit(Merge("table", rows((7, "new")), keys))
+    assert_rows(warehouse.read("table"), [(7, "new"), *(row for row in stored if row[0] not in (7, 8, -3))])
+    assert shuffled == [2]
