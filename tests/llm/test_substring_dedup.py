@@ -100,6 +100,22 @@ def test_shards_stay_small_however_many_documents_share_a_string(spark, monkeypa
     assert_rows(got, expected_bytes(docs, 50))
 
 
+def test_a_crowd_that_fits_a_task_is_not_shuffled_string_by_string(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_cut_singly", None)
+    docs = around_one_passage(400)
+    rows = remove_repeated_bytes(as_frame(spark, docs)).collect()
+    got = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    assert_rows(got, expected_bytes(docs, 50))
+
+
+def test_a_crowd_that_is_searched_in_parts_loses_no_repeat_between_them(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 300)
+    docs = CORPUS + [(doc_id + 10_000, text) for doc_id, text in around_one_passage(200)]
+    rows = remove_repeated_bytes(as_frame(spark, docs)).collect()
+    got = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    assert_rows(got, expected_bytes(docs, 50))
+
+
 def test_small_blocks_and_several_hops_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(segments, "BLOCK_RECORDS", 400)
     monkeypatch.setattr(segments, "FAN_OUT_BITS", 2)

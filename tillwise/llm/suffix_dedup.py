@@ -7,7 +7,8 @@ occurrence enters only if another document has a variant of it. Each shard gets
 which equal strings are neighbours.
 
 A minimiser with more text than a shard holds, such as one inside boilerplate, is dealt into sub-shards by the
-strings' fingerprints. These get suffix arrays like any other shard.
+strings' fingerprints, in the task that holds it. These get suffix arrays like any other shard. A minimiser with too
+much text for one task is searched in parts, and only each part's first occurrences go on to meet those of the others.
 
 Long texts are hashed in portions. Of the equal strings in a portion only the first enters a shard, and the others
 share its fate, so that a periodic text costs no more than its period.
@@ -43,6 +44,9 @@ from tillwise.plans.skew import with_group_totals
 from tillwise.plans.staging import stage, stage_outcome
 
 SHARD_BYTES = 2048
+# About the most text of one minimiser that a task works on at once.
+PART_BYTES = 1 << 20
+_DRAWS_PER_PART = 64
 
 # Shards are sorted together in batches of about this size, as about this many texts.
 _BATCH_BYTES, _LOCKSTEP_TEXTS = 1 << 20, 1 << 10
@@ -71,24 +75,59 @@ def _repeated_strings(texts: DataFrame, width: int, shard_bytes: int) -> DataFra
     expected = 2 * total_bytes(texts) / (width - _minimiser_bytes(width) + 2)
     found = stage(match_segments(texts, partial(_cut, width=width), expected, _HASHED_BYTES), "byte-segments")
     is_copy = F.col("anchor").isNull()
+    variants = found.filter(~is_copy)
 
-    excerpts = _staged_excerpts(texts, found.filter(~is_copy), width, thinned=True)
-    excerpts = stage(with_group_totals(excerpts, "anchor", "doc_id", shard=(F.sum, F.octet_length("text"))), "shards")
-    fits = F.col("shard") <= shard_bytes
-    split = _sub_shards(texts, excerpts.filter(~fits), width, shard_bytes)
-    shards = excerpts.filter(fits).drop("shard").unionByName(split)
+    crowds = stage(_crowds(variants, width), "crowds")
+    excerpts = _excerpts_of(texts, variants, width, thinned=True).join(F.broadcast(crowds), "anchor", "left")
+    is_part = F.col("parts").isNotNull()
+    part = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")))
+    dealt = excerpts.withColumns({"anchor": F.when(is_part, part).otherwise(F.col("anchor")), "is_part": is_part})
+    searched = _searched(dealt.drop("parts"), width, shard_bytes)
+    if not crowds.isEmpty():
+        searched = stage(searched, "searched")
+        across_parts = _sub_shards(texts, searched.filter(F.col("text").isNotNull()), width, shard_bytes)
+        searched = searched.union(_searched(across_parts.withColumn("is_part", F.lit(False)), width, shard_bytes))
+    return found.filter(is_copy).unionByName(searched.filter(F.col("text").isNull()).drop("text"))
 
-    def search(some: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
-        return (_search(shards, width) for shards in _whole_shards(some))
 
-    in_shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    searched = map_chunks(in_shards, search, found.schema.simpleString(), _BATCH_BYTES)
-    return found.filter(is_copy).unionByName(searched)
+def _crowds(variants: DataFrame, width: int) -> DataFrame:
+    """(anchor, parts) of the minimisers with more text than one part holds, so at most one row per `PART_BYTES`.
+
+    Segments are drawn in proportion to their size. The estimate only spreads the work: any parts give one result.
+    """
+    size, unit = F.col("windows") + width - 1, F.lit(max(PART_BYTES // _DRAWS_PER_PART, 1))
+    drawn = variants.filter(F.pmod(F.xxhash64("start", "doc_id"), unit) < size)
+    parts = F.ceil(F.sum(F.greatest(size, unit)) / PART_BYTES)
+    return drawn.groupBy("anchor").agg(parts.alias("parts")).filter(F.col("parts") > 1)
+
 
+def _searched(excerpts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """The repeats under each anchor. Rows with a `text` are excerpts instead, which have yet to meet other parts."""
 
-def _staged_excerpts(texts: DataFrame, segments: DataFrame, width: int, thinned: bool = False) -> DataFrame:
+    def search(some: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for rows in _whole_shards(some):
+            shards, firsts = _as_shards(rows, width, shard_bytes)
+            yield firsts
+            waiting.append(shards)
+            if sum(batch["text"].nbytes for batch in waiting) > _BATCH_BYTES:
+                *full, rest = _batches_of(pa.concat_batches(waiting))
+                waiting = [rest]
+                yield from map(repeats_in, full)
+        if any(map(len, waiting)):
+            yield repeats_in(pa.concat_batches(waiting))
+
+    def repeats_in(shards: pa.RecordBatch) -> pa.RecordBatch:
+        repeats = _search(shards, width)
+        return repeats.append_column("text", pa.nulls(len(repeats), pa.binary()))
+
+    by_anchor = excerpts.repartition("anchor").sortWithinPartitions("anchor")
+    return map_chunks(by_anchor, search, "doc_id long, start int, windows int, anchor long, text binary", _BATCH_BYTES)
+
+
+def _excerpts_of(texts: DataFrame, segments: DataFrame, width: int, thinned: bool = False) -> DataFrame:
     holders, cut = with_segments(texts, segments, "inner"), partial(_excerpts, width=width, thinned=thinned)
-    return stage(map_texts(holders, cut, "doc_id long, start long, anchor long, text binary"), "excerpts")
+    return map_texts(holders, cut, "doc_id long, start long, anchor long, text binary")
 
 
 def _sub_shards(texts: DataFrame, crowded: DataFrame, width: int, shard_bytes: int) -> DataFrame:
@@ -99,7 +138,7 @@ def _sub_shards(texts: DataFrame, crowded: DataFrame, width: int, shard_bytes: i
     windows = crowded.agg(F.sum(F.octet_length("text") - width + 1)).first()[0] or 0
     shared = stage(match_segments(crowded, partial(_cut_singly, width=width), windows, _HASHED_BYTES), "strings")
     place = F.struct("doc_id", "start")
-    excerpts = _staged_excerpts(texts, _stretches(shared, width), width)
+    excerpts = stage(_excerpts_of(texts, _stretches(shared, width), width), "excerpts")
     totals = {"shard": (F.sum, F.octet_length("text")), "first": (F.min, place)}
     excerpts = with_group_totals(excerpts, "anchor", "doc_id", **totals)
 
@@ -141,6 +180,61 @@ def _whole_shards(excerpts: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _as_shards(excerpts: pa.RecordBatch, width: int, shard_bytes: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Whole anchors as shards, the crowded ones as sub-shards; and the first occurrences of the strings in parts."""
+    (chunk,) = chunks([excerpts], excerpts.nbytes)
+    starts, sizes = runs(changes(chunk["anchor"]))
+    is_crowded = (chunk.offsets[starts + sizes] - chunk.offsets[starts] > shard_bytes).repeat(sizes) | chunk["is_part"]
+    places, firsts, is_later = _first_occurrences(chunk, np.flatnonzero(is_crowded), width)
+
+    # Each string brings its first occurrence along. Either adds a byte if it continues a stretch, or else its width.
+    later, sources = places[is_later], firsts[is_later]
+    added = sum(np.where(abs(np.diff(side, prepend=-width)) > 1, width, 1) for side in (later, sources))
+    numbers = np.tile(added.cumsum() // shard_bytes, 2)
+    split = _excerpts_at(chunk, numbers ^ chunk["anchor"][is_crowded.argmax()], np.concatenate([later, sources]), width)
+
+    whole = excerpts.filter(~is_crowded).drop_columns("is_part")
+    passed_on = places[places == firsts]
+    passed_on = passed_on[chunk["is_part"].repeat(np.diff(chunk.offsets))[passed_on]]
+    shards = pa.concat_batches([whole, split.select(whole.schema.names).cast(whole.schema)])
+    return shards, _excerpts_at(chunk, np.zeros_like(passed_on), passed_on, width)
+
+
+def _first_occurrences(chunk: Texts, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each string of some rows: its place, the first of its fingerprint, and if that is in an earlier document."""
+    windows, doc_ids = np.diff(chunk.offsets)[rows] - width + 1, chunk["doc_id"][rows]
+    places, blocks = ranges(chunk.offsets[rows], windows), eight_bytes(chunk.data)
+    fingerprints = np.zeros(len(places), np.uint64)
+    for shift in _block_shifts(width):
+        fingerprints = mix(fingerprints + blocks[places + shift])
+    order = fingerprints.argsort()
+    starts, sizes = runs(changes(fingerprints[order]))
+    ranks, earliest = np.unique(doc_ids, return_inverse=True)[1].repeat(windows), np.empty_like(places)
+    earliest[order] = np.minimum.reduceat((ranks << 32 | places)[order], starts).repeat(sizes)
+    return places, earliest & 0xFFFFFFFF, ranks > earliest >> 32
+
+
+def _excerpts_at(chunk: Texts, anchors: np.ndarray, places: np.ndarray, width: int) -> pa.RecordBatch:
+    """The strings at some places of the chunk, under new anchors. Adjacent ones with one anchor form one excerpt."""
+    anchors, starts, ends = merge_spans(anchors, places, places + 1)
+    row, lengths = np.searchsorted(chunk.offsets, starts, "right") - 1, ends - starts + width - 1
+    columns = {
+        "doc_id": chunk["doc_id"][row],
+        "start": (starts - chunk.offsets[row] + chunk["start"][row]).astype(np.int32),
+        "windows": (ends - starts).astype(np.int32),
+        "anchor": anchors,
+        "text": binary_array(np.frombuffer(chunk.data, np.uint8)[ranges(starts, lengths)], offsets_of(lengths)),
+    }
+    return pa.record_batch(columns)
+
+
+def _batches_of(shards: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Whole shards in batches of the size that is sorted at once."""
+    (chunk,) = chunks([shards], shards.nbytes)
+    bounds = np.append(np.flatnonzero(changes(chunk["anchor"])), len(chunk))
+    return [shards[bounds[first] : bounds[last]] for first, last in portions(chunk.offsets[bounds], _BATCH_BYTES)]
+
+
 def _search(excerpts: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """The strings in the excerpts whose neighbours in the suffix array include an equal one of an earlier document."""
     (chunk,) = chunks([excerpts], excerpts.nbytes)
