@@ -16,6 +16,7 @@ from tillwise.marts import open_marts
 from tillwise.operators.groups import timeless_group_measures
 from tillwise.plans.pruning import touched_by
 from tillwise.plans.skew import HOT_KEY_MIN_ROWS, hot_keys
+from tillwise.sources.layouts import bucket_count
 from tillwise.sources.stored import stored_in
 from tillwise.sources.warehouse import Append, Warehouse
 
@@ -161,3 +162,8 @@ def test_a_small_delivery_skips_the_row_groups_without_its_keys(spark, output_di
         assert rows_scanned(touched_by(stored, cards(80_000, 80_200), "customer_card_id")) == 0
         known = touched_by(stored, cards(79_998, 80_200), "customer_card_id")
         assert rows_scanned(known) <= 5_000 and known.count() == 2
+
+
+@pytest.mark.parametrize("megabytes", [40, 400, 2_400, 100_000])
+def test_a_bucket_stays_small_enough_for_one_task(megabytes):
+    assert megabytes / bucket_count(megabytes * 2**20) < 10

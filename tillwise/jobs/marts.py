@@ -122,7 +122,7 @@ def bucketed_groups_mart(
 
     From then on, builds in `output_dir` join lines to their headers and measure customers' groups without a shuffle,
     and imports, merges and rebuilds keep the buckets. Such a step has one task per bucket, and every month one file
-    per bucket. The default is a bucket for each gigabyte of lines, and at least eight.
+    per bucket. The default is a bucket for each 8 MB of lines, and at least eight.
     """
     stored = stored_in(spark, data_dir, output_dir)
     buckets = buckets or bucket_count(estimated_bytes(stored.tables.checks))
