@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, settings
 from tests.compare import assert_rows
+from tillwise.plans import ordered
 from tillwise.plans.ordered import KeyWindows, by_key, first_rows, with_position
 from tillwise.plans.skew import hot_keys, lookup_join
 from tillwise.plans.staging import stage
@@ -85,3 +86,15 @@ def test_a_lookup_join_leaves_a_key_of_identical_rows_spread_out(spark):
     joined = lookup_join(lines, headers, "key")
     assert joined.count() == 300_000
     assert joined.filter("key = 0").select(F.spark_partition_id()).distinct().count() == 6
+
+
+def test_tasks_of_windows_do_not_grow_with_the_table(spark, monkeypatch):
+    def largest_task(size):
+        table = stage(spark.range(size).select(F.xxhash64("id").alias("key"), "id"), "keys")
+        numbered = by_key(table, "key", ["id"], lambda part, windows: windows.number(part, "place"), hot={})
+        sizes = [count for _, count in numbered.groupBy(F.spark_partition_id()).sum("place").collect()]
+        assert sum(sizes) == size
+        return max(sizes)
+
+    monkeypatch.setattr(ordered, "WINDOW_TASK_BYTES", 2**16)
+    assert largest_task(240_000) < 1.5 * largest_task(60_000)
