@@ -11,6 +11,7 @@ from tillwise.jobs import marts, offers, quality, reports
 from tillwise.marts import open_marts
 from tillwise.operators.groups import group_measures
 from tillwise.operators.history import customer_visits, price_lines, purchase_history
+from tillwise.operators.reports import monthly_margins
 from tillwise.plans.skew import HOT_KEY_MIN_ROWS, salted_join, with_group_totals
 from tillwise.plans.staging import stage
 from tillwise.schema import MONEY
@@ -173,3 +174,11 @@ def test_a_window_of_days_reaches_the_scan_of_the_receipts(spark, awkward_dir, p
 
 def test_a_rule_reads_only_the_delivered_lines_of_its_tables(spark, awkward_dir, plan_of):
     assert "EqualTo(table_name,personal_data)" in plan_of(quality.validate_phones(spark, awkward_dir))
+
+
+def test_monthly_margins_shuffle_the_history_once_whoever_is_hot(spark, awkward_dir, stored, plan_of):
+    report = reports.store_group_margin_report(spark, awkward_dir, marts_dir=stored)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(report)) == ["sales_month", "customer_id"]
+    history = open_marts(spark, awkward_dir, stored).history
+    customers = sorted(customer for (customer,) in history.select("customer_id").distinct().collect())
+    assert_rows(monthly_margins(history, dict.fromkeys(customers[::2], 2.0)), report)

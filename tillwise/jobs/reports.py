@@ -17,7 +17,8 @@ from tillwise.sources.warehouse import Warehouse
 
 def store_group_margin_report(spark: SparkSession, data_dir: str, *, marts_dir: str | None = None) -> DataFrame:
     """Report monthly takings, margin, transactions and customers by store and group, with subtotals."""
-    return monthly_margins(open_marts(spark, data_dir, marts_dir).history)
+    marts = open_marts(spark, data_dir, marts_dir)
+    return monthly_margins(marts.history, marts.hot_customers)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

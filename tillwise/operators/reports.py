@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import exceeds, money_or_zero, money_total, ratio
 from tillwise.functions.times import period_start
 from tillwise.operators.segments import reported_segment
-from tillwise.plans.ordered import KeyWindows, by_key
+from tillwise.plans.ordered import KeyWindows, by_key, task_count
+from tillwise.plans.skew import HotKeys, hot_keys
 
 # A product is class A, or else B, while the better-selling ones make up less than this share of takings.
 ABC_CUTOFFS = (0.8, 0.95)
@@ -36,25 +37,32 @@ def summarize_segments(rewarded_customers: DataFrame) -> DataFrame:
     )
 
 
-def monthly_margins(history: DataFrame) -> DataFrame:
+def monthly_margins(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Takings, margin, transactions and customers by month, store and group, with subtotals.
 
-    The grouping sets are taken per receipt, so the distinct counts become plain counts of ever coarser
-    rows. Asking Spark for two distinct counts over grouping sets would copy each history row nine times.
+    One shuffle brings each customer's rows together. There they are summed per receipt and then per customer, so the
+    distinct counts become plain counts. The `hot` customers are dealt by receipt, and each cell lists those it has.
     """
-    cell = ["sales_month", _STORE, "group_id"]
-    receipt = ["customer_id", "transaction_id"]
+    cell, customer = ["sales_month", _STORE, "group_id"], F.col("customer_id")
+    hot = hot_keys(history, "customer_id") if hot is None else hot
+    is_hot, dealt_by = customer.isin(list(hot)), [customer, "lane"] if hot else [customer]
+    lane = F.when(is_hot, F.xxhash64("transaction_id"))
     amounts = [money_total("summ_paid").alias("summ_paid"), F.sum("margin").alias("margin")]
+    customers = F.count_if(F.col("lane").isNull()) + F.size(F.collect_set(F.when(is_hot, customer)))
     grain = F.when(F.col(_STORE).isNull(), "month").when(F.col("group_id").isNull(), "store").otherwise("group")
     return (
         _by_month(history, "sales_month")
         .withColumnRenamed("group_summ_paid", "summ_paid")
-        .groupingSets([[*cell[:width], *receipt] for width in (3, 2, 1)], *cell, *receipt)
+        .withColumn("lane", lane)
+        .repartition(*task_count(history, copies=len(cell)), *dealt_by)
+        .withColumn("width", F.explode(F.lit([3, 2, 1])))
+        .withColumns({cell[place]: F.when(F.col("width") > place, F.col(cell[place])) for place in (1, 2)})
+        .groupBy(*cell, customer, "lane", "width", "transaction_id")
         .agg(*amounts)
-        .groupBy(*cell, "customer_id")
+        .groupBy(*cell, customer, "lane")
         .agg(*amounts, F.count("*").alias("transaction_count"))
         .groupBy(*cell)
-        .agg(*amounts, F.sum("transaction_count").alias("transaction_count"), F.count("*").alias("customer_count"))
+        .agg(*amounts, F.sum("transaction_count").alias("transaction_count"), customers.alias("customer_count"))
         .withColumn("margin", F.col("margin").cast("double"))
         .select(grain.alias("grain"), "*")
     )
