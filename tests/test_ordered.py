@@ -98,3 +98,11 @@ def test_tasks_of_windows_do_not_grow_with_the_table(spark, monkeypatch):
 
     monkeypatch.setattr(ordered, "WINDOW_TASK_BYTES", 2**16)
     assert largest_task(240_000) < 1.5 * largest_task(60_000)
+
+
+@pytest.mark.usefixtures("sliced_hot_keys")
+def test_positions_without_ties_need_no_second_shuffle_of_the_rows(rows, capsys):
+    numbered = with_position(rows.withColumn("down", -F.col("id")), ["down"], "place", keep=["id"])
+    numbered.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_rows(numbered, [(number, 400 - number) for number in range(400)])

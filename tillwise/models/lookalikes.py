@@ -60,7 +60,7 @@ def nearest_customers(
     for first_pass in range(0, _MAX_PASSES, _PASSES_AT_ONCE):
         found = _best_in_blocks(_blocks(vectors, first_pass, block_size), count)
         so_far = found if best is None else found.unionByName(best.drop("neighbour_rank"))
-        best = stage(_ranked(so_far, count), "nearest")
+        best = stage(_ranked(so_far.repartition("customer_id"), count), "nearest")
         recall = _recall(best, true_best)
         if recall >= RECALL and _total_similarity(best.join(panel, "customer_id", "left_semi")) >= needed:
             break
@@ -92,7 +92,7 @@ def _blocks(vectors: DataFrame, first_pass: int, block_size: int) -> DataFrame:
     customers = max(vectors.count(), 1)
     passes = F.sequence(F.lit(first_pass), F.lit(first_pass + _PASSES_AT_ONCE - 1))
     keyed = vectors.withColumn("sorting", F.explode(passes)).withColumn("profile", _profile())
-    ordered = with_position(keyed, ["sorting", "profile", "customer_id"], "place")
+    ordered = with_position(keyed, ["sorting", "profile", "customer_id"], "place", keep=vectors.columns)
     # Blocks are of even size and never span two passes, so nobody is left alone in one.
     block = F.expr(f"(place - 1) * CAST({math.ceil(customers / block_size)} AS DECIMAL(18)) DIV {customers}")
     return ordered.select(block.alias("block"), "customer_id", "purchases")
