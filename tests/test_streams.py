@@ -213,3 +213,10 @@ def test_a_checkpoint_with_a_row_per_customer_is_resumed(spark, chain, output_di
     add_rows(data_dir, "card_transactions", [(3, 2, 20, "2022-01-03", 1)])
     metrics = streams.stream_customer_metrics(spark, data_dir, output_dir)
     assert_rows(metrics.select("customer_id", "transaction_count"), [(1, 1), (2, 2)])
+
+
+def test_a_customers_first_update_is_kept_without_being_unpacked(monkeypatch):
+    first = '[{"sales_month":"2022-01","group_id":1,"group_purchase":2}]'
+    assert summaries._updated("group_id", {}, "[]", [[0, "", first], [1, "2022-01", "[]"]]) == "[]"
+    monkeypatch.setattr(summaries, "json", None)
+    assert summaries._updated("group_id", {}, "[]", [[0, "*", first]]) == first
