@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import data_files, folders_of, frame, settings
 from tests.compare import assert_rows
@@ -14,6 +15,7 @@ from tillwise.plans.frames import concurrently
 from tillwise.plans.staging import shared_folder, stage, staging_scope
 from tillwise.sources import table_files
 from tillwise.sources.layouts import Layout
+from tillwise.sources.stored import Difference
 from tillwise.sources.warehouse import COMMIT_GRACE_SECONDS, Append, Merge, Replace, Warehouse
 
 BY_TENS = Layout("tens", "key DIV 10")
@@ -176,3 +178,17 @@ def test_a_merge_shuffles_only_the_rows_that_may_be_withdrawn(spark, warehouse,
         warehouse.commit(Merge("table", rows((7, "new")), keys))
     assert_rows(warehouse.read("table"), [(7, "new"), *(row for row in stored if row[0] not in (7, 8, -3))])
     assert shuffled == [2]
+
+
+@pytest.mark.usefixtures("pruned_lookups")
+@pytest.mark.parametrize("checksums_collide", [False, True])
+def test_differences_found_by_checksums_are_exact(spark, warehouse, monkeypatch, written_plans, checksums_collide):
+    schema, same = "key long, value long", [(1, 5), (1, None)]
+    warehouse.commit(Replace("rows", frame(spark, schema, [*same, (2, 5), (3, 5), (3, 5), (4, 5), (9, 9)]), BY_TENS))
+    if checksums_collide:
+        monkeypatch.setattr(F, "hash", lambda *columns: F.expr("hash(key)"))
+    restated = frame(spark, schema, [*same, (2, 6), (3, 5), (5, 5)])
+    images = Difference(warehouse, "rows", restated, spark.range(6).toDF("key")).images
+    assert_rows(images.filter("image = 'before'").select("key", "value"), [(2, 5), (3, 5), (3, 5), (4, 5)])
+    assert_rows(images.filter("image = 'after'").select("key", "value"), [(2, 6), (3, 5), (5, 5)])
+    assert any("hash(key" in plan for plan in written_plans)
