@@ -34,3 +34,11 @@ def test_just_the_rows_of_the_ids_are_picked(spark, stored, ids):
 def test_ids_that_share_no_word_cost_no_shuffle(spark, stored, capsys):
     pruning.touched_by(stored, batch_of(spark, BATCHES[0]), "id").explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("ids", BATCHES)
+def test_the_other_rows_are_read_without_a_shuffle(spark, stored, ids, capsys):
+    others = pruning.untouched_by(stored, batch_of(spark, ids), "id")
+    others.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(others, [row for row in ROWS if row[1] is None or row[1] not in ids])
