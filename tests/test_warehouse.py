@@ -192,3 +192,24 @@ def test_differences_found_by_checksums_are_exact(spark, warehouse, monkeypatch,
     assert_rows(images.filter("image = 'before'").select("key", "value"), [(2, 5), (3, 5), (3, 5), (4, 5)])
     assert_rows(images.filter("image = 'after'").select("key", "value"), [(2, 6), (3, 5), (5, 5)])
     assert any("hash(key" in plan for plan in written_plans)
+
+
+@pytest.mark.usefixtures("pruned_lookups")
+def test_a_withdrawal_shuffles_only_the_rows_in_doubt(spark, warehouse, monkeypatch):
+    far, scattered = 2**26, []
+
+    def record_and_write(rows, path, layout, kept, *more):
+        scattered.extend(row.key for row in kept.scattered.collect())
+        return table_files.write_files(rows, path, layout, kept, *more)
+
+    def record_and_join(rows, keys, hot):
+        assert_rows(rows.select("key"), [(1,), (2,), (far + 1,), (far + 2,)])
+        return rows.join(keys, keys.columns, "left_anti")
+
+    keys = [(1,), (2,), (3,), (100,), (100,), (101,), (far + 1,), (far + 2,)]
+    warehouse.commit(Replace("rows", frame(spark, "key long", keys), BY_TENS))
+    monkeypatch.setattr("tillwise.sources.warehouse.write_files", record_and_write)
+    monkeypatch.setattr("tillwise.sources.warehouse.without_keys", record_and_join)
+    warehouse.commit(warehouse.withdrawal("rows", frame(spark, "key long", [(1,), (100,), (far + 2,)])))
+    assert_rows(warehouse.read("rows"), [(2,), (3,), (101,), (far + 1,)])
+    assert sorted(scattered) == [2, far + 1]
