@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import add_rows, data_files, delivery, folders_of, settings
-from tests.compare import after_the_feeds, assert_rows
+from tests.compare import Database, after_the_feeds, assert_rows
 from tillwise.jobs import marts
 from tillwise.jobs.imports import import_all
 from tillwise.jobs.updates import restate_history_months
 from tillwise.marts import open_marts
 from tillwise.operators.groups import timeless_group_measures
+from tillwise.plans import ordered
 from tillwise.plans.pruning import touched_by
 from tillwise.plans.skew import HOT_KEY_MIN_ROWS, hot_keys
 from tillwise.sources.layouts import bucket_count
@@ -167,3 +168,10 @@ def test_a_small_delivery_skips_the_row_groups_without_its_keys(spark, output_di
 @pytest.mark.parametrize("megabytes", [40, 400, 2_400, 100_000])
 def test_a_bucket_stays_small_enough_for_one_task(megabytes):
     assert megabytes / bucket_count(megabytes * 2**20) < 10
+
+
+@pytest.mark.parametrize("job", [marts.periods_mart, marts.groups_mart])
+def test_the_pairs_of_a_large_history_are_written_where_they_lie(spark, half_year, written_plans, monkeypatch, job):
+    monkeypatch.setattr(ordered, "source_bytes", lambda rows: 6 * ordered.WINDOW_TASK_BYTES)
+    Database(half_year).assert_defines(job.__name__, job(spark, half_year))
+    assert not any("hashpartitioning(shard" in plan for plan in written_plans)

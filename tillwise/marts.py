@@ -27,9 +27,10 @@ from tillwise.operators.history import (
 from tillwise.operators.segments import CUSTOMER_COLUMNS, rank_customers
 from tillwise.operators.visits import customer_metrics, hot_customers
 from tillwise.plans.frames import concurrently, matching
+from tillwise.plans.ordered import task_count
 from tillwise.plans.skew import HotKeys, SkewSettings, hot_keys
 from tillwise.plans.staging import stage, staging_scope
-from tillwise.plans.statistics import filtered, remembered
+from tillwise.plans.statistics import TableFacts, filtered, remembered, with_facts
 from tillwise.schema import SCHEMAS
 from tillwise.sources.layouts import MONTH, Layout, months_between
 from tillwise.sources.named_tables import create_database, files_in_sql, publish_view, sql_name, view_reads
@@ -314,11 +315,13 @@ class Marts:
         return history_of_tables(*receipts, tables.product_matrix, tables.trade_points, whole=whole)
 
     def _compute_periods(self) -> DataFrame:
-        return purchase_periods(self.history, self.tables.sku_group)
+        history = self.history
+        return _measured_from(history, purchase_periods(history, self.tables.sku_group))
 
     def _compute_groups(self, corrected: bool = False) -> DataFrame:
         history, hot = self._history_by_customer()
-        return timeless_group_measures(history, self.tables.sku_group, corrected=corrected, hot=hot)
+        groups = timeless_group_measures(history, self.tables.sku_group, corrected=corrected, hot=hot)
+        return _measured_from(history, groups)
 
     def _compute_customer_ids(self) -> DataFrame:
         used_cards = matching(self.tables.counted_cards, self.tables.card_transactions, "customer_card_id")
@@ -349,5 +352,10 @@ def marts_stored_in(spark: SparkSession, data_dir: str, output_dir: str | None)
     return Marts(open_tables(spark, data_dir), Warehouse(spark, output_dir))
 
 
+def _measured_from(history: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of a large history come evenly spread by customer, so storing them takes no further shuffle."""
+    return with_facts(pairs, TableFacts(in_full_tasks=bool(task_count(history))))
+
+
 def _date_table(mart: str) -> str:
     return f"{mart}_{AS_OF}"
