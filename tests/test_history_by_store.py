@@ -36,3 +36,10 @@ def test_many_lines_are_stored_after_two_shuffles(spark, awkward_dir, written_pl
         purchase_history_mart(spark, awkward_dir)
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", re.sub(r"#\w+", "", written_plans[-1]))
     assert shuffles[:2] == ["transaction_store_id, _salt, 6", "transaction_id, 6"]
+
+
+def test_a_staged_history_is_not_shuffled_to_be_summed_up(spark, awkward_dir, written_plans):
+    with settings(spark, NO_BROADCASTS):
+        staged = open_marts(spark, awkward_dir).history_table
+    assert "hashpartitioning(customer_id" not in written_plans[-1]
+    assert_rows(staged, open_marts(spark, awkward_dir).history)

@@ -94,7 +94,9 @@ class Marts:
     def history_table(self) -> DataFrame:
         """The purchase history for several passes; unless it is stored, it is staged on first use."""
         if self._staged_history is None and "purchase_history" not in self.warehouse:
-            self._staged_history = stage(self._compute_history(), "history")
+            # In this order the rows take less room, both in the files and in later shuffles.
+            in_order = self._compute_history(whole=True).sortWithinPartitions("customer_id", "transaction_id")
+            self._staged_history = stage(in_order, "history")
         return self.history
 
     def history_between(self, start: date | None, end: date | None) -> DataFrame:
