@@ -1,5 +1,6 @@
 """Restoring tables from their exports. The names and broken records are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from tests.builders import data_files, read_rows
 from tests.compare import assert_rows
 from tillwise.jobs.restores import restore_from_export, restore_tables
+from tillwise.plans import ordered
 from tillwise.schema import STORED_TABLES
+from tillwise.sources.stored import stored_in
 from tillwise.sources.tables import open_tables
 from tillwise.sources.warehouse import Warehouse
 
@@ -58,3 +61,14 @@ def test_a_warehouse_in_use_is_not_restored_over(spark, awkward_dir, output_dir)
     Warehouse(spark, output_dir).replace("cards", open_tables(spark, awkward_dir).cards)
     with pytest.raises(FileExistsError, match="restore into a new folder"):
         restore_tables(spark, awkward_dir, output_dir)
+
+
+@pytest.mark.parametrize("tasks", [6, 18])
+def test_more_lines_meet_their_headers_in_more_tasks(spark, chain, output_dir, written_plans, monkeypatch, tasks):
+    lines = [(receipt, 1, 1, 10, 10, 0) for receipt in (1, 1, 2, None)]
+    data_dir = chain(card_transactions=[(1, 1, 10, "2022-03-13", 1)], checks=lines)
+    monkeypatch.setattr(ordered, "source_bytes", lambda rows: tasks * ordered.WINDOW_TASK_BYTES)
+    stored_in(spark, data_dir, output_dir).seed(["checks"])
+    assert re.search(rf"hashpartitioning\(transaction_id#\w+, {tasks}\)", "".join(written_plans))
+    placed = Warehouse(spark, output_dir).read("checks", with_partition=True).select("transaction_id", "sales_month")
+    assert_rows(placed, [(1, "2022-03"), (1, "2022-03"), (2, "undated"), (None, "undated")])
