@@ -21,11 +21,11 @@ from tillwise.offers import (
 )
 from tillwise.operators.validation import all_violations
 from tillwise.plans.frames import concurrently, union_all
-from tillwise.plans.staging import staging_scope
+from tillwise.plans.staging import stage, staging_scope
 from tillwise.schema import STORED_TABLES
 from tillwise.session import apply_defaults
 from tillwise.sources.files import DELIMITERS, read_table
-from tillwise.sources.stored import StoredTables
+from tillwise.sources.stored import HEADERS, LINES, StoredTables
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse, built_from
 
@@ -77,7 +77,8 @@ def _load_tables(files: Folder, stored: StoredTables) -> str:
     changed = [name for name, state in states.items() if not warehouse.is_built(name, state)]
 
     def read(name: str) -> tuple[str, DataFrame]:
-        return name, read_table(spark, files.path(f"{name}.tsv"), STORED_TABLES[name], DELIMITERS["tsv"])
+        rows = read_table(spark, files.path(f"{name}.tsv"), STORED_TABLES[name], DELIMITERS["tsv"])
+        return name, stage(rows, "parsed") if name in (HEADERS, LINES) else rows
 
     with staging_scope(spark):
         marks = ChainMap(*(built_from(name, states[name]) for name in changed))
