@@ -1,5 +1,7 @@
 """Large tables are stored by the tasks that read them, in the same partitions as small ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,12 @@ def test_ids_that_share_a_word_never_get_each_others_label(spark):
     labelled, others = bitmaps.label_by_bitmap(rows, entries, "id", F.min("tag").alias("tag"), words=2)
     assert set() < set(map(tuple, labelled.collect())) < set(labels.items())
     assert_rows(labelled.select("id").union(others), rows)
+
+
+def test_many_headers_and_prices_are_stored_without_a_shuffle(spark, large_chain, output_dir, written_plans):
+    tables = stored.stored_in(spark, large_chain, output_dir)
+    expected = {name: tables.tables[name].collect() for name in ("card_transactions", "trade_points")}
+    tables.seed(expected)
+    assert not re.search(r"Exchange hashpartitioning", "".join(written_plans))
+    for name, rows in expected.items():
+        assert_rows(tables.warehouse.read(name), rows)
