@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import settings
@@ -43,3 +44,34 @@ def test_a_staged_history_is_not_shuffled_to_be_summed_up(spark, awkward_dir, wr
         staged = open_marts(spark, awkward_dir).history_table
     assert "hashpartitioning(customer_id" not in written_plans[-1]
     assert_rows(staged, open_marts(spark, awkward_dir).history)
+
+
+@pytest.fixture
+def unequal_stores(chain, sliced_hot_keys, monkeypatch):
+    """A flagship and seventy smaller stores, with 6,000 receipts of one line for twenty tasks."""
+    monkeypatch.setattr(history, "LINES_PER_TASK", 300)
+    stores = [0] * 1_100 + [*range(1, 71)] * 70
+    return chain(
+        cards=[(1, 1)],
+        product_matrix=[(1, "Tea", 1)],
+        trade_points=[(store, 1, 6, 10) for store in set(stores)],
+        card_transactions=[(receipt, 1, 10, "2022-03-13", store) for receipt, store in enumerate(stores)],
+        checks=[(receipt, 1, 1, 10, 10, 0) for receipt in range(len(stores))],
+    )
+
+
+def rows_per_file(rows):
+    return [count for _, count in rows.groupBy(F.input_file_name()).count().collect()]
+
+
+def test_no_task_stores_much_more_than_its_share_of_the_history(spark, unequal_stores, output_dir):
+    with settings(spark, NO_BROADCASTS):
+        sizes = rows_per_file(purchase_history_mart(spark, unequal_stores, output_dir))
+    assert sum(sizes) == 6_000 and max(sizes) < 1.2 * history.LINES_PER_TASK
+
+
+def test_no_task_stages_much_more_than_its_share_of_the_history(spark, unequal_stores, written_plans):
+    with settings(spark, NO_BROADCASTS):
+        sizes = rows_per_file(open_marts(spark, unequal_stores).history_table)
+    assert sum(sizes) == 6_000 and max(sizes) < 1.2 * history.LINES_PER_TASK
+    assert "hashpartitioning(customer_id" not in written_plans[-1]

@@ -106,3 +106,16 @@ def test_positions_without_ties_need_no_second_shuffle_of_the_rows(rows, capsys)
     numbered.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert_rows(numbered, [(number, 400 - number) for number in range(400)])
+
+
+@pytest.mark.usefixtures("sliced_hot_keys")
+def test_a_large_hot_key_gets_more_tasks_than_there_are_shuffle_partitions(spark, monkeypatch):
+    def places_of(part, windows):
+        return windows.number(part, "place").select("place")
+
+    monkeypatch.setattr(ordered, "WINDOW_TASK_BYTES", 2**13)
+    table = stage(spark.range(40_000).select(F.lit(1).alias("key"), F.xxhash64("id").alias("id")), "one-key")
+    numbered = by_key(table, "key", ["id"], places_of, hot={1: 4.0})
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("place")).collect()
+    assert sum(places for _, _, places in tasks) == sum(range(40_001))
+    assert max(size for _, size, _ in tasks) < 40_000 / 6

@@ -302,7 +302,7 @@ class Marts:
         """Hot customers are worked on apart from the others; without any, one pass over the history is enough."""
         if "purchase_history" in self.warehouse:
             history = self.history
-            return history, hot_keys(history, "customer_id")
+            return history, hot_keys(history, "customer_id", *task_count(history))
         return self.history_table if self.hot_customers else self.history, self.hot_customers
 
     def _aged(self, name: str, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, seconds_between
 from tillwise.plans.frames import fits_broadcast
-from tillwise.plans.skew import HotKeys, SkewSettings, hot_keys, join_and_aggregate, split_join, splittable
+from tillwise.plans.skew import (
+    KeySpread,
+    SkewSettings,
+    even_spread,
+    hot_keys,
+    join_and_aggregate,
+    split_join,
+    splittable,
+)
 from tillwise.plans.staging import stage
 from tillwise.plans.statistics import TableFacts, counted_rows, facts_of, with_facts
 from tillwise.schema import STORE_SKU
@@ -38,28 +45,20 @@ PERIOD_COLUMNS = [
 
 # The lines that one task prices and sums up. It needs about a kilobyte of memory for each.
 LINES_PER_TASK = 500_000
-# Stores are cut up until this many fit a task, so that it does no harm when several large ones meet.
-_STORES_PER_TASK = 2
 
 _CARD = "customer_card_id"
 _RECEIPT = ["customer_id", "transaction_id", "transaction_datetime", "transaction_store_id"]
 
 
-class StoreSpread(NamedTuple):
-    """How receipt lines are dealt out by store: to how many `tasks`, and which stores take several of them."""
-
-    tasks: int
-    hot_stores: HotKeys
-
-
-def store_spread(transactions: DataFrame, checks: DataFrame, prices: DataFrame) -> StoreSpread | None:
-    """The spread for the receipts of these tables; None if they are not counted, or if prices can be broadcast."""
+def store_spread(transactions: DataFrame, checks: DataFrame, prices: DataFrame) -> KeySpread | None:
+    """How to deal these tables' lines out by store; None if they are not counted, or if prices can be broadcast."""
     if fits_broadcast(prices) or not (lines := counted_rows(checks)):
         return None
     spark = checks.sparkSession
     fewest = min(spark.sparkContext.defaultParallelism, SkewSettings.of(spark).partitions)
     tasks = max(lines // LINES_PER_TASK, fewest)
-    return StoreSpread(tasks, hot_keys(transactions, "transaction_store_id", _STORES_PER_TASK * tasks))
+    lines_per_receipt = max(round(lines / (counted_rows(transactions) or lines)), 1)
+    return even_spread("transaction_store_id", tasks, (transactions, lines_per_receipt), (prices, 1))
 
 
 def customer_visits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def price_lines(visits: DataFrame, checks: DataFrame, products: DataFrame, price
 
 
 def purchase_history(
-    visits: DataFrame, checks: DataFrame, products: DataFrame, prices: DataFrame, spread: StoreSpread | None = None
+    visits: DataFrame, checks: DataFrame, products: DataFrame, prices: DataFrame, spread: KeySpread | None = None
 ) -> DataFrame:
     """Cost, gross and paid amounts of the rows of `price_lines` per customer, transaction and product group.
 
@@ -122,9 +121,7 @@ def purchase_history(
 
     ordinary, of_hot_receipts = _part_hot_receipts(checks, visits, listed)
     lines = ordinary.repartition(spread.tasks, "transaction_id").join(visits.hint("merge"), "transaction_id")
-    history = join_and_aggregate(
-        lines, listed, STORE_SKU, row_key, sums, spread_by="transaction_id", hot=spread.hot_stores, tasks=spread.tasks
-    )
+    history = join_and_aggregate(lines, listed, STORE_SKU, row_key, sums, spread_by="transaction_id", spread=spread)
     return history if of_hot_receipts is None else history.unionByName(of_hot_receipts.groupBy(row_key).agg(*sums))
 
 
