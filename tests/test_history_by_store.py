@@ -11,6 +11,7 @@ from tests.compare import assert_rows
 from tillwise.jobs.marts import purchase_history_mart
 from tillwise.marts import open_marts
 from tillwise.operators import history
+from tillwise.plans import ordered
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -75,3 +76,21 @@ def test_no_task_stages_much_more_than_its_share_of_the_history(spark, unequal_s
         sizes = rows_per_file(open_marts(spark, unequal_stores).history_table)
     assert sum(sizes) == 6_000 and max(sizes) < 1.2 * history.LINES_PER_TASK
     assert "hashpartitioning(customer_id" not in written_plans[-1]
+
+
+def test_the_groups_of_many_lines_are_priced_by_store_without_any_hot_customer(
+    spark, awkward_dir, written_plans, monkeypatch
+):
+    expected = open_marts(spark, awkward_dir).groups.collect()
+    monkeypatch.setattr(ordered, "source_bytes", lambda rows: 6 * ordered.WINDOW_TASK_BYTES)
+    with settings(spark, NO_BROADCASTS):
+        assert_rows(open_marts(spark, awkward_dir).groups, expected)
+    assert any("collect_list(_entry" in plan for plan in written_plans)
+
+
+@pytest.mark.usefixtures("sliced_hot_keys")
+def test_a_customer_is_hot_who_outweighs_a_task_of_a_large_history(spark, chain, monkeypatch):
+    receipts = [(receipt, max(receipt, 9), 10, "2022-03-13", 1) for receipt in range(100)]
+    data_dir = chain(cards=[(card, card) for card in range(100)], card_transactions=receipts)
+    monkeypatch.setattr(ordered, "source_bytes", lambda rows: 4 * ordered.WINDOW_TASK_BYTES)
+    assert list(open_marts(spark, data_dir).hot_customers) == [9]

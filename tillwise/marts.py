@@ -299,11 +299,15 @@ class Marts:
             publish_view(self.warehouse.spark, database, view, query)
 
     def _history_by_customer(self) -> tuple[DataFrame, HotKeys]:
-        """Hot customers are worked on apart from the others; without any, one pass over the history is enough."""
+        """Hot customers are worked on apart from the others; without any, one pass over a small history is enough.
+
+        A large one is staged all the same, so that it is priced in even tasks and its size sets the number of the next.
+        """
         if "purchase_history" in self.warehouse:
             history = self.history
             return history, hot_keys(history, "customer_id", *task_count(history))
-        return self.history_table if self.hot_customers else self.history, self.hot_customers
+        needs_staging = self.hot_customers or task_count(self.tables.checks)
+        return self.history_table if needs_staging else self.history, self.hot_customers
 
     def _aged(self, name: str, rows: DataFrame) -> DataFrame:
         return aged(rows, _AGEING[name], self.date_of(name)) if name in _AGEING else rows

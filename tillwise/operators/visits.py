@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import greatest_first, money_mean, money_total, ratio
 from tillwise.functions.times import SECONDS_PER_DAY, latest_first, seconds_between
 from tillwise.operators.history import customer_visits
-from tillwise.plans.ordered import KeyWindows, by_key, first_rows
+from tillwise.plans.ordered import KeyWindows, by_key, first_rows, task_count
 from tillwise.plans.skew import HotKeys, heavy_keys
 
 # This many latest visits, if all to one store, make it the primary store.
 RECENT_VISITS = 3
 
+# A purchase history takes about this many times the bytes of its receipt headers.
+_HISTORY_SIZE = 5
+
 _STORE = "transaction_store_id"
 _RECENCY = ["time_order", "id_order"]
 
@@ -83,7 +86,8 @@ def store_tallies(visits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def hot_customers(transactions: DataFrame, cards: DataFrame) -> HotKeys:
     """The customers with too many receipts for one task. Receipts are counted per card before the join."""
     receipts = transactions.groupBy("customer_card_id").count()
-    return heavy_keys(receipts.join(cards, "customer_card_id"), "customer_id", F.col("count"))
+    tasks = task_count(transactions, copies=_HISTORY_SIZE)
+    return heavy_keys(receipts.join(cards, "customer_card_id"), "customer_id", F.col("count"), *tasks)
 
 
 def add_tallies(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
